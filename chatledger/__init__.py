@@ -1,5 +1,12 @@
 """Chatbot logs in, conversation summaries and transcripts out, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from chatledger.rules import CORRECTED, Rules, Timing
 
 __all__ = ["CORRECTED", "Rules", "Timing"]
+
+# The few Python functions that run in tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

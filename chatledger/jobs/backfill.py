@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.times import instant
 from chatledger.jobs.batch import Run, Scope, build_in_scope
-from chatledger.jobs.building import Builder, as_parsed
+from chatledger.jobs.building import DROPPED_ROWS, Builder, as_parsed
 from chatledger.jobs.intake import take_in
 from chatledger.operators.conversations import BAD_SESSION
 from chatledger.operators.sessions import BAD_TIMESTAMP, BY_WINDOW, with_window_start
@@ -37,7 +37,7 @@ def run_backfill(
     windowed, _ = together(
         scratch.spark,
         lambda: scratch.keep(with_window_start(logs.select(LOG.names), scope.gap_seconds)),
-        lambda: builder.quarantine(_without_window(logs)),
+        lambda: outputs.quarantine(DROPPED_ROWS, _without_window(logs), new_load(JOB)),
     )
     records, considered = build_in_scope(builder, as_parsed(windowed, rules), BY_WINDOW, scope)
     merge = outputs.replace if replace else outputs.insert_missing
@@ -49,4 +49,4 @@ def _without_window(logs: DataFrame) -> DataFrame:
     reason = F.when(instant(F.col("timestamp")).isNull(), BAD_TIMESTAMP).when(
         F.col("session").isNull(), BAD_SESSION
     )
-    return logs.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    return logs.where(reason.isNotNull()).select(*LOG.names, reason.alias("reject_reason"))

@@ -54,13 +54,10 @@ class Builder:
             conversations.failed_conversations(logs, keys), conversations=F.count("*")
         )
         if seen["conversations"]:
-            self.quarantine(conversations.failed_rows(logs, failed, keys))
+            rows = conversations.failed_rows(logs, failed, keys).select(DROPPED_ROW.names)
+            self.outputs.quarantine(DROPPED_ROWS, rows, self.load)
         return failed
 
-    def quarantine(self, rows: DataFrame) -> None:
-        """Set aside log rows that have a `reject_reason`."""
-        self.outputs.quarantine(DROPPED_ROWS, rows.select(DROPPED_ROW.names), self.load)
-
 
 def as_parsed(logs: DataFrame, rules: Rules) -> DataFrame:
     """Restate that stored rows have no magnitude if none was parsed, to spare the sentiment work."""

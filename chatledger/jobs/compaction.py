@@ -2,19 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chatledger import vocabulary as words
 from chatledger.functions.text import contains_past_start
-from chatledger.runtime import together
-from chatledger.schemas import SUMMARY_CSV, TRANSCRIPT_CSV
+from chatledger.runtime import Scratch, together
 from chatledger.sinks.csv_files import DIALECT, printed
-from chatledger.sources.exports import FAMILIES, SOURCE_ORDER, ExportFiles, in_family
+from chatledger.sources.exports import FAMILIES, LAYOUTS, SOURCE_ORDER, ExportFiles, in_family
 
 log = logging.getLogger(__name__)
 
@@ -60,21 +58,38 @@ def compact(files: ExportFiles, pattern: str, root: str) -> Batches:
     if not all(row.may_compact for row in counts):
         raise NothingToCompactError(f"files that match {pattern!r}: {tally}")
     log.info("compacting %s", tally)
+    selected = [files.records(_selects(family, pattern), LAYOUTS[family]) for family in FAMILIES]
+    return _write_batches(selected, pattern, root)
 
-    def merge(family: str, schema: StructType, folder: str) -> None:
-        rows = files.records(_selects(family, pattern), schema).orderBy(*SOURCE_ORDER)
-        rows.select(printed(schema)).write.mode("overwrite").options(**DIALECT).csv(folder)
 
-    # Quoting keeps a pattern with slashes from naming some other folder.
-    name = quote(pattern, safe="")
-    batches = Batches(f"{root}/analytics_batch_{name}", f"{root}/conversations_batch_{name}")
-    together(
-        files.names.sparkSession,
-        lambda: merge(words.SUMMARIES, SUMMARY_CSV, batches.summaries),
-        lambda: merge(words.TRANSCRIPTS, TRANSCRIPT_CSV, batches.transcripts),
-    )
-    return batches
+def compact_by_key(scratch: Scratch, files: ExportFiles, pattern: str, root: str) -> Batches:
+    """Like `compact`, for the rows whose record key contains `pattern`.
+
+    The files that the jobs here write hold many conversations, and their paths name only the day.
+    """
+    selected = []
+    for family, schema in LAYOUTS.items():
+        rows = files.records(in_family(family), schema)
+        matching = rows.where(F.col(schema.names[0]).contains(pattern))
+        kept, seen = scratch.keep_and_measure(matching, found=F.count("*"))
+        if not seen["found"]:
+            raise NothingToCompactError(f"no key in {family} matches {pattern!r}")
+        selected.append(kept)
+    return _write_batches(selected, pattern, root)
 
 
 def _selects(family: str, pattern: str) -> Column:
     return in_family(family) & contains_past_start(F.col("file_path"), pattern)
+
+
+def _write_batches(selected: list[DataFrame], pattern: str, root: str) -> Batches:
+    def write(records: DataFrame, folder: str) -> None:
+        rows = records.orderBy(*SOURCE_ORDER).drop(*SOURCE_ORDER)
+        rows.select(printed(rows.schema)).write.mode("overwrite").options(**DIALECT).csv(folder)
+
+    # Quoting keeps a pattern with slashes from naming some other folder.
+    name = quote(pattern, safe="")
+    batches = Batches(f"{root}/analytics_batch_{name}", f"{root}/conversations_batch_{name}")
+    writes = (partial(write, *pair) for pair in zip(selected, batches, strict=True))
+    together(selected[0].sparkSession, *writes)
+    return batches

@@ -92,5 +92,5 @@ class IncrementalJob:
             self.outputs.replace(scratch, records, JOB, retired=old_keys)
 
     def _by_run(self, name: str, schema: StructType) -> Table:
-        period = F.format_string("run-%06d", "run")
-        return Table(self.outputs.spark, f"{self.state}/{name}", layout(schema, run=COUNT), period)
+        path, period = f"{self.state}/{name}", F.col("run").cast(TEXT)
+        return Table(self.outputs.spark, path, layout(schema, run=COUNT), period, in_time_order=True)

@@ -84,5 +84,5 @@ def normalize(
 
 def normalized_table(outputs: Outputs) -> Table:
     """Flat log rows, filed by the day of their timestamp."""
-    day = utc_day(instant(F.col("timestamp"))).cast(TEXT)
-    return outputs.table("normalized_logs", NORMALIZED_LOG, or_else(day, UNDATED))
+    day = or_else(utc_day(instant(F.col("timestamp"))).cast(TEXT), UNDATED)
+    return outputs.table("normalized_logs", NORMALIZED_LOG, day, in_time_order=True)

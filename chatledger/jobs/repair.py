@@ -8,7 +8,7 @@ from chatledger.operators.versions import dedupe_lines, dedupe_summaries
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import SUMMARY_CSV, TRANSCRIPT_CSV
 from chatledger.sinks.outputs import Outputs, Records
-from chatledger.sinks.tables import Keys, Table, new_load
+from chatledger.sinks.tables import Table, new_load
 from chatledger.sources.exports import SOURCE_ORDER, ExportFiles, in_family
 
 NULL_KEY = "null_key"
@@ -60,4 +60,4 @@ def _store_cleaned(
     target.quarantine(
         rejects_name, keyless.withColumn("reject_reason", F.lit(NULL_KEY)), new_load("dedupe")
     )
-    table.replace(scratch, cleaned, Keys.of(scratch, cleaned, table.key, table.period), "dedupe")
+    table.replace(scratch, cleaned, "dedupe")

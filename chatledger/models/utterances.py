@@ -5,7 +5,14 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import (
+    IDF,
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    Normalizer,
+    StringIndexer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,9 +92,12 @@ def fallback_topics(scratch: Scratch, lines: DataFrame, topics: int = 12, seed:
         return texts.withColumn("topic", F.lit(0).cast("bigint"))
     # The seeding samples each partition, so a fixed layout makes the topics repeatable.
     partitions = seen["texts"] // UTTERANCES_PER_TASK + 1
-    texts = _with_tokens(texts.repartition(partitions, "utterance").sortWithinPartitions("utterance"))
-    counted = _hashed("counts").transform(texts)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    texts = texts.repartition(partitions, "utterance").sortWithinPartitions("utterance")
+    counted = _hashed("counts").transform(_with_tokens(texts))
+    # A token that is in every text keeps a little weight, since a zero vector has no direction.
+    rarity = IDF(inputCol="counts").fit(counted).idf + 0.01
+    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    weighted = weigher.transform(counted)
     model = KMeans(k=topics, distanceMeasure="cosine", seed=seed).fit(weighted)
     return model.transform(weighted).select(
         "utterance", "line_count", F.col("prediction").cast("bigint").alias("topic")

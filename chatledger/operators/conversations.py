@@ -174,6 +174,7 @@ def _order_sensitive_totals(logs: DataFrame, timeline: Timeline, rules: Rules) -
         logs.groupBy(*keys)
         .agg(((terms > 2) & (clearance <= doubt)).alias("_undecided"))
         .where("_undecided")
+        .select(F.xxhash64(*keys).alias("_hash"))
     )
     in_order = (
         Window.partitionBy(*keys)
@@ -182,7 +183,8 @@ def _order_sensitive_totals(logs: DataFrame, timeline: Timeline, rules: Rules) -
     )
     return (
         logs.where((F.col("sentiment_magnitude") != 0) & (F.col("sentiment_score") != 0))
-        .join(undecided, keys, "left_semi")
+        # Joined by hash, so that Spark is free to split a hot key here; a collision does no harm.
+        .join(undecided, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
         .select(*keys, F.sum(term).over(in_order).alias("_total_in_order"))
         .distinct()
     )

@@ -1,5 +1,7 @@
 """Raw log entries to flat, typed rows. Stateless, so batch and stream share it."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from chatledger import vocabulary as words
 from chatledger.functions.text import from_first, or_else
 from chatledger.operators import payloads
 from chatledger.rules import Rules
-from chatledger.schemas import LOG
 
 # A variant field is null only if its key is absent, which tells that case from a JSON null.
 ENTRY_SCHEMA = """
@@ -38,64 +39,41 @@ def parse_entries(rows: DataFrame, text: str, rules: Rules = Rules()) -> DataFra
     Adds the fourteen log fields and three more: `insert_id`, `readable` (the payload could be
     decoded) and `reject_reason` (null for an accepted entry).
     """
-    log_type, body = F.col("log_type"), F.col("raw_payload")
+    return parse_payloads(parse_envelopes(rows, text), rules)
 
-    def body_of(wanted: str) -> Column:
-        return F.when(log_type == wanted, body)
 
-    decoded = with_json_objects(
-        parse_envelopes(rows, text),
-        _user=(body_of(words.USER_REQUEST), payloads.USER_REQUEST_SCHEMA),
-        _call=(body_of(words.WEBHOOK_REQUEST), payloads.WEBHOOK_REQUEST_SCHEMA),
-        _reply=(body_of(words.WEBHOOK_RESPONSE), payloads.WEBHOOK_RESPONSE_SCHEMA),
+def parse_envelopes(rows: DataFrame, text: str) -> DataFrame:
+    """Add the fields that all entries share, and a `reject_reason` if one cannot be had."""
+    decoded = _with_json_objects(rows, _entry=(F.col(text), ENTRY_SCHEMA))
+    return _computed_once(decoded, rows.columns, **_envelope_fields())
+
+
+def parse_payloads(envelopes: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add the fields that each log type takes from its payload."""
+    decoded = _with_json_objects(
+        envelopes,
+        _user=(_body_of(words.USER_REQUEST), payloads.USER_REQUEST_SCHEMA),
+        _call=(_body_of(words.WEBHOOK_REQUEST), payloads.WEBHOOK_REQUEST_SCHEMA),
+        _reply=(_body_of(words.WEBHOOK_RESPONSE), payloads.WEBHOOK_RESPONSE_SCHEMA),
     )
-    decoded = with_json_objects(
+    decoded = _with_json_objects(
         decoded, _query=(F.col("_user.query_input"), payloads.QUERY_INPUT_SCHEMA)
-    ).withColumn("_intent", payloads.agent_intent(body_of(words.AGENT_RESPONSE)))
-    readings = {
-        words.USER_REQUEST: payloads.user_request(F.col("_user"), F.col("_query")),
-        words.WEBHOOK_REQUEST: payloads.webhook_request(F.col("_call"), rules),
-        words.WEBHOOK_RESPONSE: payloads.webhook_response(F.col("_reply")),
-        words.AGENT_RESPONSE: payloads.agent_response(body, F.col("_intent")),
-    }
+    ).withColumn("_intent", payloads.agent_intent(_body_of(words.AGENT_RESPONSE)))
+    fields = _payload_fields(rules)
+    return _computed_once(decoded, [name for name in envelopes.columns if name not in fields], **fields)
 
-    columns = {name: F.lit(value) for name, value in DEFAULTS.items()}
-    columns |= {"readable": F.lit(False), "reject_reason": F.lit(None)}
-    for kind, (fields, reject_reason, readable) in readings.items():
-        applies = log_type == kind
-        for name, value in {**fields, "readable": readable, "reject_reason": reject_reason}.items():
-            columns[name] = F.when(applies, value).otherwise(columns[name])
-    columns["reject_reason"] = F.coalesce("envelope_fault", columns["reject_reason"])
 
-    added = [*LOG.names, "insert_id", "readable", "reject_reason"]
-    return computed_once(
-        decoded, rows.columns, **{name: columns.get(name, F.col(name)) for name in added}
-    )
+def accepted(entries: DataFrame) -> DataFrame:
+    """The parsed entries that can be used."""
+    return entries.where(F.col("reject_reason").isNull())
 
 
-def parse_envelopes(rows: DataFrame, text: str) -> DataFrame:
-    """Add the fields that all entries share, and `envelope_fault` if one cannot be had."""
-    entry = F.col("_entry")
-    required = {
-        "session": entry["trace"],
-        "timestamp": entry["timestamp"],
-        "log_type": entry["labels"]["type"],
-        "request_id": entry["labels"]["request_id"],
-    }
-    incomplete = entry["textPayload"].isNull()
-    for value in required.values():
-        incomplete |= value.isNull()
-    fault = F.when(entry.isNull(), payloads.BAD_JSON).when(incomplete, payloads.MISSING_FIELD)
-    return with_json_objects(rows, _entry=(F.col(text), ENTRY_SCHEMA)).select(
-        *rows.columns,
-        entry["insertId"].alias("insert_id"),
-        *(value.try_cast("string").alias(name) for name, value in required.items()),
-        or_else(from_first(entry["textPayload"], "{"), "").alias("raw_payload"),
-        fault.alias("envelope_fault"),
-    )
+def refused(entries: DataFrame) -> DataFrame:
+    """The parsed entries that cannot be used."""
+    return entries.where(F.col("reject_reason").isNotNull())
 
 
-def with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str]) -> DataFrame:
+def _with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str]) -> DataFrame:
     """Add a struct per (text, schema) that is null unless the text is one strict JSON object.
 
     Spark's parsers stop at the first closing brace and ignore the rest. Parsing the text as the
@@ -108,13 +86,13 @@ def with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str])
         for name, (text, schema) in texts_and_schemas.items()
     }
     objects = {
-        name: F.when((F.array_size(name) == 2) & F.get(name, 1).isNull(), F.get(name, 0))
+        name: F.expr(f"if(size({name}) = 2 AND get({name}, 1) IS NULL, get({name}, 0), NULL)")
         for name in pairs
     }
     return rows.withColumns(pairs).withColumns(objects)
 
 
-def computed_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+def _computed_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     """Select `keep` and `columns` such that later filters read the results.
 
     The optimiser copies a projection's expressions into each filter that it pushes below it, which
@@ -124,11 +102,43 @@ def computed_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataFr
     return rows.select(*keep, F.inline(F.array(F.struct(*named))))
 
 
-def accepted(entries: DataFrame) -> DataFrame:
-    """The parsed entries that can be used."""
-    return entries.where(F.col("reject_reason").isNull())
+def _body_of(log_type: str) -> Column:
+    return F.when(F.col("log_type") == log_type, F.col("raw_payload"))
 
 
-def refused(entries: DataFrame) -> DataFrame:
-    """The parsed entries that cannot be used."""
-    return entries.where(F.col("reject_reason").isNotNull())
+@cache
+def _envelope_fields() -> dict[str, Column]:
+    entry = F.col("_entry")
+    required = {
+        "session": entry["trace"],
+        "timestamp": entry["timestamp"],
+        "log_type": entry["labels"]["type"],
+        "request_id": entry["labels"]["request_id"],
+    }
+    incomplete = entry["textPayload"].isNull()
+    for value in required.values():
+        incomplete |= value.isNull()
+    fault = F.when(entry.isNull(), payloads.BAD_JSON).when(incomplete, payloads.MISSING_FIELD)
+    return {
+        "insert_id": entry["insertId"],
+        **{name: value.try_cast("string") for name, value in required.items()},
+        "raw_payload": or_else(from_first(entry["textPayload"], "{"), ""),
+        "reject_reason": fault,
+    }
+
+
+@cache
+def _payload_fields(rules: Rules) -> dict[str, Column]:
+    readings = {
+        words.USER_REQUEST: payloads.user_request(F.col("_user"), F.col("_query")),
+        words.WEBHOOK_REQUEST: payloads.webhook_request(F.col("_call"), rules),
+        words.WEBHOOK_RESPONSE: payloads.webhook_response(F.col("_reply")),
+        words.AGENT_RESPONSE: payloads.agent_response(F.col("raw_payload"), F.col("_intent")),
+    }
+    columns = {name: F.lit(value) for name, value in DEFAULTS.items()}
+    columns |= {"readable": F.lit(False), "reject_reason": F.lit(None)}
+    for log_type, (fields, reject_reason, readable) in readings.items():
+        applies = F.col("log_type") == log_type
+        for name, value in {**fields, "readable": readable, "reject_reason": reject_reason}.items():
+            columns[name] = F.when(applies, value).otherwise(columns[name])
+    return columns | {"reject_reason": F.coalesce("reject_reason", columns["reject_reason"])}

@@ -2,17 +2,19 @@
 
 `Window.partitionBy(session)` sends a whole session to one task, and a shared kiosk or the blank id
 can hold a third of all rows. A `Timeline` cuts each group into consecutive stretches, normally
-minutes, and works in three steps:
+minutes, and computes every window function from two halves:
 
-1. each stretch is reduced to one row, with map-side aggregation;
-2. a window over those rows works out what every stretch inherits from the others;
-3. that is joined back, and a window within the stretch finishes the value.
+* a window within each stretch gives a row's *local* value;
+* each stretch is *reduced* to one row, map-side, and a window over those few rows works out what
+  the stretch *inherits* from the others.
 
-The rows are shuffled once, by group and stretch, and the results equal the plain window's.
+The halves are joined on the partitioning and the order that the local window has already made, so
+the rows are shuffled and sorted once. The results equal those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,18 +22,17 @@ from pyspark.sql import functions as F
 
 _STRETCH = "_stretch"
 
-Aggregate = Callable[[Column], Column]
-
 
 class Feature(NamedTuple):
-    """A window function, as its three steps."""
+    """A window function in parts. `reduce` gets the sort key; `combine` gets local and inherited."""
 
     reduce: Callable[[Column], Column]
     inherit: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column] = lambda inherited, _: inherited
+    local: Callable[[WindowSpec], Column] = lambda _: F.lit(None)
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Timeline:
     """Groups of rows, ordered by `stretch` and within a stretch by `order`.
 
@@ -50,20 +51,21 @@ class Timeline:
         """Add one column per feature. `rows` is read twice, so it should be cheap to produce."""
         place = [*self.keys, _STRETCH]
         placed = rows.withColumn(_STRETCH, self.stretch)
-        across = Window.partitionBy(*self.keys).orderBy(_STRETCH)
         within = Window.partitionBy(*place).orderBy(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy(_STRETCH)
         sort_key = self.sort_key()
 
-        reduced = placed.groupBy(*place).agg(
-            *(feature.reduce(sort_key).alias(name) for name, feature in features.items())
-        )
-        inherited = reduced.withColumns(
-            {name: feature.inherit(F.col(name), across) for name, feature in features.items()}
-        )
-        return placed.join(inherited, place).select(
-            *rows.columns,
-            *(each.finish(F.col(name), within).alias(name) for name, each in features.items()),
-        )
+        local, reduced, inherited, combined = {}, [], {}, []
+        for name, feature in features.items():
+            other_half = f"_inherited_{name}"
+            local[name] = feature.local(within)
+            reduced.append(feature.reduce(sort_key).alias(other_half))
+            inherited[other_half] = feature.inherit(F.col(other_half), across)
+            combined.append(feature.combine(F.col(name), F.col(other_half)).alias(name))
+
+        stretches = placed.groupBy(*place).agg(*reduced).withColumns(inherited)
+        halves = placed.withColumns(local).join(stretches.hint("merge"), place)
+        return halves.select(*rows.columns, *combined)
 
 
 def salted(key: str, spread_by: str, salts: int = 4_096) -> Timeline:
@@ -73,20 +75,14 @@ def salted(key: str, spread_by: str, salts: int = 4_096) -> Timeline:
 
 def position() -> Feature:
     """The row's number in its group, from 1."""
-    return Feature(
-        lambda _: F.count("*"),
-        lambda rows, across: F.sum(rows).over(_up_to_here(across)) - rows,
-        lambda earlier, within: earlier + F.row_number().over(within),
-    )
+    return Feature(lambda _: F.count("*"), _earlier_sum, F.row_number().over, add)
 
 
 def sum_before(value: Column) -> Feature:
     """The sum of an integer or a condition over the earlier rows; 0 without any."""
     amount = F.coalesce(value.cast("bigint"), F.lit(0))
     return Feature(
-        lambda _: F.sum(amount),
-        lambda total, across: F.sum(total).over(_up_to_here(across)) - total,
-        lambda earlier, within: earlier + F.sum(amount).over(_up_to_here(within)) - amount,
+        lambda _: F.sum(amount), _earlier_sum, lambda within: _earlier_sum(amount, within), add
     )
 
 
@@ -99,7 +95,7 @@ def latest_before(value: Column) -> Feature:
     return Feature(
         lambda sort_key: F.max_by(value, F.when(value.isNotNull(), sort_key)),
         latest,
-        lambda inherited, within: F.coalesce(latest(value, within), inherited),
+        lambda within: latest(value, within),
     )
 
 
@@ -121,7 +117,7 @@ def opening(value: Column) -> Feature:
     )
 
 
-def overall(aggregate: Aggregate, value: Column) -> Feature:
+def overall(aggregate: Callable[[Column], Column], value: Column) -> Feature:
     """`F.sum`, `F.min` or `F.max` of `value` over the whole group."""
     return Feature(
         lambda _: aggregate(value),
@@ -132,16 +128,18 @@ def overall(aggregate: Aggregate, value: Column) -> Feature:
 
 
 def _neighbour(value: Column, at_edge: Callable, shift: Callable) -> Feature:
-    def finish(inherited: Column, within: WindowSpec) -> Column:
-        in_other_stretch = shift(_STRETCH).over(within).isNull()
-        return F.when(in_other_stretch, inherited).otherwise(shift(value).over(within))
-
+    # The struct tells a neighbour whose value is null from one that lies in another stretch.
     return Feature(
         lambda sort_key: at_edge(value, sort_key),
         lambda edge, across: shift(edge).over(across),
-        finish,
+        shift(F.struct(value.alias("value"))).over,
+        lambda near, inherited: F.when(near.isNull(), inherited).otherwise(near["value"]),
     )
 
 
+def _earlier_sum(amount: Column, window: WindowSpec) -> Column:
+    return F.sum(amount).over(_up_to_here(window)) - amount
+
+
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatledger import vocabulary as words
 from chatledger.jobs import intake
-from chatledger.operators.parsing import accepted, parse_entries
+from chatledger.operators.parsing import accepted, parse_envelopes, parse_payloads
 from chatledger.plans.workspace import empty_outputs, log_lines
 from chatledger.runtime import Scratch
 from chatledger.sinks.tables import new_load
@@ -52,6 +52,6 @@ def parse_agent_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _of_type(spark: SparkSession, data_dir: str, log_type: str, *fields: str) -> DataFrame:
-    rows = accepted(parse_entries(log_lines(spark, data_dir), "line_text"))
-    wanted = rows.where(F.col("log_type") == log_type)
-    return wanted.select("file_path", "line_no", "session", *fields)
+    envelopes = parse_envelopes(log_lines(spark, data_dir), "line_text")
+    rows = accepted(parse_payloads(envelopes.where(F.col("log_type") == log_type)))
+    return rows.select("file_path", "line_no", "session", *fields)

@@ -13,7 +13,7 @@ from chatledger.rules import CORRECTED, Rules, Timing
 from chatledger.runtime import Scratch
 from chatledger.schemas import NUMBERED_TRANSCRIPT, NUMBERED_TRANSCRIPT_CSV, SUMMARY, conform
 from chatledger.sinks.outputs import Outputs
-from chatledger.sinks.tables import Keys, new_load
+from chatledger.sinks.tables import new_load
 from chatledger.sources.dataset import load
 
 CANDIDATE_GAPS = (60, 300, 900, 1_800, 3_600, 14_400)
@@ -66,7 +66,7 @@ def export_transcript_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_outputs(Scratch(spark)).transcript_export
     with Scratch(spark) as scratch:
         lines = scratch.keep(transcribe(load(spark, data_dir, "parsed_logs")))
-        table.replace(scratch, lines, Keys.of(scratch, lines, table.key, table.period), "export")
+        table.replace(scratch, lines, "export")
     return table.read().select(NUMBERED_TRANSCRIPT_CSV.names).fillna("")
 
 

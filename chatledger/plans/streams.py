@@ -114,8 +114,8 @@ def stream_restart_recovery(
 def stream_late_refire(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Publish at once when a window closes and again for late rows; return every pane's summary.
 
-    `pane` counts a conversation's publications from 0, `fired_at` is when each fell due, and
-    `is_current` marks the one that the warehouse ends up with.
+    `pane` counts a conversation's publications from 0, `fired_at` is when each fell due by the
+    topic's clock, and `log_rows` is the number of rows that had arrived by then.
     """
     scratch = Scratch(spark)
     job = RefiringStream(empty_outputs(scratch, exports=False))

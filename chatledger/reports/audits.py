@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.functions.text import or_else
 from chatledger.functions.times import instant, utc_day
 from chatledger.functions.turns import is_fallback
-from chatledger.operators.parsing import computed_once, parse_entries, with_json_objects
+from chatledger.operators.parsing import parse_entries, parse_envelopes
 from chatledger.schemas import SUMMARY, TEXT, conform
 from chatledger.sources.archive import in_log_files, is_log_file
 
@@ -64,14 +63,10 @@ def archive_topic_reconciliation(lines: DataFrame, messages: DataFrame) -> DataF
         .select(F.col("line_text").alias("text"), F.lit(True).alias("archived"))
         .union(messages.select("message_text", F.lit(False)))
     )
-    sightings = computed_once(
-        with_json_objects(texts, entry=(F.col("text"), "insertId: string, timestamp: string")),
-        ["archived"],
-        insert_id=F.col("entry.insertId"),
-        time=instant(F.col("entry.timestamp")),
-    )
     entries = (
-        sightings.dropna()
+        parse_envelopes(texts, "text")
+        .select("insert_id", "archived", instant(F.col("timestamp")).alias("time"))
+        .dropna()
         .groupBy("insert_id")
         .agg(
             utc_day(F.min("time")).alias("day"),

@@ -84,6 +84,8 @@ def frequent_utterances(lines: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(utterance, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # With a key, a partition without rows yields nothing; without, a sketch that cannot be merged.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("lines").alias("total_lines"),

@@ -67,10 +67,10 @@ class Scratch:
         file_system.delete(folder, True)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`, on whichever file system it names."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a path or glob, on whichever file system it names."""
+    file_system, resolved = _resolve(spark, pattern)
+    return bool(file_system.globStatus(resolved))
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

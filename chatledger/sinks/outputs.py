@@ -1,7 +1,6 @@
 """Everything that a job publishes to: warehouse tables, CSV exports and quarantine."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import dataclasses
 from functools import partial
 from typing import NamedTuple
 
@@ -11,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from chatledger import schemas
 from chatledger import vocabulary as words
+from chatledger.functions.text import or_else
 from chatledger.runtime import Scratch, together
+from chatledger.sinks.catalog import CatalogTable
 from chatledger.sinks.tables import CsvTable, Keys, Table, TranscriptCsvTable, new_load
 
 UNDATED = "undated"
@@ -28,22 +29,25 @@ class Records(NamedTuple):
 
 def start_day(key: str) -> Column:
     """The day in a record key. A summary and all of its lines are stored under that day."""
-    day = F.regexp_extract(key, r"_(\d{4}-\d\d-\d\d)[^_]*\z", 1)
-    return F.when(day.try_cast("date").isNotNull(), day).otherwise(UNDATED)
+    day = F.substring(F.substring_index(key, "_", -1), 1, len("2024-01-01")).try_cast("date")
+    return or_else(day.cast("string"), UNDATED)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Outputs:
     """Where results go. A location that is not given is not written.
 
-    `rejects` defaults to the warehouse. The transcript table has no position column; with
-    `numbered_lines` the warehouse gets a second copy that has.
+    `warehouse`, `exports` and `rejects` are folders; `rejects` defaults to the warehouse. The
+    transcript table has no position column, so `numbered_lines` adds a copy that has. `catalog`
+    names a database whose two tables get the records too. Those can only be appended to, so a
+    replayed micro-batch reaches them twice.
     """
 
     spark: SparkSession
     warehouse: str | None = None
     exports: str | None = None
     rejects: str | None = None
+    catalog: str | None = None
     numbered_lines: bool = False
 
     @property
@@ -67,9 +71,9 @@ class Outputs:
         kind = TranscriptCsvTable
         return self._keyed(kind, self.exports, words.TRANSCRIPTS, schemas.TRANSCRIPT_CSV)
 
-    def table(self, name: str, schema: StructType, period: Column, key: str | None = None) -> Table:
+    def table(self, name: str, schema: StructType, period: Column, **traits) -> Table:
         """A further table in the warehouse."""
-        return Table(self.spark, _below(self.warehouse, name), schema, period, key)
+        return Table(self.spark, _below(self.warehouse, name), schema, period, **traits)
 
     def rejects_table(self, name: str, schema: StructType, reason: str = "reject_reason") -> Table:
         """A quarantine table, filed by reason."""
@@ -81,51 +85,50 @@ class Outputs:
             self.rejects_table(name, rows.schema).append(rows, load)
 
     def append(self, records: Records, load: str) -> None:
-        """Add the records everywhere. Appending the same load again changes nothing."""
-        self._deliver(self._all(records), lambda table, rows: table.append(rows, load))
+        """Add the records everywhere. Appending a load again leaves the folders as they are."""
+        together(
+            self.spark,
+            *(partial(table.append, rows, load) for table, rows in self._to_folders(records)),
+            *(partial(table.append, rows) for table, rows in self._to_catalog(records)),
+        )
 
     def publish(self, scratch: Scratch, records: Records, job: str) -> None:
         """Append to the tables, and overwrite any earlier export of the same conversations."""
-        load = new_load(job)
-
-        def export() -> None:
-            keys = self._keys(scratch, records)
-            self._deliver(
-                self._to_exports(records),
-                lambda table, rows: table.replace(scratch, rows, keys, job),
-            )
-
-        appends = [partial(table.append, rows, load) for table, rows in self._to_tables(records)]
-        together(self.spark, *appends, *([export] if self.exports else []))
+        together(
+            self.spark,
+            lambda: dataclasses.replace(self, exports=None).append(records, new_load(job)),
+            *(partial(csv.replace, scratch, rows, job) for csv, rows in self._to_exports(records)),
+        )
 
     def insert_missing(self, scratch: Scratch, records: Records, job: str) -> None:
         """Give each output the conversations that it lacks, so a rerun completes a stopped run."""
-
-        def insert(table: Table, rows: DataFrame) -> None:
-            keys = Keys.of(scratch, rows, table.key, table.period)
-            table.insert_missing(scratch, rows, keys, job)
-
-        self._deliver(self._all(records), insert)
+        folders, catalog = self._to_folders(records), self._to_catalog(records)
+        together(
+            self.spark,
+            *(partial(table.insert_missing, scratch, rows, job) for table, rows in folders),
+            *(partial(table.insert_missing, scratch, rows) for table, rows in catalog),
+        )
 
     def replace(
         self, scratch: Scratch, records: Records, job: str, retired: DataFrame | None = None
     ) -> None:
         """Upsert the records everywhere; the `record_key`s in `retired` lose their old rows too."""
-        keys = self._keys(scratch, records, retired)
-        self._deliver(
-            self._all(records), lambda table, rows: table.replace(scratch, rows, keys, job)
+        if self.catalog:
+            raise ValueError("catalog tables can only be appended to")
+        outdated = records.summaries.select("record_key")
+        if retired is not None:
+            outdated = outdated.union(retired.select("record_key"))
+        keys = Keys.of(scratch, outdated, "record_key", start_day("record_key"))
+        folders = self._to_folders(records)
+        together(
+            self.spark,
+            *(partial(table.replace, scratch, rows, job, keys) for table, rows in folders),
         )
 
     def _keyed(self, kind: type[Table], root: str | None, name: str, schema: StructType) -> Table:
         key = schema.names[0]
         return kind(self.spark, _below(root, name), schema, start_day(key), key)
 
-    def _keys(self, scratch: Scratch, records: Records, retired: DataFrame | None = None) -> Keys:
-        keys = records.summaries.select("record_key")
-        if retired is not None:
-            keys = keys.union(retired.select("record_key"))
-        return Keys.of(scratch, keys, "record_key", start_day("record_key"))
-
     def _to_tables(self, records: Records) -> list[Delivery]:
         if not self.warehouse:
             return []
@@ -137,11 +140,18 @@ class Outputs:
             return []
         return [(self.summary_export, records.summaries), (self.transcript_export, records.lines)]
 
-    def _all(self, records: Records) -> list[Delivery]:
+    def _to_folders(self, records: Records) -> list[Delivery]:
         return self._to_tables(records) + self._to_exports(records)
 
-    def _deliver(self, deliveries: list[Delivery], write: Callable[[Table, DataFrame], None]):
-        together(self.spark, *(partial(write, *delivery) for delivery in deliveries))
+    def _to_catalog(self, records: Records) -> list[tuple[CatalogTable, DataFrame]]:
+        if not self.catalog:
+            return []
+        layouts = {words.SUMMARIES: schemas.SUMMARY, words.TRANSCRIPTS: schemas.TRANSCRIPT}
+        tables = (
+            CatalogTable(self.spark, f"{self.catalog}.{name}", schema, schema.names[0])
+            for name, schema in layouts.items()
+        )
+        return list(zip(tables, records, strict=True))
 
 
 def _below(root: str | None, name: str) -> str:

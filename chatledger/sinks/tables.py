@@ -1,17 +1,17 @@
 """Tables stored as partitioned folders: `<path>/period=<day or hour>/load=<id>/part-*`.
 
-The period lets merges and upserts touch only the days concerned. The load names the write that
-added the rows: writing the same load again replaces it, which makes a replayed micro-batch harmless
-and lets a stream and a backfill add to one table at the same time.
+The period lets merges and upserts list and read only the days concerned. The load names the write
+that added the rows: writing the same load again replaces it, which makes a replayed micro-batch
+harmless and lets a stream and a backfill add to one table at the same time.
 """
 
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import NamedTuple, Self
+from typing import ClassVar, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,15 +31,15 @@ def new_load(job: str) -> str:
 
 
 def load_job() -> Column:
-    """The name of the job that added a stored row."""
+    """The name of the job that first stored a row's conversation."""
     return F.substring_index(LOAD, "-", 1)
 
 
 class Keys(NamedTuple):
-    """Distinct values of `key`, and the periods in which their rows are stored.
+    """One column of distinct keys, and the periods in which their rows are stored.
 
-    They are kept as a table of their own, so that Spark knows their size: it broadcasts a small set,
-    and beyond that splits the shuffled partitions of a hot key.
+    The keys are a stored table, so that Spark knows their size: it broadcasts a small set, and
+    beyond that splits the shuffled partitions of a hot key.
     """
 
     values: DataFrame
@@ -48,87 +48,105 @@ class Keys(NamedTuple):
     @classmethod
     def of(cls, scratch: Scratch, rows: DataFrame, key: str, period: Column) -> Self:
         """The keys that occur in `rows`."""
-        distinct = rows.select(F.col(key).alias("key"), period.alias(PERIOD)).distinct()
+        distinct = rows.select(key, period.alias(PERIOD)).distinct()
         values, seen = scratch.keep_and_measure(distinct, periods=F.collect_set(PERIOD))
-        return cls(values.select("key"), seen["periods"])
+        return cls(values.select(key), seen["periods"])
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table. `period` is computed from a row; upserts and merges also need `key`."""
+    """A Parquet table.
+
+    `period` is computed from a row, and must be the same for all rows of one `key`. Rows are
+    shuffled into well-sized files, unless they are `in_time_order` as they come.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     period: Column
     key: str | None = None
+    in_time_order: bool = False
+
+    file_format: ClassVar[str] = "parquet"
+    file_options: ClassVar[dict[str, str]] = {}
+
+    def exists(self) -> bool:
+        """Whether any partition was written yet."""
+        return exists(self.spark, f"{self.path}/{PERIOD}=*")
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The stored rows with their period and load; none if nothing was written yet."""
-        return self._rows(F.lit(True) if periods is None else F.col(PERIOD).isin(list(periods)))
+        """The stored rows, or those of some periods, with their period and load."""
+        return self._rows(self._scan(periods))
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows` as the given load, leaving every other load's files alone."""
         self._write(self._placed(rows).withColumn(LOAD, F.lit(load)))
 
-    def insert_missing(self, scratch: Scratch, rows: DataFrame, keys: Keys, job: str) -> None:
-        """Add the rows of those `keys` that the table lacks."""
-        stored = self._scan(F.col(PERIOD).isin(keys.periods)).select(self.key).distinct()
-        missing = scratch.keep(keys.values.toDF(self.key).join(stored, self.key, "left_anti"))
+    def insert_missing(self, scratch: Scratch, rows: DataFrame, job: str) -> None:
+        """Add the rows whose key the table lacks."""
+        keys = Keys.of(scratch, rows, self.key, self.period)
+        stored = self._scan(keys.periods).select(self.key).distinct()
+        missing = scratch.keep(keys.values.join(stored, self.key, "left_anti"))
         self.append(rows.join(missing, self.key, "left_semi"), new_load(job))
 
-    def replace(self, scratch: Scratch, rows: DataFrame, keys: Keys, job: str) -> None:
-        """Make `rows` the only rows of `keys`, rewriting just the partitions that hold one."""
-        if not exists(self.spark, self.path):
-            self.append(rows, new_load(job))
-            return
-        outdated = keys.values.toDF(self.key)
-        homes, seen = scratch.keep_and_measure(
-            self._scan(F.col(PERIOD).isin(keys.periods))
-            .select(self.key, PERIOD, LOAD)
-            .distinct()
-            .join(outdated, self.key, "left_semi"),
-            partitions=F.collect_set(_partition()),
-        )
-        if not seen["partitions"]:
+    def replace(self, scratch: Scratch, rows: DataFrame, job: str, keys: Keys | None = None) -> None:
+        """Make `rows` the only rows of their keys, or of the given wider set of `keys`.
+
+        Only the partitions that hold such a key are rewritten, and a key stays in its partition.
+        """
+        touched = []
+        if self.exists():
+            keys = keys or Keys.of(scratch, rows, self.key, self.period)
+            stored, outdated = self._scan(keys.periods), keys.values.toDF(self.key)
+            homes, touched = self._homes(scratch, stored, outdated)
+        if not touched:
             self.append(rows, new_load(job))
             return
 
-        touched = _partition().isin(seen["partitions"])
-        home = scratch.keep(homes.groupBy(self.key).agg(F.min(LOAD).alias(LOAD)))
-        arriving = self._placed(rows).join(home, self.key, "left").fillna({LOAD: new_load(job)})
-        filled = (
-            self._scan(touched)
-            .join(outdated, self.key, "left_anti")
-            .select(_partition())
-            .union(arriving.select(_partition()))
-        )
-        emptied = set(seen["partitions"]) - {row[0] for row in filled.distinct().collect()}
-        staying = self._rows(touched).join(outdated, self.key, "left_anti")
-        self._write(staying.unionByName(arriving))
+        stored = stored.where(_partition().isin(touched))
+        arriving = self._placed(rows).join(homes, self.key, "left").fillna({LOAD: new_load(job)})
+        filled = stored.join(outdated, self.key, "left_anti").select(_partition())
+        filled = filled.union(arriving.select(_partition())).distinct()
+        emptied = set(touched) - {partition for (partition,) in filled.collect()}
+        self._write(self._rows(stored).join(outdated, self.key, "left_anti").unionByName(arriving))
         # A dynamic overwrite passes over the partitions for which it has no row.
         for partition in sorted(emptied):
             self._writer(_no_rows(self.spark, self.schema)).save(f"{self.path}/{partition}")
 
-    def _scan(self, partitions: Column) -> DataFrame:
-        schema = layout(self.schema, period=TEXT, load=TEXT)
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self._format(self.spark.read).schema(schema).load(paths).where(partitions)
+    def _homes(
+        self, scratch: Scratch, stored: DataFrame, keys: DataFrame
+    ) -> tuple[DataFrame, list[str]]:
+        """One load for each of the `keys` that is stored, and all partitions that hold any."""
+        first_load = F.min(LOAD).over(Window.partitionBy(self.key))
+        places, seen = scratch.keep_and_measure(
+            stored.select(self.key, PERIOD, LOAD)
+            .distinct()
+            .join(keys, self.key, "left_semi")
+            .withColumn("is_home", F.col(LOAD) == first_load),
+            partitions=F.collect_set(_partition()),
+        )
+        return places.where("is_home").select(self.key, LOAD), seen["partitions"]
+
+    def _scan(self, periods: Collection[str] | None) -> DataFrame:
+        wanted = self.path if periods is None else f"{self.path}/{PERIOD}={{{','.join(periods)}}}"
+        reader = self.spark.read.format(self.file_format).options(**self.file_options)
+        reader = reader.schema(layout(self.schema, period=TEXT, load=TEXT))
+        if not exists(self.spark, wanted):
+            return reader.load([])
+        return reader.option("basePath", self.path).load(wanted)
 
-    def _rows(self, partitions: Column) -> DataFrame:
-        return self._scan(partitions)
+    def _rows(self, scan: DataFrame) -> DataFrame:
+        return scan
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows.withColumn(PERIOD, self.period), self.schema, PERIOD)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", PERIOD)
-
-    def _format(self, reader_or_writer):
-        return reader_or_writer.format("parquet")
+        return rows if self.in_time_order else rows.hint("rebalance", PERIOD)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._format(rows.write).mode("overwrite")
+        return rows.write.format(self.file_format).options(**self.file_options).mode("overwrite")
 
     def _write(self, rows: DataFrame) -> None:
         writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
@@ -138,11 +156,11 @@ class Table:
 class CsvTable(Table):
     """The same layout as CSV files, in key order."""
 
-    def _format(self, reader_or_writer):
-        return reader_or_writer.format("csv").options(**csv_files.DIALECT)
+    file_format = "csv"
+    file_options = csv_files.DIALECT
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return self._printed(rows.repartitionByRange(PERIOD, self.key), self.key)
+        return self._printed(rows.hint("rebalance", PERIOD), self.key)
 
     def _printed(self, rows: DataFrame, *order: str) -> DataFrame:
         ordered = rows.sortWithinPartitions(PERIOD, LOAD, *order)
@@ -152,8 +170,8 @@ class CsvTable(Table):
 class TranscriptCsvTable(CsvTable):
     """CSV files that hold `turn_index` as the order of their lines."""
 
-    def _rows(self, partitions: Column) -> DataFrame:
-        return csv_files.with_turn_index(self._scan(partitions))
+    def _rows(self, scan: DataFrame) -> DataFrame:
+        return csv_files.with_turn_index(scan)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows.withColumn(PERIOD, self.period), self.schema, PERIOD, "turn_index")
@@ -165,7 +183,7 @@ class TranscriptCsvTable(CsvTable):
 
 
 def _partition() -> Column:
-    return F.format_string(f"{PERIOD}=%s/{LOAD}=%s", PERIOD, LOAD)
+    return F.concat(F.lit(f"{PERIOD}="), PERIOD, F.lit(f"/{LOAD}="), LOAD)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

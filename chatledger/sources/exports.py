@@ -5,7 +5,6 @@ task. Exports come in several layouts and one transcript can dwarf all others, s
 as splittable text here, and the records are put together from the lines.
 """
 
-from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +15,11 @@ from chatledger import vocabulary as words
 from chatledger.functions.numbers import decimal_number
 from chatledger.operators.timeline import Timeline, latest_before, opening, position, sum_before
 from chatledger.runtime import exists
-from chatledger.schemas import FLAG, REAL
+from chatledger.schemas import FLAG, REAL, SUMMARY_CSV, TRANSCRIPT_CSV
 from chatledger.sources.files import TEXT_OPTIONS, path_below
 
-FAMILIES = (words.SUMMARIES, words.TRANSCRIPTS)
+LAYOUTS = {words.SUMMARIES: SUMMARY_CSV, words.TRANSCRIPTS: TRANSCRIPT_CSV}
+FAMILIES = tuple(LAYOUTS)
 
 # The columns that put lines, and the records made of them, in source order.
 SOURCE_ORDER = ("file_path", "block", "offset")
@@ -86,11 +86,6 @@ def in_family(family: str) -> Column:
     return F.col("file_path").startswith(f"{family}/")
 
 
-def family_name() -> Column:
-    """The family whose folder holds `file_path`; null for any other file."""
-    return reduce(lambda chain, name: chain.when(in_family(name), name), FAMILIES, F)
-
-
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Drop each file's header line into a column, and rejoin records that span several lines.
 

@@ -83,7 +83,8 @@ class Journal:
     @property
     def logs(self) -> Table:
         """Admitted messages, normalised, filed by the hour of their event time."""
-        return self.outputs.table("admitted_logs", ADMITTED_LOG, utc_hour_label(F.col("event_time")))
+        hour = utc_hour_label(F.col("event_time"))
+        return self.outputs.table("admitted_logs", ADMITTED_LOG, hour, in_time_order=True)
 
     @property
     def dead_letters(self) -> Table:

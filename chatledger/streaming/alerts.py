@@ -1,31 +1,58 @@
 """One alert per live conversation in which the bot keeps failing to understand."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple, Self
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chatledger.functions import turns
 from chatledger.rules import Rules, Timing
-from chatledger.streaming.admission import admitted
+from chatledger.schemas import COUNT, FLAG, TEXT, layout
+from chatledger.streaming.admission import is_admitted, on_topic_clock, route
+from chatledger.streaming.session_state import STATE_BUCKETS, Step, track_sessions
 
-_PLAIN, _FALLBACK, _ESCALATION = range(3)
+PLAIN, FALLBACK, ESCALATION = range(3)
 _NEVER = 2**62
 
-_STATE = """
-    visits array<struct<
-        first bigint, last bigint, escalated_at bigint,
-        fallbacks array<struct<second bigint, message_id bigint>>, alerted boolean>>
-"""
-_ALERT = "session string, first bigint, second bigint, already_escalated boolean"
+
+def fallback_alerts(
+    messages: DataFrame,
+    rules: Rules = Rules(),
+    timing: Timing = Timing(),
+    threshold: int = 3,
+    state_buckets: int = STATE_BUCKETS,
+) -> DataFrame:
+    """An append-mode stream of alerts, each at a conversation's `threshold`-th fallback.
+
+    An alert is emitted as soon as the watermark has passed that fallback, so that no admitted
+    message can change it any more; the conversation need not have closed.
+    """
+    fallback = turns.is_fallback(rules)
+    kind = F.when(fallback, FALLBACK).when(turns.is_escalation(), ESCALATION).otherwise(PLAIN)
+    marks = (
+        route(on_topic_clock(messages, timing, timing.lateness_seconds), rules, timing)
+        .where(is_admitted() & F.col("session").isNotNull())
+        .select(
+            "session",
+            "publish_time",
+            F.unix_seconds("event_time").alias("second"),
+            kind.alias("kind"),
+            F.when(fallback, F.col("message_id")).otherwise(0).alias("message_id"),
+        )
+    )
+    return track_sessions(marks, AlertTracker(timing.gap_seconds, threshold), state_buckets).select(
+        "session",
+        F.timestamp_seconds("first").alias("conversation_start"),
+        F.timestamp_seconds("second").alias("alert_time"),
+        "already_escalated",
+    )
 
 
 class Visit(NamedTuple):
-    """All that is kept of an open conversation; times are epoch seconds."""
+    """All that is kept of an open conversation."""
 
     first: int
     last: int
@@ -36,8 +63,8 @@ class Visit(NamedTuple):
     @classmethod
     def of(cls, second: int, kind: int, message_id: int) -> Self:
         """The conversation that consists of one message."""
-        escalated_at = second if kind == _ESCALATION else _NEVER
-        fallbacks = [(second, message_id)] if kind == _FALLBACK else []
+        escalated_at = second if kind == ESCALATION else _NEVER
+        fallbacks = [(second, message_id)] if kind == FALLBACK else []
         return cls(second, second, escalated_at, fallbacks, False)
 
     def joined(self, later: Self, threshold: int) -> Self:
@@ -51,87 +78,42 @@ class Visit(NamedTuple):
         )
 
 
-def fallback_alerts(
-    messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timing(), threshold: int = 3
-) -> DataFrame:
-    """An append-mode stream of alerts, each at a conversation's `threshold`-th fallback.
-
-    An alert is emitted as soon as the watermark has passed that fallback, so that no admitted
-    message can change it any more; the conversation need not have closed.
-    """
-    fallback = turns.is_fallback(rules)
-    rows = admitted(messages, rules, timing).where(F.col("session").isNotNull())
-    kind = F.when(fallback, _FALLBACK).when(turns.is_escalation(), _ESCALATION).otherwise(_PLAIN)
-    # The watermarked column must reach the stateful step, within the years that pandas can hold.
-    clock = F.least("event_time", F.lit("2200-01-01T00:00:00Z").cast("timestamp"))
-    marks = rows.select(
-        "session",
-        F.unix_seconds("event_time").alias("second"),
-        kind.alias("kind"),
-        F.when(fallback, F.col("message_id")).otherwise(0).alias("message_id"),
-        clock.alias("clock", metadata=rows.schema["event_time"].metadata),
-    )
-    return (
-        marks.mapInPandas(partial(_thinned, threshold), marks.schema)
-        .groupBy("session")
-        .applyInPandasWithState(
-            partial(_watch, timing.gap_seconds, threshold),
-            _ALERT,
-            _STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(
-            "session",
-            F.timestamp_seconds("first").alias("conversation_start"),
-            F.timestamp_seconds("second").alias("alert_time"),
-            "already_escalated",
-        )
-    )
+@dataclass(frozen=True)
+class AlertTracker:
+    """Keeps each open conversation's bounds, first escalation and earliest fallbacks."""
 
+    gap: int
+    threshold: int
 
-def _thinned(threshold: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side: however busy a session is, a few marks per second decide its alert."""
-    for marks in batches:
-        yield marks.drop_duplicates().groupby(["session", "second", "kind"]).head(threshold)
-
-
-def _watch(
-    gap: int, threshold: int, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    visits = [Visit(*stored) for stored in state.get[0]] if state.exists else []
-    for marks in batches:
-        columns = (marks[name].tolist() for name in ("second", "kind", "message_id"))
-        visits = _merged([*visits, *map(Visit.of, *columns)], gap, threshold)
-
-    settled = state.getCurrentWatermarkMs() // 1000
-    alerts, still_open, wake_ups = [], [], []
-    for visit in visits:
-        if not visit.alerted and len(visit.fallbacks) == threshold:
-            second = visit.fallbacks[-1][0]
-            if second <= settled:
-                alerts.append((*key, visit.first, second, visit.escalated_at <= second))
-                visit = visit._replace(alerted=True)
+    item_type = """struct<
+        first bigint, last bigint, escalated_at bigint,
+        fallbacks array<struct<second bigint, message_id bigint>>, alerted boolean>"""
+    output_schema = layout(session=TEXT, first=COUNT, second=COUNT, already_escalated=FLAG)
+
+    def thin(self, marks: pd.DataFrame) -> pd.DataFrame:
+        alike = ["session", "second", "kind"]
+        return marks.drop_duplicates([*alike, "message_id"]).groupby(alike).head(self.threshold)
+
+    def step(self, session: str, items: list, marks: set[tuple], watermark: int) -> Step:
+        alerts, still_open, wake_ups = [], [], []
+        for visit in self._merged([*starmap(Visit, items), *starmap(Visit.of, marks)]):
+            if not visit.alerted and len(visit.fallbacks) == self.threshold:
+                second = visit.fallbacks[-1][0]
+                if second <= watermark:
+                    alerts.append((session, visit.first, second, visit.escalated_at <= second))
+                    visit = visit._replace(alerted=True)
+                else:
+                    wake_ups.append(second)
+            if visit.last + self.gap > watermark:
+                still_open.append(tuple(visit))
+                wake_ups.append(visit.last + self.gap)
+        return Step(still_open, min(wake_ups, default=None), alerts)
+
+    def _merged(self, visits: list[Visit]) -> list[Visit]:
+        merged: list[Visit] = []
+        for visit in sorted(visits, key=lambda each: each.first):
+            if merged and visit.first - merged[-1].last < self.gap:
+                merged[-1] = merged[-1].joined(visit, self.threshold)
             else:
-                wake_ups.append(second)
-        if visit.last + gap > settled:
-            still_open.append(tuple(visit))
-            wake_ups.append(visit.last + gap)
-
-    if still_open:
-        state.update((still_open,))
-        state.setTimeoutTimestamp(min(wake_ups) * 1000)
-    else:
-        state.remove()
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["session", "first", "second", "already_escalated"])
-
-
-def _merged(visits: list[Visit], gap: int, threshold: int) -> list[Visit]:
-    merged: list[Visit] = []
-    for visit in sorted(visits, key=lambda each: each.first):
-        if merged and visit.first - merged[-1].last < gap:
-            merged[-1] = merged[-1].joined(visit, threshold)
-        else:
-            merged.append(visit)
-    return merged
+                merged.append(visit)
+        return merged

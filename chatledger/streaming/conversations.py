@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatledger.functions.times import MICROS, period_number, utc_hour_label
+from chatledger.functions.times import HOUR, MICROS, period_number, utc_hour_label
 from chatledger.jobs.building import Builder, as_parsed
 from chatledger.operators.sessions import BY_WINDOW
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch
 from chatledger.sinks.outputs import Outputs
-from chatledger.sinks.tables import PERIOD
 from chatledger.streaming.admission import Journal, admitted, route
 from chatledger.streaming.launch import Launch, batch_load
 
@@ -50,6 +49,10 @@ class ConversationStream:
     timing: Timing = Timing()
     after_batch: Callable[[BatchReport], None] = log_report
 
+    def __post_init__(self) -> None:
+        if not self.outputs.warehouse:
+            raise ValueError("the streaming job needs a warehouse folder for its journal")
+
     def start(self, messages: DataFrame, launch: Launch) -> StreamingQuery:
         """Start the job. Entries and due windows share a query, and so one checkpoint."""
         entries = Journal.entries(self.routed(messages))
@@ -80,7 +83,7 @@ class ConversationStream:
     def publish(self, builder: Builder, windows: DataFrame, journal: DataFrame) -> None:
         """Build and write the records of the due `windows`."""
         rows = self.rows_of(windows.select(*BY_WINDOW, "last_event_time"), journal)
-        self.outputs.append(builder.build(rows, BY_WINDOW), builder.load)
+        self.outputs.append(builder.build(self.stored(builder, rows), BY_WINDOW), builder.load)
 
     def rows_of(self, windows: DataFrame, journal: DataFrame) -> DataFrame:
         """The journal's rows that lie in `windows`, with their window's columns.
@@ -97,7 +100,11 @@ class ConversationStream:
             period_number(F.col("event_time"), gap) == F.col("_cell"),
             F.col("event_time").between(start, last),
         ]
-        return as_parsed(journal.join(cells, inside).drop("_session", "_cell"), self.rules)
+        return journal.join(cells, inside).drop("_session", "_cell")
+
+    def stored(self, builder: Builder, rows: DataFrame) -> DataFrame:
+        """Keep the joined rows, so that the journal is read once however many results need them."""
+        return as_parsed(builder.scratch.keep(rows), self.rules)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         spark, journal = self.outputs.spark, Journal(self.outputs)
@@ -106,18 +113,19 @@ class ConversationStream:
             stored, seen = scratch.keep_and_measure(batch, **Journal.counters(), **_window_extent())
             journal.record(stored, seen, load)
             if seen["windows"]:
-                hours = F.col(PERIOD).between(seen["first_hour"], seen["last_hour"])
                 self.publish(
                     Builder(scratch, self.outputs, load, self.rules),
                     stored.where(F.col("window_start").isNotNull()),
-                    journal.logs.read().where(hours),
+                    journal.logs.read(seen["hours"]),
                 )
         self.after_batch(BatchReport(load, seen["admitted"], seen["dead_letters"], seen["windows"]))
 
 
 def _window_extent() -> dict[str, Column]:
+    """Aggregates: the number of due windows, and the journal's hours that any of them spans."""
+    first, last = (period_number(F.col(end), HOUR) for end in ("window_start", "last_event_time"))
+    hours = F.array_distinct(F.flatten(F.collect_set(F.sequence(first, last))))
     return {
         "windows": F.count("window_start"),
-        "first_hour": utc_hour_label(F.min("window_start")),
-        "last_hour": utc_hour_label(F.max("last_event_time")),
+        "hours": F.transform(hours, lambda hour: utc_hour_label(F.timestamp_seconds(hour * HOUR))),
     }

@@ -1,55 +1,49 @@
 """The streaming job in an eager form: publish when the window closes, and again for late rows.
 
 `ConversationStream` waits out the allowed lateness so as to publish once. Here a conversation is
-published, as a *pane*, the moment the topic's clock passes its last row by the gap. Rows that arrive
-within the lateness after that are gathered into one more pane at the end of that time; a row that
-prolongs the conversation reopens it. Every pane holds all rows so far, and replaces its forerunners
-in the tables and exports. A message is late only if its own window and the lateness have both
-passed when it is published.
+published, as a *pane*, the moment the topic's clock passes its last row by the gap. Rows that
+arrive within the lateness after that are gathered into one more pane at the end of that time; a row
+that prolongs the conversation reopens it. Every pane holds all rows so far, and replaces its
+forerunners in the tables and exports. A message is set aside as late only if, when it is published,
+both the gap and the lateness have passed since its event time.
 
 Panes are timed by publish times alone, so they do not depend on how the stream is cut into batches.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass, field, replace
-from functools import partial
+from dataclasses import dataclass, replace
+from itertools import starmap
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from chatledger.jobs.building import Builder
 from chatledger.operators.sessions import BY_WINDOW
-from chatledger.rules import Timing
 from chatledger.runtime import together
-from chatledger.schemas import COUNT, SUMMARY, TIME, layout
+from chatledger.schemas import COUNT, FLAG, SUMMARY, TEXT, TIME, layout
 from chatledger.sinks.outputs import Records, start_day
 from chatledger.sinks.tables import Table
 from chatledger.streaming.admission import is_admitted, on_topic_clock, route
 from chatledger.streaming.conversations import ConversationStream
 from chatledger.streaming.launch import JOB
+from chatledger.streaming.session_state import STATE_BUCKETS, Step, track_sessions
 
 PANE = layout(SUMMARY, pane=COUNT, fired_at=TIME, log_rows=COUNT)
 
 _BY_PANE = (*BY_WINDOW, "pane", "fired_at", "is_current")
-_STATE = """
-    windows array<struct<
-        first bigint, last bigint, least_text string, due bigint, panes bigint,
-        published array<string>>>
-"""
-_FIRING = """
-    session string, first bigint, last bigint, pane bigint, fired bigint, record_key string,
-    replaces array<string>, is_current boolean
-"""
 
 
+@dataclass(frozen=True)
 class RefiringStream(ConversationStream):
     """Publishes panes; the tables hold each conversation's latest, and `panes` lists them all."""
 
+    state_buckets: int = STATE_BUCKETS
+
     @property
     def panes(self) -> Table:
-        """The summary of every pane, numbered from 0, with the time at which it fired."""
+        """The summary of every pane, numbered from 0, with the time at which it fell due."""
         return self.outputs.table("panes", PANE, start_day("record_key"))
 
     def routed(self, messages: DataFrame) -> DataFrame:
@@ -62,24 +56,14 @@ class RefiringStream(ConversationStream):
             .where(is_admitted())
             .select(
                 "session",
+                "publish_time",
                 F.unix_seconds("publish_time").alias("arrival"),
                 F.unix_seconds("event_time").alias("second"),
                 "timestamp",
-                "publish_time",
-            )
-        )
-        firings = (
-            marks.mapInPandas(_thinned, marks.schema)
-            .groupBy("session")
-            .applyInPandasWithState(
-                partial(_follow, self.timing),
-                _FIRING,
-                _STATE,
-                "append",
-                GroupStateTimeout.EventTimeTimeout,
             )
         )
-        return firings.select(
+        tracker = PaneTracker(self.timing.gap_seconds, self.timing.lateness_seconds)
+        return track_sessions(marks, tracker, self.state_buckets).select(
             "session",
             F.timestamp_seconds("first").alias("window_start"),
             F.timestamp_seconds("last").alias("last_event_time"),
@@ -92,7 +76,7 @@ class RefiringStream(ConversationStream):
     def publish(self, builder: Builder, windows: DataFrame, journal: DataFrame) -> None:
         rows = self.rows_of(windows.select(*_BY_PANE, "last_event_time"), journal)
         arrived = rows.where(F.col("publish_time") < F.col("fired_at"))
-        built = builder.build(arrived, _BY_PANE, log_rows=F.count("*"))
+        built = builder.build(self.stored(builder, arrived), _BY_PANE, log_rows=F.count("*"))
         current = Records(*(frame.where("is_current") for frame in built))
         retired = windows.select(F.explode("replaces").alias("record_key"))
         together(
@@ -102,105 +86,90 @@ class RefiringStream(ConversationStream):
         )
 
 
-@dataclass
-class Window:
-    """A conversation's bounds in epoch seconds, its next firing and the keys it now stands under."""
+class Window(NamedTuple):
+    """A conversation's bounds, its next firing, and the keys under which it now stands."""
 
     first: int
     last: int
     least_text: str
-    due: int | None = None
-    panes: int = 0
-    published: list[str] = field(default_factory=list)
-
-    def absorb(self, other: "Window") -> None:
-        """Become one conversation with `other`."""
-        self.first, self.last = min(self.first, other.first), max(self.last, other.last)
-        self.least_text = min(self.least_text, other.least_text)
-        self.panes = max(self.panes, other.panes)
-        self.published += other.published
+    due: int | None
+    panes: int
+    published: list[str]
 
 
-@dataclass
-class Schedule:
-    """One session's windows, and the panes that they have fired in this micro-batch."""
+class Firing(NamedTuple):
+    """A pane that has fallen due."""
 
     session: str | None
-    timing: Timing
-    windows: list[Window]
-    firings: list[dict] = field(default_factory=list)
-
-    def add(self, arrival: int, second: int, timestamp: str) -> None:
-        """Take in a row of event time `second` that was published in the second `arrival`."""
-        self.advance(arrival)
-        gap = self.timing.gap_seconds
-        merged, apart = Window(second, second, timestamp), []
-        for window in self.windows:
-            if window.first - gap < second < window.last + gap:
-                merged.absorb(window)
-            else:
-                apart.append(window)
-        closes = merged.last + gap
-        merged.due = closes if arrival < closes else closes + self.timing.lateness_seconds + 1
-        self.windows = [*apart, merged]
-
-    def advance(self, now: int) -> None:
-        """Fire what is due, and forget the windows that no admitted row can touch any more."""
-        for window in self.windows:
-            if window.due is not None and window.due <= now:
-                self._fire(window)
-        self.windows = [window for window in self.windows if self._expiry(window) > now]
-
-    def next_wake_up(self) -> int:
-        """When `advance` will next have something to do."""
-        return min(window.due or self._expiry(window) for window in self.windows)
+    first: int
+    last: int
+    pane: int
+    fired: int
+    record_key: str | None
+    replaces: list[str]
+
+
+@dataclass(frozen=True)
+class PaneTracker:
+    """Follows a session's windows in order of arrival, and says when each has to be published."""
+
+    gap: int
+    lateness: int
+
+    item_type = """struct<
+        first bigint, last bigint, least_text string, due bigint, panes bigint,
+        published array<string>>"""
+    output_schema = layout(
+        session=TEXT,
+        first=COUNT,
+        last=COUNT,
+        pane=COUNT,
+        fired=COUNT,
+        record_key=TEXT,
+        replaces=ArrayType(TEXT),
+        is_current=FLAG,
+    )
+
+    def thin(self, marks: pd.DataFrame) -> pd.DataFrame:
+        return marks.sort_values("timestamp").drop_duplicates(["session", "arrival", "second"])
+
+    def step(self, session: str | None, items: list, marks: set[tuple], watermark: int) -> Step:
+        windows, firings = list(starmap(Window, items)), []
+        for arrival, second, text in sorted(marks):
+            windows = self._advanced(session, windows, arrival, firings)
+            windows = self._with_row(windows, arrival, Window(second, second, text, None, 0, []))
+        windows = self._advanced(session, windows, watermark, firings)
+
+        output, replaced = [], set()
+        for firing in reversed(firings):
+            output.append((*firing, firing.record_key not in replaced))
+            replaced.update(firing.replaces)
+        wake_up = min((each.due or self._expiry(each) for each in windows), default=None)
+        return Step(list(map(tuple, windows)), wake_up, output)
+
+    def _with_row(self, windows: list[Window], arrival: int, row: Window) -> list[Window]:
+        near = [w for w in [row, *windows] if w.first - self.gap < row.first < w.last + self.gap]
+        firsts, lasts, texts, _, panes, published = zip(*near, strict=True)
+        closes = max(lasts) + self.gap
+        due = closes if arrival < closes else closes + self.lateness + 1
+        keys = [key for each in published for key in each]
+        merged = Window(min(firsts), max(lasts), min(texts), due, max(panes), keys)
+        return [window for window in windows if window not in near] + [merged]
+
+    def _advanced(
+        self, session: str | None, windows: list[Window], now: int, firings: list[Firing]
+    ) -> list[Window]:
+        """Add what is due to `firings`; return the windows that an admitted row can still touch."""
+        alive = []
+        for window in windows:
+            first, last, least_text, due, panes, published = window
+            if due is not None and due <= now:
+                key = None if session is None else f"{session}_{least_text}"
+                firings.append(Firing(session, first, last, panes, due, key, published))
+                window = Window(first, last, least_text, None, panes + 1, [key] if key else [])
+            if self._expiry(window) > now:
+                alive.append(window)
+        return alive
 
     def _expiry(self, window: Window) -> int:
-        return window.last + 2 * self.timing.gap_seconds + self.timing.lateness_seconds
-
-    def _fire(self, window: Window) -> None:
-        for earlier in self.firings:
-            earlier["is_current"] &= earlier["record_key"] not in window.published
-        key = None if self.session is None else f"{self.session}_{window.least_text}"
-        self.firings.append(
-            {
-                "session": self.session,
-                "first": window.first,
-                "last": window.last,
-                "pane": window.panes,
-                "fired": window.due,
-                "record_key": key,
-                "replaces": window.published,
-                "is_current": True,
-            }
-        )
-        window.due, window.panes, window.published = None, window.panes + 1, [key] if key else []
-
-
-def _thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side: however busy a session is, one mark per pair of seconds decides its panes."""
-    for marks in batches:
-        yield marks.sort_values("timestamp").drop_duplicates(["session", "arrival", "second"])
-
-
-def _follow(
-    timing: Timing, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    stored = state.get[0] if state.exists else []
-    schedule = Schedule(key[0], timing, [Window(*window) for window in stored])
-    least_texts: dict[tuple[int, int], str] = {}
-    for marks in batches:
-        columns = (marks[name].tolist() for name in ("arrival", "second", "timestamp"))
-        for arrival, second, text in zip(*columns, strict=True):
-            least_texts[arrival, second] = min(text, least_texts.get((arrival, second), text))
-    for (arrival, second), text in sorted(least_texts.items()):
-        schedule.add(arrival, second, text)
-    schedule.advance(state.getCurrentWatermarkMs() // 1000)
-
-    if schedule.windows:
-        state.update(([astuple(window) for window in schedule.windows],))
-        state.setTimeoutTimestamp(schedule.next_wake_up() * 1000)
-    else:
-        state.remove()
-    if schedule.firings:
-        yield pd.DataFrame(schedule.firings)
+        return window.last + 2 * self.gap + self.lateness

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chatledger.runtime import Scratch, make_folder
 from chatledger.schemas import MESSAGE, conform
-from chatledger.sources.dataset import spread
 from chatledger.sources.topic import read_topic, tick
 from chatledger.streaming.launch import Launch, StreamJob
 
@@ -27,10 +26,11 @@ class Replay:
 
     def publish(self, messages: DataFrame, last: bool = False) -> None:
         """Put messages on the topic. After the `last`, its clock runs out and all windows close."""
-        rows = spread(conform(messages, MESSAGE))
+        rows = conform(messages, MESSAGE)
         if last:
             rows = rows.union(tick(self.spark, END_OF_TIME))
-        rows.write.mode("append").parquet(self._topic)
+        splits = max(rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+        rows.repartitionByRange(splits, "publish_time").write.mode("append").parquet(self._topic)
 
     def catch_up(self, job: StreamJob) -> None:
         """Run the job until it has read all that is published."""

@@ -82,7 +82,8 @@ def start_totals(
         with Scratch(outputs.spark) as scratch:
             changed, seen = scratch.keep_and_measure(batch, periods=F.collect_set(table.period))
             if seen["periods"]:
-                table.replace(scratch, changed, Keys(changed.select("session"), seen["periods"]), JOB)
+                keys = Keys(changed.select("session"), seen["periods"])
+                table.replace(scratch, changed, JOB, keys)
 
     totals = session_totals(messages, rules, timing)
     return launch.start(totals.writeStream.outputMode("update").foreachBatch(upsert))
