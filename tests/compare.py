@@ -49,7 +49,7 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in plain(table).columns), strict=True))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal column names, column types and rows, in any row order."""
     found, wanted = plain(actual), plain(expected)
     assert found.schema == wanted.schema, f"\n{found.schema}\ninstead of\n{wanted.schema}"
