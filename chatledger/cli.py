@@ -74,7 +74,9 @@ def build_parser() -> Parser:
         return sub.add_argument
 
     from_archive = (_archive_options, _output_options, _rule_options)
-    command("batch", _batch, *from_archive, _strict_option, _scope_options)
+    add = command("batch", _batch, *from_archive, _strict_option, _scope_options)
+    add("--run-name", help="a retry under the same name replaces the rows of the failed attempt")
+
     command("normalize", _normalize, *from_archive, _strict_option)
 
     add = command("backfill", _backfill, *from_archive, _strict_option, _scope_options)
@@ -114,8 +116,8 @@ def build_parser() -> Parser:
 def _batch(spark: SparkSession, args: Arguments) -> None:
     """Turn archived log files into summaries and transcripts."""
     with Scratch(spark) as scratch:
-        lines = read_log_files(spark, args.logs)
-        run_batch(scratch, lines, _outputs(spark, args), _rules(args), _scope(args), args.strict)
+        lines, outputs = read_log_files(spark, args.logs), _outputs(spark, args)
+        run_batch(scratch, lines, outputs, _rules(args), _scope(args), args.strict, args.run_name)
 
 
 def _normalize(spark: SparkSession, args: Arguments) -> None:
@@ -142,9 +144,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     kind = RefiringStream if args.refire else ConversationStream
     job = kind(_outputs(spark, args), _rules(args), _timing(args))
     if args.idle_flush:
-        heartbeat = Heartbeat(spark, f"{args.checkpoint}/ticks", job.timing)
-        query = job.start(heartbeat.added_to(_messages(spark, args)), _launch(args))
-        heartbeat.accompany(query, args.every)
+        heartbeat = Heartbeat(job, f"{args.checkpoint}/ticks")
+        heartbeat.accompany(heartbeat.start(_messages(spark, args), _launch(args)), args.every)
     else:
         job.start(_messages(spark, args), _launch(args)).awaitTermination()
 
@@ -164,12 +165,12 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the CSV exports that match a pattern into one batch per family."""
-    files = ExportFiles.in_folder(spark, args.exports)
-    if args.by_key:
-        with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch:
+        files = ExportFiles.in_folder(scratch, args.exports)
+        if args.by_key:
             compaction.compact_by_key(scratch, files, args.pattern, args.exports)
-    else:
-        compaction.compact(files, args.pattern, args.exports)
+        else:
+            compaction.compact(files, args.pattern, args.exports)
 
 
 def _dedupe(spark: SparkSession, args: Arguments) -> None:
@@ -183,7 +184,7 @@ def _dedupe(spark: SparkSession, args: Arguments) -> None:
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Load the conversations that exist only as CSV exports into the tables."""
     with Scratch(spark) as scratch:
-        repair.restore(scratch, ExportFiles.in_folder(spark, args.exports), args.warehouse)
+        repair.restore(scratch, ExportFiles.in_folder(scratch, args.exports), args.warehouse)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:

@@ -33,16 +33,16 @@ def run_backfill(
     run changes nothing, and a run after a stop completes whichever outputs were left behind.
     """
     builder = Builder(scratch, outputs, new_load(JOB), rules)
-    logs, counts = take_in(scratch, lines, outputs, builder.load, rules, strict)
+    intake = take_in(scratch, lines, outputs, builder.load, rules, strict)
     windowed, _ = together(
         scratch.spark,
-        lambda: scratch.keep(with_window_start(logs.select(LOG.names), scope.gap_seconds)),
-        lambda: outputs.quarantine(DROPPED_ROWS, _without_window(logs), new_load(JOB)),
+        lambda: scratch.keep(with_window_start(intake.logs, scope.gap_seconds)),
+        lambda: outputs.quarantine(DROPPED_ROWS, _without_window(intake.logs), new_load(JOB)),
     )
     records, considered = build_in_scope(builder, as_parsed(windowed, rules), BY_WINDOW, scope)
     merge = outputs.replace if replace else outputs.insert_missing
     merge(scratch, records, JOB)
-    return Run(records, considered, counts)
+    return Run(records, considered, intake.counts)
 
 
 def _without_window(logs: DataFrame) -> DataFrame:

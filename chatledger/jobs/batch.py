@@ -15,7 +15,9 @@ from chatledger.operators.conversations import BY_SESSION
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch, together
 from chatledger.sinks.outputs import Outputs, Records
-from chatledger.sinks.tables import new_load
+from chatledger.sinks.tables import named_load, new_load
+
+JOB = "batch"
 
 
 @dataclass(frozen=True)
@@ -64,17 +66,21 @@ def run_batch(
     rules: Rules = Rules(),
     scope: Scope = Scope(),
     strict: bool = False,
+    run_name: str | None = None,
 ) -> Run:
     """Append the conversations in `lines` to the tables and export them as CSV.
 
     All lines are read even for a narrow scope: a conversation may pause for days, and a late row
-    may lie in any file, so no file can be ruled out by its name.
+    may lie in any file, so no file can be ruled out by its name. A rerun appends its rows
+    again, unless it is a retry on the same input under the same `run_name`.
     """
-    builder = Builder(scratch, outputs, new_load("batch"), rules)
-    logs, counts = take_in(scratch, lines, outputs, builder.load, rules, strict)
-    published, considered = build_in_scope(builder, as_parsed(logs, rules), BY_SESSION, scope)
-    outputs.publish(scratch, published, "batch")
-    return Run(published, considered, counts)
+    load = named_load(JOB, run_name) if run_name else new_load(JOB)
+    builder = Builder(scratch, outputs, load, rules)
+    intake = take_in(scratch, lines, outputs, load, rules, strict)
+    logs = as_parsed(intake.logs, rules)
+    published, considered = build_in_scope(builder, logs, BY_SESSION, scope)
+    outputs.publish(scratch, published, JOB, load)
+    return Run(published, considered, intake.counts)
 
 
 def build_in_scope(

@@ -60,5 +60,5 @@ class Builder:
 
 
 def as_parsed(logs: DataFrame, rules: Rules) -> DataFrame:
-    """Restate that stored rows have no magnitude if none was parsed, to spare the sentiment work."""
+    """If no magnitude was parsed, tell the optimiser so; it then drops the sentiment work."""
     return logs if rules.read_magnitude else logs.withColumn("sentiment_magnitude", F.lit(0.0))

@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 from chatledger.functions.turns import record_key
 from chatledger.jobs.building import Builder, as_parsed
 from chatledger.jobs.intake import take_in
-from chatledger.operators.conversations import first_timestamp
+from chatledger.operators.conversations import first_timestamp, with_row_id
 from chatledger.rules import Rules
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import COUNT, LOG, TEXT, layout
 from chatledger.sinks.outputs import Outputs
-from chatledger.sinks.tables import Table
+from chatledger.sinks.tables import PERIOD, Table
 from chatledger.sources.archive import follow_log_files
 
 JOB = "incremental"
@@ -39,6 +39,11 @@ class IncrementalJob:
         """Every accepted row so far, with the number of the `run` that brought it."""
         return self._by_run("rows", LOG)
 
+    @property
+    def sessions(self) -> Table:
+        """The sessions that each `run` touched, with their first `timestamp` in it."""
+        return self._by_run("sessions", layout(session=TEXT, timestamp=TEXT))
+
     @property
     def files(self) -> Table:
         """The files that each `run` took, with their number of lines."""
@@ -67,30 +72,41 @@ class IncrementalJob:
 
     def _take(self, lines: DataFrame, run: int) -> None:
         spark, load = self.outputs.spark, f"{JOB}-{run}"
+
+        def store(table: Table, rows: DataFrame) -> None:
+            table.append(rows.withColumn("run", F.lit(run)), load)
+
         with Scratch(spark) as scratch:
-            new = take_in(scratch, lines, self.outputs, load, self.rules).logs
-            new = new.select(*LOG.names, F.lit(run).cast(COUNT).alias("run"))
-            files = lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
-            touched, *_ = together(
+            intake = take_in(scratch, lines, self.outputs, load, self.rules)
+            new = intake.logs
+            files = intake.entries.groupBy("file_path").agg(F.count("*").alias("line_count"))
+            touched = new.groupBy("session").agg(first_timestamp(self.rules).alias("timestamp"))
+            builder = Builder(scratch, self.outputs, load, self.rules)
+            together(
                 spark,
-                lambda: scratch.keep(new.select("session").distinct()),
-                lambda: self.rows.append(new, load),
-                lambda: self.files.append(files.withColumn("run", F.lit(run)), load),
-            )
-            earlier = scratch.keep(
-                self.rows.read()
-                .where(F.col("run") < run)
-                .join(touched, "session", "left_semi")
-                .select(new.columns)
+                lambda: self._rebuild(builder, new, touched, run),
+                lambda: store(self.rows, new),
+                lambda: store(self.sessions, touched),
+                lambda: store(self.files, files),
             )
-            # New rows may move a conversation's start, and with it its key, or fail it altogether.
-            old_keys = earlier.groupBy("session").agg(
-                record_key(first_timestamp(self.rules)).alias("record_key")
-            )
-            builder = Builder(scratch, self.outputs, load, self.rules)
-            records = builder.build(as_parsed(earlier.unionByName(new), self.rules))
-            self.outputs.replace(scratch, records, JOB, retired=old_keys)
+
+    def _rebuild(self, builder: Builder, new: DataFrame, touched: DataFrame, run: int) -> None:
+        """Upsert the touched sessions, reading back only the earlier runs in which they occur."""
+        known = self.sessions.read([str(earlier) for earlier in range(1, run)])
+        continued, seen = builder.scratch.keep_and_measure(
+            known.join(touched, "session", "left_semi"), runs=F.collect_set(PERIOD)
+        )
+        rows = new
+        if seen["runs"]:
+            earlier = self.rows.read(seen["runs"]).join(continued, "session", "left_semi")
+            rows = new.union(builder.scratch.keep(with_row_id(earlier).select(new.columns)))
+        # New rows may move a conversation's start, and with it its key, or fail it altogether.
+        old_keys = continued.groupBy("session").agg(
+            record_key(first_timestamp(self.rules)).alias("record_key")
+        )
+        records = builder.build(as_parsed(rows, self.rules))
+        self.outputs.replace(builder.scratch, records, JOB, retired=old_keys)
 
     def _by_run(self, name: str, schema: StructType) -> Table:
-        path, period = f"{self.state}/{name}", F.col("run").cast(TEXT)
-        return Table(self.outputs.spark, path, layout(schema, run=COUNT), period, in_time_order=True)
+        path, columns = f"{self.state}/{name}", layout(schema, run=COUNT)
+        return Table(self.outputs.spark, path, columns, F.col("run").cast(TEXT), in_time_order=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.text import or_else
 from chatledger.functions.times import instant, utc_day
+from chatledger.operators.conversations import ROW_ID, with_row_id
 from chatledger.operators.parsing import accepted, parse_entries, refused
 from chatledger.operators.payloads import REJECT_REASONS
 from chatledger.rules import Rules
@@ -30,11 +31,16 @@ class RefusedLinesError(ValueError):
 
 
 class Intake(NamedTuple):
-    """The accepted rows, and the number of lines accepted and refused for each reason."""
+    """Every parsed line, and the number of lines accepted and refused for each reason."""
 
-    logs: DataFrame
+    entries: DataFrame
     counts: dict[str, int]
 
+    @property
+    def logs(self) -> DataFrame:
+        """The accepted lines as flat rows."""
+        return accepted(self.entries).select(*LOG.names, ROW_ID)
+
 
 def take_in(
     scratch: Scratch,
@@ -52,8 +58,9 @@ def take_in(
         lines = lines.withColumn("line_no", F.lit(None).cast(COUNT))
     reason = F.col("reject_reason")
     entries, counts = scratch.keep_and_measure(
-        parse_entries(lines, "line_text", rules).select(
+        parse_entries(with_row_id(lines), "line_text", rules).select(
             *NORMALIZED_LOG.names,
+            ROW_ID,
             reason,
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         ),
@@ -65,7 +72,7 @@ def take_in(
         outputs.quarantine(REFUSED_LINES, refused(entries).select(REFUSED_LINE.names), load)
         if strict:
             raise RefusedLinesError(f"some lines cannot be parsed: {counts}")
-    return Intake(accepted(entries).select(NORMALIZED_LOG.names), counts)
+    return Intake(entries, counts)
 
 
 def normalize(
@@ -78,7 +85,7 @@ def normalize(
     """Append the flat rows of raw lines to the warehouse's `normalized_logs` table."""
     load = new_load("normalize")
     intake = take_in(scratch, lines, outputs, load, rules, strict)
-    normalized_table(outputs).append(intake.logs, load)
+    normalized_table(outputs).append(accepted(intake.entries), load)
     return intake
 
 

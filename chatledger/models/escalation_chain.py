@@ -40,7 +40,8 @@ def escalation_probability(
         solution = moves.groupBy().applyInPandas(_solved, schema)
     else:
         solution = _iterated(scratch, scratch.keep(moves))
-    return visits.join(solution, "intent", "left").fillna({"probability": 1.0, "expected_steps": 0.0})
+    escalated = {"probability": 1.0, "expected_steps": 0.0}
+    return visits.join(solution, "intent", "left").fillna(escalated)
 
 
 def _solved(moves: pd.DataFrame) -> pd.DataFrame:

@@ -80,7 +80,9 @@ def suggest_intents(scratch: Scratch, logs: DataFrame, train_before: datetime) -
     )
 
 
-def fallback_topics(scratch: Scratch, lines: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
+def fallback_topics(
+    scratch: Scratch, lines: DataFrame, topics: int = 12, seed: int = 1
+) -> DataFrame:
     """Each distinct utterance that caused a fallback, with its topic by spherical k-means."""
     texts, seen = scratch.keep_and_measure(
         utterances(lines.where("fallback_trigger"))

@@ -10,15 +10,15 @@ from chatledger.functions.times import HOUR, as_utc
 
 DAY_HOURS, WEEK_HOURS = 24, 168
 
-# An hour of the week needs about this many conversations before its own record outweighs the rhythm.
+# From about this many conversations on, an hour of the week's own record outweighs the rhythm.
 RHYTHM_WEIGHT = 50
 
 
 def forecast_week(summaries: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
     """The `forecast` and `actual` number of conversations in each of the 168 hours from `start`.
 
-    The rhythm is the mean of the hour of day times a factor for the day of the week. Each hour's own
-    history then corrects it, the more the busier the bot is.
+    The rhythm is the mean of the hour of day times a factor for the day of the week. Each hour's
+    own history then corrects it, the more the busier the bot is.
     """
     origin = int(as_utc(start).timestamp())
     hour, slot = F.col("hour"), F.col("slot")

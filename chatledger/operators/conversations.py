@@ -21,6 +21,7 @@ from chatledger.schemas import SUMMARY
 
 BY_SESSION = ("session",)
 BAD_SESSION = "bad_session"
+ROW_ID = "row_id"
 
 _MINUTE_OF_TIME_TEXT = len("2024-01-01T00:00")
 _AFTER_ALL_INSTANTS = 2**62
@@ -33,18 +34,28 @@ def turn_order(
     """The order of a conversation's rows: by timestamp text, or first by instant if so ruled.
 
     Ties go by the arrival number `seq` where the rows have one. Otherwise they go by content, so
-    that neither the order of the input nor its split into files changes a result.
+    that neither the order of the input nor its split into files changes a result. A `row_id`, if
+    there is one, orders exact copies, which lets a flood of them be spread over many tasks.
     """
     if "seq" in logs.columns:
         order = ["timestamp", "seq"]
     else:
-        kinds = F.array_append(F.lit(list(words.EXCHANGE_ORDER)), F.col("log_type"))
-        rank = F.array_position(kinds, F.col("log_type"))
+        rank = F.lit(len(words.EXCHANGE_ORDER))
+        for index, log_type in enumerate(words.EXCHANGE_ORDER):
+            rank = F.when(F.col("log_type") == log_type, index).otherwise(rank)
         order = ["timestamp", rank, "log_type", "request_id", "raw_payload"]
+        if ROW_ID in logs.columns:
+            order.append(ROW_ID)
+    minute = or_else(F.substring("timestamp", 1, _MINUTE_OF_TIME_TEXT), "")
     if rules.order_by_instant:
         micros = or_else(F.unix_micros(instant(F.col("timestamp"))), _AFTER_ALL_INSTANTS)
-        return Timeline(keys, F.floor(micros / (MINUTE * MICROS)), [micros, *order])
-    return Timeline(keys, or_else(F.substring("timestamp", 1, _MINUTE_OF_TIME_TEXT), ""), order)
+        minute, order = F.floor(micros / (MINUTE * MICROS)), [micros, *order]
+    return Timeline(keys, minute, order, may_crowd=True)
+
+
+def with_row_id(logs: DataFrame) -> DataFrame:
+    """Number rows that are about to be stored; only stored numbers are the same on every read."""
+    return logs.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def summarize(

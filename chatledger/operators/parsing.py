@@ -39,28 +39,23 @@ def parse_entries(rows: DataFrame, text: str, rules: Rules = Rules()) -> DataFra
     Adds the fourteen log fields and three more: `insert_id`, `readable` (the payload could be
     decoded) and `reject_reason` (null for an accepted entry).
     """
-    return parse_payloads(parse_envelopes(rows, text), rules)
-
-
-def parse_envelopes(rows: DataFrame, text: str) -> DataFrame:
-    """Add the fields that all entries share, and a `reject_reason` if one cannot be had."""
-    decoded = _with_json_objects(rows, _entry=(F.col(text), ENTRY_SCHEMA))
-    return _computed_once(decoded, rows.columns, **_envelope_fields())
-
-
-def parse_payloads(envelopes: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add the fields that each log type takes from its payload."""
     decoded = _with_json_objects(
-        envelopes,
+        parse_envelopes(rows, text),
         _user=(_body_of(words.USER_REQUEST), payloads.USER_REQUEST_SCHEMA),
         _call=(_body_of(words.WEBHOOK_REQUEST), payloads.WEBHOOK_REQUEST_SCHEMA),
         _reply=(_body_of(words.WEBHOOK_RESPONSE), payloads.WEBHOOK_RESPONSE_SCHEMA),
-    )
+    ).withColumn("_intent", payloads.agent_intent(_body_of(words.AGENT_RESPONSE)))
     decoded = _with_json_objects(
         decoded, _query=(F.col("_user.query_input"), payloads.QUERY_INPUT_SCHEMA)
-    ).withColumn("_intent", payloads.agent_intent(_body_of(words.AGENT_RESPONSE)))
-    fields = _payload_fields(rules)
-    return _computed_once(decoded, [name for name in envelopes.columns if name not in fields], **fields)
+    )
+    filled = decoded.withColumns(_payload_fields(rules))
+    return filled.drop("_user", "_call", "_reply", "_intent", "_query")
+
+
+def parse_envelopes(rows: DataFrame, text: str) -> DataFrame:
+    """Add the fields that all entries share, and a `reject_reason` if one cannot be had."""
+    decoded = _with_json_objects(rows, _entry=(F.col(text), ENTRY_SCHEMA))
+    return decoded.withColumns(_envelope_fields()).drop("_entry")
 
 
 def accepted(entries: DataFrame) -> DataFrame:
@@ -73,33 +68,29 @@ def refused(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reject_reason").isNotNull())
 
 
-def _with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str]) -> DataFrame:
-    """Add a struct per (text, schema) that is null unless the text is one strict JSON object.
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns such that later filters read their values.
 
-    Spark's parsers stop at the first closing brace and ignore the rest. Parsing the text as the
-    first of two array elements makes them read all of it.
+    The optimiser copies a projection's expressions into each filter that it pushes below it, which
+    would parse every entry many times over. It does not push such a filter through a generator.
     """
-    pairs = {
-        name: F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]"))).try_cast(
-            f"array<struct<{schema}>>"
-        )
-        for name, (text, schema) in texts_and_schemas.items()
-    }
-    objects = {
-        name: F.expr(f"if(size({name}) = 2 AND get({name}, 1) IS NULL, get({name}, 0), NULL)")
-        for name in pairs
-    }
-    return rows.withColumns(pairs).withColumns(objects)
+    named = [value.alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def _computed_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
-    """Select `keep` and `columns` such that later filters read the results.
+def _with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str]) -> DataFrame:
+    """Add a struct per (text, schema) that is null unless the text is one strict JSON object.
 
-    The optimiser copies a projection's expressions into each filter that it pushes below it, which
-    would parse every entry many times over. It does not push through a generator.
+    Spark's parsers stop at the first closing brace and ignore the rest. Parsing the text as the
+    first of two array elements makes them read all of it.
     """
-    named = [value.alias(name) for name, value in columns.items()]
-    return rows.select(*keep, F.inline(F.array(F.struct(*named))))
+    pairs, objects = {}, {}
+    for name, (text, schema) in texts_and_schemas.items():
+        pair = f"{name}_pair"
+        parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+        pairs[pair] = parsed.try_cast(f"array<struct<{schema}>>")
+        objects[name] = F.expr(f"if(size({pair}) = 2 AND {pair}[1] IS NULL, {pair}[0], NULL)")
+    return with_columns_once(rows.withColumns(pairs), **objects).drop(*pairs)
 
 
 def _body_of(log_type: str) -> Column:

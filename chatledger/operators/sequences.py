@@ -30,8 +30,12 @@ def frequent_sequences(
         _chunks(scratch, steps, chunk_length), later=F.count_if(F.col("chunk") > 0)
     )
     later_chunks = chunks.where(F.col("chunk") > 0) if seen["later"] else None
-    matches = chunks.where(F.col("chunk") == 0).select(
-        F.array().cast("array<string>").alias("pattern"), "sequence", "rest", "ahead"
+    # Equal sequences of one chunk are followed together, as one match with a `weight`.
+    matches = (
+        chunks.where(F.col("chunk") == 0)
+        .groupBy(F.when(F.size("ahead") > 0, F.col("sequence")).alias("sequence"), "rest")
+        .agg(F.first("ahead").alias("ahead"), F.count("*").alias("weight"))
+        .withColumn("pattern", F.array().cast("array<string>"))
     )
     levels = []
     while True:
@@ -39,7 +43,7 @@ def frequent_sequences(
         candidates = matches.withColumn("item", F.explode(items)).withColumn(
             "pattern", F.array_append("pattern", F.col("item"))
         )
-        counts = candidates.groupBy("pattern").agg(F.count("*").alias("sequences"))
+        counts = candidates.groupBy("pattern").agg(F.sum("weight").alias("sequences"))
         frequent, seen = scratch.keep_and_measure(
             counts.where(F.col("sequences") >= min_sequences), patterns=F.count("*")
         )
@@ -57,7 +61,8 @@ def _chunks(scratch: Scratch, steps: DataFrame, length: int) -> DataFrame:
     chunks = scratch.keep(steps.groupBy("sequence", chunk).agg(in_order.alias("rest")))
 
     holders = chunks.select("sequence", "chunk", F.explode(F.array_distinct("rest")).alias("item"))
-    by_item = Timeline(["sequence", "item"], F.floor(F.col("chunk") / _CHUNKS_PER_STRETCH), ["chunk"])
+    stretch = F.floor(F.col("chunk") / _CHUNKS_PER_STRETCH)
+    by_item = Timeline(["sequence", "item"], stretch, ["chunk"])
     served = F.sequence(or_else(F.col("before"), 0), F.col("chunk") - 1)
     signposts = (
         by_item.annotate(holders.where(F.col("chunk") > 0), before=previous(F.col("chunk")))
@@ -74,11 +79,9 @@ def _advanced(candidates: DataFrame, later_chunks: DataFrame | None) -> DataFram
     """Move each candidate past the first occurrence of its new item."""
     if later_chunks is not None:
         nearby = F.array_contains("rest", F.col("item"))
-        elsewhere = candidates.where(~nearby).select(
-            "pattern", "sequence", "item", F.col("ahead")[F.col("item")].alias("chunk")
-        )
+        chunk = F.col("ahead")[F.col("item")]
+        elsewhere = candidates.where(~nearby).withColumn("chunk", chunk).drop("rest", "ahead")
         fetched = elsewhere.join(later_chunks, ["sequence", "chunk"]).drop("chunk")
         candidates = candidates.where(nearby).unionByName(fetched)
     after = F.array_position("rest", F.col("item")).cast("int") + 1
-    rest = F.slice("rest", after, F.array_size("rest"))
-    return candidates.select("pattern", "sequence", rest.alias("rest"), "ahead")
+    return candidates.withColumn("rest", F.slice("rest", after, F.size("rest"))).drop("item")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatledger import vocabulary as words
 from chatledger.jobs.backfill import run_backfill
 from chatledger.jobs.batch import Scope, run_batch
+from chatledger.jobs.compaction import compact
 from chatledger.jobs.incremental import IncrementalJob
 from chatledger.plans.workspace import (
     EXISTING,
@@ -20,15 +21,18 @@ from chatledger.plans.workspace import (
 )
 from chatledger.reports.audits import load_per_day
 from chatledger.runtime import Scratch, make_folder
-from chatledger.schemas import NUMBERED_TRANSCRIPT, SUMMARY, TRANSCRIPT, conform
-from chatledger.sinks.tables import load_job
+from chatledger.schemas import NUMBERED_TRANSCRIPT, SUMMARY, TRANSCRIPT, TRANSCRIPT_CSV, conform
+from chatledger.sinks.csv_files import read_csv, with_turn_index
+from chatledger.sinks.tables import PERIOD, load_job
 from chatledger.sources.archive import read_log_files, unpack
 from chatledger.sources.dataset import load
+from chatledger.sources.exports import ExportFiles
 
 RANGE_START = datetime(2024, 3, 4, tzinfo=UTC)
 RANGE_END = datetime(2024, 3, 11, tzinfo=UTC)
 END_OF_INPUT = datetime(2024, 3, 15, tzinfo=UTC)
 RUN_BOUNDARIES = ("2024/03/04", "2024/03/11")
+EARLY_MARCH = "2024-03-0"
 
 
 def batch_logs_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +67,17 @@ def batch_logs_to_csv(spark: SparkSession, data_dir: str, runs: int = 2) -> Data
     return summaries.join(line_rows, "record_key", "left").fillna({"line_rows": 0})
 
 
+def batch_then_compact(spark: SparkSession, data_dir: str, days: str = EARLY_MARCH) -> DataFrame:
+    """Export the archive as CSV, compact the days that match, and return the batch's lines."""
+    with Scratch(spark) as scratch:
+        outputs = empty_outputs(scratch, tables=False)
+        run_batch(scratch, log_lines(spark, data_dir), outputs)
+        files = ExportFiles.in_folder(scratch, outputs.exports)
+        batches = compact(files, f"{PERIOD}={days}", Scratch(spark).path("batches"))
+    lines = with_turn_index(read_csv(spark, batches.transcripts, TRANSCRIPT_CSV))
+    return lines.select(NUMBERED_TRANSCRIPT.names).fillna("")
+
+
 def append_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job against a warehouse that holds rows, and report the load per day."""
     outputs = warehouse_copy(Scratch(spark), data_dir)
@@ -94,8 +109,8 @@ def reject_open_sessions(
     """Publish only the conversations that had ended by the cutoff; list all, held back or not."""
     scratch, scope = Scratch(spark), Scope(cutoff=cutoff)
     run = run_batch(scratch, log_lines(spark, data_dir), empty_outputs(scratch), scope=scope)
-    held_back = (~scope.includes()).alias("held_back")
-    return run.considered.select("session_id", "record_key", "log_rows", "last_event_time", held_back)
+    verdicts = run.considered.withColumn("held_back", ~scope.includes())
+    return verdicts.select("session_id", "record_key", "log_rows", "last_event_time", "held_back")
 
 
 def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

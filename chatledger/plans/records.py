@@ -30,7 +30,7 @@ def transcript(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_failed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows of the conversations that cannot be built, and list those conversations."""
+    """List the conversations that cannot be built, and quarantine their rows."""
     scratch = Scratch(spark)
     builder = Builder(scratch, empty_outputs(scratch), new_load("validate"))
     return builder.quarantine_failed(load(spark, data_dir, "parsed_logs"), BY_SESSION)
@@ -61,6 +61,14 @@ def corrected_transcript(spark: SparkSession, data_dir: str, rules: Rules = CORR
     return conform(lines, NUMBERED_TRANSCRIPT)
 
 
+def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the summaries as CSV, and return them as the files hold them."""
+    table = empty_outputs(Scratch(spark)).summary_export
+    with Scratch(spark) as scratch:
+        table.replace(scratch, summarize(load(spark, data_dir, "parsed_logs")), "export")
+    return table.read().select(SUMMARY.names).fillna("")
+
+
 def export_transcript_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the transcripts as CSV, and return the lines as the files hold them."""
     table = empty_outputs(Scratch(spark)).transcript_export

@@ -1,6 +1 @@
-WITH turns AS ({{flat_turns}})
-SELECT line.* REPLACE (
-    turn.timestamp AS timestamp, coalesce(customer, '') AS customer, coalesce(agent, '') AS agent,
-    coalesce(line.event, '') AS event)
-FROM ({{lines}}) AS line
-JOIN ({{kept_turns}}) AS turn ON record_key = record_lookup_key AND turn.turn_index = line.turn_index
+WITH turns AS ({{flat_turns}}) SELECT * FROM ({{printed_lines}})

@@ -12,10 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.jobs.backfill import run_backfill
-from chatledger.jobs.batch import Scope
 from chatledger.functions.times import as_utc
 from chatledger.functions.turns import record_key
+from chatledger.jobs.backfill import run_backfill
+from chatledger.jobs.batch import Scope
 from chatledger.operators.sessions import BY_WINDOW, with_window_start
 from chatledger.plans.batch import END_OF_INPUT
 from chatledger.plans.workspace import empty_outputs, log_lines
@@ -133,12 +133,9 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, reports = Replay(scratch), []
     job = ConversationStream(empty_outputs(scratch), after_batch=reports.append)
     silent_from = messages.agg(F.unix_seconds(F.max("publish_time"))).head()[0] or 0
-    heartbeat = Heartbeat(
-        spark, scratch.path("ticks"), job.timing, lambda: silent_from + job.timing.gap_seconds
-    )
+    heartbeat = Heartbeat(job, scratch.path("ticks"), lambda: silent_from + job.timing.gap_seconds)
     replay.publish(messages)
-    live = Launch(replay.launch.checkpoint, every_seconds=0)
-    query = job.start(heartbeat.added_to(replay.messages()), live)
+    query = heartbeat.start(replay.messages(), Launch(replay.launch.checkpoint, every_seconds=0))
     try:
         query.processAllAvailable()
         by_message = F.col(LOAD).isin([report.load for report in reports])

@@ -11,7 +11,7 @@ from chatledger.operators.conversations import summarize
 from chatledger.operators.parsing import accepted, parse_entries
 from chatledger.operators.sessions import BY_WINDOW, with_window_start
 from chatledger.plans.workspace import empty_outputs, export_files, log_lines, warehouse_copy
-from chatledger.reports import audits
+from chatledger.reports import audits, tuning
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import (
@@ -30,6 +30,7 @@ from chatledger.streaming.admission import is_admitted, route
 
 MONTH = "2024-01"
 CANDIDATE_PATTERNS = (MONTH, "2024-0.", "kiosk-shared", "analytic", "/analytic")
+CANDIDATE_LATENESS = (10, 60, 300, 900, 3_600, 86_400)
 
 
 def compact_summaries(spark: SparkSession, data_dir: str, pattern: str = MONTH) -> DataFrame:
@@ -120,5 +121,13 @@ def batch_stream_differences(
     return audits.batch_stream_differences(*(conform(side, SUMMARY) for side in sides))
 
 
+def lateness_sensitivity(
+    spark: SparkSession, data_dir: str, limits: Sequence[int] = CANDIDATE_LATENESS
+) -> DataFrame:
+    """How many messages and sessions each limit on lateness would cost the stream."""
+    return tuning.lateness_sensitivity(route(spread(load(spark, data_dir, "log_messages"))), limits)
+
+
 def _compact(spark: SparkSession, data_dir: str, pattern: str) -> compaction.Batches:
-    return compaction.compact(export_files(spark, data_dir), pattern, Scratch(spark).path("batches"))
+    root = Scratch(spark).path("batches")
+    return compaction.compact(export_files(spark, data_dir), pattern, root)

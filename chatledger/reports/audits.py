@@ -114,7 +114,8 @@ def warehouse_integrity(summaries: DataFrame, lines: DataFrame) -> DataFrame:
 def export_reconciliation(exported: DataFrame, stored: DataFrame) -> DataFrame:
     """Per record key: whether some exported summary equals some stored one."""
     # CSV cannot tell an empty text from a null.
-    blanks = {each.name: F.nullif(each.name, F.lit("")) for each in SUMMARY if each.dataType == TEXT}
+    texts = [field.name for field in SUMMARY if field.dataType == TEXT]
+    blanks = {name: F.nullif(name, F.lit("")) for name in texts}
     rows = (
         conform(exported, SUMMARY)
         .withColumn("in_file", F.lit(True))

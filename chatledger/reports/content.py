@@ -84,7 +84,7 @@ def frequent_utterances(lines: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(utterance, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
-        # With a key, a partition without rows yields nothing; without, a sketch that cannot be merged.
+        # Without a key, an empty partition would yield a sketch that cannot be merged.
         .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
@@ -109,6 +109,7 @@ def sentiment_shift(lines: DataFrame) -> DataFrame:
     order = Timeline([key], period_number(F.col("timestamp"), MINUTE), ["timestamp", score])
     first, last = F.min_by(score, order.sort_key()), F.max_by(score, order.sort_key())
     fall = F.when(F.col("before") > score, F.col("before") - score)
+    hardest_first = F.when(fall.isNotNull(), F.struct(-fall, "timestamp"))
     return (
         order.annotate(readings, before=previous(score))
         .groupBy(key)
@@ -118,7 +119,7 @@ def sentiment_shift(lines: DataFrame) -> DataFrame:
             last.alias("last_score"),
             (last - first).alias("shift"),
             or_else(F.max(fall), 0.0).alias("worst_drop"),
-            F.min_by("timestamp", F.when(fall > 0, F.struct(-fall, "timestamp"))).alias("drop_time"),
+            F.min_by("timestamp", hardest_first).alias("drop_time"),
         )
         .where(F.col("readings") > 1)
     )

@@ -115,7 +115,7 @@ def active_shoppers(summaries: DataFrame, sketch_bits: int = 15) -> DataFrame:
         return F.hll_sketch_estimate(sketch).alias(f"shoppers_{span}d")
 
     return (
-        days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_SPANS) - 1))))
+        days.withColumn("days_later", F.explode(F.lit(list(range(max(ACTIVITY_SPANS))))))
         .groupBy(F.date_add("day", later).alias("day"))
         .agg(
             F.max(F.when(later == 0, F.col("last_start"))).alias("last_start"),

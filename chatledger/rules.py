@@ -31,7 +31,7 @@ class Timing:
 
     A conversation ends after `gap_seconds` without a row. A message is late if it is published more
     than `lateness_seconds` after its event time. The topic must deliver each message less than
-    `disorder_seconds` behind the latest publish time read; raise that if its partitions drift apart.
+    `disorder_seconds` behind the latest publish time read; raise it if partitions drift apart.
     """
 
     gap_seconds: int = 900

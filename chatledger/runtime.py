@@ -67,10 +67,10 @@ class Scratch:
         file_system.delete(folder, True)
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a file or folder matches a path or glob, on whichever file system it names."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path or glob, on whichever file system it names."""
     file_system, resolved = _resolve(spark, pattern)
-    return bool(file_system.globStatus(resolved))
+    return [status.getPath().toString() for status in file_system.globStatus(resolved) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -13,7 +13,7 @@ from chatledger import vocabulary as words
 from chatledger.functions.text import or_else
 from chatledger.runtime import Scratch, together
 from chatledger.sinks.catalog import CatalogTable
-from chatledger.sinks.tables import CsvTable, Keys, Table, TranscriptCsvTable, new_load
+from chatledger.sinks.tables import CsvTable, Keys, Table, TranscriptCsvTable
 
 UNDATED = "undated"
 
@@ -77,7 +77,8 @@ class Outputs:
 
     def rejects_table(self, name: str, schema: StructType, reason: str = "reject_reason") -> Table:
         """A quarantine table, filed by reason."""
-        return Table(self.spark, _below(self.rejects or self.warehouse, name), schema, F.col(reason))
+        path = _below(self.rejects or self.warehouse, name)
+        return Table(self.spark, path, schema, F.col(reason))
 
     def quarantine(self, name: str, rows: DataFrame, load: str) -> None:
         """Set aside rows that have a `reject_reason`, if there is a place for them."""
@@ -92,11 +93,11 @@ class Outputs:
             *(partial(table.append, rows) for table, rows in self._to_catalog(records)),
         )
 
-    def publish(self, scratch: Scratch, records: Records, job: str) -> None:
+    def publish(self, scratch: Scratch, records: Records, job: str, load: str) -> None:
         """Append to the tables, and overwrite any earlier export of the same conversations."""
         together(
             self.spark,
-            lambda: dataclasses.replace(self, exports=None).append(records, new_load(job)),
+            lambda: dataclasses.replace(self, exports=None).append(records, load),
             *(partial(csv.replace, scratch, rows, job) for csv, rows in self._to_exports(records)),
         )
 

@@ -5,6 +5,7 @@ that added the rows: writing the same load again replaces it, which makes a repl
 harmless and lets a stream and a backfill add to one table at the same time.
 """
 
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatledger.runtime import Scratch, exists
+from chatledger.runtime import Scratch, matching
 from chatledger.schemas import TEXT, conform, layout
 from chatledger.sinks import csv_files
 
@@ -30,6 +31,13 @@ def new_load(job: str) -> str:
     return f"{job}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def named_load(job: str, name: str) -> str:
+    """The load id of a run that its operator has named."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
+        raise ValueError(f"a run's name may hold only letters, digits and '_.-': {name!r}")
+    return f"{job}-{name}"
+
+
 def load_job() -> Column:
     """The name of the job that first stored a row's conversation."""
     return F.substring_index(LOAD, "-", 1)
@@ -72,8 +80,8 @@ class Table:
     file_options: ClassVar[dict[str, str]] = {}
 
     def exists(self) -> bool:
-        """Whether any partition was written yet."""
-        return exists(self.spark, f"{self.path}/{PERIOD}=*")
+        """Whether the table was ever written."""
+        return bool(matching(self.spark, self.path))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some periods, with their period and load."""
@@ -90,7 +98,9 @@ class Table:
         missing = scratch.keep(keys.values.join(stored, self.key, "left_anti"))
         self.append(rows.join(missing, self.key, "left_semi"), new_load(job))
 
-    def replace(self, scratch: Scratch, rows: DataFrame, job: str, keys: Keys | None = None) -> None:
+    def replace(
+        self, scratch: Scratch, rows: DataFrame, job: str, keys: Keys | None = None
+    ) -> None:
         """Make `rows` the only rows of their keys, or of the given wider set of `keys`.
 
         Only the partitions that hold such a key are rewritten, and a key stays in its partition.
@@ -129,12 +139,13 @@ class Table:
         return places.where("is_home").select(self.key, LOAD), seen["partitions"]
 
     def _scan(self, periods: Collection[str] | None) -> DataFrame:
+        schema = layout(self.schema, period=TEXT, load=TEXT)
         wanted = self.path if periods is None else f"{self.path}/{PERIOD}={{{','.join(periods)}}}"
-        reader = self.spark.read.format(self.file_format).options(**self.file_options)
-        reader = reader.schema(layout(self.schema, period=TEXT, load=TEXT))
-        if not exists(self.spark, wanted):
-            return reader.load([])
-        return reader.option("basePath", self.path).load(wanted)
+        folders = matching(self.spark, wanted)
+        if not folders:
+            return _no_rows(self.spark, schema)
+        reader = self.spark.read.options(**self.file_options, basePath=self.path)
+        return reader.load(folders, self.file_format, schema)
 
     def _rows(self, scan: DataFrame) -> DataFrame:
         return scan

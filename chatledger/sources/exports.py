@@ -5,16 +5,17 @@ task. Exports come in several layouts and one transcript can dwarf all others, s
 as splittable text here, and the records are put together from the lines.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chatledger import vocabulary as words
 from chatledger.functions.numbers import decimal_number
 from chatledger.operators.timeline import Timeline, latest_before, opening, position, sum_before
-from chatledger.runtime import exists
+from chatledger.runtime import Scratch, matching
 from chatledger.schemas import FLAG, REAL, SUMMARY_CSV, TRANSCRIPT_CSV
 from chatledger.sources.files import TEXT_OPTIONS, path_below
 
@@ -29,26 +30,29 @@ _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 class ExportFiles(NamedTuple):
-    """Export files as `names` (file_path) and as `lines` (the source order, and text)."""
+    """The files' `names`, and a way to get the `lines` of those whose `file_path` is wanted."""
 
     names: DataFrame
-    lines: DataFrame
+    lines: Callable[[Column], DataFrame]
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, root: str) -> Self:
+    def in_folder(cls, scratch: Scratch, root: str) -> Self:
         """The non-empty files of the two family folders below `root`."""
-        folders = [f"{root}/{family}" for family in FAMILIES if exists(spark, f"{root}/{family}")]
-        if not folders:
-            return cls.in_table(spark.createDataFrame([], "file_path string, file_text string"))
+        spark = scratch.spark
+        folders = [path for family in FAMILIES for path in matching(spark, f"{root}/{family}")]
         file_path = path_below(spark, root).alias("file_path")
-        names = spark.read.options(**TEXT_OPTIONS).load(folders, "binaryFile").select(file_path)
-        lines = spark.read.options(**TEXT_OPTIONS).text(folders)
-        located = lines.select(
-            file_path,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("text"),
-        )
-        return cls(names, located)
+
+        def scan(file_format: str) -> DataFrame:
+            return spark.read.options(**TEXT_OPTIONS).load(folders, file_format)
+
+        def lines(wanted: Column) -> DataFrame:
+            block = F.col("_metadata.file_block_start").alias("block")
+            found = scan("text").select(file_path, block, F.col("value").alias("text"))
+            # Kept, because a second scan might be split differently and so number them differently.
+            numbered = found.where(wanted).withColumn("offset", F.monotonically_increasing_id())
+            return scratch.keep(numbered)
+
+        return cls(scan("binaryFile").select(file_path), lines)
 
     @classmethod
     def in_table(cls, files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Self:
@@ -57,7 +61,7 @@ class ExportFiles(NamedTuple):
             "file_path", F.posexplode(F.split("file_text", "\n")).alias("offset", "text")
         )
         located = lines.withColumn("block", F.floor(F.col("offset") / lines_per_block))
-        return cls(files.select("file_path"), located)
+        return cls(files.select("file_path"), located.where)
 
     def records(self, wanted: Column, schema: StructType) -> DataFrame:
         """The data rows of the files whose path is `wanted`, with their source order.
@@ -65,11 +69,7 @@ class ExportFiles(NamedTuple):
         Fields are matched by header name. An empty field, a column that the file lacks and an
         unreadable number or boolean are null.
         """
-        lines = self.lines.where(wanted)
-        if "offset" not in lines.columns:
-            # Numbered after the filter, which could otherwise not reach the file listing.
-            lines = lines.withColumn("offset", F.monotonically_increasing_id())
-        split = _whole_records(lines).withColumns(
+        split = _whole_records(self.lines(wanted)).withColumns(
             {
                 "names": F.split(F.replace("header", F.lit('"')), ","),
                 "fields": F.regexp_extract_all(

@@ -1,7 +1,5 @@
 """Scanning every file below a root folder."""
 
-from urllib.parse import urlsplit
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ TEXT_OPTIONS = {
 
 def path_below(spark: SparkSession, root: str) -> Column:
     """The scanned file's path relative to `root`. Filters on it skip files without opening them."""
-    depth = urlsplit(qualified(spark, root)).path.rstrip("/").count("/")
-    up_to_root = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", up_to_root, "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    prefix = qualified(spark, root).rstrip("/") + "/"
+    encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)

@@ -15,7 +15,10 @@ _KAFKA_OFFSET_BITS = 47
 
 
 def read_topic(
-    spark: SparkSession, source: str, kind: str = "parquet", options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    kind: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to the Kafka topic `source`, or follow a folder of message files of any format."""
     reader = spark.readStream.format(kind).options(**(options or {}))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.times import MICROS, event_time, utc_hour_label
-from chatledger.operators.parsing import parse_entries
+from chatledger.operators.parsing import parse_entries, with_columns_once
 from chatledger.operators.sessions import BAD_TIMESTAMP
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch, together
@@ -28,25 +28,26 @@ def route(messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timing()
     """Parse the messages and add `status`, `event_time` and `lag_us`.
 
     Lateness is judged by the message's own publish time rather than by a watermark, so the verdict
-    does not depend on how the stream is cut into batches.
+    does not depend on how the stream is cut into batches. A refused message has no `session`.
     """
-    parsed, time, lag = F.col("reject_reason").isNull(), F.col("event_time"), F.col("lag_us")
+    parsed, time = F.col("reject_reason").isNull(), F.col("event_time")
+    lag = F.unix_micros("publish_time") - F.unix_micros(time)
     status = (
         F.when(~parsed, F.col("reject_reason"))
         .when(time.isNull(), BAD_TIMESTAMP)
         .when(lag > timing.lateness_seconds * MICROS, LATE)
         .otherwise(ADMITTED)
     )
-    return (
-        parse_entries(messages, "message_text", rules)
-        .withColumn("event_time", F.when(parsed, event_time(F.col("timestamp"))))
-        .withColumn("lag_us", F.unix_micros("publish_time") - F.unix_micros(time))
-        .withColumns({"status": status, "session": F.when(time.isNotNull(), F.col("session"))})
+    timed = with_columns_once(
+        parse_entries(messages, "message_text", rules),
+        event_time=F.when(parsed, event_time(F.col("timestamp"))),
     )
+    session = F.when(time.isNotNull(), F.col("session"))
+    return timed.withColumns({"status": status, "lag_us": lag, "session": session})
 
 
 def on_topic_clock(messages: DataFrame, timing: Timing, delay_seconds: int = 0) -> DataFrame:
-    """Let the watermark trail the latest publish time by `delay_seconds` and the topic's disorder."""
+    """Let the watermark trail the latest publish time by `delay_seconds` plus the disorder."""
     return messages.withWatermark(
         "publish_time", f"{delay_seconds + timing.disorder_seconds} seconds"
     )

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.times import HOUR, MICROS, period_number, utc_hour_label
 from chatledger.jobs.building import Builder, as_parsed
+from chatledger.operators.conversations import with_row_id
 from chatledger.operators.sessions import BY_WINDOW
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch
@@ -59,6 +60,11 @@ class ConversationStream:
         both = entries.unionByName(self.due_windows(messages), allowMissingColumns=True)
         return launch.start(both.writeStream.foreachBatch(self._take))
 
+    @property
+    def watermark_delay(self) -> int:
+        """The seconds for which a window that has ended is kept open for messages on their way."""
+        return self.timing.lateness_seconds + self.timing.disorder_seconds
+
     def routed(self, messages: DataFrame) -> DataFrame:
         """The messages with their status."""
         return route(messages, self.rules, self.timing)
@@ -104,7 +110,7 @@ class ConversationStream:
 
     def stored(self, builder: Builder, rows: DataFrame) -> DataFrame:
         """Keep the joined rows, so that the journal is read once however many results need them."""
-        return as_parsed(builder.scratch.keep(rows), self.rules)
+        return as_parsed(builder.scratch.keep(with_row_id(rows)), self.rules)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         spark, journal = self.outputs.spark, Journal(self.outputs)

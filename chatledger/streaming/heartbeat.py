@@ -3,50 +3,51 @@
 A watermark moves only when rows arrive, so the evening's last conversations would wait for the
 morning's first message. A heartbeat adds ticks to the job's input, but only while the job has read
 everything: during a backlog the clock would run ahead of messages that are still to come.
+
+On a quiet topic nothing is taken to be on its way, so a conversation closes after the gap alone.
+Should a delayed row turn up after all, it opens a conversation of its own.
 """
 
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chatledger.rules import Timing
 from chatledger.runtime import make_folder
 from chatledger.sources.topic import read_topic, tick
+from chatledger.streaming.conversations import ConversationStream
+from chatledger.streaming.launch import Launch
 
 
 @dataclass(frozen=True)
 class Heartbeat:
-    """Writes ticks to `folder`, where they stay so that a replayed batch sees the same ones."""
+    """Writes a job's ticks to `folder`, where they stay so that a replayed batch sees the same."""
 
-    spark: SparkSession
+    job: ConversationStream
     folder: str
-    timing: Timing = Timing()
     clock: Callable[[], float] = time.time
 
     def __post_init__(self) -> None:
-        if self.timing.gap_seconds <= self._watermark_delay:
+        if self.job.timing.gap_seconds <= self.job.watermark_delay:
             raise ValueError("the gap must exceed the lateness, or ticks would overtake messages")
 
-    def added_to(self, messages: DataFrame) -> DataFrame:
-        """The messages together with the ticks."""
-        return messages.unionByName(read_topic(self.spark, make_folder(self.spark, self.folder)))
+    def start(self, messages: DataFrame, launch: Launch) -> StreamingQuery:
+        """Start the job on the messages and the ticks."""
+        spark = self.job.outputs.spark
+        ticks = read_topic(spark, make_folder(spark, self.folder))
+        return self.job.start(messages.unionByName(ticks), launch)
 
     def beat(self, query: StreamingQuery) -> bool:
         """If the query is idle, move its watermark to the present; say whether it was."""
         if query.lastProgress is None or query.status["isDataAvailable"]:
             return False
-        ahead = int(self.clock()) + self._watermark_delay
-        tick(self.spark, ahead).write.mode("append").parquet(self.folder)
+        ahead = int(self.clock()) + self.job.watermark_delay
+        tick(self.job.outputs.spark, ahead).write.mode("append").parquet(self.folder)
         return True
 
     def accompany(self, query: StreamingQuery, every_seconds: float) -> None:
         """Beat at the given interval until the query ends."""
         while not query.awaitTermination(every_seconds):
             self.beat(query)
-
-    @property
-    def _watermark_delay(self) -> int:
-        return self.timing.lateness_seconds + self.timing.disorder_seconds

@@ -32,7 +32,7 @@ def bot_health(
     length: str = "1 hour",
     slide: str = "15 minutes",
 ) -> DataFrame:
-    """Answers, fallbacks, escalations and webhook errors per sliding window, once it is complete."""
+    """Answers, fallbacks, escalations and webhook errors of each completed sliding window."""
     return (
         admitted(messages, rules, timing)
         .groupBy(F.window("event_time", length, slide))
@@ -64,13 +64,11 @@ def unanswered_requests(
     second = F.unix_seconds("event_time") - F.unix_seconds("window.start")
     asks = F.col("log_type") == words.USER_REQUEST
     answers = F.col("log_type") == words.AGENT_RESPONSE
+    length, slide = f"{2 * patience_seconds} seconds", f"{patience_seconds} seconds"
     windowed = (
         admitted(messages, rules, timing)
         .where((asks | answers) & F.col("session").isNotNull() & (F.col("request_id") != ""))
-        .withColumn(
-            "window",
-            F.window("event_time", f"{2 * patience_seconds} seconds", f"{patience_seconds} seconds"),
-        )
+        .withColumn("window", F.window("event_time", length, slide))
         .withColumns({"asked": F.when(asks, second), "answered": F.when(answers, second)})
     )
     by_second = (F.expr(f"min(if(asked = {n}, message, null))") for n in range(patience_seconds))

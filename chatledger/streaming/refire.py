@@ -46,6 +46,10 @@ class RefiringStream(ConversationStream):
         """The summary of every pane, numbered from 0, with the time at which it fell due."""
         return self.outputs.table("panes", PANE, start_day("record_key"))
 
+    @property
+    def watermark_delay(self) -> int:
+        return 0
+
     def routed(self, messages: DataFrame) -> DataFrame:
         expiry = self.timing.gap_seconds + self.timing.lateness_seconds
         return route(messages, self.rules, replace(self.timing, lateness_seconds=expiry))

@@ -38,10 +38,11 @@ class Replay:
 
     def play(self, messages: DataFrame, job: StreamJob, steps: int = 2) -> None:
         """Feed all messages to the job in `steps` equal spans of publish time, to the very end."""
-        published = F.unix_micros(F.col("publish_time").cast("timestamp"))
-        first, last = (bound or 0 for bound in messages.agg(F.min(published), F.max(published)).head())
+        published = F.col("publish_time")
+        bounds = messages.agg(F.unix_micros(F.min(published)), F.unix_micros(F.max(published)))
+        first, last = (bound or 0 for bound in bounds.head())
         span = (last - first) // steps + 1
-        for step in range(steps):
-            start = first + step * span
-            self.publish(messages.where(published.between(start, start + span - 1)), step == steps - 1)
+        for step in range(1, steps + 1):
+            start, end = (F.timestamp_micros(F.lit(first + n * span)) for n in (step - 1, step))
+            self.publish(messages.where((published >= start) & (published < end)), step == steps)
             self.catch_up(job)

@@ -12,7 +12,8 @@ from chatledger.sinks.outputs import Outputs
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--master local[*] --driver-memory 6g pyspark-shell")
+    launcher = "--master local[*] --conf spark.driver.memory=6g pyspark-shell"
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", launcher)
     session = build_session("chatledger tests", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -27,7 +27,7 @@ TEXTS = [*made_up.AWKWARD_TEXTS[:-1], "", "hi", "hi", "Hi", "Track  it", "track
 SHOPPERS = ["007", "7", "12", "13", "14", "15", "", words.UNKNOWN_SHOPPER]
 MALFORMED_TIMES = ["", "1710072000000", "2024-03-10 12:00:00", "2024-02-30T00:00:00Z"]
 
-# Seconds from the tests' start to midnight on 4, 8, 11 and 15 March, where queries draw their lines.
+# Seconds from the tests' start to midnight on 4, 8, 11 and 15 March, the queries' boundaries.
 MIDNIGHTS = [days * DAY + 12 * HOUR for days in (-7, -3, 0, 4)]
 PAUSES = [0, 0, 0.25, 0.5, 1, 1, 29, 30, 31, 59, 60, 300, 899, 899.5, 900, 901]
 LAGS = [*[0.5] * 12, 0, 200, 299.999, 300, 300.001, 700, 1_100, 1_200, 1_300, -5, -2 * HOUR]
@@ -73,7 +73,7 @@ class Dice(random.Random):
         }
         result = {"queryText": self.or_null(text), **made_up.mood(self.score(), self.magnitude())}
         rating = f' resolved_query: "user feedback {self.randrange(12)}"\n'
-        other_types = [words.WEBHOOK_ERROR, "request_audit", "handover_request", "DIALOGFLOW_REQUEST"]
+        other_types = [words.WEBHOOK_ERROR, "request_audit", "handover_request", "OTHER_REQUEST"]
         other_type = self.or_null(self.choice(other_types), 0 if session == "kiosk" else 0.1)
         line = self.choice(
             [
@@ -99,7 +99,8 @@ class Dice(random.Random):
         return self.choice([0.0, 0.05, 0.15, 0.25, 1.0])
 
     def parsed_log(self, session: str | None, seconds: float) -> dict:
-        log_type = self.choice([*words.EXCHANGE_ORDER, *[words.AGENT_RESPONSE] * 3, words.WEBHOOK_ERROR])
+        log_types = [*words.EXCHANGE_ORDER, *[words.AGENT_RESPONSE] * 3, words.WEBHOOK_ERROR]
+        log_type = self.choice(log_types)
         return made_up.log_row(
             self.time_text(seconds, session),
             session=session,
@@ -113,7 +114,9 @@ class Dice(random.Random):
             sentiment_magnitude=self.magnitude(),
             match_confidence=self.random(),
             feedback_score=self.choice([0, 0, 0, -1, 2, 5, 9]),
-            ext_shopper_id=str(self.randrange(70)) if self.chance(0.15) else self.choice(SHOPPERS[-2:]),
+            ext_shopper_id=(
+                str(self.randrange(70)) if self.chance(0.15) else self.choice(SHOPPERS[-2:])
+            ),
         )
 
     def summary(self, session: str, seconds: float) -> dict:
@@ -166,7 +169,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     lines = []
     for time, text in dice.with_repeats(entries):
         day = f"{moment(time + dice.choice([*[0] * 20, 5 * DAY])):%Y/%m/%d}"
-        name = dice.choice([*["/a.json", "/_b 12:00.json"] * 20, ".json", "/a.json.tmp", "/x/a.json"])
+        strays = [".json", "/a.json.tmp", "/x/a.json"]
+        name = dice.choice([*["/a.json", "/_b 12:00.json"] * 20, *strays])
         lines.append((day + name, len(lines) + 1, text))
 
     published = [(int(time) + dice.choice(LAGS), text) for time, text in dice.with_repeats(entries)]
@@ -177,7 +181,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
 
     days = [*MIDNIGHTS, -60 * DAY, -53 * DAY, -52 * DAY, -20 * DAY]
     starts = {(name, dice.choice(days) - dice.choice([0, 1, 900])) for name in SESSIONS * 6}
-    summaries, transcript, files = [], [], {f"{words.SUMMARIES}/": "", "analytics_batch_2024-01": ""}
+    summaries, transcript = [], []
+    files = {f"{words.SUMMARIES}/": "", "analytics_batch_2024-01": ""}
     for session, time in sorted(starts):
         key = f"{session}_{at(time)}"
         versions = [dice.summary(session, time) for _ in range(dice.choice([0, 1, 1, 1, 2]))]
@@ -188,7 +193,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         for prefix in ("analytic_record", "analytic_records")[: dice.randrange(3)]:
             dice.shuffle(versions)
             files[f"{words.SUMMARIES}/{prefix}_{key}"] = dice.export(SUMMARY.names, versions)
-        files[f"{words.TRANSCRIPTS}/conversation_record_{key}"] = dice.export(TRANSCRIPT.names, said)
+        path = f"{words.TRANSCRIPTS}/conversation_record_{key}"
+        files[path] = dice.export(TRANSCRIPT.names, said)
 
     tables = {
         "log_lines": (lines, made_up.LOG_LINE),

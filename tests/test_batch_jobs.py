@@ -54,7 +54,8 @@ def test_a_run_accounts_for_every_line(spark, scratch, outputs):
     )
     dropped = outputs.rejects_table(building.DROPPED_ROWS, building.DROPPED_ROW).read()
     assert_same_rows(
-        dropped.select("session", "reject_reason"), [(s, "bad_session") for s in ("b", "b", "b", None)]
+        dropped.select("session", "reject_reason"),
+        [(session, "bad_session") for session in ("b", "b", "b", None)],
     )
     for table, schema in [(outputs.summary_table, SUMMARY), (outputs.transcript_table, TRANSCRIPT)]:
         assert [pq.read_schema(file).names for file in snapshot(table.path)] == [schema.names]
@@ -84,9 +85,11 @@ def test_a_strict_run_quarantines_and_publishes_nothing(spark, scratch, outputs)
     assert outputs.rejects_table(intake.REFUSED_LINES, intake.REFUSED_LINE).read().count() == 1
 
 
-def test_a_failed_write_fails_the_run(spark, scratch, outputs):
+def test_a_failed_write_fails_the_run_and_a_named_retry_repeats_nothing(spark, scratch, outputs):
     with crashing(outputs.transcript_export), pytest.raises(Crash):
-        run_batch(scratch, log_lines(spark, [asks()]), outputs)
+        run_batch(scratch, log_lines(spark, [asks()]), outputs, run_name="march-10")
+    run_batch(scratch, log_lines(spark, [asks()]), outputs, run_name="march-10")
+    assert_published(outputs, {("s", 0): 1})
 
 
 def test_a_rerun_appends_to_the_tables_and_overwrites_only_its_own_exports(spark, scratch, outputs):
@@ -101,7 +104,8 @@ def test_a_rerun_appends_to_the_tables_and_overwrites_only_its_own_exports(spark
 
 
 def test_files_only_mode_writes_nothing_else(spark, scratch, tmp_path):
-    run_batch(scratch, log_lines(spark, [asks(), "not json"]), Outputs(spark, exports=str(tmp_path)))
+    files_only = Outputs(spark, exports=str(tmp_path))
+    run_batch(scratch, log_lines(spark, [asks(), "not json"]), files_only)
     assert {path.suffix for path in snapshot(tmp_path)} == {".csv"}
 
 
@@ -133,7 +137,8 @@ def test_a_backfill_that_stopped_between_the_tables_is_completed_once(
 
 
 def test_a_backfill_quarantines_every_row_that_it_leaves_out(spark, scratch, outputs):
-    texts = [asks(), asks(time="soon"), asks(session=None), asks(time=900), entry(None, "", time=901)]
+    typeless = [asks(time=900), entry(None, "", time=901)]
+    texts = [asks(), asks(time="soon"), asks(session=None), *typeless]
     run_backfill(scratch, log_lines(spark, texts), outputs)
     assert_published(outputs, {("s", 0): 1})
     dropped = outputs.rejects_table(building.DROPPED_ROWS, building.DROPPED_ROW).read()
@@ -148,14 +153,16 @@ def test_catalog_tables_get_the_declared_columns(spark, scratch, tmp_path):
     outputs = Outputs(spark, catalog="chats")
     run_batch(scratch, log_lines(spark, exchange("a", 0)), outputs)
     run_backfill(scratch, log_lines(spark, [*exchange("a", 0), *exchange("b", 0)]), outputs)
-    summaries, lines = spark.table("chats.analytic_records"), spark.table("chats.conversation_records")
+    summaries = spark.table("chats.analytic_records")
+    lines = spark.table("chats.conversation_records")
     assert (summaries.schema, lines.schema) == (SUMMARY, TRANSCRIPT)
     assert (summaries.count(), lines.count()) == (2, 4)
 
 
 def test_incremental_runs_extend_move_and_remove_conversations(tmp_path, outputs):
     first = [asks(session=session, time=10) for session in ("extended", "moved", "untouched")]
-    root = write_files(tmp_path / "logs", {"y/m/d/1.json": [*first, asks(session="x", time=-90_000)]})
+    first.append(asks(session="x", time=-90_000))
+    root = write_files(tmp_path / "logs", {"y/m/d/1.json": first})
     job = IncrementalJob(root, str(tmp_path / "state"), outputs)
     assert job.run() == [1]
 
@@ -195,12 +202,13 @@ def test_rows_without_a_key_are_quarantined(spark, scratch, outputs):
     assert_same_rows(keyless.select("csat", "reject_reason"), [(4, repair.NULL_KEY)])
 
 
-def test_a_warehouse_is_restored_from_the_exports_of_the_same_run(spark, scratch, outputs, tmp_path):
+def test_a_warehouse_is_restored_from_its_exports(spark, scratch, outputs, tmp_path):
     shopper = calls({"userId": "extShopperId=007"}, session="a", time=2)
     run_batch(scratch, log_lines(spark, [asks('a, "b"\r\n', session="a"), shopper]), outputs)
     restored = Outputs(spark, str(tmp_path / "restored"))
     for _ in range(2):
-        repair.restore(scratch, ExportFiles.in_folder(spark, outputs.exports), restored.warehouse)
+        repair.restore(scratch, ExportFiles.in_folder(scratch, outputs.exports), restored.warehouse)
     for name in ("summary_table", "transcript_table"):
-        tables = (getattr(side, name).read().drop("load").fillna("") for side in (restored, outputs))
+        stored = (getattr(side, name).read() for side in (restored, outputs))
+        tables = (rows.drop("load").fillna("") for rows in stored)
         assert_same_table(*tables)

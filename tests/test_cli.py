@@ -19,11 +19,12 @@ def logs(tmp_path):
 @pytest.fixture
 def topic(tmp_path):
     lines = [
-        json.dumps({"message_id": second, "publish_time": at(second), "message_text": asks(time=second)})
-        for second in (0, 1, 5_000)
+        json.dumps({"message_id": time, "publish_time": at(time), "message_text": asks(time=time)})
+        for time in (0, 1, 5_000)
     ]
     folder = write_files(tmp_path / "topic", {"first.json": lines})
-    return ["--source", folder, "--format", "json", "--checkpoint", str(tmp_path / "progress"), "--once"]
+    checkpoint = str(tmp_path / "progress")
+    return ["--source", folder, "--format", "json", "--checkpoint", checkpoint, "--once"]
 
 
 @pytest.fixture
@@ -45,7 +46,8 @@ def test_batch_twice_then_dedupe_and_compact(logs, outputs, to_outputs):
 
 
 def test_files_only_then_restore(logs, outputs, to_outputs):
-    assert main(["batch", "--logs", logs, "--exports", outputs.exports, "--start", "2024-03-10"]) == 0
+    files_only = ["--exports", outputs.exports]
+    assert main(["batch", "--logs", logs, *files_only, "--start", "2024-03-10"]) == 0
     assert main(["restore", *to_outputs]) == 0
     assert_published(outputs, {("s", 0): 3})
 
@@ -55,7 +57,8 @@ def test_strict_mode_sets_the_exit_status(logs, to_outputs):
 
 
 def test_incremental(logs, outputs, to_outputs, tmp_path):
-    assert main(["incremental", "--logs", logs, *to_outputs, "--state", str(tmp_path / "state")]) == 0
+    state = str(tmp_path / "state")
+    assert main(["incremental", "--logs", logs, *to_outputs, "--state", state]) == 0
     assert_published(outputs, {("s", 0): 3})
 
 
@@ -74,7 +77,8 @@ def test_monitor(spark, topic, outputs):
 
 def test_query(spark, data_root, tmp_path):
     out = str(tmp_path / "result")
-    assert main(["query", "count_record_files", "--data", str(data_root / "sf0.001"), "--out", out]) == 0
+    data_dir = str(data_root / "sf0.001")
+    assert main(["query", "count_record_files", "--data", data_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
 
 

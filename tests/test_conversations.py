@@ -39,8 +39,8 @@ CONVERSATIONS = {
         log_row(5, message="handover", log_type="handover_request"),
     ],
     "fallback words": [
-        log_row(second, intent=intent)
-        for second, intent in enumerate(["a", "Fallback", "a fallback", "Fallback Fallback", FALLBACK])
+        log_row(intent=intent)
+        for intent in ["a", "Fallback", "a fallback", "Fallback Fallback", FALLBACK]
     ],
     "opens with a fallback": [log_row(0, intent=FALLBACK), log_row(100), log_row(200)],
     "lone fallback": [log_row(0, intent=FALLBACK)],
@@ -61,7 +61,8 @@ FAILED = {"null time", "null type", None}
 
 class Built:
     def __init__(self, logs, rules=Rules()):
-        self.summary = {row.session: row for row in conversations.summarize(logs, rules=rules).collect()}
+        summaries = conversations.summarize(logs, rules=rules).collect()
+        self.summary = {row.session: row for row in summaries}
         self._lines = conversations.transcribe(logs, rules=rules).orderBy("turn_index").collect()
 
     def lines(self, session, column):
@@ -83,7 +84,8 @@ def test_an_ordinary_conversation(built):
     expected = (f"ordinary_{at(0)}", at(0), "ordinary", 1, False, "SITE", 3, 5, 0.021, "undefined")
     assert built.summary["ordinary"][1:] == expected
     assert built.lines("ordinary", "turn_index") == [1, 2, 3, 4, 5, 6, 7]
-    assert built.lines("ordinary", "customer") == ["", "", "nice day", "", "five stars", "xyzzy", ""]
+    said = ["", "", "nice day", "", "five stars", "xyzzy", ""]
+    assert built.lines("ordinary", "customer") == said
     assert built.lines("ordinary", "fallback_trigger") == [*[False] * 5, True, False]
     assert set(built.lines("ordinary", "record_lookup_key")) == {expected[0]}
 
@@ -133,7 +135,8 @@ def test_failed_conversations_are_dropped_whole_and_accounted_for(logs, built):
     assert not any(built.lines(session, "turn_index") for session in FAILED)
     failed = conversations.failed_conversations(logs)
     assert_same_rows(
-        failed.drop("reject_reason"), [("null time", 3, 1, 0), ("null type", 2, 0, 1), (None, 1, 0, 0)]
+        failed.drop("reject_reason"),
+        [("null time", 3, 1, 0), ("null type", 2, 0, 1), (None, 1, 0, 0)],
     )
     assert conversations.failed_rows(logs, failed).count() == 6
 
@@ -203,4 +206,5 @@ def test_gaps_shorter_than_a_minute(spark):
     logs = parsed_logs(spark, map(log_row, [0, 9, 19, 20]))
     starts = sessions.with_window_start(logs, 10).select("window_start")
     assert_same_rows(starts, [(naive(second),) for second in (0, 0, 19, 19)])
-    assert_same_rows(sessions.gap_sensitivity(logs, [11, 10]), [(10, 2, 1, 2, 5.0), (11, 1, 0, 4, 20.0)])
+    by_gap = sessions.gap_sensitivity(logs, [11, 10])
+    assert_same_rows(by_gap, [(10, 2, 1, 2, 5.0), (11, 1, 0, 4, 20.0)])

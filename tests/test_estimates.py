@@ -47,7 +47,7 @@ def test_active_shoppers_beyond_the_exact_range_of_the_sketch(spark):
 def test_latency_quantiles(spark, data_dir):
     latencies = defaultdict(list)
     exchanges = sql.statement("pair_exchanges")
-    statement = f"SELECT intent, latency_us FROM ({exchanges}) WHERE latency_us IS NOT NULL ORDER BY 2"
+    statement = f"SELECT intent, latency_us FROM ({exchanges}) WHERE latency_us NOTNULL ORDER BY 2"
     for intent, latency in rows_of(query(data_dir, statement)):
         latencies[intent].append(latency)
 

@@ -56,12 +56,12 @@ def test_unpack_splits_long_files_and_stays_below_its_root(spark, tmp_path):
     assert_same_rows(texts, [row[2:] for row in rows])
 
 
-def test_a_large_export_is_read_in_many_splits_with_its_records_whole(spark, tmp_path, configure):
+def test_a_large_export_is_read_in_many_splits_with_its_records_whole(scratch, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"})
     texts = [*random_texts(400), "page\n" * 1_000]
     root = write_files(tmp_path, {TRANSCRIPT_FILE: transcript_text("k", texts)})
-    files = ExportFiles.in_folder(spark, root)
-    assert files.lines.select("block").distinct().count() > 10
+    files = ExportFiles.in_folder(scratch, root)
+    assert files.lines(F.lit(True)).select("block").distinct().count() > 10
     records = files.records(in_family(words.TRANSCRIPTS), TRANSCRIPT_CSV).orderBy(*SOURCE_ORDER)
     assert rows_of(records.select("file_path", "customer")) == [(TRANSCRIPT_FILE, t) for t in texts]
 
@@ -77,7 +77,9 @@ def test_fields_are_matched_by_header_name(spark):
     )
 
 
-def test_exported_lines_keep_their_text_and_order_across_files(spark, outputs, configure, monkeypatch):
+def test_exported_lines_keep_their_text_and_order_across_files(
+    spark, outputs, configure, monkeypatch
+):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(tables, "LINES_KEPT_TOGETHER", 50)
     key, texts = f"s_{at(0)}", random_texts(400)
@@ -109,38 +111,40 @@ def export_root(tmp_path):
     return write_files(tmp_path, files)
 
 
-def test_compaction_keeps_source_order_and_a_rerun_replaces_the_batch(spark, export_root):
+def test_compaction_keeps_source_order_and_a_rerun_replaces_the_batch(scratch, export_root):
     sources = snapshot(export_root)
     for _ in range(2):
-        batches = compaction.compact(ExportFiles.in_folder(spark, export_root), "2024-03", export_root)
+        files = ExportFiles.in_folder(scratch, export_root)
+        batches = compaction.compact(files, "2024-03", export_root)
     assert batches.summaries == f"{export_root}/analytics_batch_2024-03"
     summaries, lines = ([row for file in csv_files(batch) for row in file[1:]] for batch in batches)
-    assert [(row[0], row[4]) for row in summaries] == [(k, "True") for k in ("first", "first", "last")]
+    assert [row[0] for row in summaries] == ["first", "first", "last"]
+    assert {row[4] for row in summaries} == {"True"}
     assert [row[2] for row in lines] == [*AWKWARD_TEXTS, "b", "a"]
     assert sources.items() <= snapshot(export_root).items()
 
 
 @pytest.mark.parametrize("pattern", ["2023", "2024-0.", "analytic", ""])
-def test_compaction_writes_nothing_unless_both_families_match(spark, export_root, pattern):
+def test_compaction_writes_nothing_unless_both_families_match(scratch, export_root, pattern):
     before = snapshot(export_root)
     with pytest.raises(compaction.NothingToCompactError):
-        compaction.compact(ExportFiles.in_folder(spark, export_root), pattern, export_root)
+        compaction.compact(ExportFiles.in_folder(scratch, export_root), pattern, export_root)
     assert snapshot(export_root) == before
 
 
-def test_compaction_fails_without_the_folders(spark, tmp_path):
+def test_compaction_fails_without_the_folders(scratch, tmp_path):
     with pytest.raises(compaction.NothingToCompactError):
-        compaction.compact(ExportFiles.in_folder(spark, str(tmp_path)), "2024", str(tmp_path))
+        compaction.compact(ExportFiles.in_folder(scratch, str(tmp_path)), "2024", str(tmp_path))
 
 
-def test_a_pattern_with_a_slash_names_one_folder(spark, export_root):
-    batches = compaction.compact(ExportFiles.in_folder(spark, export_root), "/1_", export_root)
+def test_a_pattern_with_a_slash_names_one_folder(scratch, export_root):
+    batches = compaction.compact(ExportFiles.in_folder(scratch, export_root), "/1_", export_root)
     assert batches.transcripts == f"{export_root}/conversations_batch_%2F1_"
     assert len(csv_files(batches.transcripts)[0]) == 1 + len(AWKWARD_TEXTS)
 
 
-def test_compaction_by_key(spark, scratch, export_root):
-    files = ExportFiles.in_folder(spark, export_root)
+def test_compaction_by_key(scratch, export_root):
+    files = ExportFiles.in_folder(scratch, export_root)
     batches = compaction.compact_by_key(scratch, files, "last", export_root)
     assert [row[2] for row in csv_files(batches.transcripts)[0][1:]] == ["b", "a"]
     with pytest.raises(compaction.NothingToCompactError):

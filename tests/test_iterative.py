@@ -19,7 +19,8 @@ def test_a_long_chain_a_hub_and_a_loner(spark, scratch):
     random.Random(0).shuffle(names)
     chain, (hub, *spokes) = names[:120], names[120:]
     links = [*pairwise(chain), *((hub, spoke) for spoke in spokes * 2), ("loner", "loner")]
-    expected = [(node, min(group)) for group in (chain, [hub, *spokes]) for node in sorted(group)[1:]]
+    groups = [chain, [hub, *spokes]]
+    expected = [(node, min(group)) for group in groups for node in sorted(group)[1:]]
     assert_same_rows(linked_groups(scratch, frame(spark, links, layout(a=TEXT, b=TEXT))), expected)
 
 
@@ -35,7 +36,11 @@ def test_frequent_sequences_however_sequences_are_chunked(spark, scratch, chunk_
     )
     steps = frame(
         spark,
-        [(str(n), at, item) for n, items in enumerate(sequences) for at, item in enumerate(items, 1)],
+        [
+            (str(number), position, item)
+            for number, items in enumerate(sequences)
+            for position, item in enumerate(items, start=1)
+        ],
         layout(sequence=TEXT, position=COUNT, item=TEXT),
     )
     found = rows_of(frequent_sequences(scratch, steps, 4, chunk_length))
@@ -49,7 +54,11 @@ def test_a_long_path_is_ranked_if_it_is_shared(spark, scratch):
     paths = ["abcab", "abbcab", "abaca", "acaba", "abcabc", "ab", "aab"]
     logs = parsed_logs(
         spark,
-        [log_row(t * 40, session=str(n), intent=i) for n, p in enumerate(paths) for t, i in enumerate(p)],
+        [
+            log_row(turn * 40, session=str(number), intent=intent)
+            for number, path in enumerate(paths)
+            for turn, intent in enumerate(path)
+        ],
     )
     assert_same_rows(
         top_intent_paths(scratch, logs, long_path=2),

@@ -1,4 +1,4 @@
-"""Held-out accuracy, and the absence of leaks. Hand-built conversations are made up for the tests."""
+"""Held-out accuracy and the absence of leaks. Hand-built chat turns are made up for the tests."""
 
 import math
 from collections import Counter, defaultdict
@@ -47,11 +47,12 @@ def test_escalation_is_predicted_on_later_sessions(spark, large):
 
 
 def test_which_sessions_are_scored_and_what_their_outcome_is(spark, odd):
-    recent = query(odd, "SELECT session FROM parsed_logs GROUP BY 1 HAVING min(timestamp) >= '2024-03-08'")
+    statement = "SELECT session FROM parsed_logs GROUP BY 1 HAVING min(timestamp) >= '2024-03-08'"
+    recent = query(odd, statement)["session"].to_pylist()
     expected = [
         (session, ESCALATION_INTENT in intents)
         for session, intents in journeys(odd).items()
-        if len(intents) >= 3 and ESCALATION_INTENT not in intents[:3] and (session,) in rows_of(recent)
+        if len(intents) >= 3 and ESCALATION_INTENT not in intents[:3] and session in recent
     ]
     rows = rows_of(insights.predict_escalation(spark, odd))
     assert_same_rows([row[:2] for row in rows], expected)
@@ -66,7 +67,8 @@ def test_an_opening_shows_nothing_of_the_rows_after_it(spark):
         log_row(5, intent=ESCALATION_INTENT),
     ]
     short, long = (
-        outcomes.openings(parsed_logs(spark, rows)).head().asDict() for rows in (opening, opening + later)
+        outcomes.openings(parsed_logs(spark, rows)).head().asDict()
+        for rows in (opening, opening + later)
     )
     assert long == {**short, "escalated": True}
 
@@ -112,7 +114,7 @@ def exchanges(spark, *said):
 
 
 def test_suggestions_depend_only_on_the_utterance_and_survive_typos(spark, scratch):
-    training = [(-1, "track my order", "order"), (-1, "opening hours", "hours"), (-1, "x", FALLBACK)]
+    training = [(-1, "track my order", "order"), (-1, "open hours", "hours"), (-1, "x", FALLBACK)]
     asked = [(0, "trakc my ordr", FALLBACK), (0, "TRAKC my Ordr", "unseen"), (0, " ", "hours")]
     rows = utterances.suggest_intents(scratch, exchanges(spark, *training, *asked), START)
     typo, shouted, blank = (row[-2:] for row in sorted(rows_of(rows)))
@@ -123,7 +125,8 @@ def test_suggestions_depend_only_on_the_utterance_and_survive_typos(spark, scrat
 
 def test_suggestions_from_one_intent_or_from_none(spark, scratch):
     for training, expected in [([(-1, "hello", "greet")], ("greet", 1.0)), ([], (None, None))]:
-        rows = utterances.suggest_intents(scratch, exchanges(spark, *training, (0, "a", "b")), START)
+        logs = exchanges(spark, *training, (0, "a", "b"))
+        rows = utterances.suggest_intents(scratch, logs, START)
         assert_same_rows(rows.select("suggested_intent", "confidence"), [expected])
 
 
@@ -149,15 +152,17 @@ def test_every_missed_utterance_gets_one_repeatable_topic(spark, odd):
 
 @pytest.mark.parametrize("texts", [[], ["a"], ["a a", "a a a"], ["a", "b", "c"]])
 def test_fewer_utterances_than_topics(spark, scratch, texts):
-    lines = frame(spark, [{"customer": text, "fallback_trigger": True} for text in texts], TRANSCRIPT)
+    missed = [{"customer": text, "fallback_trigger": True} for text in texts]
+    topics = utterances.fallback_topics(scratch, frame(spark, missed, TRANSCRIPT))
     assert_same_rows(
-        utterances.fallback_topics(scratch, lines).select("utterance", F.col("topic").between(0, 11)),
+        topics.select("utterance", F.col("topic").between(0, 11)),
         [(text, True) for text in texts],
     )
 
 
 def test_the_forecast_beats_the_mean_volume(spark, large):
-    starts = query(large, "SELECT min(timestamp) FROM analytic_records WHERE record_key NOTNULL GROUP BY record_key")
+    keyed = "FROM analytic_records WHERE record_key IS NOT NULL"
+    starts = query(large, f"SELECT min(timestamp) {keyed} GROUP BY record_key")
     hours = Counter(t.replace(minute=0, second=0, microsecond=0) for (t,) in rows_of(starts) if t)
     rows = sorted(rows_of(insights.forecast_hourly_volume(spark, large)))
     mean = sum(count for hour, count in hours.items() if hour < rows[0][0]) / (53 * 24)
@@ -168,8 +173,9 @@ def test_the_forecast_beats_the_mean_volume(spark, large):
 
 def test_the_forecast_does_not_see_its_own_week(spark):
     def forecast(*starts):
-        rows = [{"record_key": str(n), "timestamp": moment(start)} for n, start in enumerate(starts)]
-        return [row[2] for row in sorted(rows_of(volume.forecast_week(frame(spark, rows, SUMMARY), START)))]
+        rows = [{"record_key": str(start), "timestamp": moment(start)} for start in starts]
+        week = volume.forecast_week(frame(spark, rows, SUMMARY), START)
+        return [row[2] for row in sorted(rows_of(week))]
 
     daily = [-day * 86_400 for day in range(1, 15)]
     assert forecast(*daily, 0, 5_000) == forecast(*daily) == pytest.approx([1, *[0] * 23] * 7)
@@ -188,18 +194,24 @@ def test_the_chain_satisfies_its_equations(request, spark, data_set):
     rows = rows_of(insights.escalation_probability(spark, data_dir))
     values = {None: (0, 0)} | {row[0]: row[2:] for row in rows}
     expected = [
-        (intent, len(after), fmean(values[a][0] for a in after), 1 + fmean(values[a][1] for a in after))
+        (
+            intent,
+            len(after),
+            fmean(values[state][0] for state in after),
+            1 + fmean(values[state][1] for state in after),
+        )
         for intent, after in followers.items()
         if intent != ESCALATION_INTENT
     ]
-    assert_same_rows(rows, [*expected, (ESCALATION_INTENT, len(followers[ESCALATION_INTENT]), 1.0, 0.0)])
+    expected.append((ESCALATION_INTENT, len(followers[ESCALATION_INTENT]), 1.0, 0.0))
+    assert_same_rows(rows, expected)
 
 
 def test_a_chain_too_large_to_solve_directly_is_iterated_to_the_same_values(spark, scratch):
     paths = [["a", "b", ESCALATION_INTENT, "c"], ["a", "a"], *[["a"]] * 20, ["b"]]
     logs = parsed_logs(
         spark,
-        [log_row(t, session=str(n), intent=i) for n, path in enumerate(paths) for t, i in enumerate(path)],
+        [log_row(session=str(n), intent=intent) for n, path in enumerate(paths) for intent in path],
     )
     iterated = escalation_probability(scratch, logs, max_dense_intents=0)
     assert_same_rows(iterated, rows_of(escalation_probability(scratch, logs)))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chatledger.operators.conversations import summarize, transcribe
+from chatledger.operators.conversations import summarize, transcribe, with_row_id
 from chatledger.operators.parsing import accepted, parse_entries
 from chatledger.operators.sessions import with_window_start
 from chatledger.plans.directory import ready_made_queries
@@ -62,6 +62,19 @@ def test_a_hot_session_is_spread_over_all_tasks(skewed_logs, operator):
     assert largest < 1.2 * total / PARTITIONS
 
 
+def test_a_flood_of_copies_of_one_row_is_spread_too(spark, scratch, skewed_logs):
+    logs = skewed_logs.drop("seq")
+    copied = logs.where("session = 'hot'").limit(1)
+    flood = copied.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("copy")
+    lines = transcribe(scratch.keep(with_row_id(logs.union(flood))))
+    sizes = lines.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).head()
+    assert largest < 2 * total / PARTITIONS
+    hot = lines.where("session = 'hot'")
+    counts = hot.agg(F.count("*"), F.max("turn_index"), F.count_distinct("turn_index")).head()
+    assert counts[0] == counts[1] == counts[2]
+
+
 def test_a_hot_session_is_split_in_the_search_for_rounding_ties(skewed_logs, configure):
     configure(
         {

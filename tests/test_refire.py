@@ -20,7 +20,8 @@ from tests.odd_tables import write_odd_tables
 GAP, LATENESS = 900, 300
 
 ROWS_IN_TIME = sql.expand("""
-    SELECT session, epoch_us(publish_time) // 1000000, epoch(event_time)::BIGINT, timestamp, log_type
+    SELECT session, epoch_us(publish_time) // 1000000, epoch(event_time)::BIGINT,
+        timestamp, log_type
     FROM ({{routed_messages}})
     WHERE status IN ('admitted', 'late') AND lag_us <= 1200000000 AND session IS NOT NULL
 """)
@@ -74,4 +75,5 @@ def test_panes_of_odd_rows_however_the_stream_is_cut(spark, scratch, outputs, tm
     assert panes.where("pane > 0").count() > 10
     assert_same_rows(pane_rows(panes), expected_panes(data_dir))
     in_batch = summarize(with_window_start(Journal(outputs).logs.read(), GAP), BY_WINDOW)
-    assert_same_table(outputs.summary_table.read().select(SUMMARY.names), conform(in_batch, SUMMARY))
+    stored = outputs.summary_table.read().select(SUMMARY.names)
+    assert_same_table(stored, conform(in_batch, SUMMARY))

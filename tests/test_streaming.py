@@ -3,6 +3,7 @@
 import time
 from functools import partial
 from itertools import count
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,7 +41,7 @@ class Feed:
         self.replay.catch_up(self.job)
 
     def state_rows(self):
-        return self.replay.spark.read.format("statestore").load(self.replay.launch.checkpoint).count()
+        return self.replay.spark.read.load(self.replay.launch.checkpoint, "statestore").count()
 
 
 class View(Feed):
@@ -49,7 +50,8 @@ class View(Feed):
     def __init__(self, scratch, view, time_column):
         self._path = scratch.path("view")
         super().__init__(
-            scratch, lambda stream, launch: launch.append_by_day(view(stream), time_column, self._path)
+            scratch,
+            lambda stream, launch: launch.append_by_day(view(stream), time_column, self._path),
         )
         self._schema = view(self.replay.messages()).schema
 
@@ -109,7 +111,8 @@ def test_every_delivery_is_routed_once_across_a_failed_batch(scratch, outputs):
         feed((-5, asks("early")), (1, NOISE), (2, untimed), (300, asks("just")), (300.001, late))
     feed(last=True)
     assert_same_rows(
-        journal.logs.read().select("message", "lag_us"), [("early", -5_000_000), ("just", 300_000_000)]
+        journal.logs.read().select("message", "lag_us"),
+        [("early", -5_000_000), ("just", 300_000_000)],
     )
     assert_same_rows(
         journal.dead_letters.read().select("status", "message_text", "lag_us"),
@@ -132,14 +135,14 @@ def test_late_rows_replace_the_pane_that_was_published_on_time(scratch, outputs)
     assert feed.state_rows() == 0
 
 
-def test_the_wall_clock_closes_a_conversation_on_a_quiet_topic(spark, scratch, outputs):
-    timing = Timing(gap_seconds=5, lateness_seconds=2)
-    heartbeat, reports = Heartbeat(spark, scratch.path("ticks"), timing), []
+def test_the_wall_clock_closes_a_conversation_on_a_quiet_topic(scratch, outputs):
+    timing, reports = Timing(gap_seconds=5, lateness_seconds=2), []
     job = ConversationStream(outputs, timing=timing, after_batch=reports.append)
+    heartbeat = Heartbeat(job, scratch.path("ticks"))
     feed, now = Feed(scratch, job.start), int(time.time() - START.timestamp())
     feed.publish((now, asks(time=now)))
 
-    query = job.start(heartbeat.added_to(feed.replay.messages()), Launch(scratch.path("live"), 0.1))
+    query = heartbeat.start(feed.replay.messages(), Launch(scratch.path("live"), 0.1))
     deadline = time.monotonic() + 120
     while not any(report.windows for report in reports) and time.monotonic() < deadline:
         heartbeat.beat(query)
@@ -149,11 +152,19 @@ def test_the_wall_clock_closes_a_conversation_on_a_quiet_topic(spark, scratch, o
     assert Journal(outputs).dead_letters.read().isEmpty()
 
 
-def test_no_tick_is_written_during_a_backlog(spark, tmp_path):
-    class BusyQuery:
-        lastProgress, status = {}, {"isDataAvailable": True}
+@pytest.mark.parametrize("kind", [ConversationStream, RefiringStream])
+def test_no_message_is_lost_behind_a_tick(scratch, outputs, kind):
+    heartbeat = Heartbeat(kind(outputs), scratch.path("ticks"), lambda: START.timestamp() + 1_000)
+    feed = Feed(scratch, heartbeat.start)
+    assert heartbeat.beat(SimpleNamespace(lastProgress={}, status={"isDataAvailable": False}))
+    feed()
+    feed((1_000, asks(time=700)), last=True)
+    assert_published(outputs, {("s", 700): 1})
+
 
-    assert not Heartbeat(spark, str(tmp_path)).beat(BusyQuery)
+def test_no_tick_is_written_during_a_backlog(outputs, tmp_path):
+    busy = SimpleNamespace(lastProgress={}, status={"isDataAvailable": True})
+    assert not Heartbeat(ConversationStream(outputs), str(tmp_path)).beat(busy)
     assert not any(tmp_path.iterdir())
 
 
@@ -171,7 +182,8 @@ def test_a_health_window_is_written_once_it_is_complete(scratch):
     view((1, answers(FALLBACK)), (1_199, NOISE))
     assert view.rows("answers").isEmpty()
     view((1_199, answers(time=899)), (1_202, NOISE))
-    assert_same_rows(view.rows("window_start", "answers", "fallback_rate"), [(naive(-2_700), 2, 0.5)])
+    written = view.rows("window_start", "answers", "fallback_rate")
+    assert_same_rows(written, [(naive(-2_700), 2, 0.5)])
     assert view.state_rows() == 3
 
 
@@ -180,7 +192,8 @@ def test_a_request_is_unanswered_once_no_answer_can_come(scratch):
     answer_times = {"in time": 59.9, "too slow": 60, "too soon": 28, "same second": 29}
     requests = [(30, asks("b", request_id=name, time=29.5)) for name in answer_times]
     view(*requests, (30, asks("a", request_id="too slow", time=29)))
-    view(*((t + 299, answers(request_id=name, time=t)) for name, t in answer_times.items()), (500, NOISE))
+    responses = [(at + 299, answers(request_id=name, time=at)) for name, at in answer_times.items()]
+    view(*responses, (500, NOISE))
     assert_same_rows(
         view.rows("request_id", "asked_at", "utterance"),
         [("too slow", naive(29), "a"), ("too soon", naive(29), "b")],

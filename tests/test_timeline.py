@@ -20,10 +20,12 @@ def rows(spark):
     return frame(spark, values, layout(key=TEXT, at=COUNT, tie=COUNT, value=COUNT))
 
 
-@pytest.mark.parametrize("stretch_length", [1, 7, 1_000])
-def test_features_equal_plain_windows_however_groups_are_cut(rows, stretch_length):
+@pytest.mark.parametrize(("length", "crowded"), [(1, False), (7, False), (999, False), (999, True)])
+def test_features_equal_plain_windows_however_groups_are_cut(rows, monkeypatch, length, crowded):
+    monkeypatch.setattr(timeline, "CROWDED_ROWS", 10)
+    monkeypatch.setattr(timeline, "MAX_CUTS", 30)
     value = F.col("value")
-    cut = timeline.Timeline(["key"], F.floor(F.col("at") / stretch_length), ["at", "tie"])
+    cut = timeline.Timeline(["key"], F.floor(F.col("at") / length), ["at", "tie"], crowded)
     actual = cut.annotate(
         rows,
         position=timeline.position(),
