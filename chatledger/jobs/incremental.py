@@ -18,7 +18,7 @@ from chatledger.operators.conversations import first_timestamp, with_row_id
 from chatledger.rules import Rules
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import COUNT, LOG, TEXT, layout
-from chatledger.sinks.outputs import Outputs
+from chatledger.sinks.outputs import Outputs, record_keys
 from chatledger.sinks.tables import PERIOD, Table
 from chatledger.sources.archive import follow_log_files
 
@@ -105,7 +105,8 @@ class IncrementalJob:
             record_key(first_timestamp(self.rules)).alias("record_key")
         )
         records = builder.build(as_parsed(rows, self.rules))
-        self.outputs.replace(builder.scratch, records, JOB, retired=old_keys)
+        keys = record_keys(builder.scratch, records.summaries.unionByName(old_keys, True))
+        self.outputs.replace(builder.scratch, records, JOB, keys)
 
     def _by_run(self, name: str, schema: StructType) -> Table:
         path, columns = f"{self.state}/{name}", layout(schema, run=COUNT)

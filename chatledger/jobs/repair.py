@@ -8,13 +8,13 @@ from chatledger.operators.versions import dedupe_lines, dedupe_summaries
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import SUMMARY_CSV, TRANSCRIPT_CSV
 from chatledger.sinks.outputs import Outputs, Records
-from chatledger.sinks.tables import Table, new_load
+from chatledger.sinks.tables import Keys, Table, new_load
 from chatledger.sources.exports import SOURCE_ORDER, ExportFiles, in_family
 
 NULL_KEY = "null_key"
 KEYLESS_SUMMARIES = "keyless_summaries"
 KEYLESS_LINES = "keyless_lines"
-RESTORE = "restore"
+DEDUPE, RESTORE = "dedupe", "restore"
 
 
 def clean_summaries(scratch: Scratch, stored: DataFrame, target: Outputs) -> DataFrame:
@@ -57,7 +57,8 @@ def _store_cleaned(
     rejects_name: str,
 ) -> None:
     keyless = stored.where(F.col(table.key).isNull()).select(table.schema.names)
-    target.quarantine(
-        rejects_name, keyless.withColumn("reject_reason", F.lit(NULL_KEY)), new_load("dedupe")
-    )
-    table.replace(scratch, cleaned, "dedupe")
+    keyless = keyless.withColumn("reject_reason", F.lit(NULL_KEY))
+    target.quarantine(rejects_name, keyless, new_load(DEDUPE))
+    # The stored keys include null, so a table that is cleaned in place loses its keyless rows.
+    keys = Keys.of(scratch, stored, table.key, table.period) if table.exists() else None
+    table.replace(scratch, cleaned, DEDUPE, keys)

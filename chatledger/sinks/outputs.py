@@ -33,6 +33,11 @@ def start_day(key: str) -> Column:
     return or_else(day.cast("string"), UNDATED)
 
 
+def record_keys(scratch: Scratch, rows: DataFrame) -> Keys:
+    """The `record_key`s of `rows`."""
+    return Keys.of(scratch, rows, "record_key", start_day("record_key"))
+
+
 @dataclasses.dataclass(frozen=True)
 class Outputs:
     """Where results go. A location that is not given is not written.
@@ -111,15 +116,12 @@ class Outputs:
         )
 
     def replace(
-        self, scratch: Scratch, records: Records, job: str, retired: DataFrame | None = None
+        self, scratch: Scratch, records: Records, job: str, keys: Keys | None = None
     ) -> None:
-        """Upsert the records everywhere; the `record_key`s in `retired` lose their old rows too."""
+        """Upsert the records everywhere; all of a wider set of `keys` lose their old rows too."""
         if self.catalog:
             raise ValueError("catalog tables can only be appended to")
-        outdated = records.summaries.select("record_key")
-        if retired is not None:
-            outdated = outdated.union(retired.select("record_key"))
-        keys = Keys.of(scratch, outdated, "record_key", start_day("record_key"))
+        keys = keys or record_keys(scratch, records.summaries)
         folders = self._to_folders(records)
         together(
             self.spark,

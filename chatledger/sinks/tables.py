@@ -44,7 +44,7 @@ def load_job() -> Column:
 
 
 class Keys(NamedTuple):
-    """One column of distinct keys, and the periods in which their rows are stored.
+    """One column of distinct keys, and the periods and, if known, the loads that hold their rows.
 
     The keys are a stored table, so that Spark knows their size: it broadcasts a small set, and
     beyond that splits the shuffled partitions of a hot key.
@@ -52,6 +52,7 @@ class Keys(NamedTuple):
 
     values: DataFrame
     periods: list[str]
+    loads: list[str] | None = None
 
     @classmethod
     def of(cls, scratch: Scratch, rows: DataFrame, key: str, period: Column) -> Self:
@@ -108,36 +109,38 @@ class Table:
         touched = []
         if self.exists():
             keys = keys or Keys.of(scratch, rows, self.key, self.period)
-            stored, outdated = self._scan(keys.periods), keys.values.toDF(self.key)
-            homes, touched = self._homes(scratch, stored, outdated)
+            stored = self._scan(keys.periods)
+            if keys.loads is not None:
+                stored = stored.where(F.col(LOAD).isin(keys.loads))
+            homes, touched = self._homes(scratch, stored, keys)
         if not touched:
             self.append(rows, new_load(job))
             return
 
         stored = stored.where(_partition().isin(touched))
         arriving = self._placed(rows).join(homes, self.key, "left").fillna({LOAD: new_load(job)})
-        filled = stored.join(outdated, self.key, "left_anti").select(_partition())
+        filled = self._by_keys(stored, keys, "left_anti").select(_partition())
         filled = filled.union(arriving.select(_partition())).distinct()
         emptied = set(touched) - {partition for (partition,) in filled.collect()}
-        self._write(self._rows(stored).join(outdated, self.key, "left_anti").unionByName(arriving))
+        self._write(self._by_keys(self._rows(stored), keys, "left_anti").unionByName(arriving))
         # A dynamic overwrite passes over the partitions for which it has no row.
         for partition in sorted(emptied):
             self._writer(_no_rows(self.spark, self.schema)).save(f"{self.path}/{partition}")
 
     def _homes(
-        self, scratch: Scratch, stored: DataFrame, keys: DataFrame
+        self, scratch: Scratch, stored: DataFrame, keys: Keys
     ) -> tuple[DataFrame, list[str]]:
         """One load for each of the `keys` that is stored, and all partitions that hold any."""
-        first_load = F.min(LOAD).over(Window.partitionBy(self.key))
+        places = self._by_keys(stored.select(self.key, PERIOD, LOAD).distinct(), keys, "left_semi")
+        is_home = F.col(LOAD) == F.min(LOAD).over(Window.partitionBy(self.key))
         places, seen = scratch.keep_and_measure(
-            stored.select(self.key, PERIOD, LOAD)
-            .distinct()
-            .join(keys, self.key, "left_semi")
-            .withColumn("is_home", F.col(LOAD) == first_load),
-            partitions=F.collect_set(_partition()),
+            places.withColumn("is_home", is_home), partitions=F.collect_set(_partition())
         )
         return places.where("is_home").select(self.key, LOAD), seen["partitions"]
 
+    def _by_keys(self, rows: DataFrame, keys: Keys, how: str) -> DataFrame:
+        return rows.join(keys.values.toDF("_key"), F.col(self.key).eqNullSafe(F.col("_key")), how)
+
     def _scan(self, periods: Collection[str] | None) -> DataFrame:
         schema = layout(self.schema, period=TEXT, load=TEXT)
         wanted = self.path if periods is None else f"{self.path}/{PERIOD}={{{','.join(periods)}}}"

@@ -21,11 +21,15 @@ from chatledger.operators.sessions import BY_WINDOW
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch
 from chatledger.sinks.outputs import Outputs
+from chatledger.sinks.tables import LOAD
 from chatledger.streaming.admission import Journal, admitted, route
-from chatledger.streaming.launch import Launch, batch_load
+from chatledger.streaming.launch import Launch, batch_load, load_prefix
 
 log = logging.getLogger(__name__)
 
+# At eight bytes a session, 40 MB.
+MAX_BROADCAST_WINDOWS = 5_000_000
+
 
 class BatchReport(NamedTuple):
     """What one micro-batch wrote."""
@@ -119,14 +123,26 @@ class ConversationStream:
             stored, seen = scratch.keep_and_measure(batch, **Journal.counters(), **_window_extent())
             journal.record(stored, seen, load)
             if seen["windows"]:
-                self.publish(
-                    Builder(scratch, self.outputs, load, self.rules),
-                    stored.where(F.col("window_start").isNotNull()),
-                    journal.logs.read(seen["hours"]),
-                )
+                windows = stored.where(F.col("window_start").isNotNull())
+                builder = Builder(scratch, self.outputs, load, self.rules)
+                self.publish(builder, windows, _candidates(journal, windows, seen))
         self.after_batch(BatchReport(load, seen["admitted"], seen["dead_letters"], seen["windows"]))
 
 
+def _candidates(journal: Journal, windows: DataFrame, extent: dict) -> DataFrame:
+    """This query's journal rows that may lie in the windows.
+
+    Most rows of those hours belong to other conversations, so they are thinned out as they are
+    read. A batch with too many windows for that is catching up, and needs most of the rows anyway.
+    """
+    own = F.col(LOAD).startswith(load_prefix(windows.sparkSession))
+    rows = journal.logs.read(extent["hours"]).where(own)
+    if extent["windows"] > MAX_BROADCAST_WINDOWS:
+        return rows
+    hashes = F.broadcast(windows.select(F.xxhash64("session").alias("_hash")))
+    return rows.join(hashes, F.xxhash64("session") == F.col("_hash"), "left_semi")
+
+
 def _window_extent() -> dict[str, Column]:
     """Aggregates: the number of due windows, and the journal's hours that any of them spans."""
     first, last = (period_number(F.col(end), HOUR) for end in ("window_start", "last_event_time"))

@@ -35,9 +35,14 @@ class Launch:
 StreamJob = Callable[[DataFrame, Launch], StreamingQuery]
 
 
-def batch_load(spark: SparkSession, batch_id: int) -> str:
-    """Inside `foreachBatch`: a load id that only a replay of this very batch will get again."""
+def load_prefix(spark: SparkSession) -> str:
+    """Inside `foreachBatch`: how the load ids of this query begin, across its restarts."""
     query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query_id is None:
         raise RuntimeError("not called on the thread of a streaming query")
-    return f"{JOB}-{query_id}-{batch_id:010d}"
+    return f"{JOB}-{query_id}-"
+
+
+def batch_load(spark: SparkSession, batch_id: int) -> str:
+    """Inside `foreachBatch`: a load id that only a replay of this very batch will get again."""
+    return f"{load_prefix(spark)}{batch_id:010d}"

@@ -23,8 +23,8 @@ from chatledger.jobs.building import Builder
 from chatledger.operators.sessions import BY_WINDOW
 from chatledger.runtime import together
 from chatledger.schemas import COUNT, FLAG, SUMMARY, TEXT, TIME, layout
-from chatledger.sinks.outputs import Records, start_day
-from chatledger.sinks.tables import Table
+from chatledger.sinks.outputs import Records, record_keys, start_day
+from chatledger.sinks.tables import LOAD, Keys, Table
 from chatledger.streaming.admission import is_admitted, on_topic_clock, route
 from chatledger.streaming.conversations import ConversationStream
 from chatledger.streaming.launch import JOB
@@ -41,6 +41,11 @@ class RefiringStream(ConversationStream):
 
     state_buckets: int = STATE_BUCKETS
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.outputs.catalog:
+            raise ValueError("panes cannot be replaced in catalog tables")
+
     @property
     def panes(self) -> Table:
         """The summary of every pane, numbered from 0, with the time at which it fell due."""
@@ -82,12 +87,23 @@ class RefiringStream(ConversationStream):
         arrived = rows.where(F.col("publish_time") < F.col("fired_at"))
         built = builder.build(self.stored(builder, arrived), _BY_PANE, log_rows=F.count("*"))
         current = Records(*(frame.where("is_current") for frame in built))
-        retired = windows.select(F.explode("replaces").alias("record_key"))
         together(
             self.outputs.spark,
             lambda: self.panes.append(built.summaries, builder.load),
-            lambda: self.outputs.replace(builder.scratch, current, JOB, retired),
+            lambda: self.outputs.append(current, builder.load),
         )
+        replaced = windows.select(F.explode("replaces").alias("record_key"))
+        earlier = self._earlier_panes(builder, replaced)
+        if earlier.loads:
+            nothing = Records(*(frame.limit(0) for frame in built))
+            self.outputs.replace(builder.scratch, nothing, JOB, earlier)
+
+    def _earlier_panes(self, builder: Builder, replaced: DataFrame) -> Keys:
+        """The replaced keys, with the earlier micro-batches that published them."""
+        keys = record_keys(builder.scratch, replaced)
+        panes = self.panes.read(keys.periods).join(keys.values, "record_key", "left_semi")
+        loads = panes.where(F.col(LOAD) != builder.load).select(LOAD).distinct()
+        return keys._replace(loads=[load for (load,) in loads.collect()])
 
 
 class Window(NamedTuple):

@@ -195,8 +195,9 @@ def test_cleaning_in_place_undoes_a_cut_short_run(spark, scratch, outputs):
 
 
 def test_rows_without_a_key_are_quarantined(spark, scratch, outputs):
-    stored = frame(spark, [{"csat": 4}, {"record_key": ""}], SUMMARY)
-    repair.clean_summaries(scratch, stored, outputs)
+    outputs.summary_table.append(frame(spark, [{"csat": 4}, {"record_key": ""}], SUMMARY), "old")
+    for _ in range(2):
+        repair.clean_summaries(scratch, outputs.summary_table.read(), outputs)
     assert_same_rows(outputs.summary_table.read().select("record_key"), [("",)])
     keyless = spark.read.parquet(f"{outputs.warehouse}/{repair.KEYLESS_SUMMARIES}")
     assert_same_rows(keyless.select("csat", "reject_reason"), [(4, repair.NULL_KEY)])

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chatledger.rules import Timing
+from chatledger.runtime import Scratch
 from chatledger.sources.topic import from_kafka
 from chatledger.streaming import alerts, monitors, totals
 from chatledger.streaming.admission import Journal, start_admission
@@ -103,6 +104,14 @@ def test_a_stop_between_two_outputs_is_repaired_on_restart(spark, scratch, outpu
     assert_same_rows(quarantined, [("typeless",), (None,)])
 
 
+def test_a_new_stream_ignores_the_journal_of_an_earlier_one(spark, outputs):
+    for session in ("first", "second"):
+        with Scratch(spark) as scratch:
+            feed = Feed(scratch, ConversationStream(outputs).start)
+            feed(on_time(0), on_time(1, session), last=session == "second")
+    assert_published(outputs, {("s", 0): 1, ("second", 1): 1})
+
+
 def test_every_delivery_is_routed_once_across_a_failed_batch(scratch, outputs):
     journal = Journal(outputs)
     feed = Feed(scratch, partial(start_admission, outputs=outputs))
