@@ -97,5 +97,5 @@ def build_in_scope(
         lambda: builder.quarantine_failed(logs, keys),
     )
     chosen = considered.where(scope.includes())
-    their_rows = logs.join(chosen.select(*keys), list(keys), "left_semi")
+    their_rows = builder.scratch.keep(logs.join(chosen.select(*keys), list(keys), "left_semi"))
     return Records(chosen, builder.lines(their_rows, keys)), considered

@@ -25,6 +25,8 @@ from chatledger.reports.exchanges import pair_exchanges
 from chatledger.runtime import Scratch
 
 HASHED_FEATURES = 2**14
+# The classifier travels to every task, so with very many intents it gets fewer features: 64 MB.
+MAX_WEIGHTS = 2**23
 UTTERANCES_PER_TASK = 20_000
 
 
@@ -49,10 +51,10 @@ def suggest_intents(scratch: Scratch, logs: DataFrame, train_before: datetime) -
             (F.col("asked_at") < as_utc(train_before)).alias("is_earlier"),
             fold(F.col("utterance")).alias("utterance"),
         ),
-        examples=F.count_if(trains),
+        intents=F.approx_count_distinct(F.when(trains, F.col("intent"))),
     )
     scored = exchanges.where(~F.col("is_earlier"))
-    if seen["examples"]:
+    if seen["intents"]:
         examples = _with_tokens(exchanges.where(trains).groupBy("utterance", "intent").count())
         stages = [
             StringIndexer(
@@ -61,7 +63,7 @@ def suggest_intents(scratch: Scratch, logs: DataFrame, train_before: datetime) -
                 stringOrderType="alphabetAsc",
                 handleInvalid="keep",
             ),
-            _hashed("counts"),
+            _hashed(min(HASHED_FEATURES, MAX_WEIGHTS // seen["intents"] + 1)),
             # Unit length keeps one pasted page from outweighing a hundred short questions.
             Normalizer(inputCol="counts", outputCol="features"),
             NaiveBayes(smoothing=0.001, weightCol="count"),
@@ -95,7 +97,7 @@ def fallback_topics(
     # The seeding samples each partition, so a fixed layout makes the topics repeatable.
     partitions = seen["texts"] // UTTERANCES_PER_TASK + 1
     texts = texts.repartition(partitions, "utterance").sortWithinPartitions("utterance")
-    counted = _hashed("counts").transform(_with_tokens(texts))
+    counted = _hashed(HASHED_FEATURES).transform(_with_tokens(texts))
     # A token that is in every text keeps a little weight, since a zero vector has no direction.
     rarity = IDF(inputCol="counts").fit(counted).idf + 0.01
     weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
@@ -110,5 +112,5 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tokens", tokens(F.col("utterance")))
 
 
-def _hashed(output: str) -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol=output, numFeatures=HASHED_FEATURES, binary=True)
+def _hashed(features: int) -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features, binary=True)

@@ -23,7 +23,6 @@ BY_SESSION = ("session",)
 BAD_SESSION = "bad_session"
 ROW_ID = "row_id"
 
-_MINUTE_OF_TIME_TEXT = len("2024-01-01T00:00")
 _AFTER_ALL_INSTANTS = 2**62
 _DOUBLE_EPSILON = 2.0**-52
 
@@ -46,7 +45,7 @@ def turn_order(
         order = ["timestamp", rank, "log_type", "request_id", "raw_payload"]
         if ROW_ID in logs.columns:
             order.append(ROW_ID)
-    minute = or_else(F.substring("timestamp", 1, _MINUTE_OF_TIME_TEXT), "")
+    minute = _minute_of_text(or_else(F.col("timestamp"), ""))
     if rules.order_by_instant:
         micros = or_else(F.unix_micros(instant(F.col("timestamp"))), _AFTER_ALL_INSTANTS)
         minute, order = F.floor(micros / (MINUTE * MICROS)), [micros, *order]
@@ -159,6 +158,13 @@ def failed_rows(logs: DataFrame, failed: DataFrame, keys: Sequence[str] = BY_SES
     return rows.withColumn("reject_reason", F.lit(BAD_SESSION))
 
 
+def _minute_of_text(text: Column) -> Column:
+    """A coarse label that sorts as the text does: its minute, or 100 seconds of an epoch number."""
+    is_dated = F.substring(text, 5, 1) == "-"
+    length = F.when(is_dated, len("2024-01-01T00:00")).otherwise(len("17040672"))
+    return F.substring(text, 1, length)
+
+
 def _breaks_conversation() -> Column:
     return F.col("timestamp").isNull() | F.col("log_type").isNull()
 

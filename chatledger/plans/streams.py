@@ -1,7 +1,7 @@
 """Queries that replay the captured topic through a streaming job and return what it wrote.
 
-`steps` is the number of spans of publish time in which the messages are delivered. The job is
-restarted from its checkpoint for each, and no result depends on their number.
+`steps` is the number of parts in which the messages are delivered. The job is restarted from its
+checkpoint for each, and no result depends on their number.
 """
 
 from collections.abc import Callable
@@ -73,17 +73,17 @@ def stream_restart_recovery(
         if not report.admitted and not report.dead_letters:
             raise DrillStop
 
-    scratch, messages = Scratch(spark), load(spark, data_dir, "log_messages")
-    outputs, replay = empty_outputs(scratch), Replay(scratch)
+    scratch = Scratch(spark)
+    outputs, replay = empty_outputs(scratch), _replay(scratch, data_dir)
     before_stop = F.col("publish_time") < as_utc(stop_at)
-    replay.publish(messages.where(before_stop))
+    replay.publish(replay.captured.where(before_stop))
     try:
         replay.catch_up(ConversationStream(outputs, after_batch=stop_when_caught_up).start)
     except StreamingQueryException as failure:
         if DrillStop.__name__ not in str(failure):
             raise
     job = ConversationStream(outputs)
-    replay.publish(messages.where(~before_stop), last=True)
+    replay.publish(replay.captured.where(~before_stop), last=True)
     replay.catch_up(job.start)
 
     spans = (
@@ -119,7 +119,7 @@ def stream_late_refire(spark: SparkSession, data_dir: str, steps: int = STEPS) -
     """
     scratch = Scratch(spark)
     job = RefiringStream(empty_outputs(scratch, exports=False))
-    Replay(scratch).play(load(spark, data_dir, "log_messages"), job.start, steps)
+    _replay(scratch, data_dir).play(job.start, steps)
     return job.panes.read().select(PANE.names)
 
 
@@ -129,12 +129,12 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     `closed_by` is 'message' if a later message closed the conversation, and 'clock' if only the
     heartbeat did. The clock is simulated, so that nobody has to wait for it.
     """
-    scratch, messages = Scratch(spark), load(spark, data_dir, "log_messages")
-    replay, reports = Replay(scratch), []
+    scratch = Scratch(spark)
+    replay, reports = _replay(scratch, data_dir), []
     job = ConversationStream(empty_outputs(scratch), after_batch=reports.append)
-    silent_from = messages.agg(F.unix_seconds(F.max("publish_time"))).head()[0] or 0
+    silent_from = replay.captured.agg(F.unix_seconds(F.max("publish_time"))).head()[0] or 0
     heartbeat = Heartbeat(job, scratch.path("ticks"), lambda: silent_from + job.timing.gap_seconds)
-    replay.publish(messages)
+    replay.publish(replay.captured)
     query = heartbeat.start(replay.messages(), Launch(replay.launch.checkpoint, every_seconds=0))
     try:
         query.processAllAvailable()
@@ -153,7 +153,7 @@ def admit_late_logs(spark: SparkSession, data_dir: str, steps: int = STEPS) -> D
     scratch = Scratch(spark)
     journal = Journal(empty_outputs(scratch))
     job = partial(start_admission, outputs=journal.outputs)
-    Replay(scratch).play(load(spark, data_dir, "log_messages"), job, steps)
+    _replay(scratch, data_dir).play(job, steps)
     columns = ["message_id", "status", "session", "event_time", "lag_us"]
     admitted = journal.logs.read().withColumn("status", F.lit(ADMITTED))
     return admitted.select(columns).union(journal.dead_letters.read().select(columns))
@@ -164,7 +164,7 @@ def stream_session_upsert(spark: SparkSession, data_dir: str, steps: int = STEPS
     scratch = Scratch(spark)
     outputs = empty_outputs(scratch)
     job = partial(totals.start_totals, outputs=outputs)
-    Replay(scratch).play(load(spark, data_dir, "log_messages"), job, steps)
+    _replay(scratch, data_dir).play(job, steps)
     return totals.totals_table(outputs).read().select(totals.SESSION_TOTALS.names)
 
 
@@ -188,12 +188,16 @@ def stream_fallback_alerts(spark: SparkSession, data_dir: str, steps: int = STEP
     return _monitored(spark, data_dir, steps, alerts.fallback_alerts, "alert_time")
 
 
+def _replay(scratch: Scratch, data_dir: str) -> Replay:
+    return Replay(scratch, load(scratch.spark, data_dir, "log_messages"))
+
+
 def _streamed(
     spark: SparkSession, data_dir: str, steps: int, numbered_lines: bool = False
 ) -> Outputs:
     scratch = Scratch(spark)
     job = ConversationStream(empty_outputs(scratch, numbered_lines=numbered_lines))
-    Replay(scratch).play(load(spark, data_dir, "log_messages"), job.start, steps)
+    _replay(scratch, data_dir).play(job.start, steps)
     return job.outputs
 
 
@@ -205,11 +209,7 @@ def _monitored(
     time: str,
 ) -> DataFrame:
     scratch = Scratch(spark)
-    replay, path = Replay(scratch), scratch.path("table")
+    replay, path = _replay(scratch, data_dir), scratch.path("table")
     rows = view(replay.messages())
-    replay.play(
-        load(spark, data_dir, "log_messages"),
-        lambda _, launch: launch.append_by_day(rows, time, path),
-        steps,
-    )
+    replay.play(lambda _, launch: launch.append_by_day(rows, time, path), steps)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -25,7 +25,9 @@ def layout(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+LOG_LINE = layout(file_path=TEXT, line_no=COUNT, line_text=TEXT)
 MESSAGE = layout(message_id=COUNT, publish_time=TIME, message_text=TEXT)
+EXPORT_FILE = layout(file_path=TEXT, file_text=TEXT)
 
 LOG = layout(
     session=TEXT,
@@ -44,6 +46,9 @@ LOG = layout(
     raw_payload=TEXT,
 )
 
+# Flat rows from a feed that numbers them as they arrive.
+PARSED_LOG = layout(layout(seq=COUNT), LOG)
+
 SUMMARY = layout(
     record_key=TEXT,
     timestamp=TIME,

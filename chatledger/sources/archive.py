@@ -65,7 +65,7 @@ def _lines(scan: DataFrame, root: str) -> DataFrame:
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = FileSystem.from_uri(root)
+    file_system, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     for path, lines in groupby(rows, itemgetter(0)):
         target = posixpath.join(base, path)

@@ -2,10 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatledger import schemas
+from chatledger import vocabulary as words
+
+TABLES = {
+    "log_lines": schemas.LOG_LINE,
+    "log_messages": schemas.MESSAGE,
+    "parsed_logs": schemas.PARSED_LOG,
+    words.SUMMARIES: schemas.SUMMARY,
+    words.TRANSCRIPTS: schemas.TRANSCRIPT,
+    "export_files": schemas.EXPORT_FILE,
+}
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def spread(rows: DataFrame) -> DataFrame:

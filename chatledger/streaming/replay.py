@@ -1,6 +1,8 @@
 """Playing a captured topic through a streaming job, in publish order."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.runtime import Scratch, make_folder
@@ -11,38 +13,55 @@ from chatledger.streaming.launch import Launch, StreamJob
 # The start of the year 10001, which is later than any time that a log entry can state.
 END_OF_TIME = 253_433_923_200
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Replay:
-    """A private topic folder and checkpoint, through which one job is fed step by step."""
+    """A private topic folder and checkpoint, through which one job is fed the `captured` messages.
 
-    def __init__(self, scratch: Scratch) -> None:
-        self.spark = scratch.spark
+    State partitions are never coalesced, so the stream gets a session of its own, with no more of
+    them than the capture has splits or the cluster has cores.
+    """
+
+    def __init__(self, scratch: Scratch, captured: DataFrame) -> None:
+        self.spark, self.captured = scratch.spark, captured
         self.launch = Launch(scratch.path("checkpoint"))
         self._topic = make_folder(self.spark, scratch.path("topic"))
+        cores = self.spark.sparkContext.defaultParallelism
+        self._splits = max(captured.rdd.getNumPartitions(), cores)
+        self._session = self.spark.newSession()
+        partitions = min(int(self.spark.conf.get(_PARTITIONS)), self._splits)
+        self._session.conf.set(_PARTITIONS, partitions)
 
     def messages(self) -> DataFrame:
         """The topic as a stream."""
-        return read_topic(self.spark, self._topic)
+        return read_topic(self._session, self._topic)
 
     def publish(self, messages: DataFrame, last: bool = False) -> None:
         """Put messages on the topic. After the `last`, its clock runs out and all windows close."""
         rows = conform(messages, MESSAGE)
         if last:
             rows = rows.union(tick(self.spark, END_OF_TIME))
-        splits = max(rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
-        rows.repartitionByRange(splits, "publish_time").write.mode("append").parquet(self._topic)
+        # The split number lets a flood of redeliveries, which share their time, fill many files.
+        numbered = rows.withColumn("split", F.spark_partition_id())
+        in_order = numbered.repartitionByRange(self._splits, "publish_time", "split")
+        in_order.drop("split").write.mode("append").parquet(self._topic)
 
     def catch_up(self, job: StreamJob) -> None:
         """Run the job until it has read all that is published."""
         job(self.messages(), self.launch).awaitTermination()
 
-    def play(self, messages: DataFrame, job: StreamJob, steps: int = 2) -> None:
-        """Feed all messages to the job in `steps` equal spans of publish time, to the very end."""
+    def play(self, job: StreamJob, steps: int) -> None:
+        """Feed the whole capture to the job in `steps` parts of about equal size."""
         published = F.col("publish_time")
-        bounds = messages.agg(F.unix_micros(F.min(published)), F.unix_micros(F.max(published)))
-        first, last = (bound or 0 for bound in bounds.head())
-        span = (last - first) // steps + 1
-        for step in range(1, steps + 1):
-            start, end = (F.timestamp_micros(F.lit(first + n * span)) for n in (step - 1, step))
-            self.publish(messages.where((published >= start) & (published < end)), step == steps)
+        for start, end in pairwise([None, *self._cuts(steps), None]):
+            part = self.captured if start is None else self.captured.where(published > start)
+            self.publish(part if end is None else part.where(published <= end), last=end is None)
             self.catch_up(job)
+
+    def _cuts(self, steps: int) -> list[Column]:
+        if steps < 2:
+            return []
+        shares = [step / steps for step in range(1, steps)]
+        cuts = self.captured.agg(F.percentile_approx(F.unix_micros("publish_time"), shares, 100))
+        return [F.timestamp_micros(F.lit(cut)) for cut in cuts.head()[0] or []]

@@ -9,14 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "log_lines",
-    "log_messages",
-    "parsed_logs",
-    "analytic_records",
-    "conversation_records",
-    "export_files",
-)
+from chatledger.sources.dataset import TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

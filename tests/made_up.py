@@ -14,15 +14,11 @@ from pyspark.sql.types import StructType
 
 from chatledger import vocabulary as words
 from chatledger.operators.parsing import DEFAULTS
-from chatledger.schemas import COUNT, LOG, MESSAGE, TEXT, layout
+from chatledger.schemas import LOG_LINE, MESSAGE, PARSED_LOG
 
 START = datetime(2024, 3, 10, 12, tzinfo=UTC)
 FALLBACK = "General Fallback"
 
-LOG_LINE = layout(file_path=TEXT, line_no=COUNT, line_text=TEXT)
-PARSED_LOG = layout(layout(seq=COUNT), LOG)
-EXPORT_FILE = layout(file_path=TEXT, file_text=TEXT)
-
 AWKWARD_TEXTS = [
     'say "cheese", twice',
     '"',
@@ -40,8 +36,10 @@ AWKWARD_TEXTS = [
     "null",
     "NaN",
     "#not a comment",
-    "café café \U0001f64f 订单 ",
-    "line separator",
+    "café cafe\u0301 \U0001f64f 订单\u00a0",
+    "line\u2028separator",
+    "\ufeffmark, \uffff and \x00 and \x1a",
+    "\x00",
     "record_lookup_key,timestamp",
     "long, " * 5_000,
 ]

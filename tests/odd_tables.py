@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from chatledger import vocabulary as words
 from chatledger.functions.times import DAY, HOUR
-from chatledger.schemas import MESSAGE, SUMMARY, TRANSCRIPT
+from chatledger.schemas import SUMMARY, TRANSCRIPT
+from chatledger.sources.dataset import TABLES
 from tests import made_up
 from tests.made_up import at, moment
 
@@ -197,13 +198,13 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         files[path] = dice.export(TRANSCRIPT.names, said)
 
     tables = {
-        "log_lines": (lines, made_up.LOG_LINE),
-        "log_messages": (dice.with_repeats(messages), MESSAGE),
-        "parsed_logs": ([{"seq": seq, **row} for seq, row in enumerate(flat)], made_up.PARSED_LOG),
-        words.SUMMARIES: (summaries, SUMMARY),
-        words.TRANSCRIPTS: (transcript, TRANSCRIPT),
-        "export_files": (files.items(), made_up.EXPORT_FILE),
+        "log_lines": lines,
+        "log_messages": dice.with_repeats(messages),
+        "parsed_logs": [{"seq": seq, **row} for seq, row in enumerate(flat)],
+        words.SUMMARIES: summaries,
+        words.TRANSCRIPTS: transcript,
+        "export_files": files.items(),
     }
-    for name, (rows, schema) in tables.items():
-        pq.write_table(made_up.arrow(rows, schema), folder / f"{name}.parquet")
+    for name, rows in tables.items():
+        pq.write_table(made_up.arrow(rows, TABLES[name]), folder / f"{name}.parquet")
     return str(folder)

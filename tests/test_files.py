@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from chatledger import vocabulary as words
 from chatledger.jobs import compaction
-from chatledger.schemas import NUMBERED_TRANSCRIPT_CSV, SUMMARY_CSV, TRANSCRIPT_CSV
+from chatledger.schemas import (
+    EXPORT_FILE,
+    LOG_LINE,
+    NUMBERED_TRANSCRIPT_CSV,
+    SUMMARY_CSV,
+    TRANSCRIPT_CSV,
+)
 from chatledger.sinks import tables
 from chatledger.sources.archive import read_log_files, unpack
 from chatledger.sources.exports import SOURCE_ORDER, ExportFiles, in_family
-from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import AWKWARD_TEXTS, at, csv_files, csv_text, frame, snapshot, write_files
 
@@ -49,7 +54,7 @@ def test_unpack_splits_long_files_and_stays_below_its_root(spark, tmp_path):
     rows = [("a/b/c/long.json", number, str(number)) for number in range(1, 6)]
     rows += [("../../up/_hidden.json", 1, "kept"), ("/a//b.json", 1, "kept too")]
     root = tmp_path / "deep" / "down" / "logs"
-    unpack(frame(spark, rows, made_up.LOG_LINE), str(root), lines_per_file=2)
+    unpack(frame(spark, rows, LOG_LINE), str(root), lines_per_file=2)
     assert (root / "a/b/c/long.json").read_text() == "1\n2\n"
     assert len(snapshot(root)) == len(snapshot(tmp_path)) == 5
     texts = read_log_files(spark, str(root)).select("line_text")
@@ -70,7 +75,7 @@ def test_fields_are_matched_by_header_name(spark):
     text = 'csat,note,"record_key",escalated,sentiment_score,ext_shopper_id\n'
     text += '5,"a\nb",k,True,1e-3,007\nmany,,"",yes,NaN, \n'
     rows = [(SUMMARY_FILE, text), (f"{words.SUMMARIES}/", ""), (f"{words.SUMMARIES}/h", "csat\n")]
-    files = ExportFiles.in_table(frame(spark, rows, made_up.EXPORT_FILE), lines_per_block=2)
+    files = ExportFiles.in_table(frame(spark, rows, EXPORT_FILE), lines_per_block=2)
     assert_same_rows(
         files.records(F.lit(True), SUMMARY_CSV).select(SUMMARY_CSV.names),
         [("k", None, None, None, True, None, None, 5, 0.001, "007"), (*[None] * 9, " ")],

@@ -78,5 +78,5 @@ def test_decimal_number_refuses_what_only_java_would_read(spark):
 
 
 def test_fold_changes_only_case_and_plain_white_space(spark):
-    expected = {" A\t\r\n b ": "a b", "ÉÉ": "éé", " a ": " a "}
+    expected = {" A\t\r\n b ": "a b", "ÉÉ": "éé", "\u00a0a\u00a0": "\u00a0a\u00a0"}
     assert applied(spark, fold, expected) == expected

@@ -61,15 +61,8 @@ def test_panes_of_the_captured_topic(spark, data_root):
 @pytest.mark.parametrize("steps", [1, 3])
 def test_panes_of_odd_rows_however_the_stream_is_cut(spark, scratch, outputs, tmp_path, steps):
     data_dir = write_odd_tables(tmp_path)
-    job, replay = RefiringStream(outputs, state_buckets=4), Replay(scratch)
-    messages = load(spark, data_dir, "log_messages")
-    # Equal numbers of messages, rather than equal times, put the cuts inside conversations.
-    times = sorted(row.publish_time for row in messages.collect())
-    cuts = [times[len(times) * step // steps] for step in range(steps)]
-    for start, end in pairwise([*cuts, None]):
-        span = (F.col("publish_time") >= start) & (F.col("publish_time") < end if end else True)
-        replay.publish(messages.where(span), last=end is None)
-        replay.catch_up(job.start)
+    job = RefiringStream(outputs, state_buckets=4)
+    Replay(scratch, load(spark, data_dir, "log_messages")).play(job.start, steps)
 
     panes = job.panes.read()
     assert panes.where("pane > 0").count() > 10

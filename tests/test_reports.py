@@ -6,9 +6,9 @@ from chatledger import vocabulary as words
 from chatledger.functions.times import DAY, HOUR
 from chatledger.operators.versions import dedupe_summaries
 from chatledger.reports import activity, audits, content, exchanges, flow, shoppers
-from chatledger.schemas import SUMMARY, TRANSCRIPT
+from chatledger.schemas import LOG_LINE, SUMMARY, TRANSCRIPT
 from tests.compare import assert_same_rows
-from tests.made_up import FALLBACK, LOG_LINE, asks, frame, log_row, moment, naive, parsed_logs
+from tests.made_up import FALLBACK, asks, frame, log_row, moment, naive, parsed_logs
 
 MIDNIGHT = 12 * HOUR
 WEEK = 7 * DAY

@@ -31,7 +31,8 @@ class Feed:
     """Publishes (publish time, text) pairs, and restarts a job from its checkpoint to read them."""
 
     def __init__(self, scratch, job):
-        self.replay, self.job, self._ids = Replay(scratch), job, count()
+        self.replay = Replay(scratch, messages(scratch.spark, []))
+        self.job, self._ids = job, count()
 
     def publish(self, *deliveries, last=False):
         numbered = [each if len(each) == 3 else (next(self._ids), *each) for each in deliveries]
