@@ -16,7 +16,7 @@ from chatledger.jobs.intake import RefusedLinesError, normalize
 from chatledger.plans.directory import ready_made_queries
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch
-from chatledger.session import STREAM_SETTINGS, build_session
+from chatledger.session import STREAM_SETTINGS, build_session, sized_for
 from chatledger.sinks.outputs import Outputs
 from chatledger.sources.archive import read_log_files
 from chatledger.sources.exports import ExportFiles
@@ -116,21 +116,21 @@ def build_parser() -> Parser:
 def _batch(spark: SparkSession, args: Arguments) -> None:
     """Turn archived log files into summaries and transcripts."""
     with Scratch(spark) as scratch:
-        lines, outputs = read_log_files(spark, args.logs), _outputs(spark, args)
+        lines, outputs = _lines(spark, args), _outputs(spark, args)
         run_batch(scratch, lines, outputs, _rules(args), _scope(args), args.strict, args.run_name)
 
 
 def _normalize(spark: SparkSession, args: Arguments) -> None:
     """Flatten archived log files into one typed table."""
     with Scratch(spark) as scratch:
-        lines = read_log_files(spark, args.logs)
+        lines = _lines(spark, args)
         normalize(scratch, lines, _outputs(spark, args), _rules(args), args.strict)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert the archived conversations that the outputs lack, keyed as the stream keys them."""
     with Scratch(spark) as scratch:
-        lines, outputs = read_log_files(spark, args.logs), _outputs(spark, args)
+        lines, outputs = _lines(spark, args), _outputs(spark, args)
         run_backfill(scratch, lines, outputs, _rules(args), _scope(args), args.strict, args.replace)
 
 
@@ -240,6 +240,10 @@ def _topic_options(parser: Parser) -> None:
     add("--disorder", type=int, default=Timing.disorder_seconds, help="seconds tolerated")
 
 
+def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return sized_for(read_log_files(spark, args.logs))
+
+
 def _outputs(spark: SparkSession, args: Arguments) -> Outputs:
     if not (args.warehouse or args.exports or args.catalog):
         raise SystemExit("give at least one of --warehouse, --exports and --catalog")

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from chatledger.functions.text import contains_past_start
 from chatledger.runtime import Scratch, together
 from chatledger.sinks.csv_files import DIALECT, printed
-from chatledger.sources.exports import FAMILIES, LAYOUTS, SOURCE_ORDER, ExportFiles, in_family
+from chatledger.sources.exports import (
+    FAMILIES,
+    LAYOUTS,
+    SOURCE_ORDER,
+    ExportFiles,
+    in_family,
+    parse_records,
+)
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +65,10 @@ def compact(files: ExportFiles, pattern: str, root: str) -> Batches:
     if not all(row.may_compact for row in counts):
         raise NothingToCompactError(f"files that match {pattern!r}: {tally}")
     log.info("compacting %s", tally)
-    selected = [files.records(_selects(family, pattern), LAYOUTS[family]) for family in FAMILIES]
+    selected = [
+        parse_records(files.records(_selects(family, pattern)).orderBy(*SOURCE_ORDER), schema)
+        for family, schema in LAYOUTS.items()
+    ]
     return _write_batches(selected, pattern, root)
 
 
@@ -69,12 +79,11 @@ def compact_by_key(scratch: Scratch, files: ExportFiles, pattern: str, root: str
     """
     selected = []
     for family, schema in LAYOUTS.items():
-        rows = files.records(in_family(family), schema)
-        matching = rows.where(F.col(schema.names[0]).contains(pattern))
+        matching = files.rows(family).where(F.col(schema.names[0]).contains(pattern))
         kept, seen = scratch.keep_and_measure(matching, found=F.count("*"))
         if not seen["found"]:
             raise NothingToCompactError(f"no key in {family} matches {pattern!r}")
-        selected.append(kept)
+        selected.append(kept.orderBy(*SOURCE_ORDER))
     return _write_batches(selected, pattern, root)
 
 
@@ -83,8 +92,8 @@ def _selects(family: str, pattern: str) -> Column:
 
 
 def _write_batches(selected: list[DataFrame], pattern: str, root: str) -> Batches:
-    def write(records: DataFrame, folder: str) -> None:
-        rows = records.orderBy(*SOURCE_ORDER).drop(*SOURCE_ORDER)
+    def write(ordered: DataFrame, folder: str) -> None:
+        rows = ordered.drop(*SOURCE_ORDER)
         rows.select(printed(rows.schema)).write.mode("overwrite").options(**DIALECT).csv(folder)
 
     # Quoting keeps a pattern with slashes from naming some other folder.

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from chatledger import vocabulary as words
 from chatledger.operators.versions import dedupe_lines, dedupe_summaries
 from chatledger.runtime import Scratch, together
-from chatledger.schemas import SUMMARY_CSV, TRANSCRIPT_CSV
+from chatledger.schemas import SUMMARY_CSV
 from chatledger.sinks.outputs import Outputs, Records
 from chatledger.sinks.tables import Keys, Table, new_load
-from chatledger.sources.exports import SOURCE_ORDER, ExportFiles, in_family
+from chatledger.sources.exports import SOURCE_ORDER, ExportFiles
 
 NULL_KEY = "null_key"
 KEYLESS_SUMMARIES = "keyless_summaries"
@@ -38,12 +38,12 @@ def restore(scratch: Scratch, files: ExportFiles, warehouse: str) -> None:
     """
     first = F.min_by(F.struct(SUMMARY_CSV.names), F.struct(*SOURCE_ORDER))
     summaries = (
-        files.records(in_family(words.SUMMARIES), SUMMARY_CSV)
+        files.rows(words.SUMMARIES)
         .groupBy("record_key")
         .agg(first.alias("summary"))
         .select("summary.*")
     )
-    lines = files.records(in_family(words.TRANSCRIPTS), TRANSCRIPT_CSV).drop(*SOURCE_ORDER)
+    lines = files.rows(words.TRANSCRIPTS).drop(*SOURCE_ORDER)
     exported = together(scratch.spark, lambda: scratch.keep(summaries), lambda: scratch.keep(lines))
     Outputs(scratch.spark, warehouse).insert_missing(scratch, Records(*exported), RESTORE)
 

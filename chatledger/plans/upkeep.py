@@ -25,7 +25,6 @@ from chatledger.schemas import (
 from chatledger.sinks.csv_files import read_csv, with_turn_index
 from chatledger.sinks.tables import load_job
 from chatledger.sources.dataset import load, spread
-from chatledger.sources.exports import in_family
 from chatledger.streaming.admission import is_admitted, route
 
 MONTH = "2024-01"
@@ -95,7 +94,7 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported summaries checked against the warehouse, key by key."""
-    exported = export_files(spark, data_dir).records(in_family(words.SUMMARIES), SUMMARY_CSV)
+    exported = export_files(spark, data_dir).rows(words.SUMMARIES)
     return audits.export_reconciliation(exported, load(spark, data_dir, words.SUMMARIES))
 
 

@@ -1,7 +1,7 @@
 """The Spark session that the command line uses."""
 
 from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these. Each yields to a value given to spark-submit or in spark-defaults.
 DEFAULT_SETTINGS = {
@@ -24,6 +24,11 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Raw logs shrink about fourfold on their way into a shuffle.
+SPLITS_PER_PARTITION = 4
+MAX_PARTITIONS = 60_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the default settings and `settings`, wherever the launcher has set none."""
@@ -32,3 +37,16 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     for key, value in {**DEFAULT_SETTINGS, **(settings or {})}.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+
+
+def sized_for(scan: DataFrame) -> DataFrame:
+    """Let shuffles start with enough partitions for this input, unless a number was set.
+
+    Adaptive execution merges partitions that turn out small, but does not split large ones.
+    """
+    conf = scan.sparkSession.conf
+    if conf.get(_INITIAL_PARTITIONS, None) is None:
+        needed = min(scan.rdd.getNumPartitions() // SPLITS_PER_PARTITION, MAX_PARTITIONS)
+        if needed > int(conf.get("spark.sql.shuffle.partitions")):
+            conf.set(_INITIAL_PARTITIONS, needed)
+    return scan

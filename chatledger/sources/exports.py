@@ -1,8 +1,9 @@
-"""Reading a folder of CSV exports whose files differ in layout and in size.
+"""Reading CSV exports whose files differ in layout and in size.
 
 Spark's CSV reader matches fields by position, and gives a file with quoted line breaks to a single
 task. Exports come in several layouts and one transcript can dwarf all others, so they are scanned
-as splittable text here, and the records are put together from the lines.
+as text here. A small file is cut into records where it is read. A large one is read in blocks by
+many tasks, and its records are put together from the lines.
 """
 
 from collections.abc import Callable
@@ -22,63 +23,69 @@ from chatledger.sources.files import TEXT_OPTIONS, path_below
 LAYOUTS = {words.SUMMARIES: SUMMARY_CSV, words.TRANSCRIPTS: TRANSCRIPT_CSV}
 FAMILIES = tuple(LAYOUTS)
 
-# The columns that put lines, and the records made of them, in source order.
+# The columns that put records in the order of their files, and within a file.
 SOURCE_ORDER = ("file_path", "block", "offset")
 
-LINES_PER_BLOCK = 50_000
+SMALL_FILE_BYTES = 4 << 20
+LINES_PER_BLOCK = 20_000
+
+_RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 class ExportFiles(NamedTuple):
-    """The files' `names`, and a way to get the `lines` of those whose `file_path` is wanted."""
+    """The files' `names`, and the small `texts` and large files' `lines` for a filter on them."""
 
     names: DataFrame
+    texts: Callable[[Column], DataFrame]
     lines: Callable[[Column], DataFrame]
 
     @classmethod
-    def in_folder(cls, scratch: Scratch, root: str) -> Self:
-        """The non-empty files of the two family folders below `root`."""
+    def in_folder(cls, scratch: Scratch, root: str, small_bytes: int = SMALL_FILE_BYTES) -> Self:
+        """The non-empty files of the two family folders below `root`.
+
+        What is read is kept: small files are slow to open, and a second scan of a large one might
+        be split differently.
+        """
         spark = scratch.spark
         folders = [path for family in FAMILIES for path in matching(spark, f"{root}/{family}")]
         file_path = path_below(spark, root).alias("file_path")
+        is_small = F.col("_metadata.file_size") <= small_bytes
+
+        def scan(file_format: str, **options: bool) -> DataFrame:
+            return spark.read.options(**TEXT_OPTIONS, **options).load(folders, file_format)
 
-        def scan(file_format: str) -> DataFrame:
-            return spark.read.options(**TEXT_OPTIONS).load(folders, file_format)
+        def texts(wanted: Column) -> DataFrame:
+            small = scan("text", wholetext=True).where(is_small)
+            found = small.select(file_path, F.col("value").alias("file_text"))
+            return scratch.keep(found.where(wanted))
 
         def lines(wanted: Column) -> DataFrame:
             block = F.col("_metadata.file_block_start").alias("block")
-            found = scan("text").select(file_path, block, F.col("value").alias("text"))
-            # Kept, because a second scan might be split differently and so number them differently.
-            numbered = found.where(wanted).withColumn("offset", F.monotonically_increasing_id())
-            return scratch.keep(numbered)
+            large = scan("text").where(~is_small)
+            found = large.select(file_path, block, F.col("value").alias("text")).where(wanted)
+            return scratch.keep(found.withColumn("offset", F.monotonically_increasing_id()))
 
-        return cls(scan("binaryFile").select(file_path), lines)
+        return cls(scan("binaryFile").select(file_path), texts, lines)
 
     @classmethod
-    def in_table(cls, files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Self:
+    def in_table(cls, files: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> Self:
         """Files that are held as rows of `file_path` and `file_text`."""
-        lines = files.select(
-            "file_path", F.posexplode(F.split("file_text", "\n")).alias("offset", "text")
+        is_small = F.octet_length("file_text") <= small_bytes
+        lines = (
+            files.where(~is_small)
+            .select("file_path", F.posexplode(F.split("file_text", "\n")).alias("offset", "text"))
+            .withColumn("block", F.floor(F.col("offset") / LINES_PER_BLOCK))
         )
-        located = lines.withColumn("block", F.floor(F.col("offset") / lines_per_block))
-        return cls(files.select("file_path"), located.where)
+        return cls(files.select("file_path"), files.where(is_small).where, lines.where)
 
-    def records(self, wanted: Column, schema: StructType) -> DataFrame:
-        """The data rows of the files whose path is `wanted`, with their source order.
+    def records(self, wanted: Column) -> DataFrame:
+        """The data rows of the files whose path is `wanted`: source order, `header` and `text`."""
+        return _cut(self.texts(wanted)).unionByName(_rejoined(self.lines(wanted)))
 
-        Fields are matched by header name. An empty field, a column that the file lacks and an
-        unreadable number or boolean are null.
-        """
-        split = _whole_records(self.lines(wanted)).withColumns(
-            {
-                "names": F.split(F.replace("header", F.lit('"')), ","),
-                "fields": F.regexp_extract_all(
-                    F.concat(F.lit(","), "text"), F.lit(_FIELD_AFTER_COMMA), 1
-                ),
-            }
-        )
-        texts = split.select(*SOURCE_ORDER, *map(_field_text, schema.names))
-        return texts.select(*SOURCE_ORDER, *map(_typed, schema))
+    def rows(self, family: str) -> DataFrame:
+        """All data rows of a family, typed, with their source order."""
+        return parse_records(self.records(in_family(family)), LAYOUTS[family])
 
 
 def in_family(family: str) -> Column:
@@ -86,8 +93,31 @@ def in_family(family: str) -> Column:
     return F.col("file_path").startswith(f"{family}/")
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Drop each file's header line into a column, and rejoin records that span several lines.
+def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns of each record, matched by header name, after its source order.
+
+    An empty field, a column that the file lacks and an unreadable number or boolean are null.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD_AFTER_COMMA), 1)
+    names = F.split(F.replace("header", F.lit('"')), ",")
+    return (
+        records.withColumns({"names": names, "fields": fields})
+        .select(*SOURCE_ORDER, *map(_field_text, schema.names))
+        .select(*SOURCE_ORDER, *map(_typed, schema))
+    )
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all("file_text", F.lit(_RECORD), 0)
+    return (
+        texts.withColumns({"header": F.substring_index("file_text", "\n", 1), "block": F.lit(0)})
+        .select("file_path", "block", "header", F.posexplode(records).alias("offset", "text"))
+        .where(F.col("offset") > 0)
+    )
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Move each file's header line into a column, and rejoin records that span several lines.
 
     A line with an odd number of quotes opens or closes a quoted line break. So a line continues a
     record if an odd number of such lines precede it, and the last of them began that record.

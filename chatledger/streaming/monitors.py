@@ -7,6 +7,7 @@ from chatledger import vocabulary as words
 from chatledger.functions import turns
 from chatledger.rules import Rules, Timing
 from chatledger.streaming.admission import admitted
+from chatledger.streaming.copies import first_copies
 
 
 def distinct_entries(
@@ -17,12 +18,9 @@ def distinct_entries(
     Copies share their event time, so a text's digest is forgotten once another copy would be late.
     """
     fields = ["insert_id", "event_time", "session", "log_type", "request_id", "message", "intent"]
-    return (
-        admitted(messages, rules, timing)
-        .select(*fields, F.unhex(F.sha2("message_text", 256)).alias("digest"))
-        .dropDuplicates(["digest", "event_time"])
-        .select(fields)
-    )
+    digest = F.unhex(F.sha2("message_text", 256)).alias("digest")
+    entries = admitted(messages, rules, timing).select(*fields, digest)
+    return first_copies(entries, ["digest", "event_time"]).select(fields)
 
 
 def bot_health(

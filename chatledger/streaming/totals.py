@@ -12,6 +12,7 @@ from chatledger.schemas import COUNT, FLAG, TEXT, TIME, layout
 from chatledger.sinks.outputs import Outputs
 from chatledger.sinks.tables import Keys, Table
 from chatledger.streaming.admission import on_topic_clock, route
+from chatledger.streaming.copies import first_copies
 from chatledger.streaming.launch import JOB, Launch
 
 SESSION_TOTALS = layout(
@@ -34,7 +35,7 @@ def session_totals(
     A redelivery has the publish time of the original, so ids are remembered only until the topic's
     clock has passed them. `first_seen` is the time of the micro-batch that first had the session.
     """
-    return (
+    deliveries = (
         route(on_topic_clock(messages, timing), rules, timing)
         .where(F.col("session").isNotNull() & F.col("log_type").isNotNull())
         .select(
@@ -46,7 +47,9 @@ def session_totals(
             "origin",
             turns.adds_depth(rules).alias("adds_depth"),
         )
-        .dropDuplicates(["message_id", "publish_time"])
+    )
+    return (
+        first_copies(deliveries, ["message_id", "publish_time"])
         .withColumn("seen", F.current_timestamp())
         .groupBy("session")
         .agg(

@@ -16,7 +16,7 @@ from chatledger.schemas import (
 )
 from chatledger.sinks import tables
 from chatledger.sources.archive import read_log_files, unpack
-from chatledger.sources.exports import SOURCE_ORDER, ExportFiles, in_family
+from chatledger.sources.exports import SOURCE_ORDER, ExportFiles
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import AWKWARD_TEXTS, at, csv_files, csv_text, frame, snapshot, write_files
 
@@ -65,19 +65,21 @@ def test_a_large_export_is_read_in_many_splits_with_its_records_whole(scratch, t
     configure({"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"})
     texts = [*random_texts(400), "page\n" * 1_000]
     root = write_files(tmp_path, {TRANSCRIPT_FILE: transcript_text("k", texts)})
-    files = ExportFiles.in_folder(scratch, root)
+    files = ExportFiles.in_folder(scratch, root, small_bytes=1_000)
     assert files.lines(F.lit(True)).select("block").distinct().count() > 10
-    records = files.records(in_family(words.TRANSCRIPTS), TRANSCRIPT_CSV).orderBy(*SOURCE_ORDER)
+    records = files.rows(words.TRANSCRIPTS).orderBy(*SOURCE_ORDER)
     assert rows_of(records.select("file_path", "customer")) == [(TRANSCRIPT_FILE, t) for t in texts]
 
 
-def test_fields_are_matched_by_header_name(spark):
+@pytest.mark.parametrize("small_bytes", [0, 1_000])
+def test_fields_are_matched_by_header_name(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr("chatledger.sources.exports.LINES_PER_BLOCK", 2)
     text = 'csat,note,"record_key",escalated,sentiment_score,ext_shopper_id\n'
     text += '5,"a\nb",k,True,1e-3,007\nmany,,"",yes,NaN, \n'
     rows = [(SUMMARY_FILE, text), (f"{words.SUMMARIES}/", ""), (f"{words.SUMMARIES}/h", "csat\n")]
-    files = ExportFiles.in_table(frame(spark, rows, EXPORT_FILE), lines_per_block=2)
+    files = ExportFiles.in_table(frame(spark, rows, EXPORT_FILE), small_bytes)
     assert_same_rows(
-        files.records(F.lit(True), SUMMARY_CSV).select(SUMMARY_CSV.names),
+        files.rows(words.SUMMARIES).select(SUMMARY_CSV.names),
         [("k", None, None, None, True, None, None, 5, 0.001, "007"), (*[None] * 9, " ")],
     )
 

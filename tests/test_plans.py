@@ -11,6 +11,7 @@ from chatledger.operators.conversations import summarize, transcribe, with_row_i
 from chatledger.operators.parsing import accepted, parse_entries
 from chatledger.operators.sessions import with_window_start
 from chatledger.plans.directory import ready_made_queries
+from chatledger.session import sized_for
 from chatledger.sources.dataset import load
 
 PARTITIONS = 16
@@ -47,6 +48,14 @@ def skewed_logs(spark, scratch, data_dir):
     return scratch.keep(logs.withColumn("session", session).repartition(8))
 
 
+@pytest.mark.parametrize(("splits", "partitions"), [(8, None), (4_000, "1000")])
+def test_shuffles_are_sized_for_a_large_input(spark, splits, partitions):
+    session = spark.newSession()
+    sized_for(session.range(splits, numPartitions=splits))
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert session.conf.get(setting, None) == partitions
+
+
 def test_filters_do_not_make_an_entry_be_parsed_again(spark, data_dir):
     entries = accepted(parse_entries(load(spark, data_dir, "log_lines"), "line_text"))
     text = plan(entries.where("session != '' AND intent != '' AND message != event"))
