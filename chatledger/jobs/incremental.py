@@ -105,8 +105,8 @@ class IncrementalJob:
             record_key(first_timestamp(self.rules)).alias("record_key")
         )
         records = builder.build(as_parsed(rows, self.rules))
-        keys = record_keys(builder.scratch, records.summaries.unionByName(old_keys, True))
-        self.outputs.replace(builder.scratch, records, JOB, keys)
+        outdated = records.summaries.select("record_key").union(old_keys.select("record_key"))
+        self.outputs.replace(builder.scratch, records, JOB, record_keys(builder.scratch, outdated))
 
     def _by_run(self, name: str, schema: StructType) -> Table:
         path, columns = f"{self.state}/{name}", layout(schema, run=COUNT)

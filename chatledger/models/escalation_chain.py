@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.text import or_else
@@ -62,7 +62,7 @@ def _solved(moves: pd.DataFrame) -> pd.DataFrame:
 def _iterated(scratch: Scratch, moves: DataFrame) -> DataFrame:
     """Look one answer further ahead per pass, until next to no walk is still `under_way`."""
 
-    def expected(value):
+    def expected(value: Column) -> Column:
         return F.sum(F.col("chance") * value)
 
     estimate = (

@@ -29,8 +29,9 @@ def forecast_week(summaries: DataFrame, start: datetime, history_weeks: int = 8)
         .where(hour.between(-history_weeks * WEEK_HOURS, WEEK_HOURS - 1))
         .select("hour", F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot"))
     )
+    every_slot = summaries.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("slot")
     slots = (
-        starts.unionByName(summaries.sparkSession.range(WEEK_HOURS).toDF("slot"), True)
+        starts.unionByName(every_slot, allowMissingColumns=True)
         .groupBy("slot")
         .agg(
             F.count_if(hour >= 0).alias("actual"),

@@ -6,7 +6,7 @@ found between cells, and the work per session is bounded by the time span rather
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import MINUTE, event_second
@@ -61,8 +61,9 @@ def gap_sensitivity(logs: DataFrame, gaps: Sequence[int]) -> DataFrame:
             (F.max("last_second") - F.min("first_second")).alias("seconds"),
         )
     )
+    even_if_empty = logs.sparkSession.range(1, numPartitions=1).select(each_gap)
     return (
-        conversations.unionByName(logs.sparkSession.range(1).select(each_gap), True)
+        conversations.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("gap_seconds")
         .agg(
             F.count("visit_no").alias("conversations"),
@@ -99,7 +100,7 @@ def _opens_conversation(gap_seconds: Column | int) -> Column:
     return F.col("idle_seconds").isNull() | (F.col("idle_seconds") >= gap_seconds)
 
 
-def _so_far(*also_by: str):
+def _so_far(*also_by: str) -> WindowSpec:
     return (
         Window.partitionBy("session", *also_by)
         .orderBy("_cell")

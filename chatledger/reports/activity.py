@@ -1,10 +1,10 @@
 """The warehouse by day: volume, quality and load."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chatledger.functions.text import or_else
-from chatledger.functions.times import DAY, MICROS, MINUTE, utc_day
+from chatledger.functions.times import DAY, MICROS, MINUTE, period_number, utc_day
 from chatledger.functions.turns import is_answer, is_fallback
 from chatledger.operators.timeline import Timeline, sum_before
 from chatledger.operators.versions import fullest_summaries
@@ -18,9 +18,9 @@ def daily_kpis(summaries: DataFrame) -> DataFrame:
         "engaged": F.count_if(depth > 0),
         "with_fallback": F.count_if(F.col("num_fallback_triggered") > 0),
         "escalations": F.count_if("escalated"),
-        "depth": F.sum(depth),
+        "depth": F.sum(depth.cast("double")),
         "with_depth": F.count(depth),
-        "rating": F.sum(rating),
+        "rating": F.sum(rating.cast("double")),
         "rated": F.count(rating),
         "thousandths": F.sum(F.rint(F.col("sentiment_score") * 1000)),
         "with_sentiment": F.count("sentiment_score"),
@@ -33,10 +33,10 @@ def daily_kpis(summaries: DataFrame) -> DataFrame:
     )
 
     def level(name: str, groups: GroupedData) -> DataFrame:
-        def total(column: str):
+        def total(column: str) -> Column:
             return or_else(F.sum(column), 0).alias(column)
 
-        def ratio(part: str, whole: str):
+        def ratio(part: str, whole: str) -> Column:
             return F.try_divide(F.sum(part), F.sum(whole))
 
         return groups.agg(
@@ -71,7 +71,7 @@ def fallback_rate_spikes(lines: DataFrame, baseline_days: int = 7, z_limit: floa
     )
     today = F.col("days_later") == 0
 
-    def total(name: str, among):
+    def total(name: str, among: Column) -> Column:
         return F.sum(F.when(among, F.col(name)))
 
     baseline = F.col("baseline")
@@ -96,16 +96,17 @@ def peak_concurrency(lines: DataFrame) -> DataFrame:
 
     A conversation enters each of its days anew, so the days' running counts are independent.
     """
-    micros, day_start = F.unix_micros("timestamp"), F.col("day") * (DAY * MICROS)
-    first_day, last_day = (F.floor(F.col(end) / (DAY * MICROS)) for end in ("first", "last"))
+    days = F.sequence(period_number(F.col("first"), DAY), period_number(F.col("last"), DAY))
     stays = (
-        lines.dropna(subset=["record_lookup_key", "timestamp"])
+        lines.where(F.col("record_lookup_key").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("record_lookup_key")
-        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .withColumn("day", F.explode(days))
     )
-    enters = F.struct(F.greatest("first", day_start).alias("at"), F.lit(1).alias("change"))
-    gone = F.least(F.col("last") + 1, day_start + DAY * MICROS)
+    midnight = F.col("day") * (DAY * MICROS)
+    there = F.greatest(F.unix_micros("first"), midnight)
+    gone = F.least(F.unix_micros("last") + 1, midnight + DAY * MICROS)
+    enters = F.struct(there.alias("at"), F.lit(1).alias("change"))
     leaves = F.struct(gone.alias("at"), F.lit(-1).alias("change"))
     instants = (
         stays.select("day", F.inline(F.array(enters, leaves)))

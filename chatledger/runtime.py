@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_SECONDS = 60
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -56,8 +58,9 @@ class Scratch:
     def keep_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Like `keep`, and take small `aggregates` of the rows in the same pass."""
         observation = Observation()
-        named = (value.alias(name) for name, value in aggregates.items())
-        return self.keep(rows.observe(observation, *named)), observation.get
+        named = [value.alias(name) for name, value in aggregates.items()]
+        kept = self.keep(rows.observe(observation, *named))
+        return kept, _observed(observation) or kept.agg(*named).head().asDict()
 
     def __enter__(self) -> Self:
         return self
@@ -94,6 +97,15 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [each.result() for each in running]
 
 
+def _observed(observation: Observation) -> dict:
+    """The values, or none: they come by a listener event, which an overloaded cluster may drop."""
+    values = {}
+    waiter = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    return values
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

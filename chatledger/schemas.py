@@ -1,6 +1,6 @@
 """Declared layouts of the tables that the jobs read and write."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -87,7 +87,7 @@ def conform(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
     """Select the declared columns in order and type, then `extra`; time texts become instants."""
     given = rows.schema
 
-    def typed(field: StructField):
+    def typed(field: StructField) -> Column | str:
         given_type = given[field.name].dataType
         if given_type == field.dataType:
             return field.name

@@ -25,6 +25,8 @@ PERIOD, LOAD = "period", "load"
 # A conversation of more lines than this may continue in the next CSV file.
 LINES_KEPT_TOGETHER = 100_000
 
+_PLAIN_NAME = "[A-Za-z0-9_.+-]+"
+
 
 def new_load(job: str) -> str:
     """A load id that no other write has: the job's name, the time and a random part."""
@@ -33,8 +35,8 @@ def new_load(job: str) -> str:
 
 def named_load(job: str, name: str) -> str:
     """The load id of a run that its operator has named."""
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
-        raise ValueError(f"a run's name may hold only letters, digits and '_.-': {name!r}")
+    if not re.fullmatch(_PLAIN_NAME, name):
+        raise ValueError(f"a run's name may hold only letters, digits and '_.+-': {name!r}")
     return f"{job}-{name}"
 
 
@@ -136,6 +138,9 @@ class Table:
         places, seen = scratch.keep_and_measure(
             places.withColumn("is_home", is_home), partitions=F.collect_set(_partition())
         )
+        for partition in seen["partitions"]:
+            if not re.fullmatch(f"{PERIOD}={_PLAIN_NAME}/{LOAD}={_PLAIN_NAME}", partition):
+                raise ValueError(f"will not rewrite the oddly named partition {partition!r}")
         return places.where("is_home").select(self.key, LOAD), seen["partitions"]
 
     def _by_keys(self, rows: DataFrame, keys: Keys, how: str) -> DataFrame:

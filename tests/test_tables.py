@@ -1,7 +1,9 @@
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from chatledger.runtime import Scratch, shared_folder, together
@@ -64,6 +66,15 @@ def test_replace_can_retire_a_key_without_new_rows(spark, scratch, table):
     assert_same_rows(content(table), [("b1", 1)])
 
 
+def test_replace_never_follows_a_partition_name_out_of_the_table(spark, scratch, table):
+    stored = frame(spark, [("a1", 1)], ROW)
+    table.append(stored, "x/../../..")
+    before, keys = snapshot(table.path), Keys.of(scratch, stored, "key", table.period)
+    with pytest.raises(ValueError, match="partition"):
+        table.replace(scratch, stored.limit(0), "job", keys)
+    assert snapshot(table.path) == before
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     with Scratch(spark) as neighbour:
         kept = neighbour.keep(spark.range(3))
@@ -74,6 +85,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert kept.count() == 3
 
 
+def test_measures_are_taken_again_if_their_event_is_lost(spark, scratch, monkeypatch):
+    monkeypatch.setattr("chatledger.runtime.OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    assert scratch.keep_and_measure(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
