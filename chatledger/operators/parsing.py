@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatledger import vocabulary as words
 from chatledger.functions.text import from_first, or_else
 from chatledger.operators import payloads
+from chatledger.operators.columns import with_columns_once
 from chatledger.rules import Rules
 
 # A variant field is null only if its key is absent, which tells that case from a JSON null.
@@ -68,16 +69,6 @@ def refused(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reject_reason").isNotNull())
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns such that later filters read their values.
-
-    The optimiser copies a projection's expressions into each filter that it pushes below it, which
-    would parse every entry many times over. It does not push such a filter through a generator.
-    """
-    named = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
-
-
 def _with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str]) -> DataFrame:
     """Add a struct per (text, schema) that is null unless the text is one strict JSON object.
 

@@ -20,14 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A stretch is crowded if it has more rows than this, and more than one in MAX_CROWDS of all rows.
-CROWDED_ROWS = 50_000
-MAX_CROWDS = 4_096
-MAX_CUTS = 4_096
-
-_CUTS_PER_CROWD = 32
-_SAMPLED_PER_CROWD = 50
-_SAMPLED_PER_CUT = 8
+from chatledger.operators.crowds import find_crowds, with_piece
+
 _STRETCH = "_stretch"
 
 
@@ -63,8 +57,9 @@ class Timeline:
         place = [*self.keys, _STRETCH]
         placed = rows.withColumn(_STRETCH, self.stretch)
         sort_key = self.sort_key()
-        if self.may_crowd:
-            placed = _relieved(placed, place, sort_key)
+        if self.may_crowd and (crowds := find_crowds(placed, place)):
+            pieces = with_piece(placed, "_piece", place, sort_key, crowds)
+            placed = pieces.withColumn(_STRETCH, F.struct(_STRETCH, "_piece"))
         within = Window.partitionBy(*place).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(_STRETCH)
 
@@ -140,40 +135,6 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Feature:
     )
 
 
-def _crowds(placed: DataFrame, place: list[str]) -> dict[int, float]:
-    """The estimated rows of each crowded stretch, by the hash of its place."""
-    fraction = min(1.0, _SAMPLED_PER_CROWD / CROWDED_ROWS)
-    sample = placed.select(F.xxhash64(*place).alias("place")).sample(fraction, seed=0)
-    sizes = sample.rollup("place").agg((F.count("*") / fraction).alias("rows"))
-    large = dict(sizes.where(F.col("rows") > CROWDED_ROWS).sort(F.desc("rows")).head(MAX_CROWDS))
-    total = large.pop(None, 0)
-    return {hashed: rows for hashed, rows in large.items() if rows > total / MAX_CROWDS}
-
-
-def _relieved(placed: DataFrame, place: list[str], sort_key: Column) -> DataFrame:
-    """Cut the crowded stretches further, at quantiles of a sample that is picked by hash."""
-    crowds = _crowds(placed, place)
-    if not crowds:
-        return placed
-    in_crowd, whole_key = F.xxhash64(*place).isin(*crowds), F.struct(*place, sort_key)
-    wanted = min(MAX_CUTS, int(sum(crowds.values()) / CROWDED_ROWS * _CUTS_PER_CROWD))
-    shuffled = placed.where(in_crowd).select(whole_key.alias("key")).sort(F.xxhash64("key"), "key")
-    ordered = F.sort_array(F.collect_list("key"))
-    evenly_spaced = F.filter(ordered, lambda _, index: index % _SAMPLED_PER_CUT == 0)
-    cuts = shuffled.limit(wanted * _SAMPLED_PER_CUT).agg(evenly_spaced).scalar()
-
-    def cuts_passed(key: Column) -> Column:
-        def bisect(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get("_cuts", further - 1) <= key, further).otherwise(passed)
-
-        strides = [2**bit for bit in reversed(range(wanted.bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), bisect)
-
-    finer = F.struct(_STRETCH, F.when(in_crowd, F.transform(F.array(whole_key), cuts_passed)[0]))
-    return placed.withColumn("_cuts", cuts).withColumn(_STRETCH, finer).drop("_cuts")
-
-
 def _neighbour(value: Column, at_edge: Callable, shift: Callable) -> Feature:
     # The struct tells a neighbour whose value is null from one that lies in another stretch.
     return Feature(

@@ -154,7 +154,7 @@ def incremental_batch_runs(
     # The job does not count a run that finds no files.
     delivery = F.element_at(F.lit(deliveries).cast("array<bigint>"), F.col("run").cast("int"))
     arrivals = (
-        job.rows.read()
+        job.sessions.read()
         .groupBy(F.col("session").alias("session_id"))
         .agg(F.min(delivery).alias("first_run"), F.max(delivery).alias("last_run"))
     )

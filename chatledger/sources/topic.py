@@ -20,10 +20,19 @@ def read_topic(
     kind: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to the Kafka topic `source`, or follow a folder of message files of any format."""
+    """Subscribe to the Kafka topic `source`, or follow a folder of message files of any format.
+
+    Files of the kind `text` hold bare log entries, published when the file was last modified.
+    """
     reader = spark.readStream.format(kind).options(**(options or {}))
     if kind == "kafka":
         return from_kafka(reader.option("subscribe", source).load())
+    if kind == "text":
+        return reader.load(source).select(
+            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+            F.col("_metadata.file_modification_time").alias("publish_time"),
+            F.col("value").alias("message_text"),
+        )
     return reader.schema(MESSAGE).load(source)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.times import MICROS, event_time, utc_hour_label
-from chatledger.operators.parsing import parse_entries, with_columns_once
+from chatledger.operators.columns import with_columns_once
+from chatledger.operators.parsing import parse_entries
 from chatledger.operators.sessions import BAD_TIMESTAMP
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch, together

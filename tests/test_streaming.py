@@ -1,8 +1,10 @@
 """The streaming job and its variants. The messages here are made up for the tests."""
 
+import os
 import time
 from functools import partial
 from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatledger.rules import Timing
 from chatledger.runtime import Scratch
-from chatledger.sources.topic import from_kafka
+from chatledger.sources.topic import from_kafka, read_topic
 from chatledger.streaming import alerts, monitors, totals
 from chatledger.streaming.admission import Journal, start_admission
 from chatledger.streaming.conversations import ConversationStream
@@ -21,7 +23,7 @@ from chatledger.streaming.refire import RefiringStream
 from chatledger.streaming.replay import Replay
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import crashing
-from tests.made_up import FALLBACK, START, answers, asks, entry, messages, naive
+from tests.made_up import FALLBACK, START, answers, asks, entry, messages, naive, write_files
 from tests.published import assert_published
 
 NOISE = "not a log entry"
@@ -247,6 +249,15 @@ def test_totals_take_late_messages_and_count_nothing_twice(scratch, outputs):
     )
 
 
+def test_bare_entries_are_published_when_their_file_was_written(spark, outputs, tmp_path):
+    topic = write_files(tmp_path / "topic", {"10": [asks(), asks(time=-291)], "2000": [NOISE]})
+    for file in Path(topic).iterdir():
+        os.utime(file, (0, START.timestamp() + int(file.name)))
+    launch = Launch(str(tmp_path / "progress"))
+    ConversationStream(outputs).start(read_topic(spark, topic, "text"), launch).awaitTermination()
+    assert_published(outputs, {("s", 0): 1})
+
+
 def test_kafka_records_get_distinct_ids(spark):
     records = spark.range(4).select(
         (F.col("id") % 2).cast("int").alias("partition"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatledger.operators import timeline
+from chatledger.operators import crowds, timeline
 from chatledger.schemas import COUNT, TEXT, layout
 from tests.compare import assert_same_table
 from tests.made_up import frame
@@ -22,8 +22,8 @@ def rows(spark):
 
 @pytest.mark.parametrize(("length", "crowded"), [(1, False), (7, False), (999, False), (999, True)])
 def test_features_equal_plain_windows_however_groups_are_cut(rows, monkeypatch, length, crowded):
-    monkeypatch.setattr(timeline, "CROWDED_ROWS", 10)
-    monkeypatch.setattr(timeline, "MAX_CUTS", 30)
+    monkeypatch.setattr(crowds, "CROWD_ROWS", 10)
+    monkeypatch.setattr(crowds, "MAX_CUTS", 30)
     value = F.col("value")
     cut = timeline.Timeline(["key"], F.floor(F.col("at") / length), ["at", "tie"], crowded)
     actual = cut.annotate(
