@@ -106,9 +106,8 @@ def build_parser() -> Parser:
     add("--exports", required=True, help="folder of the CSV exports")
     add("--warehouse", required=True, help="folder of the tables")
 
-    add = command("query", _query)
-    add("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
-    add("--data", required=True, help="folder of the tables that it reads")
+    add = command("query", _query, _query_name)
+    add("--data", required=True, help="a warehouse, or a folder of captured tables")
     add("--out", help="new Parquet folder for the result; without it the first rows are shown")
     return parser
 
@@ -196,6 +195,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _query_name(parser: Parser) -> None:
+    queries = ready_made_queries()
+    purposes = (f"  {name:33}{query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    parser.epilog = "\n".join(["queries:", *purposes])
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.add_argument("name", choices=queries, metavar="name", help="one of those below")
+
+
 def _archive_options(parser: Parser) -> None:
     parser.add_argument("--logs", required=True, help="root of <year>/<month>/<day>/<name>.json")
 

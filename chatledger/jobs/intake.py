@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger import vocabulary as words
 from chatledger.functions.text import or_else
 from chatledger.functions.times import instant, utc_day
 from chatledger.operators.conversations import ROW_ID, with_row_id
@@ -92,4 +93,4 @@ def normalize(
 def normalized_table(outputs: Outputs) -> Table:
     """Flat log rows, filed by the day of their timestamp."""
     day = or_else(utc_day(instant(F.col("timestamp"))).cast(TEXT), UNDATED)
-    return outputs.table("normalized_logs", NORMALIZED_LOG, day, in_time_order=True)
+    return outputs.table(words.NORMALIZED_LOGS, NORMALIZED_LOG, day, in_time_order=True)

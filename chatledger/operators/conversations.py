@@ -30,21 +30,8 @@ _DOUBLE_EPSILON = 2.0**-52
 def turn_order(
     logs: DataFrame, keys: Sequence[str] = BY_SESSION, rules: Rules = Rules()
 ) -> Timeline:
-    """The order of a conversation's rows: by timestamp text, or first by instant if so ruled.
-
-    Ties go by the arrival number `seq` where the rows have one. Otherwise they go by content, so
-    that neither the order of the input nor its split into files changes a result. A `row_id`, if
-    there is one, orders exact copies, which lets a flood of them be spread over many tasks.
-    """
-    if "seq" in logs.columns:
-        order = ["timestamp", "seq"]
-    else:
-        rank = F.lit(len(words.EXCHANGE_ORDER))
-        for index, log_type in enumerate(words.EXCHANGE_ORDER):
-            rank = F.when(F.col("log_type") == log_type, index).otherwise(rank)
-        order = ["timestamp", rank, "log_type", "request_id", "raw_payload"]
-        if ROW_ID in logs.columns:
-            order.append(ROW_ID)
+    """The order of a conversation's rows: by timestamp text, or first by instant if so ruled."""
+    order = ["timestamp", *tie_breakers(logs)]
     minute = _minute_of_text(or_else(F.col("timestamp"), ""))
     if rules.order_by_instant:
         micros = or_else(F.unix_micros(instant(F.col("timestamp"))), _AFTER_ALL_INSTANTS)
@@ -52,6 +39,21 @@ def turn_order(
     return Timeline(keys, minute, order, may_crowd=True)
 
 
+def tie_breakers(logs: DataFrame) -> list[Column | str]:
+    """What orders rows of the same time: the arrival number `seq`, where the rows have one.
+
+    Otherwise they go by content, so that neither the order of the input nor its split into files
+    changes a result. A `row_id` then orders exact copies, which lets a flood of them be split.
+    """
+    if "seq" in logs.columns:
+        return ["seq"]
+    rank = F.lit(len(words.EXCHANGE_ORDER))
+    for index, log_type in enumerate(words.EXCHANGE_ORDER):
+        rank = F.when(F.col("log_type") == log_type, index).otherwise(rank)
+    content = [rank, "log_type", "request_id", "raw_payload"]
+    return [*content, ROW_ID] if ROW_ID in logs.columns else content
+
+
 def with_row_id(logs: DataFrame) -> DataFrame:
     """Number rows that are about to be stored; only stored numbers are the same on every read."""
     return logs.withColumn(ROW_ID, F.monotonically_increasing_id())

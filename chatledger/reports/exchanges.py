@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatledger import vocabulary as words
 from chatledger.functions.text import or_else
 from chatledger.functions.times import instant
+from chatledger.operators.conversations import tie_breakers
 
 LATENCY_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
@@ -17,11 +18,11 @@ def pair_exchanges(logs: DataFrame) -> DataFrame:
         _by_exchange(logs, words.USER_REQUEST, words.AGENT_RESPONSE, words.WEBHOOK_REQUEST)
         .agg(
             F.timestamp_micros(asked).alias("asked_at"),
-            _first_value(words.USER_REQUEST, "message").alias("utterance"),
+            _first_value(logs, words.USER_REQUEST, "message").alias("utterance"),
             F.timestamp_micros(answered).alias("answered_at"),
-            _first_value(words.AGENT_RESPONSE, "intent").alias("intent"),
-            _first_value(words.AGENT_RESPONSE, "message").alias("reply"),
-            _first_value(words.AGENT_RESPONSE, "match_confidence").alias("match_confidence"),
+            _first_value(logs, words.AGENT_RESPONSE, "intent").alias("intent"),
+            _first_value(logs, words.AGENT_RESPONSE, "message").alias("reply"),
+            _first_value(logs, words.AGENT_RESPONSE, "match_confidence").alias("match_confidence"),
             (answered - asked).alias("latency_us"),
             F.count_if(_is(words.USER_REQUEST)).alias("requests"),
             F.bool_or(_is(words.WEBHOOK_REQUEST)).alias("used_webhook"),
@@ -38,7 +39,7 @@ def webhook_health(logs: DataFrame) -> DataFrame:
         _by_exchange(logs, words.WEBHOOK_REQUEST, words.WEBHOOK_RESPONSE, words.WEBHOOK_ERROR)
         .agg(
             F.bool_or(_is(words.WEBHOOK_REQUEST)).alias("is_call"),
-            or_else(_first_value(words.WEBHOOK_REQUEST, "event"), "").alias("intent"),
+            or_else(_first_value(logs, words.WEBHOOK_REQUEST, "event"), "").alias("intent"),
             failed.alias("has_failed"),
             F.when(~failed, took).alias("took_us"),
         )
@@ -89,5 +90,5 @@ def _first_time(log_type: str) -> Column:
     return F.min(F.when(_is(log_type), F.col("micros")))
 
 
-def _first_value(log_type: str, name: str) -> Column:
-    return F.min_by(name, F.when(_is(log_type), F.struct("micros", "seq")))
+def _first_value(logs: DataFrame, log_type: str, name: str) -> Column:
+    return F.min_by(name, F.when(_is(log_type), F.struct("micros", *tie_breakers(logs))))

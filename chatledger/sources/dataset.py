@@ -1,9 +1,10 @@
-"""A folder that holds one Parquet table per name, as `<name>.parquet`."""
+"""A folder of tables: captured ones, each as `<name>.parquet`, or a warehouse of the jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatledger import schemas
 from chatledger import vocabulary as words
+from chatledger.runtime import matching
 
 TABLES = {
     "log_lines": schemas.LOG_LINE,
@@ -14,10 +15,20 @@ TABLES = {
     "export_files": schemas.EXPORT_FILE,
 }
 
+# What stands in for those tables in a warehouse.
+_IN_WAREHOUSE = {
+    "parsed_logs": (words.NORMALIZED_LOGS, schemas.LOG),
+    words.SUMMARIES: (words.SUMMARIES, schemas.SUMMARY),
+    words.TRANSCRIPTS: (words.TRANSCRIPTS, schemas.TRANSCRIPT),
+}
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the folder."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    stored_as, schema = f"{name}.parquet", TABLES[name]
+    if name in _IN_WAREHOUSE and not matching(spark, f"{folder}/{stored_as}"):
+        stored_as, schema = _IN_WAREHOUSE[name]
+    return spark.read.schema(schema).parquet(f"{folder}/{stored_as}").select(schema.names)
 
 
 def spread(rows: DataFrame) -> DataFrame:

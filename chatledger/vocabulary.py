@@ -26,3 +26,6 @@ UNRATED = -1
 # Names of the two tables, and of the two export folders.
 SUMMARIES = "analytic_records"
 TRANSCRIPTS = "conversation_records"
+
+# Name of the table of flat log rows.
+NORMALIZED_LOGS = "normalized_logs"

@@ -82,6 +82,15 @@ def test_query(spark, data_root, tmp_path):
     assert spark.read.parquet(out).count() == 10
 
 
+def test_reports_run_on_the_warehouse_that_the_jobs_wrote(spark, logs, outputs, tmp_path):
+    for command in ("batch", "normalize"):
+        assert main([command, "--logs", logs, "--warehouse", outputs.warehouse]) == 0
+    for name in ("intent_performance", "pair_exchanges"):
+        out = str(tmp_path / name)
+        assert main(["query", name, "--data", outputs.warehouse, "--out", out]) == 0
+        assert_same_rows(spark.read.parquet(out).select("intent"), [("Fallback",)])
+
+
 def test_a_job_needs_an_output(spark, logs):
     with pytest.raises(SystemExit):
         main(["batch", "--logs", logs])
