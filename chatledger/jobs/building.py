@@ -1,5 +1,6 @@
 """The second step: build both kinds of record from stored log rows, ready to publish."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from chatledger.runtime import Scratch, together
 from chatledger.schemas import LOG, TEXT, layout
 from chatledger.sinks.outputs import Outputs, Records
 
+log = logging.getLogger(__name__)
+
 DROPPED_ROW = layout(LOG, reject_reason=TEXT)
 DROPPED_ROWS = "dropped_rows"
 
@@ -54,6 +57,7 @@ class Builder:
             conversations.failed_conversations(logs, keys), conversations=F.count("*")
         )
         if seen["conversations"]:
+            log.warning("conversations that cannot be built: %d", seen["conversations"])
             rows = conversations.failed_rows(logs, failed, keys).select(DROPPED_ROW.names)
             self.outputs.quarantine(DROPPED_ROWS, rows, self.load)
         return failed

@@ -163,8 +163,7 @@ def failed_rows(logs: DataFrame, failed: DataFrame, keys: Sequence[str] = BY_SES
 def _minute_of_text(text: Column) -> Column:
     """A coarse label that sorts as the text does: its minute, or 100 seconds of an epoch number."""
     is_dated = F.substring(text, 5, 1) == "-"
-    length = F.when(is_dated, len("2024-01-01T00:00")).otherwise(len("17040672"))
-    return F.substring(text, 1, length)
+    return F.substring(text, 1, F.when(is_dated, len("YYYY-MM-DDTHH:MM")).otherwise(8))
 
 
 def _breaks_conversation() -> Column:

@@ -21,7 +21,7 @@ from chatledger.plans.workspace import (
 )
 from chatledger.reports.audits import load_per_day
 from chatledger.runtime import Scratch, make_folder
-from chatledger.schemas import NUMBERED_TRANSCRIPT, SUMMARY, TRANSCRIPT, TRANSCRIPT_CSV, conform
+from chatledger.schemas import NUMBERED_TRANSCRIPT, SUMMARY, TRANSCRIPT, TRANSCRIPT_CSV
 from chatledger.sinks.csv_files import read_csv, with_turn_index
 from chatledger.sinks.tables import PERIOD, load_job
 from chatledger.sources.archive import read_log_files, unpack
@@ -45,10 +45,10 @@ def batch_logs_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_logs_to_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job from log files into empty outputs, and return the lines it published."""
-    scratch = Scratch(spark)
-    lines = read_log_files(spark, unpacked_archive(scratch, data_dir))
-    run = run_batch(scratch, lines, empty_outputs(scratch))
-    return conform(run.published.lines, NUMBERED_TRANSCRIPT)
+    outputs = empty_outputs(Scratch(spark), numbered_lines=True)
+    with Scratch(spark) as scratch:
+        run_batch(scratch, read_log_files(spark, unpacked_archive(scratch, data_dir)), outputs)
+    return outputs.numbered_table.read().select(NUMBERED_TRANSCRIPT.names)
 
 
 def batch_logs_to_csv(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -107,10 +107,11 @@ def reject_open_sessions(
     spark: SparkSession, data_dir: str, cutoff: datetime = END_OF_INPUT
 ) -> DataFrame:
     """Publish only the conversations that had ended by the cutoff; list all, held back or not."""
-    scratch, scope = Scratch(spark), Scope(cutoff=cutoff)
-    run = run_batch(scratch, log_lines(spark, data_dir), empty_outputs(scratch), scope=scope)
-    verdicts = run.considered.withColumn("held_back", ~scope.includes())
-    return verdicts.select("session_id", "record_key", "log_rows", "last_event_time", "held_back")
+    results, scope = Scratch(spark), Scope(cutoff=cutoff)
+    with Scratch(spark) as scratch:
+        run = run_batch(scratch, log_lines(spark, data_dir), empty_outputs(results), scope=scope)
+        facts = ["session_id", "record_key", "log_rows", "last_event_time"]
+        return results.keep(run.considered.select(*facts, (~scope.includes()).alias("held_back")))
 
 
 def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +124,18 @@ def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the archived conversations into the warehouse; return its transcript table."""
-    scratch, key = Scratch(spark), "record_lookup_key"
-    outputs = warehouse_copy(scratch, data_dir)
-    run = run_backfill(scratch, log_lines(spark, data_dir), outputs, replace=True)
+    results, key = Scratch(spark), "record_lookup_key"
+    outputs = warehouse_copy(results, data_dir)
     before = load(spark, data_dir, words.TRANSCRIPTS).select(key).distinct()
-    changes = (
-        run.published.summaries.select(F.col("record_key").alias(key))
-        .join(before.withColumn("source", F.lit("replaced")), key, "left")
-        .fillna({"source": "inserted"})
-    )
+    with Scratch(spark) as scratch:
+        run = run_backfill(scratch, log_lines(spark, data_dir), outputs, replace=True)
+        changes = results.keep(
+            run.published.summaries.select(F.col("record_key").alias(key))
+            .join(before.withColumn("source", F.lit("replaced")), key, "left")
+            .fillna({"source": "inserted"})
+        )
     lines = outputs.transcript_table.read().select(TRANSCRIPT.names)
-    return lines.join(scratch.keep(changes), key, "left").fillna({"source": EXISTING})
+    return lines.join(changes, key, "left").fillna({"source": EXISTING})
 
 
 def incremental_batch_runs(
@@ -143,13 +145,14 @@ def incremental_batch_runs(
 
     `first_run` and `last_run` are the first and the last run that brought a row of the session.
     """
-    scratch, path = Scratch(spark), F.col("file_path")
-    root = make_folder(spark, scratch.path("logs"))
-    job = IncrementalJob(root, scratch.path("state"), empty_outputs(scratch, exports=False))
+    results, path = Scratch(spark), F.col("file_path")
     lines, deliveries = load(spark, data_dir, "log_lines"), []
-    for number, (low, high) in enumerate(pairwise(["", *boundaries, None]), start=1):
-        unpack(lines.where((path >= low) & (path < high if high else True)), root)
-        deliveries += [number for _ in job.run()]
+    with Scratch(spark) as scratch:
+        root = make_folder(spark, scratch.path("logs"))
+        job = IncrementalJob(root, results.path("state"), empty_outputs(results, exports=False))
+        for number, (low, high) in enumerate(pairwise(["", *boundaries, None]), start=1):
+            unpack(lines.where((path >= low) & (path < high if high else True)), root)
+            deliveries += [number for _ in job.run()]
 
     # The job does not count a run that finds no files.
     delivery = F.element_at(F.lit(deliveries).cast("array<bigint>"), F.col("run").cast("int"))

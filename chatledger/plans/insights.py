@@ -1,5 +1,6 @@
 """Queries that report on the conversations, or learn from them."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def intent_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_intent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most common whole journeys through the bot, with their ratings."""
-    return flow.top_intent_paths(Scratch(spark), _logs(spark, data_dir))
+    return _result_of(flow.top_intent_paths, _logs(spark, data_dir))
 
 
 def daily_conversation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def approx_active_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopper_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of shopper ids that shared sessions link, as in a household."""
-    return shoppers.identity_groups(Scratch(spark), _logs(spark, data_dir))
+    return _result_of(shoppers.identity_groups, _logs(spark, data_dir))
 
 
 def escalation_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def escalation_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_intent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered intent patterns, of any length, that many sessions share."""
-    return intent_patterns.frequent_intent_sequences(Scratch(spark), _logs(spark, data_dir))
+    return _result_of(intent_patterns.frequent_intent_sequences, _logs(spark, data_dir))
 
 
 def predict_escalation(
@@ -153,6 +154,12 @@ def forecast_hourly_volume(
     return volume.forecast_week(_summaries(spark, data_dir), start)
 
 
+def _result_of(work: Callable[[Scratch, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """Keep only the result of a job whose intermediate tables are far larger."""
+    with Scratch(rows.sparkSession) as scratch:
+        return Scratch(rows.sparkSession).keep(work(scratch, rows))
+
+
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "parsed_logs")
 

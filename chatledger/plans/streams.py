@@ -4,7 +4,9 @@
 checkpoint for each, and no result depends on their number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -28,7 +30,7 @@ from chatledger.streaming import alerts, monitors, totals
 from chatledger.streaming.admission import ADMITTED, Journal, start_admission
 from chatledger.streaming.conversations import BatchReport, ConversationStream
 from chatledger.streaming.heartbeat import Heartbeat
-from chatledger.streaming.launch import Launch
+from chatledger.streaming.launch import StreamJob
 from chatledger.streaming.refire import PANE, RefiringStream
 from chatledger.streaming.replay import Replay
 
@@ -73,18 +75,17 @@ def stream_restart_recovery(
         if not report.admitted and not report.dead_letters:
             raise DrillStop
 
-    scratch = Scratch(spark)
-    outputs, replay = empty_outputs(scratch), _replay(scratch, data_dir)
-    before_stop = F.col("publish_time") < as_utc(stop_at)
-    replay.publish(replay.captured.where(before_stop))
-    try:
-        replay.catch_up(ConversationStream(outputs, after_batch=stop_when_caught_up).start)
-    except StreamingQueryException as failure:
-        if DrillStop.__name__ not in str(failure):
-            raise
-    job = ConversationStream(outputs)
-    replay.publish(replay.captured.where(~before_stop), last=True)
-    replay.catch_up(job.start)
+    outputs = empty_outputs(Scratch(spark))
+    job, before_stop = ConversationStream(outputs), F.col("publish_time") < as_utc(stop_at)
+    with _replay(spark, data_dir) as replay:
+        replay.publish(replay.captured.where(before_stop))
+        try:
+            replay.catch_up(ConversationStream(outputs, after_batch=stop_when_caught_up).start)
+        except StreamingQueryException as failure:
+            if DrillStop.__name__ not in str(failure):
+                raise
+        replay.publish(replay.captured.where(~before_stop), last=True)
+        replay.catch_up(job.start)
 
     spans = (
         with_window_start(Journal(outputs).logs.read(), job.timing.gap_seconds)
@@ -117,9 +118,8 @@ def stream_late_refire(spark: SparkSession, data_dir: str, steps: int = STEPS) -
     `pane` counts a conversation's publications from 0, `fired_at` is when each fell due by the
     topic's clock, and `log_rows` is the number of rows that had arrived by then.
     """
-    scratch = Scratch(spark)
-    job = RefiringStream(empty_outputs(scratch, exports=False))
-    _replay(scratch, data_dir).play(job.start, steps)
+    job = RefiringStream(empty_outputs(Scratch(spark), exports=False))
+    _play(spark, data_dir, job.start, steps)
     return job.panes.read().select(PANE.names)
 
 
@@ -129,31 +129,30 @@ def stream_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     `closed_by` is 'message' if a later message closed the conversation, and 'clock' if only the
     heartbeat did. The clock is simulated, so that nobody has to wait for it.
     """
-    scratch = Scratch(spark)
-    replay, reports = _replay(scratch, data_dir), []
-    job = ConversationStream(empty_outputs(scratch), after_batch=reports.append)
-    silent_from = replay.captured.agg(F.unix_seconds(F.max("publish_time"))).head()[0] or 0
-    heartbeat = Heartbeat(job, scratch.path("ticks"), lambda: silent_from + job.timing.gap_seconds)
-    replay.publish(replay.captured)
-    query = heartbeat.start(replay.messages(), Launch(replay.launch.checkpoint, every_seconds=0))
-    try:
-        query.processAllAvailable()
-        by_message = F.col(LOAD).isin([report.load for report in reports])
-        while not heartbeat.beat(query):
+    results, reports = Scratch(spark), []
+    job = ConversationStream(empty_outputs(results), after_batch=reports.append)
+    with _replay(spark, data_dir) as replay:
+        silent_from = replay.captured.agg(F.unix_seconds(F.max("publish_time"))).head()[0] or 0
+        now = silent_from + job.timing.gap_seconds
+        heartbeat = Heartbeat(job, results.path("ticks"), clock=lambda: now)
+        replay.publish(replay.captured)
+        query = heartbeat.start(replay.messages(), replace(replay.launch, every_seconds=0))
+        try:
             query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
+            by_message = F.col(LOAD).isin([report.load for report in reports])
+            while not heartbeat.beat(query):
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
     closed_by = F.when(by_message, "message").otherwise("clock").alias("closed_by")
     return job.outputs.summary_table.read().select(*SUMMARY.names, closed_by)
 
 
 def admit_late_logs(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Route every delivery to the log table or the dead letters, and return its status."""
-    scratch = Scratch(spark)
-    journal = Journal(empty_outputs(scratch))
-    job = partial(start_admission, outputs=journal.outputs)
-    _replay(scratch, data_dir).play(job, steps)
+    journal = Journal(empty_outputs(Scratch(spark)))
+    _play(spark, data_dir, partial(start_admission, outputs=journal.outputs), steps)
     columns = ["message_id", "status", "session", "event_time", "lag_us"]
     admitted = journal.logs.read().withColumn("status", F.lit(ADMITTED))
     return admitted.select(columns).union(journal.dead_letters.read().select(columns))
@@ -161,10 +160,8 @@ def admit_late_logs(spark: SparkSession, data_dir: str, steps: int = STEPS) -> D
 
 def stream_session_upsert(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Maintain the live table of totals per session id, and return its final state."""
-    scratch = Scratch(spark)
-    outputs = empty_outputs(scratch)
-    job = partial(totals.start_totals, outputs=outputs)
-    _replay(scratch, data_dir).play(job, steps)
+    outputs = empty_outputs(Scratch(spark))
+    _play(spark, data_dir, partial(totals.start_totals, outputs=outputs), steps)
     return totals.totals_table(outputs).read().select(totals.SESSION_TOTALS.names)
 
 
@@ -188,16 +185,22 @@ def stream_fallback_alerts(spark: SparkSession, data_dir: str, steps: int = STEP
     return _monitored(spark, data_dir, steps, alerts.fallback_alerts, "alert_time")
 
 
-def _replay(scratch: Scratch, data_dir: str) -> Replay:
-    return Replay(scratch, load(scratch.spark, data_dir, "log_messages"))
+@contextmanager
+def _replay(spark: SparkSession, data_dir: str) -> Iterator[Replay]:
+    with Scratch(spark) as scratch:
+        yield Replay(scratch, load(spark, data_dir, "log_messages"))
+
+
+def _play(spark: SparkSession, data_dir: str, job: StreamJob, steps: int) -> None:
+    with _replay(spark, data_dir) as replay:
+        replay.play(job, steps)
 
 
 def _streamed(
     spark: SparkSession, data_dir: str, steps: int, numbered_lines: bool = False
 ) -> Outputs:
-    scratch = Scratch(spark)
-    job = ConversationStream(empty_outputs(scratch, numbered_lines=numbered_lines))
-    _replay(scratch, data_dir).play(job.start, steps)
+    job = ConversationStream(empty_outputs(Scratch(spark), numbered_lines=numbered_lines))
+    _play(spark, data_dir, job.start, steps)
     return job.outputs
 
 
@@ -208,8 +211,8 @@ def _monitored(
     view: Callable[[DataFrame], DataFrame],
     time: str,
 ) -> DataFrame:
-    scratch = Scratch(spark)
-    replay, path = _replay(scratch, data_dir), scratch.path("table")
-    rows = view(replay.messages())
-    replay.play(lambda _, launch: launch.append_by_day(rows, time, path), steps)
+    path = Scratch(spark).path("table")
+    with _replay(spark, data_dir) as replay:
+        rows = view(replay.messages())
+        replay.play(lambda _, launch: launch.append_by_day(rows, time, path), steps)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def with_turn_index(scan: DataFrame) -> DataFrame:
     """Number the lines of a transcript scan by their place among the lines of the same key."""
-    # Part numbers have five digits until there are more than 100,000 files.
+    # Part numbers have five digits until a write has more than 100,000 tasks.
     file_order = F.regexp_replace(F.input_file_name(), r"/part-(\d{5})-", "/part-0$1-")
     placed = scan.withColumns(
         {

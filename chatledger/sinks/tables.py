@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chatledger.functions.times import utc_day
 from chatledger.runtime import Scratch, matching
-from chatledger.schemas import TEXT, conform, layout
+from chatledger.schemas import TEXT, TIME, conform, layout
 from chatledger.sinks import csv_files
 
 PERIOD, LOAD = "period", "load"
 
 # A conversation of more lines than this may continue in the next CSV file.
 LINES_KEPT_TOGETHER = 100_000
+MAX_CSV_TASKS = 60_000
 
 _PLAIN_NAME = "[A-Za-z0-9_.+-]+"
 
@@ -68,8 +70,8 @@ class Keys(NamedTuple):
 class Table:
     """A Parquet table.
 
-    `period` is computed from a row, and must be the same for all rows of one `key`. Rows are
-    shuffled into well-sized files, unless they are `in_time_order` as they come.
+    `period` is computed from a row, and must be the same for all rows of one `key`. Unless they
+    come `in_time_order`, rows are rebalanced, which merges small periods and splits large ones.
     """
 
     spark: SparkSession
@@ -162,7 +164,12 @@ class Table:
         return conform(rows.withColumn(PERIOD, self.period), self.schema, PERIOD)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows if self.in_time_order else rows.hint("rebalance", PERIOD)
+        if self.in_time_order:
+            return rows
+        # A conversation that never ends puts all its days into one period, so those go apart.
+        times = [field.name for field in self.schema if field.dataType == TIME]
+        salted = rows.withColumn("_day", utc_day(F.col(times[0])) if times else F.lit(0))
+        return salted.hint("rebalance", PERIOD, "_day").drop("_day")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.file_options).mode("overwrite")
@@ -196,8 +203,10 @@ class TranscriptCsvTable(CsvTable):
         return conform(rows.withColumn(PERIOD, self.period), self.schema, PERIOD, "turn_index")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Sized by lines, since a busy session repeats itself and weighs little once compressed.
+        tasks = min(rows.count() // (2 * LINES_KEPT_TOGETHER) + 1, MAX_CSV_TASKS)
         piece = F.floor((F.col("turn_index") - 1) / LINES_KEPT_TOGETHER)
-        spread = rows.repartitionByRange(PERIOD, self.key, piece)
+        spread = rows.repartitionByRange(tasks, PERIOD, self.key, piece)
         return self._printed(spread, self.key, "turn_index")
 
 

@@ -18,6 +18,7 @@ from chatledger.functions.numbers import decimal_number
 from chatledger.operators.timeline import Timeline, latest_before, opening, position, sum_before
 from chatledger.runtime import Scratch, matching
 from chatledger.schemas import FLAG, REAL, SUMMARY_CSV, TRANSCRIPT_CSV
+from chatledger.sources.dataset import spread
 from chatledger.sources.files import TEXT_OPTIONS, path_below
 
 LAYOUTS = {words.SUMMARIES: SUMMARY_CSV, words.TRANSCRIPTS: TRANSCRIPT_CSV}
@@ -77,7 +78,7 @@ class ExportFiles(NamedTuple):
             .select("file_path", F.posexplode(F.split("file_text", "\n")).alias("offset", "text"))
             .withColumn("block", F.floor(F.col("offset") / LINES_PER_BLOCK))
         )
-        return cls(files.select("file_path"), files.where(is_small).where, lines.where)
+        return cls(files.select("file_path"), spread(files.where(is_small)).where, lines.where)
 
     def records(self, wanted: Column) -> DataFrame:
         """The data rows of the files whose path is `wanted`: source order, `header` and `text`."""

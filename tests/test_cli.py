@@ -69,6 +69,12 @@ def test_stream_then_backfill(logs, topic, outputs, to_outputs):
     assert_published(outputs, {("s", 0): 2, ("s", 5_000): 1})
 
 
+@pytest.mark.parametrize("variant", ["--refire", "--idle-flush"])
+def test_stream_variants(topic, outputs, to_outputs, variant):
+    assert main(["stream", variant, *topic, *to_outputs]) == 0
+    assert_published(outputs, {("s", 0): 2})
+
+
 def test_monitor(spark, topic, outputs):
     assert main(["monitor", "unanswered_requests", *topic, "--warehouse", outputs.warehouse]) == 0
     table = spark.read.parquet(f"{outputs.warehouse}/unanswered_requests")

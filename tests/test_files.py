@@ -84,10 +84,7 @@ def test_fields_are_matched_by_header_name(spark, monkeypatch, small_bytes):
     )
 
 
-def test_exported_lines_keep_their_text_and_order_across_files(
-    spark, outputs, configure, monkeypatch
-):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_exported_lines_keep_their_text_and_order_across_files(spark, outputs, monkeypatch):
     monkeypatch.setattr(tables, "LINES_KEPT_TOGETHER", 50)
     key, texts = f"s_{at(0)}", random_texts(400)
     lines = [

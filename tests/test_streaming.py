@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chatledger.plans import sql, streams
 from chatledger.rules import Timing
 from chatledger.runtime import Scratch
 from chatledger.sources.topic import from_kafka, read_topic
@@ -21,9 +22,10 @@ from chatledger.streaming.heartbeat import Heartbeat
 from chatledger.streaming.launch import Launch
 from chatledger.streaming.refire import RefiringStream
 from chatledger.streaming.replay import Replay
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, assert_same_table, query, rows_of
 from tests.faults import crashing
 from tests.made_up import FALLBACK, START, answers, asks, entry, messages, naive, write_files
+from tests.odd_tables import write_odd_tables
 from tests.published import assert_published
 
 NOISE = "not a log entry"
@@ -84,6 +86,15 @@ def test_a_conversation_is_published_when_it_closes_and_leaves_no_state(scratch,
     assert feed.state_rows() == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_logs_to_transcripts", "stream_fallback_alerts", "stream_unanswered_requests"]
+)
+def test_cutting_the_stream_into_more_batches_changes_nothing(spark, tmp_path, name):
+    data_dir = write_odd_tables(tmp_path, seed=1)
+    result = getattr(streams, name)(spark, data_dir, steps=6)
+    assert_same_table(result, query(data_dir, sql.statement(name)))
+
+
 def test_a_client_with_a_fast_clock_closes_nothing(scratch, outputs):
     feed = Feed(scratch, ConversationStream(outputs).start)
     far_ahead = 200 * 365 * 86_400
@@ -154,12 +165,12 @@ def test_the_wall_clock_closes_a_conversation_on_a_quiet_topic(scratch, outputs)
     feed, now = Feed(scratch, job.start), int(time.time() - START.timestamp())
     feed.publish((now, asks(time=now)))
 
-    query = heartbeat.start(feed.replay.messages(), Launch(scratch.path("live"), 0.1))
+    live = heartbeat.start(feed.replay.messages(), Launch(scratch.path("live"), 0.1))
     deadline = time.monotonic() + 120
     while not any(report.windows for report in reports) and time.monotonic() < deadline:
-        heartbeat.beat(query)
-        query.processAllAvailable()
-    query.stop()
+        heartbeat.beat(live)
+        live.processAllAvailable()
+    live.stop()
     assert_published(outputs, {("s", now): 1})
     assert Journal(outputs).dead_letters.read().isEmpty()
 
