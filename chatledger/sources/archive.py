@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -65,7 +66,8 @@ def _lines(scan: DataFrame, root: str) -> DataFrame:
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    uri = quote(root, safe="%/:@+=").replace("s3a://", "s3://", 1)
+    file_system, base = FileSystem.from_uri(uri)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     for path, lines in groupby(rows, itemgetter(0)):
         target = posixpath.join(base, path)

@@ -53,11 +53,11 @@ def test_only_json_files_three_folders_deep_are_log_files(spark, tmp_path):
 def test_unpack_splits_long_files_and_stays_below_its_root(spark, tmp_path):
     rows = [("a/b/c/long.json", number, str(number)) for number in range(1, 6)]
     rows += [("../../up/_hidden.json", 1, "kept"), ("/a//b.json", 1, "kept too")]
-    root = tmp_path / "deep" / "down" / "logs"
+    root = tmp_path / "deep" / "down" / "café logs+"
     unpack(frame(spark, rows, LOG_LINE), str(root), lines_per_file=2)
     assert (root / "a/b/c/long.json").read_text() == "1\n2\n"
     assert len(snapshot(root)) == len(snapshot(tmp_path)) == 5
-    texts = read_log_files(spark, str(root)).select("line_text")
+    texts = read_log_files(spark, f"file://{root}").select("line_text")
     assert_same_rows(texts, [row[2:] for row in rows])
 
 
