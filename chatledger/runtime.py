@@ -70,10 +70,22 @@ class Scratch:
         file_system.delete(folder, True)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a path or glob, on whichever file system it names."""
-    file_system, resolved = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(resolved) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on whichever file system it names."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The entries of a folder whose name matches a glob; none if there is no such folder.
+
+    Globbing the whole path would fail as soon as any other entry has a colon in its name.
+    """
+    file_system, resolved = _resolve(spark, folder)
+    if not file_system.exists(resolved):
+        return []
+    found = file_system.listStatus(resolved, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [status.getPath().toString() for status in found]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

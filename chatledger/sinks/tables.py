@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatledger.functions.times import utc_day
-from chatledger.runtime import Scratch, matching
+from chatledger.runtime import Scratch, children, exists
 from chatledger.schemas import TEXT, TIME, conform, layout
 from chatledger.sinks import csv_files
 
@@ -86,7 +86,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return bool(matching(self.spark, self.path))
+        return exists(self.spark, self.path)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some periods, with their period and load."""
@@ -150,8 +150,8 @@ class Table:
 
     def _scan(self, periods: Collection[str] | None) -> DataFrame:
         schema = layout(self.schema, period=TEXT, load=TEXT)
-        wanted = self.path if periods is None else f"{self.path}/{PERIOD}={{{','.join(periods)}}}"
-        folders = matching(self.spark, wanted)
+        wanted = "*" if periods is None else "{" + ",".join(periods) + "}"
+        folders = children(self.spark, self.path, f"{PERIOD}={wanted}")
         if not folders:
             return _no_rows(self.spark, schema)
         reader = self.spark.read.options(**self.file_options, basePath=self.path)

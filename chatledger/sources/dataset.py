@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatledger import schemas
 from chatledger import vocabulary as words
-from chatledger.runtime import matching
+from chatledger.runtime import exists
 
 TABLES = {
     "log_lines": schemas.LOG_LINE,
@@ -26,7 +26,7 @@ _IN_WAREHOUSE = {
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the folder."""
     stored_as, schema = f"{name}.parquet", TABLES[name]
-    if name in _IN_WAREHOUSE and not matching(spark, f"{folder}/{stored_as}"):
+    if name in _IN_WAREHOUSE and not exists(spark, f"{folder}/{stored_as}"):
         stored_as, schema = _IN_WAREHOUSE[name]
     return spark.read.schema(schema).parquet(f"{folder}/{stored_as}").select(schema.names)
 

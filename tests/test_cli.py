@@ -1,6 +1,8 @@
 """Each command end to end. The log entries are made up for the tests."""
 
 import json
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -45,11 +47,18 @@ def test_batch_twice_then_dedupe_and_compact(logs, outputs, to_outputs):
     assert main(["compact", "--exports", outputs.exports, "--pattern", "2025", "--by-key"]) == 1
 
 
-def test_files_only_then_restore(logs, outputs, to_outputs):
+def test_files_only_beside_older_exports_then_restore(logs, outputs, to_outputs):
+    key = f"older_{at(0)}"
+    older = {
+        f"analytic_records/analytic_record_{key}": ["record_key", key],
+        f"conversation_records/conversation_record_{key}": ["record_lookup_key", key],
+    }
+    write_files(Path(outputs.exports), older)
     files_only = ["--exports", outputs.exports]
     assert main(["batch", "--logs", logs, *files_only, "--start", "2024-03-10"]) == 0
     assert main(["restore", *to_outputs]) == 0
-    assert_published(outputs, {("s", 0): 3})
+    assert_published(replace(outputs, warehouse=None), {("s", 0): 3})
+    assert_published(replace(outputs, exports=None), {("s", 0): 3, ("older", 0): 1})
 
 
 def test_strict_mode_sets_the_exit_status(logs, to_outputs):
