@@ -13,7 +13,7 @@ from chatledger.jobs.backfill import run_backfill
 from chatledger.jobs.batch import Scope, run_batch
 from chatledger.jobs.incremental import IncrementalJob
 from chatledger.jobs.intake import RefusedLinesError, normalize
-from chatledger.plans.directory import ready_made_queries
+from chatledger.plans.directory import parameters, ready_made_queries
 from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch
 from chatledger.session import STREAM_SETTINGS, build_session, sized_for
@@ -108,6 +108,7 @@ def build_parser() -> Parser:
 
     add = command("query", _query, _query_name)
     add("--data", required=True, help="a warehouse, or a folder of captured tables")
+    add("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     add("--out", help="new Parquet folder for the result; without it the first rows are shown")
     return parser
 
@@ -188,7 +189,8 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    query = ready_made_queries()[args.name]
+    result = query(spark, args.data, **parameters(query, _pairs(args.set)))
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -275,5 +277,8 @@ def _launch(args: Arguments) -> Launch:
 
 
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
-    options = dict(option.split("=", 1) for option in args.option)
-    return read_topic(spark, args.source, args.format, options)
+    return read_topic(spark, args.source, args.format, _pairs(args.option))
+
+
+def _pairs(assignments: list[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)

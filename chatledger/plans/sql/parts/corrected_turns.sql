@@ -1,3 +1,4 @@
+-- The archive's rows, read and numbered with every correction switched on.
 SELECT * REPLACE (
         coalesce(message, json_extract_string(call_body, '$.queryResult.queryText')) AS message,
         coalesce(try_cast(regexp_extract(

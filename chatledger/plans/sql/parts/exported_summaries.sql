@@ -1,3 +1,4 @@
+-- The typed data rows of the exported summaries.
 SELECT file_path, row_no,
     fields['record_key'] AS record_key,
     fields['timestamp'] AS timestamp,

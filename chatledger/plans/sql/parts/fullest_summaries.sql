@@ -1,3 +1,4 @@
+-- Per key, the stored summary of greatest depth.
 SELECT * FROM ({{stored_summaries}})
 WHERE record_key IS NOT NULL
 QUALIFY 1 = row_number() OVER (PARTITION BY record_key ORDER BY

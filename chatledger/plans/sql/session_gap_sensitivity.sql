@@ -9,7 +9,7 @@ timed AS (
 ), numbered AS (
     SELECT *, count(*) FILTER (idle >= gap_seconds)
         OVER (PARTITION BY gap_seconds, session ORDER BY at_second, seq) AS splits
-    FROM spaced, gaps
+    FROM (SELECT *, unnest((SELECT list(gap_seconds) FROM gaps)) AS gap_seconds FROM spaced)
 ), visits AS (
     SELECT gap_seconds, session, splits, count(*) AS log_rows,
         max(at_second) - min(at_second) AS lasted

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from chatledger.cli import main
-from tests.compare import assert_same_rows
-from tests.made_up import answers, asks, at, csv_files, write_files
+from tests.compare import assert_same_rows, rows_of
+from tests.made_up import answers, asks, at, csv_files, naive, write_files
 from tests.published import assert_published
 
 
@@ -90,11 +90,22 @@ def test_monitor(spark, topic, outputs):
     assert_same_rows(table.select("session"), [("s",), ("s",)])
 
 
-def test_query(spark, data_root, tmp_path):
-    out = str(tmp_path / "result")
-    data_dir = str(data_root / "sf0.001")
-    assert main(["query", "count_record_files", "--data", data_dir, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == 10
+@pytest.mark.parametrize(
+    ("name", "setting", "least"),
+    [
+        ("session_gap_sensitivity", "gaps=120,45", 45),
+        ("forecast_hourly_volume", "start=2024-03-10T12:00", naive(0)),
+    ],
+)
+def test_query_with_a_parameter(spark, data_root, tmp_path, name, setting, least):
+    out, data_dir = str(tmp_path / "result"), str(data_root / "sf0.001")
+    assert main(["query", name, "--data", data_dir, "--set", setting, "--out", out]) == 0
+    assert min(rows_of(spark.read.parquet(out)))[0] == least
+
+
+def test_an_unknown_parameter_is_refused(spark):
+    with pytest.raises(ValueError, match="no parameter"):
+        main(["query", "transcript", "--data", "anywhere", "--set", "gap=1"])
 
 
 def test_reports_run_on_the_warehouse_that_the_jobs_wrote(spark, logs, outputs, tmp_path):
