@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatledger.runtime import Scratch, make_folder
 from chatledger.schemas import MESSAGE, conform
+from chatledger.session import STREAM_SETTINGS
 from chatledger.sources.topic import read_topic, tick
 from chatledger.streaming.launch import Launch, StreamJob
 
@@ -20,7 +21,8 @@ class Replay:
     """A private topic folder and checkpoint, through which one job is fed the `captured` messages.
 
     State partitions are never coalesced, so the stream gets a session of its own, with no more of
-    them than the capture has splits or the cluster has cores.
+    them than the capture has splits or the cluster has cores. A step holds much of the capture in
+    its state, so a large capture's state is kept on disk.
     """
 
     def __init__(self, scratch: Scratch, captured: DataFrame) -> None:
@@ -29,9 +31,12 @@ class Replay:
         self._topic = make_folder(self.spark, scratch.path("topic"))
         cores = self.spark.sparkContext.defaultParallelism
         self._splits = max(captured.rdd.getNumPartitions(), cores)
+        settings = {_PARTITIONS: min(int(self.spark.conf.get(_PARTITIONS)), self._splits)}
+        if self._splits > 2 * cores:
+            settings |= STREAM_SETTINGS
         self._session = self.spark.newSession()
-        partitions = min(int(self.spark.conf.get(_PARTITIONS)), self._splits)
-        self._session.conf.set(_PARTITIONS, partitions)
+        for key, value in settings.items():
+            self._session.conf.set(key, value)
 
     def messages(self) -> DataFrame:
         """The topic as a stream."""
