@@ -30,7 +30,7 @@ def run_backfill(
     """Insert the conversations that the outputs lack or, with `replace`, upsert all of them.
 
     Sessions are split at idle gaps, so that record keys agree with those of the stream. A second
-    run changes nothing, and a run after a stop completes whichever outputs were left behind.
+    run adds no record, and a run after a stop completes whichever outputs were left behind.
     """
     builder = Builder(scratch, outputs, new_load(JOB), rules)
     intake = take_in(scratch, lines, outputs, builder.load, rules, strict)

@@ -71,8 +71,8 @@ def run_batch(
     """Append the conversations in `lines` to the tables and export them as CSV.
 
     All lines are read even for a narrow scope: a conversation may pause for days, and a late row
-    may lie in any file, so no file can be ruled out by its name. A rerun appends its rows
-    again, unless it is a retry on the same input under the same `run_name`.
+    may lie in any file, so no file can be ruled out by its name. A rerun appends its rows again,
+    unless it is a retry on the same input under the same `run_name`.
     """
     load = named_load(JOB, run_name) if run_name else new_load(JOB)
     builder = Builder(scratch, outputs, load, rules)

@@ -36,11 +36,14 @@ def with_piece(
     in_crowd = F.xxhash64(*group).isin(*crowds)
     keyed = with_columns_once(rows, _key=F.when(in_crowd, F.struct(*group, sort_key)))
 
-    wanted = min(MAX_CUTS, int(sum(crowds.values()) / CROWD_ROWS * _CUTS_PER_CROWD))
-    shuffled = keyed.where(in_crowd).select(key).sort(F.xxhash64(key), key)
+    size = sum(crowds.values())
+    wanted = min(MAX_CUTS, int(size / CROWD_ROWS * _CUTS_PER_CROWD))
+    # Picked by hash, the sample is the same on every read. The limit bounds it if `size` is off.
+    sampled, lot = wanted * _SAMPLED_PER_CUT, F.xxhash64(key) / 2.0**64 + 0.5
+    drawn = keyed.where(in_crowd & (lot < sampled / size)).select(key)
+    sample = drawn.sort(lot, key).limit(sampled)
     ordered = F.sort_array(F.collect_list(key))
-    evenly_spaced = F.filter(ordered, lambda _, index: index % _SAMPLED_PER_CUT == 0)
-    cuts = shuffled.limit(wanted * _SAMPLED_PER_CUT).agg(evenly_spaced).scalar()
+    cuts = sample.agg(F.filter(ordered, lambda _, index: index % _SAMPLED_PER_CUT == 0)).scalar()
 
     # A binary search for the number of cuts passed, unrolled so that it is compiled.
     passed = F.lit(0)

@@ -15,10 +15,11 @@ from itertools import starmap
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from chatledger.functions.times import instant
 from chatledger.jobs.building import Builder
 from chatledger.operators.sessions import BY_WINDOW
 from chatledger.runtime import together
@@ -68,7 +69,7 @@ class RefiringStream(ConversationStream):
                 "publish_time",
                 F.unix_seconds("publish_time").alias("arrival"),
                 F.unix_seconds("event_time").alias("second"),
-                "timestamp",
+                self._ranked_timestamp().alias("text"),
             )
         )
         tracker = PaneTracker(self.timing.gap_seconds, self.timing.lateness_seconds)
@@ -98,6 +99,12 @@ class RefiringStream(ConversationStream):
             nothing = Records(*(frame.limit(0) for frame in built))
             self.outputs.replace(builder.scratch, nothing, JOB, earlier)
 
+    def _ranked_timestamp(self) -> Column:
+        """Text that sorts as a conversation's rows do, and whose last word is the timestamp."""
+        if not self.rules.order_by_instant:
+            return F.col("timestamp")
+        return F.format_string("%020d %s", F.unix_micros(instant(F.col("timestamp"))), "timestamp")
+
     def _earlier_panes(self, builder: Builder, replaced: DataFrame) -> Keys:
         """The replaced keys, with the earlier micro-batches that published them."""
         keys = record_keys(builder.scratch, replaced)
@@ -151,7 +158,7 @@ class PaneTracker:
     )
 
     def thin(self, marks: pd.DataFrame) -> pd.DataFrame:
-        return marks.sort_values("timestamp").drop_duplicates(["session", "arrival", "second"])
+        return marks.sort_values("text").drop_duplicates(["session", "arrival", "second"])
 
     def step(self, session: str | None, items: list, marks: set[tuple], watermark: int) -> Step:
         windows, firings = list(starmap(Window, items)), []
@@ -184,7 +191,7 @@ class PaneTracker:
         for window in windows:
             first, last, least_text, due, panes, published = window
             if due is not None and due <= now:
-                key = None if session is None else f"{session}_{least_text}"
+                key = None if session is None else f"{session}_{least_text.split()[-1]}"
                 firings.append(Firing(session, first, last, panes, due, key, published))
                 window = Window(first, last, least_text, None, panes + 1, [key] if key else [])
             if self._expiry(window) > now:

@@ -1,4 +1,7 @@
-"""The panes of the refiring job, against their definition worked out by brute force."""
+"""The panes of the refiring job, against their definition worked out by brute force.
+
+The hand-built messages are made up for the tests.
+"""
 
 from collections import defaultdict
 from itertools import pairwise
@@ -9,12 +12,14 @@ from pyspark.sql import functions as F
 from chatledger.operators.conversations import summarize
 from chatledger.operators.sessions import BY_WINDOW, with_window_start
 from chatledger.plans import sql, streams
+from chatledger.rules import Rules
 from chatledger.schemas import SUMMARY, conform
 from chatledger.sources.dataset import load
 from chatledger.streaming.admission import Journal
 from chatledger.streaming.refire import RefiringStream
 from chatledger.streaming.replay import Replay
 from tests.compare import assert_same_rows, assert_same_table, query, rows_of
+from tests.made_up import asks, messages
 from tests.odd_tables import write_odd_tables
 
 GAP, LATENESS = 900, 300
@@ -58,6 +63,19 @@ def test_panes_of_the_captured_topic(spark, data_root):
     assert_same_rows(pane_rows(panes), expected_panes(data_dir))
 
 
+def test_a_pane_keyed_by_its_earliest_instant_is_replaced_too(spark, scratch, outputs):
+    first, second = "2024-03-10T12:00:00Z", "2024-03-10T12:00:00.5Z"
+    texts = {1: asks(time=first), 2: asks(time=second), 950: "", 1_000: asks(time=1)}
+    captured = messages(spark, [(time, time, text) for time, text in texts.items()])
+    job, replay = RefiringStream(outputs, Rules(order_by_instant=True)), Replay(scratch, captured)
+    for late in (False, True):
+        replay.publish(captured.where((F.col("message_id") == 1_000) == late), last=late)
+        replay.catch_up(job.start)
+    assert job.panes.read().count() == 2
+    stored = outputs.summary_table.read().select("record_key", "conversation_depth")
+    assert_same_rows(stored, [(f"s_{first}", 3)])
+
+
 @pytest.mark.parametrize("steps", [1, 3])
 def test_panes_of_odd_rows_however_the_stream_is_cut(spark, scratch, outputs, tmp_path, steps):
     data_dir = write_odd_tables(tmp_path)
