@@ -143,11 +143,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Publish each conversation on the topic when it has gone idle."""
     kind = RefiringStream if args.refire else ConversationStream
     job = kind(_outputs(spark, args), _rules(args), _timing(args))
-    if args.idle_flush:
-        heartbeat = Heartbeat(job, f"{args.checkpoint}/ticks")
-        heartbeat.accompany(heartbeat.start(_messages(spark, args), _launch(args)), args.every)
-    else:
-        job.start(_messages(spark, args), _launch(args)).awaitTermination()
+    heartbeat = Heartbeat(job, f"{args.checkpoint}/ticks") if args.idle_flush else None
+    query = (heartbeat or job).start(_messages(spark, args), _launch(args))
+    # A single pass cannot tell a quiet topic from the end of what it set out to read.
+    if heartbeat and not args.once:
+        heartbeat.accompany(query, args.every)
+    query.awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:

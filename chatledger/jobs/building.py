@@ -58,8 +58,9 @@ class Builder:
         )
         if seen["conversations"]:
             log.warning("conversations that cannot be built: %d", seen["conversations"])
-            rows = conversations.failed_rows(logs, failed, keys).select(DROPPED_ROW.names)
-            self.outputs.quarantine(DROPPED_ROWS, rows, self.load)
+            rows = conversations.failed_rows(logs, failed, keys)
+            columns = [name for name in ("seq", *DROPPED_ROW.names) if name in rows.columns]
+            self.outputs.quarantine(DROPPED_ROWS, rows.select(columns), self.load)
         return failed
 
 

@@ -41,7 +41,8 @@ class Heartbeat:
 
     def beat(self, query: StreamingQuery) -> bool:
         """If the query is idle, move its watermark to the present; say whether it was."""
-        if query.lastProgress is None or query.status["isDataAvailable"]:
+        status = query.status
+        if query.lastProgress is None or status["isDataAvailable"] or status["isTriggerActive"]:
             return False
         ahead = int(self.clock()) + self.job.watermark_delay
         tick(self.job.outputs.spark, ahead).write.mode("append").parquet(self.folder)

@@ -70,6 +70,11 @@ def few_state_partitions(configure):
     configure({"spark.sql.shuffle.partitions": "2"})
 
 
+def query_that_is(behind, working):
+    status = {"isDataAvailable": behind, "isTriggerActive": working}
+    return SimpleNamespace(lastProgress={}, status=status)
+
+
 def on_time(second, session="s"):
     return second + 1, asks(session=session, time=second)
 
@@ -179,14 +184,15 @@ def test_the_wall_clock_closes_a_conversation_on_a_quiet_topic(scratch, outputs)
 def test_no_message_is_lost_behind_a_tick(scratch, outputs, kind):
     heartbeat = Heartbeat(kind(outputs), scratch.path("ticks"), lambda: START.timestamp() + 1_000)
     feed = Feed(scratch, heartbeat.start)
-    assert heartbeat.beat(SimpleNamespace(lastProgress={}, status={"isDataAvailable": False}))
+    assert heartbeat.beat(query_that_is(behind=False, working=False))
     feed()
     feed((1_000, asks(time=700)), last=True)
     assert_published(outputs, {("s", 700): 1})
 
 
-def test_no_tick_is_written_during_a_backlog(outputs, tmp_path):
-    busy = SimpleNamespace(lastProgress={}, status={"isDataAvailable": True})
+@pytest.mark.parametrize(("behind", "working"), [(True, False), (False, True)])
+def test_no_tick_is_written_while_a_backlog_may_build(outputs, tmp_path, behind, working):
+    busy = query_that_is(behind, working)
     assert not Heartbeat(ConversationStream(outputs), str(tmp_path)).beat(busy)
     assert not any(tmp_path.iterdir())
 
