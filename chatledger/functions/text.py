@@ -11,8 +11,7 @@ def contains_past_start(text: Column, word: Column | str) -> Column:
 
 def from_first(text: Column, marker: str) -> Column:
     """`text` from its first `marker` to the end; null without one."""
-    at = F.instr(text, marker)
-    return F.when(at > 0, F.substr(text, at))
+    return F.substr(text, F.nullif(F.instr(text, marker), F.lit(0)))
 
 
 def between(text: Column, opening: str, closing: str) -> Column:
