@@ -25,7 +25,7 @@ def normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the four payload formats into one typed table, and return that table."""
     outputs = empty_outputs(Scratch(spark))
     with Scratch(spark) as scratch:
-        intake.normalize(scratch, log_lines(spark, data_dir), outputs)
+        intake.normalize(scratch, log_lines(spark, data_dir, in_time_order=True), outputs)
     return intake.normalized_table(outputs).read().select(intake.NORMALIZED_LOG.names)
 
 

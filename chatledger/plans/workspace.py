@@ -13,9 +13,10 @@ from chatledger.sources.exports import ExportFiles
 EXISTING = "existing"
 
 
-def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_lines(spark: SparkSession, data_dir: str, in_time_order: bool = False) -> DataFrame:
     """The lines of the archive's log files, spread out for parsing."""
-    return spread(in_log_files(load(spark, data_dir, "log_lines")))
+    order = ("file_path", "line_no") if in_time_order else ()
+    return spread(in_log_files(load(spark, data_dir, "log_lines")), *order)
 
 
 def export_files(spark: SparkSession, data_dir: str) -> ExportFiles:

@@ -31,7 +31,9 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{stored_as}").select(schema.names)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than that, before costly parsing."""
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Give every core a share of a scan that has few splits; with `order`, a consecutive share."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores)
+    if rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
