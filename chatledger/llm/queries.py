@@ -3,13 +3,29 @@
 The results carry digests in place of texts and ids, so that runs are cheap to store and compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.llm import near_duplicates, quality, substrings
-from chatledger.llm.staging import text_of
+from chatledger.llm import (
+    byte_bpe,
+    html_text,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    substrings,
+    token_counts,
+    warc,
+)
+from chatledger.llm.staging import keep_lookup, text_of
+from chatledger.llm.tokenizing import tokenizer_file
+from chatledger.runtime import Scratch
 from chatledger.sources.dataset import spread
 
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of the folder."""
@@ -40,3 +56,90 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = quality.assess_quality(read_table(spark, data_dir, "documents"))
     failed = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *quality.COUNTS, "base_failed", "kept", failed)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and places of the personal data in each document."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(of_kind(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    extracted = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document encoded to byte-level BPE ids, and decoded again."""
+    ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document, or piece of a long one, among sequences of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal ones once, and describe each as the archives give it back."""
+    kept = Scratch(spark)
+    with Scratch(spark) as scratch:
+        archives = scratch.path("archives")
+        warc.write_archives(read_table(spark, data_dir, "pages"), archives)
+        entries = warc.read_archives(spark, archives)
+        entries = entries.withColumn("size", F.octet_length("payload").cast("long"))
+        records, seen = kept.keep_and_measure(entries.drop("payload", "headers"), gaps=F.count("damage"))
+    if seen["gaps"]:
+        raise OSError(f"the archives just written have {seen['gaps']} damaged ranges")
+
+    wanted = records.select(F.col("refers_to_record").alias("record_id")).distinct()
+    originals = records.join(wanted, "record_id", "left_semi").select(
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        F.col("size").alias("payload_bytes"),
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    revisits = records.where(is_revisit).join(
+        keep_lookup(kept, originals.distinct(), 96), "refers_to_record", "left"
+    )
+    responses = records.where(~is_revisit).withColumn("payload_bytes", F.col("size"))
+    return responses.unionByName(revisits, allowMissingColumns=True).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
+    """The five nearest among all embeddings, for those whose id is a multiple of `query_every`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds a context of `limit`."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = token_counts.count_tokens(docs, tokenizer_file(WORD_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
