@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 
@@ -20,7 +21,8 @@ _BLOCKS = PROSE | _names(
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
-    "audio button canvas iframe noscript object script select style svg template textarea title video"
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video"""
 )
 # Elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
@@ -51,7 +53,14 @@ _QUALIFIERS = _names("category has no tag with without")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-FURNITURE, CONTENT, ARTICLE = range(3)
+_COMMENTS_HEADING = re.compile(
+    r"\W*(\d+ |readers?'? )?(comments?|replies|responses|leave a (comment|reply)"
+    r"|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+
+# The roles of a region. The last three are ever surer signs of the article.
+FURNITURE, AROUND_TITLE, CONTENT, ARTICLE = range(4)
 
 
 class Block(NamedTuple):
@@ -73,19 +82,22 @@ class Region:
     end: int = 0
 
 
-class _Element(NamedTuple):
-    tag: str
-    number: int
-    block_depth: int
-    linked: bool
-    unseen: bool
-    region: Region | None
+@dataclass(slots=True)
+class _Element:
+    tag: str = ""
+    number: int = 0
+    first_block: int = 0
+    block_depth: int = 0
+    linked: bool = False
+    unseen: bool = False
+    holds_title: bool = False
+    regions: list[Region] = field(default_factory=list)
 
 
 def split_blocks(html: str) -> tuple[list[Block], list[Region]]:
-    """The page's visible blocks in order, and its regions, outer ones first."""
+    """The page's visible blocks in order, and its regions."""
     splitter = _Splitter()
-    splitter.feed(html.removeprefix("﻿"))
+    splitter.feed(html.removeprefix("\ufeff"))
     splitter.close()
     return splitter.blocks, splitter.regions
 
@@ -95,7 +107,7 @@ class _Splitter(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.regions: list[Region] = []
-        self._stack = [_Element("", 0, 0, False, False, None)]
+        self._stack = [_Element()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._elements = 0
@@ -113,16 +125,18 @@ class _Splitter(HTMLParser):
             return
 
         named = {name: value or "" for name, value in attrs}
-        outer, role, region = self._stack[-1], _role(tag, named), None
+        outer, role = self._stack[-1], _role(tag, named)
         if role is not None:
             self._end_block()
-            self.regions.append(region := Region(role, tag, len(self.blocks)))
         self._elements += 1
         self._open[tag] += 1
         block_depth = len(self._stack) if tag in _BLOCKS else outer.block_depth
         linked = outer.linked or (tag == "a" and "href" in named)
         unseen = outer.unseen or tag in _UNSEEN or (tag not in ("html", "body") and _hidden(named))
-        self._stack.append(_Element(tag, self._elements, block_depth, linked, unseen, region))
+        element = _Element(tag, self._elements, len(self.blocks), block_depth, linked, unseen)
+        self._stack.append(element)
+        if role is not None:
+            self._declare(element, role)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -154,10 +168,10 @@ class _Splitter(HTMLParser):
     def _close_to(self, depth: int) -> None:
         while len(self._stack) > depth:
             element = self._stack[-1]
-            if element.region or element.tag in _BLOCKS:
+            if element.regions or element.tag in _BLOCKS:
                 self._end_block()
-            if element.region:
-                element.region.end = len(self.blocks)
+            for region in element.regions:
+                region.end = len(self.blocks)
             self._open[self._stack.pop().tag] -= 1
 
     def _end_block(self) -> None:
@@ -165,10 +179,25 @@ class _Splitter(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             depth = self._stack[-1].block_depth
-            tag, parent = self._stack[depth].tag, self._stack[max(depth - 1, 0)].number
-            self.blocks.append(Block(text, self._link_chars / len(text), tag, parent))
+            tag, parent = self._stack[depth].tag, self._stack[max(depth - 1, 0)]
+            if tag == "h1" and not self._link_chars:
+                self._note_title()
+            elif tag in HEADINGS and parent.first_block == len(self.blocks) > 0:
+                if _COMMENTS_HEADING.fullmatch(text):
+                    self._declare(parent, FURNITURE)
+            self.blocks.append(Block(text, self._link_chars / len(text), tag, parent.number))
         self._parts, self._link_chars = [], 0
 
+    def _note_title(self) -> None:
+        for element in takewhile(lambda each: not each.holds_title, reversed(self._stack)):
+            element.holds_title = True
+            if element.tag in ("div", "td"):
+                self._declare(element, AROUND_TITLE)
+
+    def _declare(self, element: _Element, role: int) -> None:
+        element.regions.append(Region(role, element.tag, element.first_block))
+        self.regions.append(element.regions[-1])
+
 
 def _role(tag: str, attrs: dict[str, str]) -> int | None:
     if tag in ("html", "body"):

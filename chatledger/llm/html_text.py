@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.llm.html_blocks import FURNITURE, HEADINGS, PROSE, Block, Region, split_blocks
+from chatledger.llm.html_blocks import (
+    AROUND_TITLE,
+    FURNITURE,
+    HEADINGS,
+    PROSE,
+    Block,
+    Region,
+    split_blocks,
+)
 from chatledger.llm.staging import text_of
 from chatledger.llm.words import by_slices
 
@@ -25,8 +33,8 @@ STOP_WORDS = frozenset(
     """
     a an and are as at be been but by can for from had has have he her his i if in is it its not of
     on or she that the their there they this to was we were which who will with would you
-    aber als am auch auf aus bei das dass dem den der des die ein eine einer er es für hat ich im ist
-    mit nach nicht sich sie sind und von war wie wird zu
+    aber als am auch auf aus bei das dass dem den der des die ein eine einer er es für hat ich im
+    ist mit nach nicht sich sie sind und von war wie wird zu
     à au aux avec ce dans de du elle en est et il je la le les mais ne nous ou par pas plus pour que
     qui sa se son sont sur un une
     al como con del el ha las lo los más no o para pero por su sus una y
@@ -58,7 +66,7 @@ def extract_main_text(
 
     Character references are decoded and white space is collapsed. A page that is null, empty or all
     boilerplate gives the empty text. Broken markup is read as far as it goes, at any depth and
-    length. Each row, repeated or not, is handled by itself, and of two equal articles the first wins.
+    length. Each row, repeated or not, is handled by itself. Of two equal articles the first wins.
     """
 
     @F.arrow_udf("string")
@@ -99,19 +107,17 @@ def _candidates(blocks: list[Block], regions: list[Region]) -> tuple[list[Block]
     covers = list(accumulate(changes))
 
     rest = _Extent(blocks, [not count for count in covers])
-    articles = [
-        region
-        for region in regions
-        if region.role != FURNITURE and rest.share(region) > (0 if rest.titled(region) else 1 / 3)
-    ]
-    if not articles:
+    if not (articles := [region for region in regions if rest.may_be_article(region)]):
         return [block for block, count in zip(blocks, covers) if not count], False
-    article = max(articles, key=lambda each: (each.role, rest.titled(each), rest.share(each)))
+    article = max(articles, key=rest.standing)
     for header in furniture:
         own = header.tag == "header" and article.first <= header.first < header.end <= article.end
         if own and blocks[header.first].tag == "h1":
             covers[header.first] -= 1
-    return [blocks[at] for at in range(article.first, article.end) if not covers[at]], True
+    first = article.first
+    if first and blocks[first - 1].tag == "h1" and not rest.titled(article):
+        first -= 1
+    return [blocks[at] for at in range(first, article.end) if not covers[at]], True
 
 
 class _Extent:
@@ -129,6 +135,17 @@ class _Extent:
     def share(self, region: Region) -> float:
         return (self._body[region.end] - self._body[region.first]) / (self._body[-1] or 1)
 
+    def may_be_article(self, region: Region) -> bool:
+        if region.role == AROUND_TITLE:
+            return self.titled(region) and self.share(region) > 1 / 2
+        least = 0 if self.titled(region) else 1 / 3
+        return region.role != FURNITURE and self.share(region) > least
+
+    def standing(self, region: Region) -> tuple:
+        """The surest role wins, then having the title, then the tightest with most of the text."""
+        titled, share = self.titled(region), self.share(region)
+        return region.role, titled, 2 - share if titled and share > 1 / 2 else share
+
 
 def _judge(block: Block, rules: BlockRules, declared: bool) -> int:
     """The first pass. Tables, code and other languages lack stop words, so that alone condemns a
@@ -159,7 +176,7 @@ def _promote_best(blocks: list[Block], labels: list[int]) -> list[int]:
 
 
 def _follow_neighbours(blocks: list[Block], labels: list[int], declared: bool) -> list[bool]:
-    """The second pass. The edges of a declared article count as good, and those of a page as bad."""
+    """The second pass. The edges of a declared article count as good, those of a page as bad."""
 
     def nearest(order: range) -> dict[int, tuple[bool, int | None]]:
         found, last = {}, (declared, None)

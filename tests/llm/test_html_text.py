@@ -26,6 +26,13 @@ def test_a_middling_block_needs_a_good_neighbour():
     assert main_text(f"<div>{STORY}</div>{LINKS}<div>{middling}</div>{LINKS}") == STORY
 
 
+def test_without_any_names_the_title_and_a_comments_heading_show_the_way():
+    page = f"""<div><p>{NOTICE}</div>{LINKS}<div><div><h1>The mill</h1><p>{STORY * 3}<p>The end.
+        <div><h3>2 Comments</h3><div><p>{NOTICE * 9}</div></div></div>
+        <div><p>{NOTICE}</div></div>"""
+    assert main_text(page) == f"The mill {STORY * 3} The end."
+
+
 @pytest.mark.parametrize("article", ["article", "main", "div class='post-content'"])
 def test_declared_furniture_goes_even_if_it_reads_like_prose(article):
     page = f"""<head><title>Mill</title><style>p {{}}</style><script>x = "</p>"</script></head>
