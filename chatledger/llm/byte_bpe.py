@@ -58,7 +58,7 @@ def decode(docs: DataFrame, ranks: Ranks, ids: str = "ids", into: str = "decoded
         tokens[rank] = base64.b64encode(token).decode()
     vocabulary = F.from_json(F.lit(json.dumps(tokens)), "array<binary>").cast("array<string>")
     parts = F.transform(ids, lambda each: F.get(vocabulary, each))
-    return docs.withColumn(into, F.array_join(parts, "", "�").cast("binary"))
+    return docs.withColumn(into, F.array_join(parts, "", "\ufffd").cast("binary"))
 
 
 class Encoder:

@@ -5,7 +5,6 @@ of slots. A query also visits the buckets that differ from its own by a step in
 first that a neighbour is likeliest to have fallen into (Lv et al., "Multi-Probe LSH", VLDB 2007).
 """
 
-import math
 from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 from typing import Self
@@ -26,7 +25,7 @@ _NORMAL_SLOPE = 1.702
 
 @dataclass(frozen=True)
 class HashFamily:
-    """The hashes of all tables, by table and hash, and the number of buckets that a query visits."""
+    """The hashes, by table and place, and the number of buckets that a query visits."""
 
     directions: np.ndarray
     shifts: np.ndarray
@@ -50,7 +49,7 @@ class HashFamily:
         )
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The key of each vector's bucket, by table. Keys are linear in the slots, modulo 2 ** 64."""
+        """Each vector's bucket key, by table. Keys are linear in the slots, modulo 2 ** 64."""
         tables = zip(self.directions, self.shifts, self.multipliers, self.table_keys)
         return np.stack(
             [
@@ -103,7 +102,7 @@ def fit_family(
     trials = []
     for hashes in HASH_COUNTS:
         family = HashFamily.draw(queries.shape[1], hashes, radius, seed)
-        needed = np.concatenate([_probes_needed(family, *each) for each in zip(queries, neighbours)])
+        needed = np.hstack([_probes_needed(family, *each) for each in zip(queries, neighbours)])
         probes = int(np.quantile(needed, recall, method="higher"))
         if probes > family.probes and trials:
             break
@@ -136,5 +135,5 @@ def _perturbations(hashes: int) -> np.ndarray:
             sets.append(crossed)
         if (following := crossed[-1] + 1) < borders:
             for successor in ((*crossed[:-1], following), (*crossed, following)):
-                heappush(waiting, (math.fsum((each + 1) ** 2 for each in successor), successor))
-    return np.array([[border in crossed for crossed in sets] for border in range(borders)], np.int64)
+                heappush(waiting, (sum((each + 1) ** 2 for each in successor), successor))
+    return np.array([[border in crossed for crossed in sets] for border in range(borders)], int)

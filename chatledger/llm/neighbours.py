@@ -21,7 +21,7 @@ from chatledger.runtime import Scratch
 SHARD_COMPONENTS = 1 << 21
 BLOCK_QUERIES = 4096
 _FOUND = pa.schema(
-    {"query": pa.int64(), "query_id": pa.int64(), "row": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+    dict.fromkeys(("query", "query_id", "row", "vec_id"), pa.int64()) | {"score": pa.float64()}
 )
 _RESULT = ("query_id", "rank", "vec_id", "score")
 
@@ -76,10 +76,13 @@ def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k:
         true = _search(*_both_sides(scratch, vectors, queries), k, None)
         hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
         judged = true.join(hits, ["query_id", "vec_id"], "left")
-        return judged.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).head()[0]
+        hit, wanted = judged.agg(F.count("hit"), F.count("*")).head()
+    return hit / wanted if wanted else 1.0
 
 
-def _both_sides(scratch: Scratch, vectors: DataFrame, queries: DataFrame) -> tuple[_Vectors, _Vectors]:
+def _both_sides(
+    scratch: Scratch, vectors: DataFrame, queries: DataFrame
+) -> tuple[_Vectors, _Vectors]:
     stored, length = scratch.keep(_usable(vectors)), F.size("vector")
     lengths = stored.groupBy(length.alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").head() or (0, 0)

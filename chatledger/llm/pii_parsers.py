@@ -1,8 +1,8 @@
 """Small parsers that grow an anchor into a piece of personal data and validate it.
 
 Each takes a text in which ASCII letters are lower case, the anchor's bounds, and a `floor` before
-which nothing may begin. It returns how far it has read, and the span if there is one; anchors before
-that point are not offered to it again, so all parsing is linear in the text.
+which nothing may begin. It returns how far it has read, and the span if there is one; anchors
+before that point are not offered to it again, so all parsing is linear in the text.
 """
 
 import ipaddress
@@ -22,6 +22,7 @@ _LOCAL = _ALNUM | set("._%+-")
 _WIDE_LETTERS = frozenset(filter(str.isalpha, map(chr, range(0xC0, 0x800))))
 _WIDE_LABEL, _WIDE_LOCAL = _LABEL | _WIDE_LETTERS, _LOCAL | _WIDE_LETTERS
 _PHONE = DIGITS | set(" ().-")
+_GROUP_STARTS = tuple(mark + digit for mark in " -" for digit in string.digits)
 _IPV6 = HEX | set(":.")
 _USER_INFO = _ALNUM | set("-._~%!$&*+=:")
 _SECRET = _ALNUM | set("-_./+=~!@#$%^&*")
@@ -180,7 +181,7 @@ def _in_word(text: str, at: int) -> bool:
 
 def _grouped_digits(text: str, first: int) -> int:
     last = _forward(text, first, DIGITS)
-    while last > first and text[last : last + 1] in (" ", "-") and text[last + 1 : last + 2] in DIGITS:
+    while last > first and text.startswith(_GROUP_STARTS, last):
         last = _forward(text, last + 1, DIGITS)
     return last
 

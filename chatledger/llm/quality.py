@@ -53,10 +53,10 @@ _LENGTH = "n_words"
 class Fences:
     """How thresholds follow from a group's quartiles.
 
-    A fence lies `reach` spreads beyond its quartile. Ratios of short texts are noisier, so below the
-    group's median length it moves out with the square root of the shortfall, up to `most_widening`
-    times. A group of fewer than `min_documents` borrows the sketches of its language, merged over
-    all sources, and a language that small those of the whole corpus.
+    A fence lies `reach` spreads beyond its quartile. Ratios of short texts are noisier, so below
+    the group's median length it moves out with the square root of the shortfall, up to
+    `most_widening` times. A group of fewer than `min_documents` borrows the sketches of its
+    language, merged over all sources, and a language that small those of the whole corpus.
     """
 
     reach: float = 3.0
@@ -74,7 +74,7 @@ def assess_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     - `n_dup_lines`: lines with a word that equal an earlier line;
     - `n_repeat_words`: words in a run of eight that the text has more than once;
     - `base_failed`: under 20 words, or over 30% of them repeated, whatever the group;
-    - `failed_rules`: the `SIGNALS` beyond the fences that the group's other-than-failed rows set;
+    - `failed_rules`: the `SIGNALS` beyond the fences, which follow from the rows not so failed;
     - `kept`: neither of the two.
 
     A null or empty text has no words and fails. A null language or source is a group like any

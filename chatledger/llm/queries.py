@@ -65,7 +65,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -78,7 +79,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
     extracted = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +103,15 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, storing equal ones once, and describe each as the archives give it back."""
+    """Archive all pages, storing equal ones once, and describe each as it is read back."""
     kept = Scratch(spark)
     with Scratch(spark) as scratch:
         archives = scratch.path("archives")
         warc.write_archives(read_table(spark, data_dir, "pages"), archives)
         entries = warc.read_archives(spark, archives)
         entries = entries.withColumn("size", F.octet_length("payload").cast("long"))
-        records, seen = kept.keep_and_measure(entries.drop("payload", "headers"), gaps=F.count("damage"))
+        entries = entries.drop("payload", "headers")
+        records, seen = kept.keep_and_measure(entries, gaps=F.count("damage"))
     if seen["gaps"]:
         raise OSError(f"the archives just written have {seen['gaps']} damaged ranges")
 

@@ -34,7 +34,8 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
     value = F.pow(F.lit(_GROWTH), "bucket") * (2 / (1 + _GROWTH))
     named = [
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()
+        F.min(F.when(F.col("reached") >= share, value)).alias(name)
+        for name, share in shares.items()
     ]
     merged = merge(sketches, keys).withColumn("reached", reached)
     return merged.groupBy(*keys).agg(F.sum("count").alias("count"), *named)

@@ -90,10 +90,10 @@ class PreTokenizer:
         self._added = {each.content for each in added}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+        self._normalize = getattr(tokenizer.normalizer, "normalize_str", str)
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._tokenize = tokenizer.model.tokenize
-        self._chunks = Memo(lambda chunks: pa.array(map(self._split, chunks), pa.list_(pa.string())))
+        self._chunks = Memo(lambda some: pa.array(map(self._split, some), pa.list_(pa.string())))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return self._chunks.joined(split_chunks(texts))
@@ -124,7 +124,9 @@ def _head(vocabulary: DataFrame) -> pa.Table:
     return banded.where(F.col("band").isin(taken)).select("pre_token", "pieces").toArrow()
 
 
-def _occurrences(splitter: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(
+    splitter: PerWorker, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, TOKENIZING_SLICE_BYTES):
         counted = pc.value_counts(splitter.get()(batch["text"]).flatten())
         yield pa.record_batch(counted.flatten(), ["pre_token", "occurrences"])

@@ -29,7 +29,9 @@ _BATCH_BYTES = 4 << 20
 
 # Fixed values of the records.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _NO_URL = "about:blank"
 _PAGE_ID = "X-Page-ID"
 
@@ -69,10 +71,9 @@ def write_archives(
     """
     spark = pages.sparkSession
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("id"), text_of("url").alias("url")).alias("page"),
-        text_of("html").alias("text"),
-    ).withColumns({"key": content_key(F.col("text")), "size": F.octet_length("text")})
+    page = F.struct(F.col("page_id").cast("long").alias("id"), text_of("url").alias("url"))
+    rows = pages.select(page.alias("page"), text_of("html").alias("text"))
+    rows = rows.withColumns({"key": content_key(F.col("text")), "size": F.octet_length("text")})
     with workspace(spark) as scratch:
         index, seen = scratch.keep_and_measure(rows.drop("text"), mean=F.avg("size"))
         repeated = (
@@ -85,7 +86,8 @@ def write_archives(
         revisits = ~F.col("page.id").eqNullSafe(F.col("original.id"))
         members = (
             rows.join(repeated, "key", "left")
-            .select("page", "text", F.sha1("text").alias("sha1"), F.when(revisits, F.col("original")).alias("original"))
+            .withColumn("original", F.when(revisits, F.col("original")))
+            .select("page", "text", F.sha1("text").alias("sha1"), "original")
             .mapInArrow(partial(_members, date, compression_level), "member binary")
         )
         # Spark's text writer passes bytes through, and brings its commit protocol and its file
@@ -205,5 +207,6 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open(path: str) -> pa.NativeFile:
-    file_system, within = pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), ":/@"))
+    uri = quote(path.replace("s3a:", "s3:", 1), ":/@")
+    file_system, within = pyarrow.fs.FileSystem.from_uri(uri)
     return file_system.open_input_file(within)

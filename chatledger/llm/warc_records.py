@@ -18,6 +18,7 @@ _RECORD_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _LONGEST_START = len(b"WARC/0.17\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_PART_HEADERS = {"warc-truncated", "warc-segment-number"}
 _MAX_HEADER_BYTES = 16 << 20
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
@@ -130,7 +131,7 @@ def _record(data: _Buffered, start: int) -> tuple[list[Entry], int]:
     http_head = b""
     if headers.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = block.partition(_BLANK_LINE)
-    in_part = headers["warc-type"] == "revisit" or headers.keys() & {"warc-truncated", "warc-segment-number"}
+    in_part = headers["warc-type"] == "revisit" or headers.keys() & _PART_HEADERS
     if not in_part and b"\r\ntransfer-encoding:" not in http_head.lower():
         _verify(payload, headers.get("warc-payload-digest"), "bad_payload_digest")
     return [Entry(start, end - start, None, headers, payload)], end
@@ -155,7 +156,8 @@ def _headers(data: _Buffered, start: int) -> tuple[dict[str, str], int]:
         if not colon or (name in headers and name in _MANDATORY):
             raise _Damage("bad_header")
         headers[name] = f"{headers[name]}, {value}" if name in headers else value
-    if not all(map(headers.get, _MANDATORY)) or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
+    complete = all(map(headers.get, _MANDATORY))
+    if not complete or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("bad_header")
     return headers, start + size + len(_BLANK_LINE)
 

@@ -38,13 +38,14 @@ def unrepeated_words(texts: list[str | None], width: int) -> list[list[str]]:
 
 def near_duplicate_classes(texts: list[str | None], threshold: float = 0.8) -> list[int]:
     """For each text, the first text that a chain of similar ones leads to."""
-    bags = [Counter(runs(words, min(5, len(words))) if words else []) for words in map(split, texts)]
+    bags = [Counter(words and runs(words, min(5, len(words)))) for words in map(split, texts)]
     holders = defaultdict(list)
     for number, bag in enumerate(bags):
         for shingle in bag:
             holders[shingle].append(number)
     classes = list(range(len(texts)))
-    for a, b in {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for group in groups for pair in combinations(group, 2)}:
         common = sum(min(bags[a][each], bags[b][each]) for each in bags[a].keys() & bags[b].keys())
         if common / (bags[a].total() + bags[b].total() - common) >= threshold:
             low, high = sorted((classes[a], classes[b]))

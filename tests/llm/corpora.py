@@ -15,10 +15,10 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "It's  they'll\n\n  WE'RE 12345 a1b2",
-    "café café ́x İstanbul ΟΔΟΣ ẞ ǅ J̌",
-    "no break     wide　 \u0085  next\x1c\x1f \x00 end ",
-    "日本語 の 文、 です。 👩‍👩‍👧 \U0001f600",
-    "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> x<|endoftext|>́",
+    "café cafe\u0301 \u0301x İstanbul ΟΔΟΣ ẞ ǅ J\u030c",
+    "no\u00a0break \u00a0 \u2003 wide\u3000 \u0085  next\x1c\x1f \x00 end ",
+    "日本語 の 文、 です。 👩\u200d👩\u200d👧 \U0001f600",
+    "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> x<|endoftext|>\u0301",
     "x" * 3000 + " " * 200 + "=" * 1500,
 ]
 

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, clutter_survives, cluttered, documents
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,8 @@ def test_every_kind_of_character_splits_as_in_the_library(ranks):
     spaces = [each for each in assigned if each.isspace()]
     texts = [f"a{each}  {each}1 {each}\n!" for each in assigned]
     texts += ["".join(draw.choices([*spaces, *"    \n\na1.'sé—"], k=12)) for _ in range(5000)]
-    assert Encoder(ranks)(pa.array(texts)).to_pylist() == list(map(library(ranks).encode_ordinary, texts))
+    expected = list(map(library(ranks).encode_ordinary, texts))
+    assert Encoder(ranks)(pa.array(texts)).to_pylist() == expected
 
 
 def test_texts_encode_as_in_the_library_and_decode_to_their_bytes(spark, ranks):
@@ -63,4 +64,4 @@ def test_texts_encode_as_in_the_library_and_decode_to_their_bytes(spark, ranks):
 def test_unknown_ids_and_halves_of_characters_decode(spark, ranks):
     ids = [([ranks[b"a"], -1, None, 10**6],), ([ranks[b"\xc3"]],), (None,)]
     rows = decode(spark.createDataFrame(ids, "ids array<int>"), ranks).collect()
-    assert [row.decoded for row in rows] == ["a���".encode(), b"\xc3", None]
+    assert [row.decoded for row in rows] == ["a\ufffd\ufffd\ufffd".encode(), b"\xc3", None]

@@ -10,6 +10,7 @@ from tests.llm.corpora import clutter_survives, cluttered, documents
 STORY = " ".join(["The mill on the river was built in a year when there had been little rain."] * 3)
 NOTICE = " ".join(["We and our partners store data on this device if you agree to it."] * 4)
 KEYWORDS = "mills rivers grain wheels flour history bread water power stones sacks barley oats rye"
+SCRAPS = [*"<>/&#; ", "p", "<![", "<article>", "<div>", "<header>", "<h1>", "<a href>", "</"]
 LINKS = "<div><a href=/a>Home page</a> | <a href=/b>Latest news</a></div>"
 
 
@@ -48,10 +49,10 @@ def test_declared_furniture_goes_even_if_it_reads_like_prose(article):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<article><p> a&amp;b &lt;c&gt;\n\t&#233;&nbsp;d<br>e<b>f</b></article>", "a&b <c> é d ef"),
+        ("<article><p> a&amp;b &lt;c&gt;\n\t&#233;&nbsp;d<br>e<b>f</b>", "a&b <c> é d ef"),
         ("<article><header><h1>Title</h1><p>By me</header><p>Text</article>", "Title Text"),
         ("<article><p>see <a href=x>it</a> here<!-- <p>no --><p>cut <a hre", "see it here cut"),
-        ("<p>a<![if x]>b<![odd c>d &#" + "9" * 5000 + ";", "abd �"),
+        ("<p>a<![if x]>b<![odd c>d &#" + "9" * 5000 + ";", "abd \ufffd"),
         ("bare text", "bare text"),
         (f"<nav>{LINKS}</nav>{LINKS}", ""),
     ],
@@ -61,7 +62,7 @@ def test_markup_is_read_as_a_browser_would(page, expected):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/&#; ", "p", "<![", "<article>", "<header>", "<h1>", "<a href>", "</"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -69,7 +70,8 @@ def test_any_markup_gives_trimmed_text(parts):
 
 def test_odd_rows(spark):
     deep = "<div>" * 20_000 + f"<p>{STORY}</p>" * 5000
-    pages = documents(spark, [None, "", deep, "<p>a", "<p>a"], ids=[None] * 5).toDF("page_id", "html")
+    pages = documents(spark, [None, "", deep, "<p>a", "<p>a"], ids=[None] * 5)
+    pages = pages.toDF("page_id", "html")
     rows = extract_main_text(cluttered(pages, "text")).collect()
     assert [row.text for row in rows] == ["", "", " ".join([STORY] * 5000), "a", "a"]
     assert clutter_survives(rows)

@@ -9,7 +9,8 @@ from tests.llm.brute_force import base_spans
 from tests.llm.corpora import ODD_TEXTS, clutter_survives, cluttered, documents
 
 SCANNER = Scanner()
-FRAGMENTS = [*"@.+- ()aZ_%é0129:", "255", "256", "4111 1111 ", "11111111", "1.2.", "b.co", "+1 5", "İ"]
+FRAGMENTS = [*"@.+- ()aZ_%éİ0129:", "255", "256", "4111 1111 ", "11111111", "1.2.", "b.co", "+1 5"]
+HOSTILE = ["1", "1.", "a@", "a", "+1(", "f:", "tel ", "token=", "account ", "://"]
 
 
 @settings(max_examples=1500)
@@ -42,7 +43,7 @@ def test_anchors_grow_into_valid_data_only(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in SCANNER.spans(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "+1(", "f:", "tel ", "token=", "account ", "://"])
+@pytest.mark.parametrize("unit", HOSTILE)
 def test_hostile_texts_are_read_in_linear_time(unit):
     assert SCANNER.spans(unit * 60_000 + " , a@b.example")[-1].kind == "email"
 
@@ -54,7 +55,8 @@ def test_masking_replaces_findings_and_nothing_else(spark):
     rows = mask_personal_data(docs).collect()
     masked = ["😀 [MAILBOX] or [IP]"] * 2 + ["x " * 500_000 + "[EMAIL]", *ODD_TEXTS]
     assert [row.text for row in rows] == masked
-    assert list(map(tuple, rows[0].pii_spans)) == [("mailbox", 2, 14), ("email", 3, 14), ("ip", 18, 26)]
+    spans = list(map(tuple, rows[0].pii_spans))
+    assert spans == [("mailbox", 2, 14), ("email", 3, 14), ("ip", 18, 26)]
     assert clutter_survives(rows)
 
 

@@ -26,13 +26,18 @@ def test_each_stage_does_its_part_and_clean_documents_pass(spark, tmp_path, monk
     ]
     ids, texts = zip(*clean.items(), *planted)
     docs = documents(spark, texts, ids, lang=[None] * len(ids), source=["web"] * len(ids))
-    docs = cluttered(docs.withColumn("n_chars", F.length("text")), "n_removed", "pii_spans", "document")
+    docs = docs.withColumn("n_chars", F.length("text"))
+    docs = cluttered(docs, "n_removed", "pii_spans", "document")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs.collect()) or stage(spark, docs, folder)
+        def run(spark, docs, folder):
+            inputs.append(docs.collect())
+            return stage(spark, docs, folder)
+
+        return run
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
@@ -40,7 +45,8 @@ def test_each_stage_does_its_part_and_clean_documents_pass(spark, tmp_path, monk
 
     assert [len(rows) for rows in inputs] == [40, 38, 35, 34, 34]
     assert all(list(rows[0].asDict()) == docs.columns and clutter_survives(rows) for rows in inputs)
-    expected = clean | {43: prose(43, 200) + "\n", 44: "\n" + prose(44, 200), 46: prose(46, 200) + " [EMAIL]"}
+    expected = clean | {43: prose(43, 200) + "\n", 44: "\n" + prose(44, 200)}
+    expected[46] = prose(46, 200) + " [EMAIL]"
     assert {row.doc_id: row.text for row in inputs[-1]} == expected
     assert all(row.n_chars == len(row.text) and row.n_removed == "mine" for row in inputs[-1])
 

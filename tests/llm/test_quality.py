@@ -27,7 +27,8 @@ def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
 def test_counts_and_base_rules_match_brute_force(spark):
     twice = words(1, 15) + ["between"] + words(1, 15)
     texts = [" ".join(words(seed, 10 + 3 * seed, vocabulary=2)) for seed in range(25)]
-    texts += [" ".join(each) for each in (words(2, 19), words(2, 20), ["a"] * 9, words(3, 20_000) * 3)]
+    texts += [" ".join(each) for each in (words(2, 19), words(2, 20), ["a"] * 9)]
+    texts.append(" ".join(words(3, 20_000) * 3))
     texts += [" ".join(twice + words(4, extra)) for extra in (68, 69)]
     texts += ["a\n\n \n \na\na \na\r\n#*$%&|<>[]^", *ODD_TEXTS]
     verdicts = assess_quality(corpus(spark, texts))
@@ -41,22 +42,23 @@ def test_what_is_junk_in_one_source_is_usual_in_another(spark):
     def table(seed):
         return prose(seed, 150).replace(" ", " | ")
 
-    texts = [prose(seed, 20 + 7 * seed) for seed in range(200)] + [table(seed) for seed in range(60)]
+    texts = [prose(seed, 20 + 7 * seed) for seed in range(200)] + list(map(table, range(60)))
     sources = ["news"] * 200 + ["tables"] * 60
+    refrain = "continue reading this story in our newsletter"
     odd_ones = {
         (table(99), "news"): "symbol_share",
         (table(99), "rare source"): "symbol_share",
         (prose(1, 900).upper(), "news"): "capital_share",
         (prose(2, 900, syllables=(7, 9)), "news"): "word_length",
         (" ".join(map(str, range(10_000, 10_900))), "news"): "letter_share",
-        (prose(3, 600).replace("\n", "\nread more about this story on our pages\n", 49)[:], "news"): None,
+        (prose(3, 600).replace("\n", f"\n{refrain}\n"), "news"): "duplicate_line_share",
     }
     texts += [text for text, _ in odd_ones]
     sources += [source for _, source in odd_ones]
     rows = assess_quality(corpus(spark, texts, sources)).orderBy("doc_id").collect()
     assert all(row.kept for row in rows[:260])
     assert not any(row.kept for row in rows[260:])
-    assert all(rule is None or rule in row.failed_rules for row, rule in zip(rows[260:], odd_ones.values()))
+    assert all(rule in row.failed_rules for row, rule in zip(rows[260:], odd_ones.values()))
 
 
 def test_filtering_judges_rows_rather_than_ids_and_runs_no_python(spark, scratch, monkeypatch):

@@ -44,8 +44,8 @@ def pages(folder):
 
 
 def token_ids(name, texts):
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
-    return [each.ids for each in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_substring_dedup(run, texts):
@@ -57,7 +57,8 @@ def test_substring_dedup(run, texts):
 
 
 def test_personal_data(run, texts):
-    for row, spans in zip(run(queries.personal_data), map(brute_force.base_spans, texts), strict=True):
+    rows = run(queries.personal_data)
+    for row, spans in zip(rows, map(brute_force.base_spans, texts), strict=True):
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         kinds = [kind for kind, _, _ in spans]
         assert row[1:6] == (*map(kinds.count, brute_force.PII_PATTERNS), sha256(",".join(listed)))
@@ -72,7 +73,8 @@ def test_near_dedup(run, texts):
 def test_html_main_text(run, pages):
     articles = (re.search("(?s)<article>(.*)</article>", page)[1] for page in pages)
     expected = [" ".join(html.unescape(re.sub("<[^>]*>", " ", each)).split()) for each in articles]
-    assert [row[2:] for row in run(queries.html_main_text)] == [(each, len(each)) for each in expected]
+    rows = run(queries.html_main_text)
+    assert [row[2:] for row in rows] == [(each, len(each)) for each in expected]
 
 
 def test_byte_bpe_round_trip(run, texts):
@@ -104,7 +106,7 @@ def test_best_fit_packing(run, texts):
 
 def test_warc_round_trip(spark, pages, tmp_path):
     rows = list(enumerate([*pages, pages[0], None, ""]))
-    table = spark.createDataFrame([(n, "u", page) for n, page in rows], "page_id long, url string, html string")
+    table = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' url")
     table.write.parquet(str(tmp_path / "pages.parquet"))
     last = {page or "": page_id for page_id, page in rows}
     expected = []

@@ -18,7 +18,7 @@ PASSAGE = st.lists(st.sampled_from("abc"), min_size=1, max_size=14)
 def test_matching_statistics_are_the_longest_runs_seen_twice(reference, probe):
     probe = [*probe, "unknown", *probe]
     seen = Counter(
-        run for passage, copies in reference for n in range(1, 15) for run in runs(passage, n) * copies
+        run for each, times in reference for n in range(1, 15) for run in runs(each, n) * times
     )
     expected = [
         max((n for n in range(1, end + 1) if seen[tuple(probe[end - n : end])] > 1), default=0)

@@ -14,14 +14,14 @@ from tests.llm.corpora import ODD_TEXTS, cluttered, documents, prose
     ("name", "head_entries"),
     [(WORD_TOKENIZER, token_counts.HEAD_ENTRIES), (WORD_TOKENIZER, 0), ("byte_bpe_50k.json", 300)],
 )
-def test_counts_equal_the_librarys_however_much_is_broadcast(spark, monkeypatch, name, head_entries):
+def test_counts_are_exact_however_much_is_broadcast(spark, monkeypatch, name, head_entries):
     monkeypatch.setattr(token_counts, "HEAD_ENTRIES", head_entries)
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000), *(prose(seed, seed) for seed in range(50))]
     ids = [None if at % 3 == 0 else at % len(ODD_TEXTS) for at in range(len(texts))]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = Counter(
-        (doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False)))
-        for doc_id, text in zip(ids, texts)
+        (doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False)))
+        for doc_id, text in zip(ids, (text or "" for text in texts))
     )
     docs = cluttered(documents(spark, texts, ids), "n_tokens", "tail")
     assert Counter(map(tuple, count_tokens(docs, tokenizer_file(name)).collect())) == expected

@@ -24,7 +24,9 @@ PAYLOADS = [prose(seed, 40).encode() for seed in range(5)]
 
 
 @settings(max_examples=300)
-@given(st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(1, 400), st.binary(max_size=30))
+@given(
+    st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(1, 400), st.binary(max_size=30)
+)
 def test_damage_costs_only_its_own_record_and_every_byte_is_accounted_for(
     zipped, victim, place, lost, junk
 ):
@@ -67,7 +69,11 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     found = read_archives(spark, str(tmp_path / "all")).collect()
 
     page_of = {row.record_id: row.page_id for row in found}
-    assert Counter((r.page_id, r.record_type, page_of.get(r.refers_to_record), r.payload) for r in found) == {
+    described = Counter(
+        (row.page_id, row.record_type, page_of.get(row.refers_to_record), row.payload)
+        for row in found
+    )
+    assert described == {
         (1, "revisit", 3, b""): 1,
         (None, "revisit", 3, b""): 1,
         (3, "response", None, b"same"): 1,
@@ -81,7 +87,8 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     assert plain.count(b"WARC-Type: ") == len(rows)
 
     write_archives(pages.where("html = 'same'"), str(tmp_path / "small"), min_revisit_bytes=5)
-    assert read_archives(spark, str(tmp_path / "small")).where("record_type = 'response'").count() == 3
+    small = read_archives(spark, str(tmp_path / "small"))
+    assert small.where("record_type = 'response'").count() == 3
     write_archives(pages.limit(0), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
 
@@ -95,5 +102,5 @@ def test_gaps_are_quarantined_whether_a_file_is_fetched_or_streamed(
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a b%20.warc.gz").write_bytes(first + second[:50] + third)
     records, gaps = salvage_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert [row.payload for row in records.orderBy("offset").collect()] == [PAYLOADS[0], PAYLOADS[2]]
+    assert [row.payload for row in records.orderBy("offset").collect()] == PAYLOADS[:3:2]
     assert [(gap.offset, gap.length) for gap in gaps.collect()] == [(len(first), 50)]

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from chatledger.llm.tokenizing import Memo, split_chunks
 from chatledger.llm.words import Words, by_slices, over_windows
 
-TEXTS = st.lists(st.text("ab é\t\n\x00\x1c ", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("ab é\t\n\x00\x1c\u00a0", max_size=60), max_size=6)
 
 
 @given(TEXTS)
