@@ -29,7 +29,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 35 words or more that still repeat; a document left without words goes."""
+    """Cut the runs of 35 words or more that still repeat; a document left without words goes."""
     cut = remove_repeated_spans(_wrapped(docs))
     changed = F.col("n_removed") > 0
     return _rewritten(cut.where(~changed | F.col("text").rlike(r"\S")))
