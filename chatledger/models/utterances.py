@@ -25,8 +25,6 @@ from chatledger.reports.exchanges import pair_exchanges
 from chatledger.runtime import Scratch
 
 HASHED_FEATURES = 2**14
-# The classifier travels to every task, so with very many intents it gets fewer features: 64 MB.
-MAX_WEIGHTS = 2**23
 UTTERANCES_PER_TASK = 20_000
 
 
@@ -37,8 +35,14 @@ def tokens(folded: Column) -> Column:
     return F.concat(F.split(folded, " "), trigrams)
 
 
-def suggest_intents(scratch: Scratch, logs: DataFrame, train_before: datetime) -> DataFrame:
-    """The likeliest intent of each exchange from a time on, by naive Bayes over earlier ones."""
+def suggest_intents(
+    scratch: Scratch, logs: DataFrame, train_before: datetime, features: int = HASHED_FEATURES
+) -> DataFrame:
+    """The likeliest intent of each exchange from a time on, by naive Bayes over earlier ones.
+
+    Tokens are hashed to `features` places whatever the data. The model goes to every task and takes
+    eight bytes per feature and intent: by default 128 KB for each intent.
+    """
     trains = F.col("is_earlier") & ~F.col("is_fallback")
     exchanges, seen = scratch.keep_and_measure(
         pair_exchanges(logs)
@@ -51,10 +55,10 @@ def suggest_intents(scratch: Scratch, logs: DataFrame, train_before: datetime) -
             (F.col("asked_at") < as_utc(train_before)).alias("is_earlier"),
             fold(F.col("utterance")).alias("utterance"),
         ),
-        intents=F.approx_count_distinct(F.when(trains, F.col("intent"))),
+        examples=F.count_if(trains),
     )
     scored = exchanges.where(~F.col("is_earlier"))
-    if seen["intents"]:
+    if seen["examples"]:
         examples = _with_tokens(exchanges.where(trains).groupBy("utterance", "intent").count())
         stages = [
             StringIndexer(
@@ -63,7 +67,7 @@ def suggest_intents(scratch: Scratch, logs: DataFrame, train_before: datetime) -
                 stringOrderType="alphabetAsc",
                 handleInvalid="keep",
             ),
-            _hashed(min(HASHED_FEATURES, MAX_WEIGHTS // seen["intents"] + 1)),
+            _hashed(features),
             # Unit length keeps one pasted page from outweighing a hundred short questions.
             Normalizer(inputCol="counts", outputCol="features"),
             NaiveBayes(smoothing=0.001, weightCol="count"),

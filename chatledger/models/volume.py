@@ -12,30 +12,36 @@ DAY_HOURS, WEEK_HOURS = 24, 168
 
 # From about this many conversations on, an hour of the week's own record outweighs the rhythm.
 RHYTHM_WEIGHT = 50
+HALF_LIFE_WEEKS = 26
 
 
-def forecast_week(summaries: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
+def forecast_week(
+    summaries: DataFrame, start: datetime, half_life_weeks: int = HALF_LIFE_WEEKS
+) -> DataFrame:
     """The `forecast` and `actual` number of conversations in each of the 168 hours from `start`.
 
     The rhythm is the mean of the hour of day times a factor for the day of the week. Each hour's
-    own history then corrects it, the more the busier the bot is.
+    own history then corrects it, the more the busier the bot is. All history counts, and a week's
+    weight halves with every `half_life_weeks` of its age.
     """
+    decay = F.lit(0.5 ** (1 / half_life_weeks))
     origin = int(as_utc(start).timestamp())
     hour, slot = F.col("hour"), F.col("slot")
     starts = (
         summaries.dropna(subset=["record_key", "timestamp"])
         .groupBy("record_key")
         .agg(F.floor((F.unix_seconds(F.min("timestamp")) - origin) / HOUR).alias("hour"))
-        .where(hour.between(-history_weeks * WEEK_HOURS, WEEK_HOURS - 1))
+        .where(hour < WEEK_HOURS)
         .select("hour", F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot"))
     )
+    weight = F.when(hour < 0, decay ** F.floor((-1 - hour) / WEEK_HOURS)).otherwise(0.0)
     every_slot = summaries.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("slot")
     slots = (
         starts.unionByName(every_slot, allowMissingColumns=True)
         .groupBy("slot")
         .agg(
             F.count_if(hour >= 0).alias("actual"),
-            F.count_if(hour < 0).alias("seen"),
+            F.sum(weight).alias("seen"),
             F.least(F.min(hour), F.lit(0)).alias("earliest"),
         )
     )
@@ -49,8 +55,9 @@ def forecast_week(summaries: DataFrame, start: datetime, history_weeks: int = 8)
     day_factor = or_else(F.try_divide(rate(F.floor(slot / DAY_HOURS)), rate()), 1.0)
     rhythm = F.coalesce(rate(slot % DAY_HOURS), rate(), F.lit(0.0)) * day_factor
     surprise = (F.col("seen") + RHYTHM_WEIGHT) / (F.col("rhythm") * F.col("weeks") + RHYTHM_WEIGHT)
+    weeks = (1 - decay ** F.floor((history_hours + slot) / WEEK_HOURS)) / (1 - decay)
     return (
-        slots.withColumn("weeks", F.floor((history_hours + slot) / WEEK_HOURS))
+        slots.withColumn("weeks", weeks)
         .withColumn("rhythm", rhythm)
         .select(
             F.timestamp_seconds(origin + slot * HOUR).alias("hour_start"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,10 +137,14 @@ def predict_csat(
 
 
 def suggest_fallback_intents(
-    spark: SparkSession, data_dir: str, train_before: datetime = LOGS_TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = LOGS_TRAIN_BEFORE,
+    features: int = utterances.HASHED_FEATURES,
 ) -> DataFrame:
     """The nearest known intent for recent utterances, including those the bot missed."""
-    return utterances.suggest_intents(Scratch(spark), _logs(spark, data_dir), train_before)
+    suggest = partial(utterances.suggest_intents, train_before=train_before, features=features)
+    return _result_of(suggest, _logs(spark, data_dir))
 
 
 def fallback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +153,13 @@ def fallback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_hourly_volume(
-    spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = FORECAST_FROM,
+    half_life_weeks: int = volume.HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """A week of hourly conversation volume, forecast and actual."""
-    return volume.forecast_week(_summaries(spark, data_dir), start)
+    return volume.forecast_week(_summaries(spark, data_dir), start, half_life_weeks)
 
 
 def _result_of(work: Callable[[Scratch, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:

@@ -182,6 +182,28 @@ def test_the_forecast_does_not_see_its_own_week(spark):
     assert forecast(0) == [0] * 168
 
 
+def test_history_of_any_age_moves_the_forecast(spark):
+    def first_hour(*weeks_ago):
+        starts = enumerate(moment(-weeks * 7 * 86_400) for weeks in weeks_ago)
+        rows = [{"record_key": str(key), "timestamp": start} for key, start in starts]
+        return min(rows_of(volume.forecast_week(frame(spark, rows, SUMMARY), START)))[2]
+
+    assert 0 < first_hour(60) < first_hour(60, 60) < first_hour(60, 9) < first_hour(60, 1)
+
+
+def test_the_number_of_features_does_not_follow_the_number_of_intents(spark, scratch, monkeypatch):
+    sizes, hashed = [], utterances._hashed
+    monkeypatch.setattr(utterances, "_hashed", lambda size: sizes.append(size) or hashed(64))
+    turns = ({"message": "a"}, {"intent": "a"})
+    rows = [
+        log_row(request_id=str(n), **{name: f"{text}{n}" for name, text in turn.items()})
+        for n in range(600)
+        for turn in turns
+    ]
+    utterances.suggest_intents(scratch, parsed_logs(spark, rows), moment(1))
+    assert sizes == [utterances.HASHED_FEATURES]
+
+
 @pytest.mark.parametrize("data_set", ["large", "odd"])
 def test_the_chain_satisfies_its_equations(request, spark, data_set):
     data_dir = request.getfixturevalue(data_set)
