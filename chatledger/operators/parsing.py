@@ -73,14 +73,16 @@ def _with_json_objects(rows: DataFrame, **texts_and_schemas: tuple[Column, str])
     """Add a struct per (text, schema) that is null unless the text is one strict JSON object.
 
     Spark's parsers stop at the first closing brace and ignore the rest. Parsing the text as the
-    first of two array elements makes them read all of it.
+    first of two array elements makes them read all of it. The second holds the text's own hash,
+    which a text that closes the array by itself cannot supply.
     """
     pairs, objects = {}, {}
     for name, (text, schema) in texts_and_schemas.items():
-        pair = f"{name}_pair"
-        parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-        pairs[pair] = parsed.try_cast(f"array<struct<{schema}>>")
-        objects[name] = F.expr(f"if(size({pair}) = 2 AND {pair}[1] IS NULL, {pair}[0], NULL)")
+        pair, seal = f"{name}_pair", F.xxhash64(text)
+        sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+        pairs[pair] = F.try_parse_json(sealed).try_cast(f"array<struct<{schema}, _seal: variant>>")
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1)["_seal"].try_cast("bigint") == seal)
+        objects[name] = F.when(is_whole, F.get(pair, 0))
     return with_columns_once(rows.withColumns(pairs), **objects).drop(*pairs)
 
 
