@@ -1,6 +1,6 @@
 """How conversations move from one of the bot's answers to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import event_second, instant
@@ -11,7 +11,7 @@ from chatledger.operators.ranking import top
 from chatledger.runtime import Scratch
 
 PATH_SEPARATOR = " > "
-LONG_PATH_STEPS = 1_000
+STRETCH_ANSWERS = 10_000
 
 
 def answers(logs: DataFrame) -> DataFrame:
@@ -88,43 +88,58 @@ def intent_transitions(logs: DataFrame) -> DataFrame:
     )
 
 
-def top_intent_paths(
-    scratch: Scratch, logs: DataFrame, limit: int = 50, long_path: int = LONG_PATH_STEPS
-) -> DataFrame:
+def top_intent_paths(scratch: Scratch, logs: DataFrame, limit: int = 50) -> DataFrame:
     """The whole journeys that most sessions share, with their mean rating.
 
-    A path is spelled out only if it might be shared. A long one cannot be unless another session
-    has the same length and the same checksum, which rules out the busiest sessions unread.
+    Sessions are counted by a digest of their path. Only the paths that can reach the list are then
+    spelled out, each from one session, so no task gathers the answers of a busy one.
     """
-    marked = scratch.keep(
-        along_answers(
-            logs, position=timeline.position(), before=timeline.previous(F.col("intent"))
-        ).select("session", "position", "intent", "before", "feedback_score")
-    )
-    is_step = ~F.col("intent").eqNullSafe(F.col("before"))
-    one_of_a_kind = (
-        marked.where(is_step)
-        .groupBy("session")
-        .agg(
-            F.count("*").alias("steps"),
-            F.sum(F.hash("before", "intent").cast("decimal(10)")).alias("checksum"),
-        )
-        .where(F.col("steps") > long_path)
-        .groupBy("steps", "checksum")
-        .agg(F.min("session").alias("session"), F.count("*").alias("sessions"))
-        .where(F.col("sessions") == 1)
-    )
-    steps = F.sort_array(F.collect_list(F.when(is_step, F.struct("position", "intent"))))
-    rated_at = F.when(F.col("feedback_score") > 0, F.col("position"))
+    intent = F.col("intent")
+    is_step = ~intent.eqNullSafe(F.col("before"))
+    marked = along_answers(logs, position=timeline.position(), before=timeline.previous(intent))
+    step = F.when(is_step, intent).alias("step")
+    marked = scratch.keep(marked.select("session", "position", step, "feedback_score"))
+    contenders = path_contenders(scratch, marked, limit)
+    hashes = contenders.select(F.xxhash64("session").alias("hash"))
+    steps = F.sort_array(F.collect_list(F.struct("position", "step")))
     paths = (
-        marked.join(scratch.keep(one_of_a_kind.select("session")), "session", "left_anti")
+        marked.where(F.col("step").isNotNull())
+        .join(hashes, F.xxhash64("session") == F.col("hash"), "left_semi")
         .groupBy("session")
+        .agg(F.array_join(steps["step"], PATH_SEPARATOR).alias("intent_path"))
+        .join(contenders, "session")
+        .select("intent_path", "sessions", "mean_csat")
+    )
+    return top(paths, limit, F.desc("sessions"), F.asc("intent_path"))
+
+
+def path_contenders(scratch: Scratch, marked: DataFrame, limit: int) -> DataFrame:
+    """One `session` for each shared path that is as common as the `limit`-th, with its totals.
+
+    The digest combines a hash of every character of the path's text and its place there, so it
+    follows the order and yet is added up map-side.
+    """
+    text, position = F.concat("step", F.lit(PATH_SEPARATOR)), F.col("position")
+    in_order = timeline.Timeline(["session"], F.floor(position / STRETCH_ANSWERS), ["position"])
+    placed = in_order.annotate(marked, place=timeline.sum_before(F.length(text)))
+
+    def digest(seed: int) -> Column:
+        hashes = F.transform(
+            F.split(text, ""), lambda char, at: F.xxhash64(F.lit(seed), F.col("place") + at, char)
+        )
+        return F.bit_xor(F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
+
+    rating = F.max_by("feedback_score", F.when(F.col("feedback_score") > 0, position))
+    shared = scratch.keep(
+        placed.groupBy("session")
+        .agg(F.array(digest(1), digest(2)).alias("digest"), rating.alias("rating"))
+        .groupBy("digest")
         .agg(
-            F.array_join(steps["intent"], PATH_SEPARATOR).alias("intent_path"),
-            F.max_by("feedback_score", rated_at).alias("rating"),
+            F.min("session").alias("session"),
+            F.count("*").alias("sessions"),
+            F.avg("rating").alias("mean_csat"),
         )
-        .groupBy("intent_path")
-        .agg(F.count("*").alias("sessions"), F.avg("rating").alias("mean_csat"))
         .where(F.col("sessions") > 1)
     )
-    return top(paths, limit, F.desc("sessions"), F.asc("intent_path"))
+    least = shared.orderBy(F.desc("sessions")).limit(limit).agg(F.min("sessions")).head()[0]
+    return shared.where(F.col("sessions") >= (least or 0))

@@ -61,6 +61,6 @@ def test_a_long_path_is_ranked_if_it_is_shared(spark, scratch):
         ],
     )
     assert_same_rows(
-        top_intent_paths(scratch, logs, long_path=2),
+        top_intent_paths(scratch, logs),
         [(1, "a > b", 2, None), (2, "a > b > c > a > b", 2, None)],
     )
