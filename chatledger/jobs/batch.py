@@ -79,7 +79,7 @@ def run_batch(
     intake = take_in(scratch, lines, outputs, load, rules, strict)
     logs = as_parsed(intake.logs, rules)
     published, considered = build_in_scope(builder, logs, BY_SESSION, scope)
-    outputs.publish(scratch, published, JOB, load)
+    outputs.publish(scratch, published, JOB, load, repeatable=bool(run_name))
     return Run(published, considered, intake.counts)
 
 

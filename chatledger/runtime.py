@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from threading import Thread
 from typing import Any, Self
 
@@ -37,9 +38,9 @@ class Scratch:
     removed on exit; otherwise it stays, for results that are read after the job has returned.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self._folder = f"{shared_folder(spark)}/chatledger-{uuid.uuid4().hex}"
+        self._folder = f"{parent or shared_folder(spark)}/chatledger-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         """A location inside the folder."""
@@ -62,12 +63,16 @@ class Scratch:
         kept = self.keep(rows.observe(observation, *named))
         return kept, _observed(observation) or kept.agg(*named).head().asDict()
 
+    def remove(self) -> None:
+        """Remove the folder, which this object named and nothing else has written to."""
+        file_system, folder = _resolve(self.spark, self._folder)
+        file_system.delete(folder, True)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, folder = _resolve(self.spark, self._folder)
-        file_system.delete(folder, True)
+        self.remove()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -95,6 +100,28 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, draft = _resolve(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, f"{path}.draft", path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not in use."""
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.rename(resolved, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as the absolute, percent-encoded URI by which Spark reports its files."""
     file_system, resolved = _resolve(spark, path)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatledger.runtime import Scratch
@@ -27,9 +28,16 @@ class CatalogTable:
             rows.write.saveAsTable(self.name)
 
     def insert_missing(self, scratch: Scratch, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks."""
-        missing = rows.select(self.key).distinct()
+        """Add the rows whose key the table lacks.
+
+        A key holds its conversation's start, so only the time range of `rows` is searched for it.
+        """
+        rows, time = conform(rows, self.schema), F.col("timestamp")
         if self.spark.catalog.tableExists(self.name):
-            stored = self.spark.table(self.name).select(self.key).distinct()
-            missing = missing.join(stored, self.key, "left_anti")
-        self.append(rows.join(scratch.keep(missing), self.key, "left_semi"))
+            bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).head()
+            first, last = (F.timestamp_micros(F.lit(each).cast("bigint")) for each in bounds)
+            nearby = self.spark.table(self.name).where(time.between(first, last) | time.isNull())
+            stored, keys = (each.select(self.key).distinct() for each in (nearby, rows))
+            missing = scratch.keep(keys.join(stored, self.key, "left_anti"))
+            rows = rows.join(missing, self.key, "left_semi")
+        self.append(rows)

@@ -27,7 +27,7 @@ class Records(NamedTuple):
     lines: DataFrame
 
 
-def start_day(key: str) -> Column:
+def start_day(key: Column | str) -> Column:
     """The day in a record key. A summary and all of its lines are stored under that day."""
     day = F.substring(F.substring_index(key, "_", -1), 1, len("2024-01-01")).try_cast("date")
     return or_else(day.cast("string"), UNDATED)
@@ -45,7 +45,7 @@ class Outputs:
     `warehouse`, `exports` and `rejects` are folders; `rejects` defaults to the warehouse. The
     transcript table has no position column, so `numbered_lines` adds a copy that has. `catalog`
     names a database whose two tables get the records too. Those can only be appended to, so a
-    replayed micro-batch reaches them twice.
+    load that may be written again gives them just the conversations that they lack.
     """
 
     spark: SparkSession
@@ -90,19 +90,29 @@ class Outputs:
         if self.rejects or self.warehouse:
             self.rejects_table(name, rows.schema).append(rows, load)
 
-    def append(self, records: Records, load: str) -> None:
-        """Add the records everywhere. Appending a load again leaves the folders as they are."""
+    def append(self, records: Records, load: str, repeatable: bool = True) -> None:
+        """Add the records everywhere. Appending a `repeatable` load again changes nothing."""
+
+        def to_catalog(table: CatalogTable, rows: DataFrame) -> None:
+            if not repeatable:
+                table.append(rows)
+                return
+            with Scratch(self.spark) as scratch:
+                table.insert_missing(scratch, rows)
+
         together(
             self.spark,
             *(partial(table.append, rows, load) for table, rows in self._to_folders(records)),
-            *(partial(table.append, rows) for table, rows in self._to_catalog(records)),
+            *(partial(to_catalog, table, rows) for table, rows in self._to_catalog(records)),
         )
 
-    def publish(self, scratch: Scratch, records: Records, job: str, load: str) -> None:
+    def publish(
+        self, scratch: Scratch, records: Records, job: str, load: str, repeatable: bool
+    ) -> None:
         """Append to the tables, and overwrite any earlier export of the same conversations."""
         together(
             self.spark,
-            lambda: dataclasses.replace(self, exports=None).append(records, load),
+            lambda: dataclasses.replace(self, exports=None).append(records, load, repeatable),
             *(partial(csv.replace, scratch, rows, job) for csv, rows in self._to_exports(records)),
         )
 

@@ -3,6 +3,10 @@
 The period lets merges and upserts list and read only the days concerned. The load names the write
 that added the rows: writing the same load again replaces it, which makes a replayed micro-batch
 harmless and lets a stream and a backfill add to one table at the same time.
+
+An upsert first stores the new content of the partitions concerned, in `_rewrites`, and commits that
+with a marker. Only then are they overwritten. If it is killed before the marker, nothing has
+changed; if after, the next upsert finishes its work.
 """
 
 import re
@@ -10,6 +14,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatledger.functions.times import utc_day
-from chatledger.runtime import Scratch, children, exists
+from chatledger.runtime import Scratch, children, exists, read_note, rename, together, write_note
 from chatledger.schemas import TEXT, TIME, conform, layout
 from chatledger.sinks import csv_files
 
@@ -28,6 +33,7 @@ LINES_KEPT_TOGETHER = 100_000
 MAX_CSV_TASKS = 60_000
 
 _PLAIN_NAME = "[A-Za-z0-9_.+-]+"
+_REWRITES, _NEW_ROWS, _COMMITTED, _FINISHED = "_rewrites", "rows", "committed", "finished"
 
 
 def new_load(job: str) -> str:
@@ -112,6 +118,7 @@ class Table:
         """
         touched = []
         if self.exists():
+            self.recover()
             keys = keys or Keys.of(scratch, rows, self.key, self.period)
             stored = self._scan(keys.periods)
             if keys.loads is not None:
@@ -123,13 +130,49 @@ class Table:
 
         stored = stored.where(_partition().isin(touched))
         arriving = self._placed(rows).join(homes, self.key, "left").fillna({LOAD: new_load(job)})
-        filled = self._by_keys(stored, keys, "left_anti").select(_partition())
-        filled = filled.union(arriving.select(_partition())).distinct()
-        emptied = set(touched) - {partition for (partition,) in filled.collect()}
-        self._write(self._by_keys(self._rows(stored), keys, "left_anti").unionByName(arriving))
+        staying = self._by_keys(self._rows(stored), keys, "left_anti")
+        self._rewrite(staying.unionByName(arriving), touched)
+
+    def refile(self, scratch: Scratch, rows: DataFrame, load: str) -> None:
+        """Like `replace`, for keys whose period changes: `rows` join that period's `load`.
+
+        A key that keeps changing thus leaves its old partition once, which then lies still.
+        """
+        self.recover()
+        stored, keys = self._scan(None), Keys.of(scratch, rows, self.key, self.period)
+        _, left = self._homes(scratch, stored, keys)
+        joined = F.col(PERIOD).isin(keys.periods) & (F.col(LOAD) == load)
+        stored = stored.where(_partition().isin(left) | joined)
+        staying = self._by_keys(self._rows(stored), keys, "left_anti")
+        self._rewrite(staying.unionByName(self._placed(rows).withColumn(LOAD, F.lit(load))), left)
+
+    def recover(self) -> None:
+        """Finish an upsert that was killed. Call this before reading rows that are to change."""
+        for folder in children(self.spark, f"{self.path}/{_REWRITES}", "*"):
+            if exists(self.spark, f"{folder}/{_COMMITTED}"):
+                self._swap(folder)
+
+    def _rewrite(self, rows: DataFrame, partitions: list[str]) -> None:
+        """Make `rows` the whole content of their own partitions and of the given ones."""
+        staged = Scratch(self.spark, f"{self.path}/{_REWRITES}")
+        rows.write.parquet(staged.path(_NEW_ROWS))
+        write_note(self.spark, staged.path(_COMMITTED), "\n".join(partitions))
+        self._swap(staged.path(""))
+        staged.remove()
+
+    def _swap(self, staged: str) -> None:
+        rows = self.spark.read.parquet(f"{staged}/{_NEW_ROWS}")
+        filled, _ = together(
+            self.spark, rows.select(_partition()).distinct().collect, lambda: self._write(rows)
+        )
         # A dynamic overwrite passes over the partitions for which it has no row.
-        for partition in sorted(emptied):
-            self._writer(_no_rows(self.spark, self.schema)).save(f"{self.path}/{partition}")
+        emptied = set(read_note(self.spark, f"{staged}/{_COMMITTED}").split())
+        emptied -= {partition for (partition,) in filled}
+        together(self.spark, *(partial(self._empty, partition) for partition in emptied))
+        rename(self.spark, f"{staged}/{_COMMITTED}", f"{staged}/{_FINISHED}")
+
+    def _empty(self, partition: str) -> None:
+        self._writer(_no_rows(self.spark, self.schema)).save(f"{self.path}/{_checked(partition)}")
 
     def _homes(
         self, scratch: Scratch, stored: DataFrame, keys: Keys
@@ -140,10 +183,7 @@ class Table:
         places, seen = scratch.keep_and_measure(
             places.withColumn("is_home", is_home), partitions=F.collect_set(_partition())
         )
-        for partition in seen["partitions"]:
-            if not re.fullmatch(f"{PERIOD}={_PLAIN_NAME}/{LOAD}={_PLAIN_NAME}", partition):
-                raise ValueError(f"will not rewrite the oddly named partition {partition!r}")
-        return places.where("is_home").select(self.key, LOAD), seen["partitions"]
+        return places.where("is_home").select(self.key, LOAD), [*map(_checked, seen["partitions"])]
 
     def _by_keys(self, rows: DataFrame, keys: Keys, how: str) -> DataFrame:
         return rows.join(keys.values.toDF("_key"), F.col(self.key).eqNullSafe(F.col("_key")), how)
@@ -214,6 +254,12 @@ def _partition() -> Column:
     return F.concat(F.lit(f"{PERIOD}="), PERIOD, F.lit(f"/{LOAD}="), LOAD)
 
 
+def _checked(partition: str) -> str:
+    if not re.fullmatch(f"{PERIOD}={_PLAIN_NAME}/{LOAD}={_PLAIN_NAME}", partition):
+        raise ValueError(f"will not rewrite the oddly named partition {partition!r}")
+    return partition
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls)

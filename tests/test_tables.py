@@ -1,6 +1,7 @@
 from pathlib import Path
 from threading import Event
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import Observation
@@ -10,6 +11,7 @@ from chatledger.runtime import Scratch, shared_folder, together
 from chatledger.schemas import COUNT, TEXT, layout
 from chatledger.sinks.tables import CsvTable, Keys, Table
 from tests.compare import assert_same_rows
+from tests.faults import Crash
 from tests.made_up import frame, snapshot
 
 ROW = layout(key=TEXT, value=COUNT)
@@ -66,6 +68,22 @@ def test_replace_can_retire_a_key_without_new_rows(spark, scratch, table):
     assert_same_rows(content(table), [("b1", 1)])
 
 
+def test_an_upsert_killed_in_the_middle_of_a_swap_is_completed_by_a_rerun(spark, scratch, table):
+    def lose_partition(*_):
+        table._empty("period=a/load=one")
+        raise Crash
+
+    table.append(frame(spark, [("a1", 1), ("a2", 1), ("b1", 1)], ROW), "one")
+    changes = frame(spark, [("a1", 2), ("b1", 2)], ROW)
+    with mock.patch.object(Table, "_write", lose_partition), pytest.raises(Crash):
+        table.replace(scratch, changes, "job")
+    assert_same_rows(content(table), [("b1", 1)])
+    table.replace(scratch, changes, "job")
+    table.replace(scratch, frame(spark, [("a1", 3)], ROW), "job")
+    table.recover()
+    assert_same_rows(content(table), [("a1", 3), ("a2", 1), ("b1", 2)])
+
+
 def test_replace_never_follows_a_partition_name_out_of_the_table(spark, scratch, table):
     stored = frame(spark, [("a1", 1)], ROW)
     table.append(stored, "x/../../..")
