@@ -1,8 +1,9 @@
 """Merging many small CSV exports into one ordered batch per family."""
 
 import logging
+import re
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -12,17 +13,25 @@ from pyspark.sql import functions as F
 from chatledger.functions.text import contains_past_start
 from chatledger.runtime import Scratch, together
 from chatledger.sinks.csv_files import DIALECT, printed
+from chatledger.sinks.outputs import Outputs, start_day
+from chatledger.sinks.tables import PERIOD, new_load
 from chatledger.sources.exports import (
     FAMILIES,
     LAYOUTS,
     SOURCE_ORDER,
     ExportFiles,
+    Reading,
     in_family,
     parse_records,
 )
 
 log = logging.getLogger(__name__)
 
+JOB = "compact"
+UNREADABLE_EXPORTS, NOT_CSV = "unreadable_exports", "not_csv"
+
+_WHOLE_KEY = re.compile(r"(?s).*_\d{4}-\d\d-\d\dT[0-9:.]+Z")
+
 
 class NothingToCompactError(ValueError):
     """One of the two families has no file that matches the pattern."""
@@ -59,39 +68,63 @@ def compact(files: ExportFiles, pattern: str, root: str) -> Batches:
 
     Rows follow the order of their source paths and, within a file, keep their order; the batch's
     part files continue one another. A rerun replaces the batch, and the sources are left alone.
+    Files that are not CSV are listed in the table `unreadable_exports` of `root`.
     """
     counts = count_files(files.names, [pattern]).collect()
     tally = ", ".join(f"{row.matched} of {row.found} in {row.family}" for row in counts)
     if not all(row.may_compact for row in counts):
         raise NothingToCompactError(f"files that match {pattern!r}: {tally}")
     log.info("compacting %s", tally)
+    spark = files.names.sparkSession
+    readings = together(spark, *(partial(files.read, _selects(each, pattern)) for each in FAMILIES))
     selected = [
-        parse_records(files.records(_selects(family, pattern)).orderBy(*SOURCE_ORDER), schema)
-        for family, schema in LAYOUTS.items()
+        parse_records(reading.records.orderBy(*SOURCE_ORDER), schema)
+        for reading, schema in zip(readings, LAYOUTS.values(), strict=True)
     ]
-    return _write_batches(selected, pattern, root)
+    return _write_batches(selected, readings, pattern, root)
 
 
 def compact_by_key(scratch: Scratch, files: ExportFiles, pattern: str, root: str) -> Batches:
     """Like `compact`, for the rows whose record key contains `pattern`.
 
     The files that the jobs here write hold many conversations, and their paths name only the day.
+    A whole key names it too, so then only that day and older files of the key's name are opened.
     """
-    selected = []
+    selected, readings = [], []
     for family, schema in LAYOUTS.items():
-        matching = files.rows(family).where(F.col(schema.names[0]).contains(pattern))
+        readings.append(reading := files.read(_may_hold(family, pattern)))
+        rows = parse_records(reading.records, schema)
+        matching = rows.where(F.col(schema.names[0]).contains(pattern))
         kept, seen = scratch.keep_and_measure(matching, found=F.count("*"))
         if not seen["found"]:
             raise NothingToCompactError(f"no key in {family} matches {pattern!r}")
         selected.append(kept.orderBy(*SOURCE_ORDER))
-    return _write_batches(selected, pattern, root)
+    return _write_batches(selected, readings, pattern, root)
+
+
+def report_unreadable(readings: Sequence[Reading], outputs: Outputs, job: str) -> None:
+    """Quarantine the names of the files that gave no records because they are not CSV."""
+    files = reduce(lambda a, b: a.union(b), (reading.unreadable for reading in readings))
+    if count := files.count():
+        log.warning("export files that are not CSV, and were left out: %d", count)
+        files = files.withColumn("reject_reason", F.lit(NOT_CSV))
+        outputs.quarantine(UNREADABLE_EXPORTS, files, new_load(job))
+
+
+def _may_hold(family: str, pattern: str) -> Column:
+    if not _WHOLE_KEY.fullmatch(pattern):
+        return in_family(family)
+    day = F.concat(F.lit(f"{family}/{PERIOD}="), start_day(F.lit(pattern)), F.lit("/"))
+    return F.col("file_path").startswith(day) | _selects(family, pattern)
 
 
 def _selects(family: str, pattern: str) -> Column:
     return in_family(family) & contains_past_start(F.col("file_path"), pattern)
 
 
-def _write_batches(selected: list[DataFrame], pattern: str, root: str) -> Batches:
+def _write_batches(
+    selected: list[DataFrame], readings: list[Reading], pattern: str, root: str
+) -> Batches:
     def write(ordered: DataFrame, folder: str) -> None:
         rows = ordered.drop(*SOURCE_ORDER)
         rows.select(printed(rows.schema)).write.mode("overwrite").options(**DIALECT).csv(folder)
@@ -100,5 +133,6 @@ def _write_batches(selected: list[DataFrame], pattern: str, root: str) -> Batche
     name = quote(pattern, safe="")
     batches = Batches(f"{root}/analytics_batch_{name}", f"{root}/conversations_batch_{name}")
     writes = (partial(write, *pair) for pair in zip(selected, batches, strict=True))
-    together(selected[0].sparkSession, *writes)
+    spark = selected[0].sparkSession
+    together(spark, *writes, lambda: report_unreadable(readings, Outputs(spark, rejects=root), JOB))
     return batches

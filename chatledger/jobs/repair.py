@@ -1,20 +1,23 @@
-"""Repairing the warehouse after reruns and failed inserts."""
+"""Repairing the warehouse after reruns and failed inserts, and merging its small loads."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger import vocabulary as words
+from chatledger.functions.times import as_utc
+from chatledger.jobs.compaction import report_unreadable
 from chatledger.operators.versions import dedupe_lines, dedupe_summaries
-from chatledger.runtime import Scratch, together
-from chatledger.schemas import SUMMARY_CSV
+from chatledger.runtime import Scratch, qualified, together
+from chatledger.schemas import SUMMARY_CSV, TRANSCRIPT_CSV
 from chatledger.sinks.outputs import Outputs, Records
-from chatledger.sinks.tables import Keys, Table, new_load
-from chatledger.sources.exports import SOURCE_ORDER, ExportFiles
+from chatledger.sinks.tables import PERIOD, Keys, Table, new_load
+from chatledger.sources.exports import FAMILIES, SOURCE_ORDER, ExportFiles, in_family, parse_records
 
 NULL_KEY = "null_key"
 KEYLESS_SUMMARIES = "keyless_summaries"
 KEYLESS_LINES = "keyless_lines"
-DEDUPE, RESTORE = "dedupe", "restore"
+DEDUPE, RESTORE, MERGED = "dedupe", "restore", "merged"
 
 
 def clean_summaries(scratch: Scratch, stored: DataFrame, target: Outputs) -> DataFrame:
@@ -34,18 +37,38 @@ def clean_lines(scratch: Scratch, stored: DataFrame, target: Outputs) -> DataFra
 def restore(scratch: Scratch, files: ExportFiles, warehouse: str) -> None:
     """Insert the exported summaries and lines whose keys the warehouse's tables lack.
 
-    Of several exported summaries with one key, the first in source order is taken.
+    Of several exported summaries with one key, the first in source order is taken. Files that are
+    not CSV are listed in the warehouse's table `unreadable_exports`.
     """
+    outputs = Outputs(scratch.spark, warehouse)
+    of_summaries, of_lines = readings = [files.read(in_family(family)) for family in FAMILIES]
     first = F.min_by(F.struct(SUMMARY_CSV.names), F.struct(*SOURCE_ORDER))
     summaries = (
-        files.rows(words.SUMMARIES)
+        parse_records(of_summaries.records, SUMMARY_CSV)
         .groupBy("record_key")
         .agg(first.alias("summary"))
         .select("summary.*")
     )
-    lines = files.rows(words.TRANSCRIPTS).drop(*SOURCE_ORDER)
-    exported = together(scratch.spark, lambda: scratch.keep(summaries), lambda: scratch.keep(lines))
-    Outputs(scratch.spark, warehouse).insert_missing(scratch, Records(*exported), RESTORE)
+    lines = parse_records(of_lines.records, TRANSCRIPT_CSV).drop(*SOURCE_ORDER)
+    *exported, _ = together(
+        scratch.spark,
+        lambda: scratch.keep(summaries),
+        lambda: scratch.keep(lines),
+        lambda: report_unreadable(readings, outputs, RESTORE),
+    )
+    outputs.insert_missing(scratch, Records(*exported), RESTORE)
+
+
+def merge_finished_days(source: Table, target: Table, cutoff: datetime) -> None:
+    """Copy each day that has ended by `cutoff` into `target` as a single load.
+
+    A stream adds a load with every batch, and reports over months read the copy far faster. The
+    source is left as it is, so it still takes replays; a rerun brings the copy up to date.
+    """
+    if qualified(source.spark, source.path) == qualified(target.spark, target.path):
+        raise ValueError("the merged days need a table of their own")
+    ended = F.col(PERIOD).try_cast("date") < as_utc(cutoff).astimezone(UTC).date()
+    target.append(source.read().where(ended), MERGED)
 
 
 def _store_cleaned(

@@ -9,6 +9,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from chatledger.runtime import qualified
 from chatledger.sources.files import TEXT_OPTIONS, path_below
 
 LINES_PER_FILE = 200_000
+# What `unpack` puts in front of a name that it cannot use as it is, with any part number.
+_MARK = "~unpacked{}~"
 
 
 def is_log_file(path: Column) -> Column:
@@ -42,12 +45,14 @@ def follow_log_files(spark: SparkSession, root: str) -> DataFrame:
 def unpack(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write a table of `file_path`, `line_no` and `line_text` out as text files below `root`.
 
-    A long file continues in numbered siblings, so that no task has to write all of it. Names that
-    Spark would take for hidden, or that would lead out of `root`, get a `~` in front.
+    A long file continues in numbered siblings, so that no task has to write all of it. These, and
+    names that Spark would take for hidden or that would lead out of `root`, get a mark in front.
+    The readers here take it off again, and report every line under its original path.
     """
-    visible = F.regexp_replace("file_path", r"(?<![^/])(?=[._/]|\z)", "~")
+    visible = F.regexp_replace("file_path", r"(?<![^/])(?=[._/]|\z)", _MARK.format(""))
     part = F.floor((F.col("line_no") - 1) / lines_per_file)
-    numbered = F.regexp_replace(visible, F.lit(r"[^/]+\z"), F.format_string("part%d~$0", part))
+    marked = F.format_string(_MARK.format("%d") + "$0", part)
+    numbered = F.regexp_replace(visible, F.lit(r"[^/]+\z"), marked)
     (
         lines.withColumn("file_path", F.when(part == 0, visible).otherwise(numbered))
         .repartition("file_path")
@@ -61,22 +66,32 @@ def unpack(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) ->
 
 
 def _lines(scan: DataFrame, root: str) -> DataFrame:
-    file_path = path_below(scan.sparkSession, root).alias("file_path")
+    stored = path_below(scan.sparkSession, root)
+    unmarked = F.regexp_replace(stored, f"(?<![^/])({_MARK.format('-?[0-9]*')})+", "")
+    file_path = F.when(stored.contains("~"), unmarked).otherwise(stored).alias("file_path")
     return in_log_files(scan.select(file_path, F.col("value").alias("line_text")))
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uri = quote(root, safe="%/:@+=").replace("s3a://", "s3://", 1)
     file_system, base = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for path, lines in groupby(rows, itemgetter(0)):
+    for path, parts in groupby(_file_parts(batches), itemgetter(0)):
         target = posixpath.join(base, path)
         folder = posixpath.dirname(target)
         file_system.create_dir(folder)
         # A file appears whole or not at all, so a retried or speculative task does no harm.
         unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}")
         with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-            for _, line in lines:
-                stream.write(line)
+            for _, part in parts:
+                stream.write(part.as_buffer())
         file_system.move(unfinished, target)
         yield pa.record_batch({"path": [path]})
+
+
+def _file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.BinaryScalar]]:
+    """Each batch's lines of one file, joined."""
+    for batch in batches:
+        files = pc.run_end_encode(batch["file_path"])
+        bounds = pa.concat_arrays([pa.array([0], pa.int32()), files.run_ends])
+        lines = pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary()))
+        yield from zip(files.values.to_pylist(), pc.binary_join(lines, b""), strict=True)

@@ -4,6 +4,10 @@ Spark's CSV reader matches fields by position, and gives a file with quoted line
 task. Exports come in several layouts and one transcript can dwarf all others, so they are scanned
 as text here. A small file is cut into records where it is read. A large one is read in blocks by
 many tasks, and its records are put together from the lines.
+
+The rules are the same at any size. The first line is the header, after any byte-order mark. Rows
+end in LF or CRLF, and blank ones are skipped. A file with a quote that neither opens nor closes a
+field cannot be cut into records with certainty, so it gives none and is reported as unreadable.
 """
 
 from collections.abc import Callable
@@ -19,7 +23,7 @@ from chatledger.operators.timeline import Timeline, latest_before, opening, posi
 from chatledger.runtime import Scratch, exists
 from chatledger.schemas import FLAG, REAL, SUMMARY_CSV, TRANSCRIPT_CSV
 from chatledger.sources.dataset import spread
-from chatledger.sources.files import TEXT_OPTIONS, path_below
+from chatledger.sources.files import TEXT_OPTIONS, listed_files, path_below
 
 LAYOUTS = {words.SUMMARIES: SUMMARY_CSV, words.TRANSCRIPTS: TRANSCRIPT_CSV}
 FAMILIES = tuple(LAYOUTS)
@@ -32,6 +36,15 @@ LINES_PER_BLOCK = 20_000
 
 _RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_WHOLE_CSV = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\r?\z"
+
+
+class Reading(NamedTuple):
+    """Data rows as source order, `header` and `text`; and the `file_path` of what is not CSV."""
+
+    records: DataFrame
+    unreadable: DataFrame
 
 
 class ExportFiles(NamedTuple):
@@ -43,7 +56,7 @@ class ExportFiles(NamedTuple):
 
     @classmethod
     def in_folder(cls, scratch: Scratch, root: str, small_bytes: int = SMALL_FILE_BYTES) -> Self:
-        """The non-empty files of the two family folders below `root`.
+        """The files of the two family folders below `root`.
 
         What is read is kept: small files are slow to open, and a second scan of a large one might
         be split differently.
@@ -67,7 +80,7 @@ class ExportFiles(NamedTuple):
             found = large.select(file_path, block, F.col("value").alias("text")).where(wanted)
             return scratch.keep(found.withColumn("offset", F.monotonically_increasing_id()))
 
-        return cls(scan("binaryFile").select(file_path), texts, lines)
+        return cls(listed_files(scan("binaryFile"), root), texts, lines)
 
     @classmethod
     def in_table(cls, files: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> Self:
@@ -80,13 +93,19 @@ class ExportFiles(NamedTuple):
         )
         return cls(files.select("file_path"), spread(files.where(is_small)).where, lines.where)
 
-    def records(self, wanted: Column) -> DataFrame:
-        """The data rows of the files whose path is `wanted`: source order, `header` and `text`."""
-        return _cut(self.texts(wanted)).unionByName(_rejoined(self.lines(wanted)))
+    def read(self, wanted: Column) -> Reading:
+        """The files whose path is `wanted`."""
+        records, unreadable = _cut(self.texts(wanted))
+        if not (lines := self.lines(wanted)).isEmpty():
+            large = _rejoined(lines)
+            records = records.unionByName(large.records)
+            unreadable = unreadable.union(large.unreadable)
+        ended = {name: _without_return(F.col(name)) for name in ("header", "text")}
+        return Reading(records.withColumns(ended).where(F.col("text") != ""), unreadable)
 
     def rows(self, family: str) -> DataFrame:
         """All data rows of a family, typed, with their source order."""
-        return parse_records(self.records(in_family(family)), LAYOUTS[family])
+        return parse_records(self.read(in_family(family)).records, LAYOUTS[family])
 
 
 def in_family(family: str) -> Column:
@@ -108,38 +127,62 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _cut(texts: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all("file_text", F.lit(_RECORD), 0)
-    return (
-        texts.withColumns({"header": F.substring_index("file_text", "\n", 1), "block": F.lit(0)})
-        .select("file_path", "block", "header", F.posexplode(records).alias("offset", "text"))
-        .where(F.col("offset") > 0)
+def _cut(texts: DataFrame) -> Reading:
+    text, header = F.col("file_text"), F.col("header")
+    texts = texts.withColumn("file_text", _without_mark(text))
+    texts = texts.withColumns({"header": F.substring_index(text, "\n", 1), "block": F.lit(0)})
+    is_whole = header.rlike(_WHOLE_CSV) & text.rlike(_WHOLE_CSV)
+    records = F.regexp_extract_all(F.substr(text, F.length(header) + 1), F.lit(_RECORD), 0)
+    records = F.posexplode(records).alias("offset", "text")
+    return Reading(
+        texts.where(is_whole).select("file_path", "block", "header", records),
+        texts.where(~is_whole).select("file_path"),
     )
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
+def _rejoined(lines: DataFrame) -> Reading:
     """Move each file's header line into a column, and rejoin records that span several lines.
 
     A line with an odd number of quotes opens or closes a quoted line break. So a line continues a
     record if an odd number of such lines precede it, and the last of them began that record.
     """
-    place = F.struct("block", "offset")
-    toggles = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
+    place, text = F.struct("block", "offset"), F.col("text")
+    toggles = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
     marked = Timeline(["file_path"], F.col("block"), ["offset"]).annotate(
         lines,
         line_no=position(),
-        header=opening(F.col("text")),
+        header=opening(_without_mark(text)),
         toggles_before=sum_before(toggles),
         last_toggle=latest_before(F.when(toggles, place)),
     )
-    start = F.when(F.col("toggles_before") % 2 == 1, F.col("last_toggle")).otherwise(place)
+    continues, is_data = F.col("toggles_before") % 2 == 1, F.col("line_no") > 1
+    by_itself = F.concat_ws("", F.when(continues, '"'), text, F.when(continues != toggles, '"'))
+    is_sound = F.when(is_data, by_itself).otherwise(F.col("header")).rlike(_WHOLE_CSV)
+    unreadable = (
+        marked.groupBy("file_path")
+        .agg((F.bool_and(is_sound) & (F.count_if(toggles) % 2 == 0)).alias("is_whole"))
+        .where(~F.col("is_whole"))
+        .select("file_path")
+    )
+    # Joined as bytes, so that Spark deals both sides anew and is free to split a huge file.
+    excluded = unreadable.select(F.col("file_path").cast("binary").alias("excluded"))
+    readable = marked.join(excluded, F.col("file_path").cast("binary") == F.col("excluded"), "anti")
+    start = F.when(continues, F.col("last_toggle")).otherwise(place)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    return (
-        marked.where(F.col("line_no") > 1)
+    records = (
+        readable.where(is_data)
         .groupBy("file_path", start["block"].alias("block"), start["offset"].alias("offset"))
         .agg(F.first("header").alias("header"), F.array_join(parts["text"], "\n").alias("text"))
-        .where(F.col("text") != "")
     )
+    return Reading(records, unreadable)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
+
+
+def _without_return(row: Column) -> Column:
+    return F.when(row.endswith("\r"), F.left(row, F.length(row) - 1)).otherwise(row)
 
 
 def _field_text(name: str) -> Column:

@@ -1,6 +1,7 @@
 """Scanning every file below a root folder."""
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.runtime import qualified
@@ -14,9 +15,19 @@ TEXT_OPTIONS = {
 }
 
 
-def path_below(spark: SparkSession, root: str) -> Column:
+def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """The scanned file's path relative to `root`. Filters on it skip files without opening them."""
     prefix = qualified(spark, root).rstrip("/") + "/"
-    encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+    encoded = F.substr(uri, F.lit(len(prefix) + 1))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
+def listed_files(scan: DataFrame, root: str) -> DataFrame:
+    """The `file_path` of all files that Spark has listed for a scan, even empty ones, unopened."""
+    spark = scan.sparkSession
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    # Unlike a scan, the listing spells out an empty authority.
+    listing = listing.replace(":///", ":/")
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.splitlines(), pa.string())}))
+    return uris.select(path_below(spark, root, "uri").alias("file_path"))

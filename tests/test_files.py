@@ -16,7 +16,7 @@ from chatledger.schemas import (
 )
 from chatledger.sinks import tables
 from chatledger.sources.archive import read_log_files, unpack
-from chatledger.sources.exports import SOURCE_ORDER, ExportFiles
+from chatledger.sources.exports import FAMILIES, SOURCE_ORDER, ExportFiles, parse_records
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import AWKWARD_TEXTS, at, csv_files, csv_text, frame, snapshot, write_files
 
@@ -57,8 +57,7 @@ def test_unpack_splits_long_files_and_stays_below_its_root(spark, tmp_path):
     unpack(frame(spark, rows, LOG_LINE), str(root), lines_per_file=2)
     assert (root / "a/b/c/long.json").read_text() == "1\n2\n"
     assert len(snapshot(root)) == len(snapshot(tmp_path)) == 5
-    texts = read_log_files(spark, f"file://{root}").select("line_text")
-    assert_same_rows(texts, [row[2:] for row in rows])
+    assert_same_rows(read_log_files(spark, f"file://{root}"), [row[::2] for row in rows])
 
 
 def test_a_large_export_is_read_in_many_splits_with_its_records_whole(scratch, tmp_path, configure):
@@ -84,6 +83,54 @@ def test_fields_are_matched_by_header_name(spark, monkeypatch, small_bytes):
     )
 
 
+@pytest.mark.parametrize("small_bytes", [0, 1_000])
+@pytest.mark.parametrize("stored_in", ["folder", "table"])
+def test_odd_files_read_alike_at_any_size(spark, scratch, tmp_path, stored_in, small_bytes):
+    readable = {
+        "marked": '\ufeff"record_key",origin\nk1,a\n',
+        "crlf": 'record_key,origin\r\nk2,b\r\n\r\nk3,"c\r\n""\n"\r\nk4,d',
+    }
+    unreadable = {
+        "bare quote": 'record_key,origin\nx,a\nx,5" tv\nx,c\n',
+        "two bare quotes": 'record_key,origin\nx,5" tv\nx,7" tv\n',
+        "cut short": 'record_key,origin\nx,"a\n',
+        "text after a quote": 'record_key,origin\nx,"a"b\n',
+        "broken header": '"record\nkey",origin\nx,a\n',
+    }
+    texts = {f"{words.SUMMARIES}/{name}": text for name, text in (readable | unreadable).items()}
+    if stored_in == "folder":
+        files = ExportFiles.in_folder(scratch, write_files(tmp_path, texts), small_bytes)
+    else:
+        files = ExportFiles.in_table(frame(spark, texts.items(), EXPORT_FILE), small_bytes)
+    reading = files.read(F.lit(True))
+    assert_same_rows(
+        parse_records(reading.records, SUMMARY_CSV).select("record_key", "origin"),
+        [("k1", "a"), ("k2", "b"), ("k3", 'c\r\n"\n'), ("k4", "d")],
+    )
+    assert_same_rows(reading.unreadable, [(f"{words.SUMMARIES}/{name}",) for name in unreadable])
+
+
+def test_empty_files_are_counted_and_unreadable_ones_reported(spark, scratch, tmp_path):
+    texts = {SUMMARY_FILE: 'record_key\n5" tv\n', TRANSCRIPT_FILE: ""}
+    root = write_files(tmp_path / "a folder", texts)
+    files = ExportFiles.in_folder(scratch, root)
+    assert_same_rows(files.names, [(name,) for name in texts])
+    compaction.compact(files, "2024", root)
+    reported = spark.read.parquet(f"{root}/{compaction.UNREADABLE_EXPORTS}")
+    assert_same_rows(reported.select("file_path"), [(SUMMARY_FILE,)])
+
+
+def test_a_whole_key_opens_only_its_day_and_older_files_of_its_name(scratch, tmp_path):
+    key, texts = f"a/b_{at(0)}", {}
+    for family, text in zip(FAMILIES, (summary_text(key, "other"), transcript_text(key, "a"))):
+        names = ["period=2024-03-10/load=1/part-0.csv", f"older_{key}"]
+        names += ["period=2024-03-11/load=1/part-0.csv", "older_of_another_name"]
+        texts |= {f"{family}/{name}": text for name in names}
+    root = write_files(tmp_path, texts)
+    batches = compaction.compact_by_key(scratch, ExportFiles.in_folder(scratch, root), key, root)
+    assert [sum(len(file) - 1 for file in csv_files(batch)) for batch in batches] == [2, 2]
+
+
 def test_exported_lines_keep_their_text_and_order_across_files(spark, outputs, monkeypatch):
     monkeypatch.setattr(tables, "LINES_KEPT_TOGETHER", 50)
     key, texts = f"s_{at(0)}", random_texts(400)
