@@ -2,12 +2,13 @@
 
 Each run is one micro-batch of a file stream. Its checkpoint records which files every run took, and
 hands a stopped run the same files again. Parsed rows are stored by run, so no file is parsed twice
-and a repeated run overwrites its own rows.
+and a repeated run overwrites its own rows. Within a run they are filed by a hash of the session, so
+a session that never ends does not make every run read all the others' history.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +20,12 @@ from chatledger.rules import Rules
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import COUNT, LOG, TEXT, layout
 from chatledger.sinks.outputs import Outputs, record_keys
-from chatledger.sinks.tables import PERIOD, Table
+from chatledger.sinks.tables import Table
 from chatledger.sources.archive import follow_log_files
 
 JOB = "incremental"
+# Fixed for the life of a state folder.
+SESSION_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class IncrementalJob:
     @property
     def rows(self) -> Table:
         """Every accepted row so far, with the number of the `run` that brought it."""
-        return self._by_run("rows", LOG)
+        return Table(self.outputs.spark, f"{self.state}/rows", layout(LOG, run=COUNT), _shelf())
 
     @property
     def sessions(self) -> Table:
@@ -91,14 +94,14 @@ class IncrementalJob:
             )
 
     def _rebuild(self, builder: Builder, new: DataFrame, touched: DataFrame, run: int) -> None:
-        """Upsert the touched sessions, reading back only the earlier runs in which they occur."""
+        """Upsert the touched sessions, reading back only their own buckets of earlier runs."""
         known = self.sessions.read([str(earlier) for earlier in range(1, run)])
         continued, seen = builder.scratch.keep_and_measure(
-            known.join(touched, "session", "left_semi"), runs=F.collect_set(PERIOD)
+            known.join(touched, "session", "left_semi"), shelves=F.collect_set(_shelf())
         )
         rows = new
-        if seen["runs"]:
-            earlier = self.rows.read(seen["runs"]).join(continued, "session", "left_semi")
+        if seen["shelves"]:
+            earlier = self.rows.read(seen["shelves"]).join(continued, "session", "left_semi")
             rows = new.union(builder.scratch.keep(with_row_id(earlier).select(new.columns)))
         # New rows may move a conversation's start, and with it its key, or fail it altogether.
         old_keys = continued.groupBy("session").agg(
@@ -111,3 +114,8 @@ class IncrementalJob:
     def _by_run(self, name: str, schema: StructType) -> Table:
         path, columns = f"{self.state}/{name}", layout(schema, run=COUNT)
         return Table(self.outputs.spark, path, columns, F.col("run").cast(TEXT), in_time_order=True)
+
+
+def _shelf() -> Column:
+    """Where a session's rows of one run are stored."""
+    return F.concat_ws("-", "run", F.pmod(F.xxhash64("session"), F.lit(SESSION_BUCKETS)))

@@ -13,6 +13,7 @@ from chatledger.jobs.batch import Scope, run_batch
 from chatledger.jobs.incremental import IncrementalJob
 from chatledger.schemas import SUMMARY, TRANSCRIPT
 from chatledger.sinks.outputs import Outputs
+from chatledger.sinks.tables import Table
 from chatledger.sources.exports import ExportFiles
 from tests.compare import assert_same_rows, assert_same_table, rows_of
 from tests.faults import Crash, crashing
@@ -151,7 +152,8 @@ def test_a_backfill_quarantines_every_row_that_it_leaves_out(spark, scratch, out
 def test_catalog_tables_get_the_declared_columns(spark, scratch, tmp_path):
     spark.sql(f"CREATE DATABASE chats LOCATION '{tmp_path}'")
     outputs = Outputs(spark, catalog="chats")
-    run_batch(scratch, log_lines(spark, exchange("a", 0)), outputs)
+    for _ in range(2):
+        run_batch(scratch, log_lines(spark, exchange("a", 0)), outputs, run_name="retried")
     run_backfill(scratch, log_lines(spark, [*exchange("a", 0), *exchange("b", 0)]), outputs)
     summaries = spark.table("chats.analytic_records")
     lines = spark.table("chats.conversation_records")
@@ -184,6 +186,25 @@ def test_incremental_runs_extend_move_and_remove_conversations(tmp_path, outputs
     assert snapshot(outputs.warehouse) == before
 
 
+def test_a_session_in_every_run_does_not_make_all_history_be_read(tmp_path, outputs, monkeypatch):
+    root, outputs = tmp_path / "logs", replace(outputs, exports=None)
+    job = IncrementalJob(str(root), str(tmp_path / "state"), outputs)
+    rows_read, read = [], Table.read
+
+    def counting(table, periods=None):
+        if table.path == job.rows.path:
+            rows_read.append(read(table, periods).count())
+        return read(table, periods)
+
+    monkeypatch.setattr(Table, "read", counting)
+    for run in range(4):
+        visitors = [asks(session=f"{run}-{number}") for number in range(100)]
+        write_files(root, {f"y/m/d/{run}.json": [asks(session="kiosk", time=run), *visitors]})
+        job.run()
+    assert rows_read[-1] < 0.1 * 303
+    assert outputs.summary_table.read().where("session_id = 'kiosk'").head().conversation_depth == 4
+
+
 def test_cleaning_in_place_undoes_a_cut_short_run(spark, scratch, outputs):
     outputs = replace(outputs, exports=None)
     for texts in (exchange("a", 0), [*exchange("a", 0), *exchange("a", 5)]):
