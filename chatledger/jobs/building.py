@@ -45,7 +45,7 @@ class Builder:
 
     def summaries(self, logs: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
         """The stored summaries alone."""
-        return self.scratch.keep(conversations.summarize(logs, keys, self.rules, **extra))
+        return conversations.summarize(self.scratch, logs, keys, self.rules, **extra)
 
     def lines(self, logs: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored transcript lines alone."""

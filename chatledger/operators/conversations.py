@@ -17,6 +17,7 @@ from chatledger.functions.text import or_else
 from chatledger.functions.times import MICROS, MINUTE, instant
 from chatledger.operators.timeline import Timeline, following, opening, overall, position
 from chatledger.rules import Rules
+from chatledger.runtime import Scratch
 from chatledger.schemas import SUMMARY
 
 BY_SESSION = ("session",)
@@ -60,11 +61,36 @@ def with_row_id(logs: DataFrame) -> DataFrame:
 
 
 def summarize(
+    scratch: Scratch,
+    logs: DataFrame,
+    keys: Sequence[str] = BY_SESSION,
+    rules: Rules = Rules(),
+    **extra: Column,
+) -> DataFrame:
+    """One stored summary per conversation that can be built, with any `extra` aggregates.
+
+    The rows are grouped once. They are read again only if some sentiment lies on a rounding tie.
+    """
+    totals, seen = scratch.keep_and_measure(
+        conversation_totals(logs, keys, rules, **extra), undecided=F.count_if("_undecided")
+    )
+    total = F.col("_total")
+    if seen["undecided"]:
+        in_order = totals_in_order(logs, totals.where("_undecided"), turn_order(logs, keys, rules))
+        totals = totals.join(scratch.keep(in_order), list(keys), "left")
+        total = F.coalesce("_total_in_order", total)
+    return (
+        totals.withColumn("_mean", or_else(F.try_divide(total, "conversation_depth"), 0.0))
+        .withColumn("sentiment_score", round_thousandths(F.col("_mean")))
+        .select(*keys, *SUMMARY.names, *extra)
+    )
+
+
+def conversation_totals(
     logs: DataFrame, keys: Sequence[str] = BY_SESSION, rules: Rules = Rules(), **extra: Column
 ) -> DataFrame:
-    """One summary per conversation that can be built, with any `extra` aggregates."""
-    timeline = turn_order(logs, keys, rules)
-    sort_key = timeline.sort_key()
+    """The one aggregation of `summarize`: the sentiment is still a `_total`, maybe `_undecided`."""
+    sort_key = turn_order(logs, keys, rules).sort_key()
     term = _sentiment_term()
     start = first_timestamp(rules)
 
@@ -83,21 +109,33 @@ def summarize(
         "csat": last("feedback_score", F.col("feedback_score") > 0, words.UNRATED),
         "ext_shopper_id": last("ext_shopper_id", names_shopper, words.UNKNOWN_SHOPPER),
         "_total": F.sum(term),
+        "_undecided": _order_may_matter(rules),
         "_broken": F.bool_or(_breaks_conversation()),
         **extra,
     }
-    summaries = (
+    return (
         logs.where(F.col("session").isNotNull())
         .groupBy(*keys)
         .agg(*(value.alias(name) for name, value in aggregates.items()))
         .where(~F.col("_broken"))
     )
-    mean = F.try_divide(F.coalesce("_total_in_order", "_total"), "conversation_depth")
+
+
+def totals_in_order(logs: DataFrame, undecided: DataFrame, timeline: Timeline) -> DataFrame:
+    """These conversations' non-zero sentiment terms, added up in order by a window that spills."""
+    keys = list(timeline.keys)
+    hashes = undecided.select(F.xxhash64(*keys).alias("_hash"))
+    in_order = (
+        Window.partitionBy(*keys)
+        .orderBy(*timeline.order)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return (
-        summaries.join(_order_sensitive_totals(logs, timeline, rules), list(keys), "left")
-        .withColumn("_mean", or_else(mean, 0.0))
-        .withColumn("sentiment_score", round_thousandths(F.col("_mean")))
-        .select(*keys, *SUMMARY.names, *extra)
+        logs.where((F.col("sentiment_magnitude") != 0) & (F.col("sentiment_score") != 0))
+        # Joined by hash, so that Spark is free to split a hot key here; a collision does no harm.
+        .join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        .select(*keys, F.sum(_sentiment_term()).over(in_order).alias("_total_in_order"))
+        .distinct()
     )
 
 
@@ -174,35 +212,17 @@ def _sentiment_term() -> Column:
     return F.col("sentiment_score") * F.col("sentiment_magnitude")
 
 
-def _order_sensitive_totals(logs: DataFrame, timeline: Timeline, rules: Rules) -> DataFrame:
-    """Sentiment totals added up in row order, for the conversations where order can matter.
+def _order_may_matter(rules: Rules) -> Column:
+    """Aggregate: whether the sentiment could round otherwise if its terms were added in row order.
 
     The score is defined by a left-to-right floating-point sum, which cannot be split across tasks.
     Any other order of n terms differs from it by less than n * epsilon * sum(|term|), so it rounds
-    alike unless the mean lies that close to a rounding boundary. Only then is the sum redone in
-    order, over the non-zero terms alone, by a window that spills rather than collects.
+    alike unless the mean lies that close to a rounding boundary.
     """
-    keys, term = list(timeline.keys), _sentiment_term()
+    term = _sentiment_term()
     depth = F.count_if(turns.adds_depth(rules))
     terms = F.count_if(term != 0)
     thousandths = F.try_divide(F.sum(term), depth) * 1000
     doubt = F.try_divide(F.sum(F.abs(term)), depth) * 1000 * (terms + 2) * 2 * _DOUBLE_EPSILON
     clearance = 0.5 - F.abs(thousandths - F.rint(thousandths))
-    undecided = (
-        logs.groupBy(*keys)
-        .agg(((terms > 2) & (clearance <= doubt)).alias("_undecided"))
-        .where("_undecided")
-        .select(F.xxhash64(*keys).alias("_hash"))
-    )
-    in_order = (
-        Window.partitionBy(*keys)
-        .orderBy(*timeline.order)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return (
-        logs.where((F.col("sentiment_magnitude") != 0) & (F.col("sentiment_score") != 0))
-        # Joined by hash, so that Spark is free to split a hot key here; a collision does no harm.
-        .join(undecided, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-        .select(*keys, F.sum(term).over(in_order).alias("_total_in_order"))
-        .distinct()
-    )
+    return (terms > 2) & (clearance <= doubt)

@@ -21,7 +21,7 @@ CANDIDATE_GAPS = (60, 300, 900, 1_800, 3_600, 14_400)
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per session: fallbacks, escalation, channel, depth, rating, mood and shopper."""
-    return conform(summarize(load(spark, data_dir, "parsed_logs")), SUMMARY)
+    return conform(summarize(Scratch(spark), load(spark, data_dir, "parsed_logs")), SUMMARY)
 
 
 def transcript(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,23 @@ def session_gap_sensitivity(
 
 def corrected_summary(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """The archive's summaries with the corrections switched on."""
-    return conform(summarize(_parsed_archive(spark, data_dir, rules), rules=rules), SUMMARY)
+    with Scratch(spark) as scratch:
+        logs = _parsed_archive(scratch, data_dir, rules)
+        return conform(summarize(Scratch(spark), logs, rules=rules), SUMMARY)
 
 
 def corrected_transcript(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """The archive's transcripts with the corrections switched on."""
-    lines = transcribe(_parsed_archive(spark, data_dir, rules), rules=rules)
-    return conform(lines, NUMBERED_TRANSCRIPT)
+    with Scratch(spark) as scratch:
+        lines = transcribe(_parsed_archive(scratch, data_dir, rules), rules=rules)
+        return Scratch(spark).keep(conform(lines, NUMBERED_TRANSCRIPT))
 
 
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the summaries as CSV, and return them as the files hold them."""
     table = empty_outputs(Scratch(spark)).summary_export
     with Scratch(spark) as scratch:
-        table.replace(scratch, summarize(load(spark, data_dir, "parsed_logs")), "export")
+        table.replace(scratch, summarize(scratch, load(spark, data_dir, "parsed_logs")), "export")
     return table.read().select(SUMMARY.names).fillna("")
 
 
@@ -78,6 +81,6 @@ def export_transcript_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(NUMBERED_TRANSCRIPT_CSV.names).fillna("")
 
 
-def _parsed_archive(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    lines = log_lines(spark, data_dir)
-    return take_in(Scratch(spark), lines, Outputs(spark), new_load("parse"), rules).logs
+def _parsed_archive(scratch: Scratch, data_dir: str, rules: Rules) -> DataFrame:
+    lines = log_lines(scratch.spark, data_dir)
+    return take_in(scratch, lines, Outputs(scratch.spark), new_load("parse"), rules).logs

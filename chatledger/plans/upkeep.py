@@ -105,18 +105,20 @@ def batch_stream_differences(
 
     The stream's final records do not depend on its batches, so they are computed here in one.
     """
-    scratch = Scratch(spark)
+    results = Scratch(spark)
 
     def by_batch() -> DataFrame:
         rows = accepted(parse_entries(log_lines(spark, data_dir), "line_text", rules))
-        return summarize(as_parsed(scratch.keep(rows.select(LOG.names)), rules), rules=rules)
+        rows = as_parsed(scratch.keep(rows.select(LOG.names)), rules)
+        return summarize(results, rows, rules=rules)
 
     def by_stream() -> DataFrame:
         routed = route(spread(load(spark, data_dir, "log_messages")), rules, timing)
         rows = as_parsed(scratch.keep(routed.where(is_admitted()).select(LOG.names)), rules)
-        return summarize(with_window_start(rows, timing.gap_seconds), BY_WINDOW, rules)
+        return summarize(results, with_window_start(rows, timing.gap_seconds), BY_WINDOW, rules)
 
-    sides = together(spark, by_batch, by_stream)
+    with Scratch(spark) as scratch:
+        sides = together(spark, by_batch, by_stream)
     return audits.batch_stream_differences(*(conform(side, SUMMARY) for side in sides))
 
 

@@ -9,6 +9,7 @@ import pytest
 from chatledger import vocabulary as words
 from chatledger.operators import conversations, sessions
 from chatledger.rules import Rules
+from chatledger.runtime import Scratch
 from tests.compare import assert_same_rows
 from tests.made_up import FALLBACK, at, log_row, naive, parsed_logs
 
@@ -61,7 +62,8 @@ FAILED = {"null time", "null type", None}
 
 class Built:
     def __init__(self, logs, rules=Rules()):
-        summaries = conversations.summarize(logs, rules=rules).collect()
+        with Scratch(logs.sparkSession) as scratch:
+            summaries = conversations.summarize(scratch, logs, rules=rules).collect()
         self.summary = {row.session: row for row in summaries}
         self._lines = conversations.transcribe(logs, rules=rules).orderBy("turn_index").collect()
 
@@ -181,7 +183,9 @@ def test_sentiment_is_the_sum_in_row_order_even_where_another_order_rounds_other
         for turn, (a, b) in enumerate(terms)
     ]
     dice.shuffle(rows)
-    summaries = conversations.summarize(parsed_logs(spark, rows).repartition(5)).collect()
+    with Scratch(spark) as scratch:
+        logs = parsed_logs(spark, rows).repartition(5)
+        summaries = conversations.summarize(scratch, logs).collect()
     scores = {summary.session: summary.sentiment_score for summary in summaries}
     assert scores == {session: score(terms) for session, terms in moods.items()}
 

@@ -7,7 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chatledger.operators.conversations import summarize, transcribe, with_row_id
+from chatledger.operators.conversations import (
+    conversation_totals,
+    summarize,
+    totals_in_order,
+    transcribe,
+    turn_order,
+    with_row_id,
+)
 from chatledger.operators.parsing import accepted, parse_entries
 from chatledger.operators.sessions import with_window_start
 from chatledger.plans.directory import ready_made_queries
@@ -84,7 +91,7 @@ def test_a_flood_of_copies_of_one_row_is_spread_too(spark, scratch, skewed_logs)
     assert counts[0] == counts[1] == counts[2]
 
 
-def test_a_hot_session_is_split_in_the_search_for_rounding_ties(skewed_logs, configure):
+def test_a_hot_session_is_split_in_the_search_for_rounding_ties(scratch, skewed_logs, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -92,9 +99,11 @@ def test_a_hot_session_is_split_in_the_search_for_rounding_ties(skewed_logs, con
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    summaries = summarize(skewed_logs.withColumn("sentiment_magnitude", F.lit(1e15)))
-    summaries.toArrow()
-    assert "skew=true" in plan(summaries)
+    logs = skewed_logs.withColumn("sentiment_magnitude", F.lit(1e15))
+    undecided = scratch.keep(conversation_totals(logs)).where("_undecided")
+    totals = totals_in_order(logs, undecided, turn_order(logs))
+    totals.toArrow()
+    assert "skew=true" in plan(totals)
 
 
 def test_a_transcript_shuffles_its_texts_once_and_reads_no_payload(spark, data_dir):
@@ -105,11 +114,18 @@ def test_a_transcript_shuffles_its_texts_once_and_reads_no_payload(spark, data_d
     assert "raw_payload" not in text
 
 
-def test_a_summary_without_magnitudes_is_one_partial_aggregation(spark, data_dir):
-    logs = load(spark, data_dir, "parsed_logs").withColumn("sentiment_magnitude", F.lit(0.0))
-    text = plan(summarize(logs))
-    assert text.count("Exchange") == 1
-    assert "partial_max_by" in text
+@pytest.mark.parametrize(("magnitude", "scans"), [(0.0, 1), (1e15, 2)])
+def test_a_summary_is_one_partial_aggregation_and_reads_again_only_for_ties(
+    spark, scratch, data_dir, monkeypatch, magnitude, scans
+):
+    plans, keep = [], scratch.keep
+    monkeypatch.setattr(scratch, "keep", lambda rows: plans.append(plan(rows)) or keep(rows))
+    logs = load(spark, data_dir, "parsed_logs").withColumn("sentiment_magnitude", F.lit(magnitude))
+    assert not set(logs.inputFiles()) & set(summarize(scratch, logs).inputFiles())
+    assert len(plans) == scans
+    assert plans[0].count("Exchange") == plans[0].count("FileScan") == 1
+    assert "partial_max_by" in plans[0]
+    assert not any("message#" in text for text in plans[1:])
 
 
 @pytest.mark.parametrize(

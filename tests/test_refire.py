@@ -79,12 +79,12 @@ def test_a_pane_keyed_by_its_earliest_instant_is_replaced_too(spark, scratch, ou
 @pytest.mark.parametrize("steps", [1, 3])
 def test_panes_of_odd_rows_however_the_stream_is_cut(spark, scratch, outputs, tmp_path, steps):
     data_dir = write_odd_tables(tmp_path)
-    job = RefiringStream(outputs, state_buckets=4)
+    job = RefiringStream(outputs)
     Replay(scratch, load(spark, data_dir, "log_messages")).play(job.start, steps)
 
     panes = job.panes.read()
     assert panes.where("pane > 0").count() > 10
     assert_same_rows(pane_rows(panes), expected_panes(data_dir))
-    in_batch = summarize(with_window_start(Journal(outputs).logs.read(), GAP), BY_WINDOW)
+    in_batch = summarize(scratch, with_window_start(Journal(outputs).logs.read(), GAP), BY_WINDOW)
     stored = outputs.summary_table.read().select(SUMMARY.names)
     assert_same_table(stored, conform(in_batch, SUMMARY))
