@@ -21,11 +21,11 @@ from chatledger.sinks.outputs import Outputs
 from chatledger.sources.archive import read_log_files
 from chatledger.sources.exports import ExportFiles
 from chatledger.sources.topic import read_topic
-from chatledger.streaming import alerts, monitors
 from chatledger.streaming.admission import start_admission
 from chatledger.streaming.conversations import ConversationStream
 from chatledger.streaming.heartbeat import Heartbeat
 from chatledger.streaming.launch import Launch
+from chatledger.streaming.monitors import MONITORS
 from chatledger.streaming.refire import RefiringStream
 from chatledger.streaming.totals import start_totals
 
@@ -34,15 +34,10 @@ log = logging.getLogger("chatledger")
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
-# Streams that append to a table of their name, with the column that dates their rows.
-VIEWS = {
-    "distinct_entries": (monitors.distinct_entries, "event_time"),
-    "bot_health": (monitors.bot_health, "window_start"),
-    "unanswered_requests": (monitors.unanswered_requests, "asked_at"),
-    "fallback_alerts": (alerts.fallback_alerts, "alert_time"),
+VIEWS = {monitor.name: monitor.start for monitor in MONITORS} | {
+    "admission": start_admission,
+    "session_totals": start_totals,
 }
-# Streams that maintain their tables themselves.
-KEEPERS = {"admission": start_admission, "session_totals": start_totals}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -90,7 +85,7 @@ def build_parser() -> Parser:
     add("--idle-flush", action="store_true", help="close conversations by the wall clock too")
 
     add = command("monitor", _monitor, _topic_options, _rule_options)
-    add("view", choices=[*VIEWS, *KEEPERS])
+    add("view", choices=VIEWS)
     add("--warehouse", required=True, help="folder of the tables")
 
     add = command("compact", _compact)
@@ -102,6 +97,11 @@ def build_parser() -> Parser:
     add("--warehouse", required=True, help="folder of the tables")
     add("--into", help="folder for the cleaned tables; by default they are cleaned in place")
 
+    add = command("merge", _merge)
+    add("--warehouse", required=True, help="folder of the tables")
+    add("--into", required=True, help="folder for the merged tables")
+    add("--cutoff", required=True, type=datetime.fromisoformat, help="take days that end by then")
+
     add = command("restore", _restore)
     add("--exports", required=True, help="folder of the CSV exports")
     add("--warehouse", required=True, help="folder of the tables")
@@ -153,14 +153,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep one live view of the topic in a table."""
-    messages, launch = _messages(spark, args), _launch(args)
-    rules, timing = _rules(args), _timing(args)
-    if args.view in KEEPERS:
-        query = KEEPERS[args.view](messages, launch, Outputs(spark, args.warehouse), rules, timing)
-    else:
-        view, time = VIEWS[args.view]
-        table = f"{args.warehouse}/{args.view}"
-        query = launch.append_by_day(view(messages, rules, timing), time, table)
+    start, outputs = VIEWS[args.view], Outputs(spark, args.warehouse)
+    query = start(_messages(spark, args), _launch(args), outputs, _rules(args), _timing(args))
     query.awaitTermination()
 
 
@@ -177,11 +171,20 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _dedupe(spark: SparkSession, args: Arguments) -> None:
     """Remove what reruns have repeated in both tables."""
     source, target = Outputs(spark, args.warehouse), Outputs(spark, args.into or args.warehouse)
+    source.summary_table.recover()
+    source.transcript_table.recover()
     with Scratch(spark) as scratch:
         repair.clean_summaries(scratch, source.summary_table.read(), target)
         repair.clean_lines(scratch, source.transcript_table.read(), target)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Copy the finished days of both tables to another warehouse, as one load for each day."""
+    source, target = Outputs(spark, args.warehouse), Outputs(spark, args.into)
+    repair.merge_finished_days(source.summary_table, target.summary_table, args.cutoff)
+    repair.merge_finished_days(source.transcript_table, target.transcript_table, args.cutoff)
+
+
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Load the conversations that exist only as CSV exports into the tables."""
     with Scratch(spark) as scratch:

@@ -1,5 +1,10 @@
 -- Messages close a conversation once they are the gap, the lateness and a second past its last row.
-WITH turns AS ({{stream_turns}}),
+WITH timed AS (
+    SELECT * REPLACE (
+        least(event_time, make_timestamp(epoch_us(publish_time) // 1000000 * 1000000)) AS event_time)
+    FROM ({{admitted_messages}})
+),
+turns AS ({{visit_turns}}),
 silences AS (
     SELECT record_key,
         (SELECT epoch_us(max(publish_time)) FROM log_messages) - epoch_us(max(event_time)) AS idle_us
@@ -9,4 +14,3 @@ silences AS (
 SELECT * EXCLUDE (idle_us),
     CASE WHEN idle_us >= (900 + 300 + 1) * 1000000 THEN 'message' ELSE 'clock' END AS closed_by
 FROM ({{summaries}}) JOIN silences USING (record_key)
-WHERE idle_us >= 0

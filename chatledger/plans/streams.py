@@ -4,7 +4,7 @@
 checkpoint for each, and no result depends on their number.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -26,7 +26,7 @@ from chatledger.schemas import NUMBERED_TRANSCRIPT, SUMMARY
 from chatledger.sinks.outputs import Outputs
 from chatledger.sinks.tables import LOAD, load_job
 from chatledger.sources.dataset import load
-from chatledger.streaming import alerts, monitors, totals
+from chatledger.streaming import monitors, totals
 from chatledger.streaming.admission import ADMITTED, Journal, start_admission
 from chatledger.streaming.conversations import BatchReport, ConversationStream
 from chatledger.streaming.heartbeat import Heartbeat
@@ -167,22 +167,22 @@ def stream_session_upsert(spark: SparkSession, data_dir: str, steps: int = STEPS
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Each admitted log entry once, however often it was delivered or published."""
-    return _monitored(spark, data_dir, steps, monitors.distinct_entries, "event_time")
+    return _monitored(spark, data_dir, steps, monitors.DISTINCT_ENTRIES)
 
 
 def stream_bot_health(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Answers, fallbacks, escalations and webhook errors over sliding one-hour windows."""
-    return _monitored(spark, data_dir, steps, monitors.bot_health, "window_start")
+    return _monitored(spark, data_dir, steps, monitors.BOT_HEALTH)
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """The customers' requests that got no answer within 30 seconds."""
-    return _monitored(spark, data_dir, steps, monitors.unanswered_requests, "asked_at")
+    return _monitored(spark, data_dir, steps, monitors.UNANSWERED_REQUESTS)
 
 
 def stream_fallback_alerts(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """One alert per conversation in which the bot failed to understand three times."""
-    return _monitored(spark, data_dir, steps, alerts.fallback_alerts, "alert_time")
+    return _monitored(spark, data_dir, steps, monitors.FALLBACK_ALERTS)
 
 
 @contextmanager
@@ -205,14 +205,8 @@ def _streamed(
 
 
 def _monitored(
-    spark: SparkSession,
-    data_dir: str,
-    steps: int,
-    view: Callable[[DataFrame], DataFrame],
-    time: str,
+    spark: SparkSession, data_dir: str, steps: int, monitor: monitors.Monitor
 ) -> DataFrame:
-    path = Scratch(spark).path("table")
-    with _replay(spark, data_dir) as replay:
-        rows = view(replay.messages())
-        replay.play(lambda _, launch: launch.append_by_day(rows, time, path), steps)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    outputs = empty_outputs(Scratch(spark))
+    _play(spark, data_dir, partial(monitor.start, outputs=outputs), steps)
+    return monitor.table(outputs).read().select(monitor.schema.names)

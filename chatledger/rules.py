@@ -30,13 +30,16 @@ class Timing:
     """The time limits of the streaming jobs.
 
     A conversation ends after `gap_seconds` without a row. A message is late if it is published more
-    than `lateness_seconds` after its event time. The topic must deliver each message less than
-    `disorder_seconds` behind the latest publish time read; raise it if partitions drift apart.
+    than `lateness_seconds` after its event time. The jobs wait `disorder_seconds` for a message
+    that is read behind the latest publish time; raise it if partitions drift apart. One that comes
+    when its window is gone is a dead letter. With `cap_at_publish_time`, an entry stamped later
+    than it was published counts as having happened then.
     """
 
     gap_seconds: int = 900
     lateness_seconds: int = 300
     disorder_seconds: int = 1
+    cap_at_publish_time: bool = False
 
     def __post_init__(self) -> None:
         if min(self.gap_seconds, self.disorder_seconds) < 1 or self.lateness_seconds < 0:

@@ -18,11 +18,12 @@ from chatledger.sinks.outputs import Outputs
 from chatledger.sinks.tables import Table
 from chatledger.streaming.launch import Launch, batch_load
 
-ADMITTED, LATE = "admitted", "late"
+ADMITTED, LATE, OUT_OF_ORDER = "admitted", "late", "out_of_order"
 
 _TIMES = layout(event_time=TIME, lag_us=COUNT)
 ADMITTED_LOG = layout(layout(message_id=COUNT, publish_time=TIME), _TIMES, LOG)
 DEAD_LETTER = layout(MESSAGE, _TIMES, status=TEXT, session=TEXT)
+JOURNAL_COLUMNS = layout(ADMITTED_LOG, DEAD_LETTER).names
 
 
 def route(messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timing()) -> DataFrame:
@@ -43,6 +44,9 @@ def route(messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timing()
         parse_entries(messages, "message_text", rules),
         event_time=F.when(parsed, event_time(F.col("timestamp"))),
     )
+    if timing.cap_at_publish_time:
+        published = F.timestamp_seconds(F.unix_seconds("publish_time"))
+        timed = timed.withColumn("event_time", F.when(time > published, published).otherwise(time))
     session = F.when(time.isNotNull(), F.col("session"))
     return timed.withColumns({"status": status, "lag_us": lag, "session": session})
 
@@ -62,8 +66,18 @@ def admitted(messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timin
     on to `event_time` with the column's metadata.
     """
     routed = route(on_topic_clock(messages, timing, timing.lateness_seconds), rules, timing)
-    watermark = routed.schema["publish_time"].metadata
-    return routed.where(is_admitted()).withMetadata("event_time", watermark).drop("publish_time")
+    return with_watermark_on(routed.where(is_admitted()), "event_time")
+
+
+def with_watermark_on(rows: DataFrame, time: str) -> DataFrame:
+    """Have stateful operators hold `time` to the topic's watermark, in place of `publish_time`."""
+    return rows.withMetadata(time, rows.schema["publish_time"].metadata).drop("publish_time")
+
+
+def mark_out_of_order(routed: DataFrame, overtaken: Column) -> DataFrame:
+    """Make dead letters of the admitted messages that the watermark had `overtaken` when read."""
+    status = F.when(is_admitted() & overtaken, OUT_OF_ORDER).otherwise(F.col("status"))
+    return routed.withColumn("status", status)
 
 
 def is_admitted() -> Column:
@@ -72,7 +86,7 @@ def is_admitted() -> Column:
 
 
 def is_dead_letter() -> Column:
-    """A routed message that is late or refused; ticks are no messages."""
+    """A routed message that is late, refused or out of order; ticks are no messages."""
     return ~is_admitted() & F.col("message_id").isNotNull()
 
 
@@ -90,19 +104,28 @@ class Journal:
 
     @property
     def dead_letters(self) -> Table:
-        """Late and refused messages with their text, filed by status."""
+        """All other messages with their text, filed by status."""
         return self.outputs.rejects_table("dead_letters", DEAD_LETTER, "status")
 
     @staticmethod
-    def entries(routed: DataFrame) -> DataFrame:
-        """The columns that either table needs; only dead letters keep their text."""
-        needed = routed.select(layout(ADMITTED_LOG, DEAD_LETTER).names)
+    def entries(routed: DataFrame, *more: str) -> DataFrame:
+        """The columns that either table needs, and `more`; only dead letters keep their text."""
+        needed = routed.select(*JOURNAL_COLUMNS, *more)
         return needed.withColumn("message_text", F.when(~is_admitted(), F.col("message_text")))
 
     @staticmethod
     def counters() -> dict[str, Column]:
-        """Aggregates that count the entries for each table."""
-        return {"admitted": F.count_if(is_admitted()), "dead_letters": F.count_if(is_dead_letter())}
+        """Aggregates that count the entries for each table, and those read out of order."""
+        return {
+            "admitted": F.count_if(is_admitted()),
+            "dead_letters": F.count_if(is_dead_letter()),
+            "out_of_order": F.count_if(F.col("status") == OUT_OF_ORDER),
+        }
+
+    def logs_between(self, hours: list[str], first_second: int, last_second: int) -> DataFrame:
+        """The rows of a time range. A file holds one batch, so statistics rule most files out."""
+        bounds = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second))
+        return self.logs.read(hours).where(F.col("event_time").between(*bounds))
 
     def record(self, entries: DataFrame, counts: dict, load: str) -> None:
         """Append one micro-batch's entries, of which `counts` holds the `counters`."""

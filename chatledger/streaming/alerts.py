@@ -11,19 +11,15 @@ from pyspark.sql import functions as F
 from chatledger.functions import turns
 from chatledger.rules import Rules, Timing
 from chatledger.schemas import COUNT, FLAG, TEXT, layout
-from chatledger.streaming.admission import is_admitted, on_topic_clock, route
-from chatledger.streaming.session_state import STATE_BUCKETS, Step, track_sessions
+from chatledger.streaming.admission import admitted
+from chatledger.streaming.session_state import Step, track_sessions
 
 PLAIN, FALLBACK, ESCALATION = range(3)
 _NEVER = 2**62
 
 
 def fallback_alerts(
-    messages: DataFrame,
-    rules: Rules = Rules(),
-    timing: Timing = Timing(),
-    threshold: int = 3,
-    state_buckets: int = STATE_BUCKETS,
+    messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timing(), threshold: int = 3
 ) -> DataFrame:
     """An append-mode stream of alerts, each at a conversation's `threshold`-th fallback.
 
@@ -33,17 +29,17 @@ def fallback_alerts(
     fallback = turns.is_fallback(rules)
     kind = F.when(fallback, FALLBACK).when(turns.is_escalation(), ESCALATION).otherwise(PLAIN)
     marks = (
-        route(on_topic_clock(messages, timing, timing.lateness_seconds), rules, timing)
-        .where(is_admitted() & F.col("session").isNotNull())
+        admitted(messages, rules, timing)
+        .where(F.col("session").isNotNull())
         .select(
             "session",
-            "publish_time",
+            "event_time",
             F.unix_seconds("event_time").alias("second"),
             kind.alias("kind"),
             F.when(fallback, F.col("message_id")).otherwise(0).alias("message_id"),
         )
     )
-    return track_sessions(marks, AlertTracker(timing.gap_seconds, threshold), state_buckets).select(
+    return track_sessions(marks, AlertTracker(timing.gap_seconds, threshold)).select(
         "session",
         F.timestamp_seconds("first").alias("conversation_start"),
         F.timestamp_seconds("second").alias("alert_time"),
@@ -88,11 +84,14 @@ class AlertTracker:
     item_type = """struct<
         first bigint, last bigint, escalated_at bigint,
         fallbacks array<struct<second bigint, message_id bigint>>, alerted boolean>"""
+    mark_fields = ("second", "kind", "message_id")
     output_schema = layout(session=TEXT, first=COUNT, second=COUNT, already_escalated=FLAG)
 
     def thin(self, marks: pd.DataFrame) -> pd.DataFrame:
-        alike = ["session", "second", "kind"]
-        return marks.drop_duplicates([*alike, "message_id"]).groupby(alike).head(self.threshold)
+        """No gap fits into a gap-long cell, so only its first few marks and its last can matter."""
+        marks = marks.drop_duplicates().sort_values(["second", "message_id"])
+        alike = marks.groupby(["session", "kind", marks["second"] // self.gap])
+        return marks[(alike.cumcount() < self.threshold) | (alike.cumcount(ascending=False) == 0)]
 
     def step(self, session: str, items: list, marks: set[tuple], watermark: int) -> Step:
         alerts, still_open, wake_ups = [], [], []

@@ -8,6 +8,7 @@ and when a window closes they are joined back and built, in parallel, by the bat
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,13 @@ from chatledger.rules import Rules, Timing
 from chatledger.runtime import Scratch
 from chatledger.sinks.outputs import Outputs
 from chatledger.sinks.tables import LOAD
-from chatledger.streaming.admission import Journal, admitted, route
+from chatledger.streaming.admission import (
+    JOURNAL_COLUMNS,
+    Journal,
+    admitted,
+    mark_out_of_order,
+    route,
+)
 from chatledger.streaming.launch import Launch, batch_load, load_prefix
 
 log = logging.getLogger(__name__)
@@ -32,17 +39,18 @@ MAX_BROADCAST_WINDOWS = 5_000_000
 
 
 class BatchReport(NamedTuple):
-    """What one micro-batch wrote."""
+    """What one micro-batch wrote. Dead letters that are `out_of_order` call for a backfill."""
 
     load: str
     admitted: int
     dead_letters: int
+    out_of_order: int
     windows: int
 
 
 def log_report(report: BatchReport) -> None:
     """Write a micro-batch's counts to the log."""
-    log.info("%s", report)
+    log.log(logging.WARNING if report.out_of_order else logging.INFO, "%s", report)
 
 
 @dataclass(frozen=True)
@@ -60,9 +68,9 @@ class ConversationStream:
 
     def start(self, messages: DataFrame, launch: Launch) -> StreamingQuery:
         """Start the job. Entries and due windows share a query, and so one checkpoint."""
-        entries = Journal.entries(self.routed(messages))
+        entries = self.routed(messages).select(JOURNAL_COLUMNS)
         both = entries.unionByName(self.due_windows(messages), allowMissingColumns=True)
-        return launch.start(both.writeStream.foreachBatch(self._take))
+        return launch.start(both.writeStream.foreachBatch(partial(self._take, launch)))
 
     @property
     def watermark_delay(self) -> int:
@@ -73,12 +81,14 @@ class ConversationStream:
         """The messages with their status."""
         return route(messages, self.rules, self.timing)
 
+    def deadline(self) -> Column:
+        """The watermark from which `due_windows` no longer takes a routed message in."""
+        return F.timestamp_micros(F.unix_micros("event_time") + self._gap_micros)
+
     def due_windows(self, messages: DataFrame) -> DataFrame:
         """`session`, `window_start` and `last_event_time` of each conversation as it closes."""
-        # Spark merges windows that merely touch, but rows a whole gap apart must be split.
-        gap_us = self.timing.gap_seconds * MICROS - 1
-        window = F.session_window("event_time", f"{gap_us} microseconds")
-        last = F.timestamp_micros(F.unix_micros("session_window.end") - gap_us)
+        window = F.session_window("event_time", f"{self._gap_micros} microseconds")
+        last = F.timestamp_micros(F.unix_micros("session_window.end") - self._gap_micros)
         return (
             admitted(messages, self.rules, self.timing)
             .groupBy("session", window)
@@ -116,9 +126,17 @@ class ConversationStream:
         """Keep the joined rows, so that the journal is read once however many results need them."""
         return as_parsed(builder.scratch.keep(with_row_id(rows)), self.rules)
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
+    @property
+    def _gap_micros(self) -> int:
+        # Spark merges windows that merely touch, but rows a whole gap apart must be split.
+        return self.timing.gap_seconds * MICROS - 1
+
+    def _take(self, launch: Launch, batch: DataFrame, batch_id: int) -> None:
         spark, journal = self.outputs.spark, Journal(self.outputs)
         load = batch_load(spark, batch_id)
+        batch = mark_out_of_order(batch, self.deadline() <= launch.closed_until(spark, batch_id))
+        of_windows = (name for name in batch.columns if name not in JOURNAL_COLUMNS)
+        batch = Journal.entries(batch, *of_windows)
         with Scratch(spark) as scratch:
             stored, seen = scratch.keep_and_measure(batch, **Journal.counters(), **_window_extent())
             journal.record(stored, seen, load)
@@ -126,7 +144,7 @@ class ConversationStream:
                 windows = stored.where(F.col("window_start").isNotNull())
                 builder = Builder(scratch, self.outputs, load, self.rules)
                 self.publish(builder, windows, _candidates(journal, windows, seen))
-        self.after_batch(BatchReport(load, seen["admitted"], seen["dead_letters"], seen["windows"]))
+        self.after_batch(BatchReport(load, *(seen[name] for name in BatchReport._fields[1:])))
 
 
 def _candidates(journal: Journal, windows: DataFrame, extent: dict) -> DataFrame:
@@ -136,7 +154,7 @@ def _candidates(journal: Journal, windows: DataFrame, extent: dict) -> DataFrame
     read. A batch with too many windows for that is catching up, and needs most of the rows anyway.
     """
     own = F.col(LOAD).startswith(load_prefix(windows.sparkSession))
-    rows = journal.logs.read(extent["hours"]).where(own)
+    rows = journal.logs_between(extent["hours"], extent["first"], extent["last"]).where(own)
     if extent["windows"] > MAX_BROADCAST_WINDOWS:
         return rows
     hashes = F.broadcast(windows.select(F.xxhash64("session").alias("_hash")))
@@ -144,10 +162,12 @@ def _candidates(journal: Journal, windows: DataFrame, extent: dict) -> DataFrame
 
 
 def _window_extent() -> dict[str, Column]:
-    """Aggregates: the number of due windows, and the journal's hours that any of them spans."""
+    """Aggregates: the number of due windows, their bounds, and the hours that they span."""
     first, last = (period_number(F.col(end), HOUR) for end in ("window_start", "last_event_time"))
     hours = F.array_distinct(F.flatten(F.collect_set(F.sequence(first, last))))
     return {
         "windows": F.count("window_start"),
+        "first": F.min(F.unix_seconds("window_start")),
+        "last": F.max(F.unix_seconds("last_event_time")),
         "hours": F.transform(hours, lambda hour: utc_hour_label(F.timestamp_seconds(hour * HOUR))),
     }

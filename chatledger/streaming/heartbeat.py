@@ -5,12 +5,13 @@ morning's first message. A heartbeat adds ticks to the job's input, but only whi
 everything: during a backlog the clock would run ahead of messages that are still to come.
 
 On a quiet topic nothing is taken to be on its way, so a conversation closes after the gap alone.
-Should a delayed row turn up after all, it opens a conversation of its own.
+Should a delayed row turn up after all, it opens a conversation of its own. An entry that is stamped
+in the future counts from when it was published, so a client's fast clock delays nothing.
 """
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,8 @@ class Heartbeat:
         """Start the job on the messages and the ticks."""
         spark = self.job.outputs.spark
         ticks = read_topic(spark, make_folder(spark, self.folder))
-        return self.job.start(messages.unionByName(ticks), launch)
+        job = replace(self.job, timing=replace(self.job.timing, cap_at_publish_time=True))
+        return job.start(messages.unionByName(ticks), launch)
 
     def beat(self, query: StreamingQuery) -> bool:
         """If the query is idle, move its watermark to the present; say whether it was."""

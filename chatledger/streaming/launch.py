@@ -1,13 +1,14 @@
 """How a streaming job is started, and how its micro-batches are named."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatledger.functions.times import utc_day
+from chatledger.runtime import read_note
 
 JOB = "stream"
 
@@ -26,10 +27,17 @@ class Launch:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.every_seconds} seconds").start()
 
-    def append_by_day(self, rows: DataFrame, time: str, path: str) -> StreamingQuery:
-        """Append each row exactly once to a Parquet table that is partitioned by its UTC day."""
-        by_day = rows.withColumn("day", utc_day(F.col(time))).writeStream.partitionBy("day")
-        return self.start(by_day.format("parquet").option("path", path))
+    def closed_until(self, spark: SparkSession, batch_id: int) -> Column:
+        """The time at or before which this batch's stateful operators drop their input unseen.
+
+        That is the watermark of the batch before. Spark notes it in the checkpoint's offset log, so
+        it is the same on a replay.
+        """
+        millis = 0
+        if batch_id:
+            metadata = read_note(spark, f"{self.checkpoint}/offsets/{batch_id - 1}").splitlines()[1]
+            millis = json.loads(metadata)["batchWatermarkMs"]
+        return F.timestamp_millis(F.lit(millis))
 
 
 StreamJob = Callable[[DataFrame, Launch], StreamingQuery]

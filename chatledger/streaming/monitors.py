@@ -1,13 +1,85 @@
 """Live views of the topic. Each is an append-mode stream whose state the watermark clears."""
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chatledger import vocabulary as words
 from chatledger.functions import turns
+from chatledger.functions.times import utc_day
 from chatledger.rules import Rules, Timing
-from chatledger.streaming.admission import admitted
+from chatledger.runtime import Scratch
+from chatledger.schemas import COUNT, FLAG, REAL, TEXT, TIME, layout
+from chatledger.sinks.outputs import Outputs
+from chatledger.sinks.tables import Table
+from chatledger.streaming.admission import (
+    DEAD_LETTER,
+    OUT_OF_ORDER,
+    admitted,
+    mark_out_of_order,
+    route,
+)
+from chatledger.streaming.alerts import fallback_alerts
 from chatledger.streaming.copies import first_copies
+from chatledger.streaming.launch import Launch, batch_load
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Monitor:
+    """Appends each row of a `view` once to the table `name`, filed by the day of its `time`."""
+
+    name: str
+    view: Callable[[DataFrame, Rules, Timing], DataFrame]
+    time: str
+    schema: StructType
+
+    def table(self, outputs: Outputs) -> Table:
+        """The rows of the view."""
+        return outputs.table(self.name, self.schema, utc_day(F.col(self.time)).cast(TEXT))
+
+    def dead_letters(self, outputs: Outputs) -> Table:
+        """The admitted messages that were read so far out of order that the view may lack them."""
+        return outputs.rejects_table(f"{self.name}_dead_letters", DEAD_LETTER, "status")
+
+    def start(
+        self,
+        messages: DataFrame,
+        launch: Launch,
+        outputs: Outputs,
+        rules: Rules = Rules(),
+        timing: Timing = Timing(),
+    ) -> StreamingQuery:
+        """Start the job. The raw messages ride along, and only stragglers are parsed again."""
+        spark, is_row = outputs.spark, F.col("row").isNotNull()
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            load, closed = batch_load(spark, batch_id), launch.closed_until(spark, batch_id)
+            earliest = F.timestamp_add("second", F.lit(-timing.lateness_seconds), "publish_time")
+            with Scratch(spark) as scratch:
+                stored, seen = scratch.keep_and_measure(
+                    batch.where(is_row | (earliest <= closed)),
+                    rows_of_view=F.count_if(is_row),
+                    stragglers=F.count("message_id"),
+                )
+                if seen["rows_of_view"]:
+                    self.table(outputs).append(stored.where(is_row).select("row.*"), load)
+                if seen["stragglers"]:
+                    log.warning("%s read %d messages out of order", self.name, seen["stragglers"])
+                    routed = route(stored.where(~is_row).drop("row"), rules, timing)
+                    marked = mark_out_of_order(routed, F.col("event_time") <= closed)
+                    missed = marked.where(F.col("status") == OUT_OF_ORDER)
+                    self.dead_letters(outputs).append(missed, load)
+
+        rows = self.view(messages, rules, timing).select(F.struct("*").alias("row"))
+        both = rows.unionByName(messages, allowMissingColumns=True)
+        return launch.start(both.writeStream.foreachBatch(take))
 
 
 def distinct_entries(
@@ -84,3 +156,46 @@ def unanswered_requests(
             "utterance",
         )
     )
+
+
+DISTINCT_ENTRIES = Monitor(
+    "distinct_entries",
+    distinct_entries,
+    "event_time",
+    layout(
+        insert_id=TEXT,
+        event_time=TIME,
+        session=TEXT,
+        log_type=TEXT,
+        request_id=TEXT,
+        message=TEXT,
+        intent=TEXT,
+    ),
+)
+BOT_HEALTH = Monitor(
+    "bot_health",
+    bot_health,
+    "window_start",
+    layout(
+        window_start=TIME,
+        log_rows=COUNT,
+        answers=COUNT,
+        fallbacks=COUNT,
+        escalations=COUNT,
+        webhook_errors=COUNT,
+        fallback_rate=REAL,
+    ),
+)
+UNANSWERED_REQUESTS = Monitor(
+    "unanswered_requests",
+    unanswered_requests,
+    "asked_at",
+    layout(session=TEXT, request_id=TEXT, asked_at=TIME, utterance=TEXT),
+)
+FALLBACK_ALERTS = Monitor(
+    "fallback_alerts",
+    fallback_alerts,
+    "alert_time",
+    layout(session=TEXT, conversation_start=TIME, alert_time=TIME, already_escalated=FLAG),
+)
+MONITORS = (DISTINCT_ENTRIES, BOT_HEALTH, UNANSWERED_REQUESTS, FALLBACK_ALERTS)

@@ -26,10 +26,10 @@ from chatledger.runtime import together
 from chatledger.schemas import COUNT, FLAG, SUMMARY, TEXT, TIME, layout
 from chatledger.sinks.outputs import Records, record_keys, start_day
 from chatledger.sinks.tables import LOAD, Keys, Table
-from chatledger.streaming.admission import is_admitted, on_topic_clock, route
+from chatledger.streaming.admission import is_admitted, on_topic_clock, route, with_watermark_on
 from chatledger.streaming.conversations import ConversationStream
 from chatledger.streaming.launch import JOB
-from chatledger.streaming.session_state import STATE_BUCKETS, Step, track_sessions
+from chatledger.streaming.session_state import Step, track_sessions
 
 PANE = layout(SUMMARY, pane=COUNT, fired_at=TIME, log_rows=COUNT)
 
@@ -40,8 +40,6 @@ _BY_PANE = (*BY_WINDOW, "pane", "fired_at", "is_current")
 class RefiringStream(ConversationStream):
     """Publishes panes; the tables hold each conversation's latest, and `panes` lists them all."""
 
-    state_buckets: int = STATE_BUCKETS
-
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.outputs.catalog:
@@ -60,6 +58,10 @@ class RefiringStream(ConversationStream):
         expiry = self.timing.gap_seconds + self.timing.lateness_seconds
         return route(messages, self.rules, replace(self.timing, lateness_seconds=expiry))
 
+    def deadline(self) -> Column:
+        expiry = self.timing.gap_seconds + self.timing.lateness_seconds
+        return F.timestamp_seconds(F.unix_seconds("event_time") + expiry)
+
     def due_windows(self, messages: DataFrame) -> DataFrame:
         marks = (
             self.routed(on_topic_clock(messages, self.timing))
@@ -67,13 +69,14 @@ class RefiringStream(ConversationStream):
             .select(
                 "session",
                 "publish_time",
+                self.deadline().alias("deadline"),
                 F.unix_seconds("publish_time").alias("arrival"),
                 F.unix_seconds("event_time").alias("second"),
                 self._ranked_timestamp().alias("text"),
             )
         )
         tracker = PaneTracker(self.timing.gap_seconds, self.timing.lateness_seconds)
-        return track_sessions(marks, tracker, self.state_buckets).select(
+        return track_sessions(with_watermark_on(marks, "deadline"), tracker).select(
             "session",
             F.timestamp_seconds("first").alias("window_start"),
             F.timestamp_seconds("last").alias("last_event_time"),
@@ -114,10 +117,11 @@ class RefiringStream(ConversationStream):
 
 
 class Window(NamedTuple):
-    """A conversation's bounds, its next firing, and the keys under which it now stands."""
+    """A conversation's bounds, latest arrival and next firing, and its published keys."""
 
     first: int
     last: int
+    arrival: int
     least_text: str
     due: int | None
     panes: int
@@ -144,8 +148,9 @@ class PaneTracker:
     lateness: int
 
     item_type = """struct<
-        first bigint, last bigint, least_text string, due bigint, panes bigint,
+        first bigint, last bigint, arrival bigint, least_text string, due bigint, panes bigint,
         published array<string>>"""
+    mark_fields = ("arrival", "second", "text")
     output_schema = layout(
         session=TEXT,
         first=COUNT,
@@ -164,7 +169,7 @@ class PaneTracker:
         windows, firings = list(starmap(Window, items)), []
         for arrival, second, text in sorted(marks):
             windows = self._advanced(session, windows, arrival, firings)
-            windows = self._with_row(windows, arrival, Window(second, second, text, None, 0, []))
+            windows = self._with_row(windows, Window(second, second, arrival, text, None, 0, []))
         windows = self._advanced(session, windows, watermark, firings)
 
         output, replaced = [], set()
@@ -174,13 +179,13 @@ class PaneTracker:
         wake_up = min((each.due or self._expiry(each) for each in windows), default=None)
         return Step(list(map(tuple, windows)), wake_up, output)
 
-    def _with_row(self, windows: list[Window], arrival: int, row: Window) -> list[Window]:
+    def _with_row(self, windows: list[Window], row: Window) -> list[Window]:
         near = [w for w in [row, *windows] if w.first - self.gap < row.first < w.last + self.gap]
-        firsts, lasts, texts, _, panes, published = zip(*near, strict=True)
-        closes = max(lasts) + self.gap
+        firsts, lasts, arrivals, texts, _, panes, published = zip(*near, strict=True)
+        closes, arrival = max(lasts) + self.gap, max(arrivals)
         due = closes if arrival < closes else closes + self.lateness + 1
         keys = [key for each in published for key in each]
-        merged = Window(min(firsts), max(lasts), min(texts), due, max(panes), keys)
+        merged = Window(min(firsts), max(lasts), arrival, min(texts), due, max(panes), keys)
         return [window for window in windows if window not in near] + [merged]
 
     def _advanced(
@@ -189,11 +194,11 @@ class PaneTracker:
         """Add what is due to `firings`; return the windows that an admitted row can still touch."""
         alive = []
         for window in windows:
-            first, last, least_text, due, panes, published = window
+            first, last, _, least_text, due, panes, published = window
             if due is not None and due <= now:
                 key = None if session is None else f"{session}_{least_text.split()[-1]}"
                 firings.append(Firing(session, first, last, panes, due, key, published))
-                window = Window(first, last, least_text, None, panes + 1, [key] if key else [])
+                window = window._replace(due=None, panes=panes + 1, published=[key] if key else [])
             if self._expiry(window) > now:
                 alive.append(window)
         return alive

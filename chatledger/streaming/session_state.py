@@ -1,22 +1,16 @@
-"""Small custom state per session id, with timers on the watermark.
+"""Small custom state per session id, in Spark's state store, with timeouts on the watermark."""
 
-Calling into Python once per session would cost far more than the work done there. Sessions are
-therefore hashed into buckets, and each call serves those of a bucket that have news or are due.
-"""
-
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-# Fixed for the life of a checkpoint. Allow one bucket per few thousand open sessions.
-STATE_BUCKETS = 1_024
+# A task holds back up to this many marks, in order to thin them together.
+THINNED_MARKS = 200_000
 
 
 class Step(NamedTuple):
@@ -31,6 +25,7 @@ class Tracker(Protocol):
     """What is kept of each session, as a list of small items. Times are epoch seconds."""
 
     item_type: str
+    mark_fields: tuple[str, ...]
     output_schema: StructType
 
     def thin(self, marks: pd.DataFrame) -> pd.DataFrame:
@@ -40,48 +35,44 @@ class Tracker(Protocol):
         """Take in new marks and the passing of time. A session without items is forgotten."""
 
 
-def track_sessions(marks: DataFrame, tracker: Tracker, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Run `tracker` over rows of `session`, a watermarked `publish_time` and a mark's fields."""
-    state_schema = (
-        f"sessions array<struct<session string, wake_up bigint, items array<{tracker.item_type}>>>"
-    )
+def track_sessions(marks: DataFrame, tracker: Tracker) -> DataFrame:
+    """Run `tracker` over rows of `session`, a watermarked time and a mark's fields."""
     return (
-        marks.mapInPandas(lambda batches: map(tracker.thin, batches), marks.schema)
-        .withColumn("bucket", F.pmod(F.xxhash64("session"), F.lit(buckets)))
-        .groupBy("bucket")
+        marks.mapInPandas(partial(_thinned, tracker), marks.schema)
+        .groupBy("session")
         .applyInPandasWithState(
-            partial(_serve_bucket, tracker),
+            partial(_serve_session, tracker),
             tracker.output_schema,
-            state_schema,
+            f"items array<{tracker.item_type}>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
 
 
-def _serve_bucket(
-    tracker: Tracker, _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+def _thinned(tracker: Tracker, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(tracker.thin(batch))
+        if sum(map(len, held)) > THINNED_MARKS:
+            yield tracker.thin(pd.concat(held, ignore_index=True))
+            held = []
+    if held:
+        yield tracker.thin(pd.concat(held, ignore_index=True))
+
+
+def _serve_session(
+    tracker: Tracker, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    watermark = state.getCurrentWatermarkMs() // 1000
-    kept = {entry[0]: entry for entry in state.get[0]} if state.exists else {}
-    news = defaultdict(set, {name: set() for name, due, _ in kept.values() if due <= watermark})
+    marks = set()
     for batch in batches:
-        fields = [name for name in batch if name not in ("session", "publish_time", "bucket")]
-        for row in zip(*(batch[name].tolist() for name in ["session", *fields]), strict=True):
-            news[row[0]].add(row[1:])
-
-    output = []
-    for session, marks in news.items():
-        items = kept.pop(session)[2] if session in kept else []
-        step = tracker.step(session, items, marks, watermark)
-        output += step.output
-        if step.items:
-            kept[session] = (session, step.wake_up, step.items)
-
-    if kept:
-        state.update((list(kept.values()),))
-        state.setTimeoutTimestamp(min(due for _, due, _ in kept.values()) * 1000)
+        marks.update(zip(*(batch[name].tolist() for name in tracker.mark_fields), strict=True))
+    items = state.get[0] if state.exists else []
+    step = tracker.step(key[0], items, marks, state.getCurrentWatermarkMs() // 1000)
+    if step.items:
+        state.update((step.items,))
+        state.setTimeoutTimestamp(step.wake_up * 1000)
     else:
         state.remove()
-    if output:
-        yield pd.DataFrame(output, columns=tracker.output_schema.names)
+    if step.output:
+        yield pd.DataFrame(step.output, columns=tracker.output_schema.names)

@@ -1,19 +1,23 @@
-"""A live table of running totals per session id, which late messages also count toward."""
+"""A live table of running totals per session id, which late messages also count toward.
+
+The job has no watermark and no state but its tables, so the order in which messages are read does
+not matter. Each batch drops the message ids that are already counted, and adds the rest to the
+stored totals of their sessions.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions import turns
-from chatledger.functions.times import utc_day
+from chatledger.functions.times import utc_hour_label
 from chatledger.rules import Rules, Timing
-from chatledger.runtime import Scratch
+from chatledger.runtime import Scratch, together
 from chatledger.schemas import COUNT, FLAG, TEXT, TIME, layout
 from chatledger.sinks.outputs import Outputs
-from chatledger.sinks.tables import Keys, Table
-from chatledger.streaming.admission import on_topic_clock, route
-from chatledger.streaming.copies import first_copies
-from chatledger.streaming.launch import JOB, Launch
+from chatledger.sinks.tables import LOAD, Table
+from chatledger.streaming.admission import route
+from chatledger.streaming.launch import JOB, Launch, batch_load
 
 SESSION_TOTALS = layout(
     session=TEXT,
@@ -25,68 +29,97 @@ SESSION_TOTALS = layout(
     escalated=FLAG,
     origin=TEXT,
 )
+# Also stored: the row's latest publish time, and the batch that last added to it.
+_STORED_TOTALS = layout(SESSION_TOTALS, publish_time=TIME, counted_to=TEXT)
+
+
+def totals_table(outputs: Outputs) -> Table:
+    """The totals. A session moves to the hour of its latest message, so old hours lie still."""
+    hour = utc_hour_label(F.col("publish_time"))
+    return outputs.table("session_totals", _STORED_TOTALS, hour, key="session")
+
+
+def counted_table(outputs: Outputs) -> Table:
+    """The counted ids, filed by publish time, which a redelivery shares with the original."""
+    hour = utc_hour_label(F.col("publish_time"))
+    return outputs.table("counted_messages", layout(message_id=COUNT, publish_time=TIME), hour)
+
+
+def start_totals(
+    messages: DataFrame,
+    launch: Launch,
+    outputs: Outputs,
+    rules: Rules = Rules(),
+    timing: Timing = Timing(),
+) -> StreamingQuery:
+    """Upsert the changed sessions after each batch. A replayed batch counts nothing twice."""
+    spark, totals, counted = outputs.spark, totals_table(outputs), counted_table(outputs)
+    published = F.unix_micros("publish_time")
+    extent = {
+        "hours": F.collect_set(counted.period),
+        "first": F.min(published),
+        "last": F.max(published),
+    }
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        load = batch_load(spark, batch_id)
+        with Scratch(spark) as scratch:
+            read, seen = scratch.keep_and_measure(batch.dropDuplicates(["message_id"]), **extent)
+            if not seen["hours"]:
+                return
+            bounds = (F.timestamp_micros(F.lit(seen[end])) for end in ("first", "last"))
+            earlier = counted.read(seen["hours"]).where(
+                F.col("publish_time").between(*bounds) & (F.col(LOAD) != load)
+            )
+            new = scratch.keep(read.join(earlier, "message_id", "left_anti"))
+            together(
+                spark,
+                lambda: counted.append(new, load),
+                lambda: _add(scratch, totals, new.drop("message_id"), load),
+            )
 
+    return launch.start(_single_totals(messages, rules, timing).writeStream.foreachBatch(upsert))
 
-def session_totals(
-    messages: DataFrame, rules: Rules = Rules(), timing: Timing = Timing()
-) -> DataFrame:
-    """An update-mode stream of each session's totals, counting every message id once.
 
-    A redelivery has the publish time of the original, so ids are remembered only until the topic's
-    clock has passed them. `first_seen` is the time of the micro-batch that first had the session.
-    """
-    deliveries = (
-        route(on_topic_clock(messages, timing), rules, timing)
+def _single_totals(messages: DataFrame, rules: Rules, timing: Timing) -> DataFrame:
+    """Each delivery that counts, as the totals of a session that has no other."""
+    return (
+        route(messages, rules, timing)
         .where(F.col("session").isNotNull() & F.col("log_type").isNotNull())
         .select(
             "message_id",
-            "publish_time",
             "session",
-            "event_time",
-            "intent",
+            F.col("event_time").alias("first_time"),
+            F.col("event_time").alias("last_time"),
+            F.lit(1).cast(COUNT).alias("log_rows"),
+            turns.adds_depth(rules).cast(COUNT).alias("conversation_depth"),
+            turns.is_fallback(rules).cast(COUNT).alias("num_fallback_triggered"),
+            turns.is_escalation().alias("escalated"),
             "origin",
-            turns.adds_depth(rules).alias("adds_depth"),
-        )
-    )
-    return (
-        first_copies(deliveries, ["message_id", "publish_time"])
-        .withColumn("seen", F.current_timestamp())
-        .groupBy("session")
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("log_rows"),
-            F.count_if("adds_depth").alias("conversation_depth"),
-            F.count_if(turns.is_fallback(rules)).alias("num_fallback_triggered"),
-            F.bool_or(turns.is_escalation()).alias("escalated"),
-            turns.channel().alias("origin"),
-            F.min("seen").alias("first_seen"),
+            "publish_time",
+            F.lit(None).cast(TEXT).alias("counted_to"),
         )
     )
 
 
-def totals_table(outputs: Outputs) -> Table:
-    """The stored totals. A session stays under the day it was first seen, so old days lie still."""
-    day = utc_day(F.col("first_seen")).cast(TEXT)
-    return outputs.table("session_totals", SESSION_TOTALS, day, key="session")
+def _add(scratch: Scratch, table: Table, new: DataFrame, load: str) -> None:
+    table.recover()
+    partial = scratch.keep(_summed(new))
+    stored = table.read().select(_STORED_TOTALS.names).join(partial, "session", "left_semi")
+    changed = _summed(partial.unionByName(stored)).where(~F.col("counted_to").eqNullSafe(load))
+    changed, seen = scratch.keep_and_measure(
+        changed.withColumn("counted_to", F.lit(load)), sessions=F.count("*")
+    )
+    if seen["sessions"]:
+        table.refile(scratch, changed, JOB)
 
 
-def start_totals(
-    messages: DataFrame,
-    launch: Launch,
-    outputs: Outputs,
-    rules: Rules = Rules(),
-    timing: Timing = Timing(),
-) -> StreamingQuery:
-    """Upsert the changed sessions after each batch. They are whole totals, so a replay is safe."""
-    table = totals_table(outputs)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        with Scratch(outputs.spark) as scratch:
-            changed, seen = scratch.keep_and_measure(batch, periods=F.collect_set(table.period))
-            if seen["periods"]:
-                keys = Keys(changed.select("session"), seen["periods"])
-                table.replace(scratch, changed, JOB, keys)
-
-    totals = session_totals(messages, rules, timing)
-    return launch.start(totals.writeStream.outputMode("update").foreachBatch(upsert))
+def _summed(totals: DataFrame) -> DataFrame:
+    counts = ("log_rows", "conversation_depth", "num_fallback_triggered")
+    greatest = ("last_time", "escalated", "publish_time", "counted_to")
+    return totals.groupBy("session").agg(
+        F.min("first_time").alias("first_time"),
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.max(name).alias(name) for name in greatest),
+        turns.channel().alias("origin"),
+    )

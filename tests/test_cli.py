@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from chatledger.cli import main
+from chatledger.schemas import SUMMARY
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import answers, asks, at, csv_files, naive, write_files
+from tests.made_up import answers, asks, at, csv_files, frame, naive, write_files
 from tests.published import assert_published
 
 
@@ -61,6 +62,21 @@ def test_files_only_beside_older_exports_then_restore(logs, outputs, to_outputs)
     assert_published(replace(outputs, exports=None), {("s", 0): 3, ("older", 0): 1})
 
 
+def test_merge_copies_finished_days_as_one_load_each(spark, outputs, tmp_path):
+    keys = [f"s_{at(0)}", f"s_{at(86_400)}", None]
+    for load in ("one", "two"):
+        outputs.summary_table.append(frame(spark, [{"record_key": k} for k in keys], SUMMARY), load)
+    merged = replace(outputs, warehouse=str(tmp_path / "merged"))
+    command = ["merge", "--warehouse", outputs.warehouse, "--cutoff", "2024-03-11T00:00:00Z"]
+    for _ in range(2):
+        assert main([*command, "--into", merged.warehouse]) == 0
+    copied = merged.summary_table.read().select("record_key", "load")
+    assert_same_rows(copied, [(keys[0], "merged")] * 2)
+    assert outputs.summary_table.read().count() == 6
+    with pytest.raises(ValueError, match="of their own"):
+        main([*command, "--into", outputs.warehouse + "/"])
+
+
 def test_strict_mode_sets_the_exit_status(logs, to_outputs):
     assert main(["normalize", "--logs", logs, *to_outputs, "--strict"]) == 1
 

@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from chatledger.plans import sql, streams
 from chatledger.rules import Timing
 from chatledger.runtime import Scratch
+from chatledger.sinks.outputs import Outputs
 from chatledger.sources.topic import from_kafka, read_topic
-from chatledger.streaming import alerts, monitors, totals
-from chatledger.streaming.admission import Journal, start_admission
+from chatledger.streaming import monitors, totals
+from chatledger.streaming.admission import ADMITTED_LOG, Journal, start_admission
 from chatledger.streaming.conversations import ConversationStream
 from chatledger.streaming.heartbeat import Heartbeat
 from chatledger.streaming.launch import Launch
@@ -24,7 +26,19 @@ from chatledger.streaming.refire import RefiringStream
 from chatledger.streaming.replay import Replay
 from tests.compare import assert_same_rows, assert_same_table, query, rows_of
 from tests.faults import crashing
-from tests.made_up import FALLBACK, START, answers, asks, entry, messages, naive, write_files
+from tests.made_up import (
+    FALLBACK,
+    START,
+    answers,
+    asks,
+    entry,
+    frame,
+    messages,
+    moment,
+    naive,
+    snapshot,
+    write_files,
+)
 from tests.odd_tables import write_odd_tables
 from tests.published import assert_published
 
@@ -51,18 +65,15 @@ class Feed:
 
 
 class View(Feed):
-    """The same for a stream that is appended to a table."""
+    """The same for a monitor."""
 
-    def __init__(self, scratch, view, time_column):
-        self._path = scratch.path("view")
-        super().__init__(
-            scratch,
-            lambda stream, launch: launch.append_by_day(view(stream), time_column, self._path),
-        )
-        self._schema = view(self.replay.messages()).schema
+    def __init__(self, scratch, monitor):
+        outputs = Outputs(scratch.spark, scratch.path("warehouse"))
+        super().__init__(scratch, partial(monitor.start, outputs=outputs))
+        self._table, self.dead_letters = monitor.table(outputs), monitor.dead_letters(outputs)
 
     def rows(self, *columns):
-        return self.replay.spark.read.schema(self._schema).parquet(self._path).select(*columns)
+        return self._table.read().select(*columns)
 
 
 @pytest.fixture(autouse=True)
@@ -198,7 +209,7 @@ def test_no_tick_is_written_while_a_backlog_may_build(outputs, tmp_path, behind,
 
 
 def test_copies_are_removed_across_a_restart_and_then_forgotten(scratch):
-    view = View(scratch, monitors.distinct_entries, "event_time")
+    view = View(scratch, monitors.DISTINCT_ENTRIES)
     view((1, asks("a")), (1, asks("a")), (300, NOISE))
     assert_same_rows(view.rows("message"), [("a",)])
     view((300, asks("a")), (300, asks("a ")), (302, NOISE))
@@ -207,7 +218,7 @@ def test_copies_are_removed_across_a_restart_and_then_forgotten(scratch):
 
 
 def test_a_health_window_is_written_once_it_is_complete(scratch):
-    view = View(scratch, monitors.bot_health, "window_start")
+    view = View(scratch, monitors.BOT_HEALTH)
     view((1, answers(FALLBACK)), (1_199, NOISE))
     assert view.rows("answers").isEmpty()
     view((1_199, answers(time=899)), (1_202, NOISE))
@@ -217,7 +228,7 @@ def test_a_health_window_is_written_once_it_is_complete(scratch):
 
 
 def test_a_request_is_unanswered_once_no_answer_can_come(scratch):
-    view = View(scratch, monitors.unanswered_requests, "asked_at")
+    view = View(scratch, monitors.UNANSWERED_REQUESTS)
     answer_times = {"in time": 59.9, "too slow": 60, "too soon": 28, "same second": 29}
     requests = [(30, asks("b", request_id=name, time=29.5)) for name in answer_times]
     view(*requests, (30, asks("a", request_id="too slow", time=29)))
@@ -234,7 +245,7 @@ def test_an_alert_comes_while_the_conversation_is_open_and_only_once(scratch):
     def fallback(second):
         return answers(FALLBACK, time=second)
 
-    view = View(scratch, alerts.fallback_alerts, "alert_time")
+    view = View(scratch, monitors.FALLBACK_ALERTS)
     redelivered = (-1, 11, fallback(10))
     view(redelivered, redelivered, (21, fallback(20)), (41, fallback(40)))
     assert view.rows("session").isEmpty()
@@ -266,6 +277,92 @@ def test_totals_take_late_messages_and_count_nothing_twice(scratch, outputs):
     )
 
 
+def test_totals_count_messages_read_out_of_order_and_leave_old_hours_alone(scratch, outputs):
+    table = totals.totals_table(outputs)
+    feed = Feed(scratch, partial(totals.start_totals, outputs=outputs))
+    redelivered = (-1, 1, asks(time=0))
+    feed(redelivered, on_time(0, "gone"))
+    feed(on_time(9_000))
+    first_hour = snapshot(f"{table.path}/period=2024-03-10T12")
+    feed(on_time(8_998), on_time(7_500), redelivered)
+    assert_same_rows(table.read().select("session", "log_rows"), [("s", 4), ("gone", 1)])
+    assert first_hour and snapshot(f"{table.path}/period=2024-03-10T12") == first_hour
+
+
+@pytest.mark.parametrize("kind", [ConversationStream, RefiringStream])
+def test_a_message_read_out_of_order_is_published_or_is_a_dead_letter(scratch, outputs, kind):
+    reports = []
+    feed = Feed(scratch, kind(outputs, after_batch=reports.append).start)
+    feed((2_000, NOISE))
+    behind = {"two seconds": 1_997, "just in": 800, "just out": 799, "25 minutes": 499}
+    feed(*(on_time(second, session) for session, second in behind.items()), last=True)
+    assert_published(outputs, {("two seconds", 1_997): 1, ("just in", 800): 1})
+    assert_same_rows(
+        Journal(outputs).dead_letters.read(["out_of_order"]).select("message_text"),
+        [on_time(behind[session], session)[1:] for session in ("just out", "25 minutes")],
+    )
+    assert sum(report.out_of_order for report in reports) == 2
+
+
+@pytest.mark.parametrize("monitor", monitors.MONITORS, ids=lambda monitor: monitor.name)
+def test_a_monitor_shows_a_message_read_out_of_order_or_sets_it_aside(scratch, monitor):
+    def visit(second):
+        turns = [asks(time=second, request_id="q"), *[answers(FALLBACK, time=second)] * 3]
+        return [(second, text) for text in turns]
+
+    view = View(scratch, monitor)
+    view((2_000, NOISE))
+    view(*visit(1_998), *visit(500), last=True)
+    assert not view.rows("*").isEmpty()
+    missed = view.dead_letters.read().select("status", "event_time")
+    assert_same_rows(missed, [("out_of_order", naive(500))] * 4)
+
+
+def test_one_message_updates_one_state_row(scratch):
+    view = View(scratch, monitors.FALLBACK_ALERTS)
+    view(*(on_time(0, str(session)) for session in range(2_000)))
+    assert view.state_rows() == 2_000
+    view.publish(on_time(0, "7"))
+    live = view.job(view.replay.messages(), view.replay.launch)
+    live.awaitTermination()
+    assert sum(each.stateOperators[0].numRowsUpdated for each in live.recentProgress) == 1
+
+
+def test_the_clock_closes_a_conversation_that_is_stamped_in_the_future(scratch, outputs):
+    job = ConversationStream(outputs)
+    heartbeat = Heartbeat(job, scratch.path("ticks"), lambda: START.timestamp() + 901)
+    feed = Feed(scratch, heartbeat.start)
+    feed.publish(on_time(0), (1, asks(session="fast", time=7_200)))
+    assert heartbeat.beat(query_that_is(behind=False, working=False))
+    feed()
+    assert_published(outputs, {("s", 0): 1, ("fast", 7_200): 1})
+    assert feed.state_rows() == 0
+
+
+def test_a_replayed_batch_adds_nothing_to_a_catalog(spark, scratch, outputs, tmp_path):
+    spark.sql(f"CREATE DATABASE replayed LOCATION '{tmp_path}/catalog'")
+    outputs = replace(outputs, exports=None, catalog="replayed")
+    feed = Feed(scratch, ConversationStream(outputs).start)
+    with crashing(outputs.transcript_table), pytest.raises(StreamingQueryException):
+        feed(on_time(0), on_time(1), last=True)
+    assert spark.table("replayed.analytic_records").count() == 1
+    feed()
+    assert spark.table("replayed.analytic_records").count() == 1
+    assert spark.table("replayed.conversation_records").count() == 2
+
+
+def test_closing_windows_read_only_the_batches_that_they_overlap(spark, outputs):
+    journal = Journal(outputs)
+    for minute in range(12):
+        rows = [{"event_time": moment(60 * minute + second)} for second in range(60)]
+        journal.logs.append(frame(spark, rows, ADMITTED_LOG).coalesce(1), f"batch-{minute}")
+    first = int(moment(130).timestamp())
+    wanted = journal.logs_between(["2024-03-10T12"], first, first + 59)
+    assert len(wanted.collect()) == 60
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 120
+
+
 def test_bare_entries_are_published_when_their_file_was_written(spark, outputs, tmp_path):
     topic = write_files(tmp_path / "topic", {"10": [asks(), asks(time=-291)], "2000": [NOISE]})
     for file in Path(topic).iterdir():
