@@ -17,9 +17,8 @@ from chatledger.llm.multiprobe import HashFamily, HashTables, fit_family
 from chatledger.llm.staging import workspace
 from chatledger.runtime import Scratch
 
-# A shard holds about this many components, and a block this many queries.
+# A shard of rows, or a block of queries, holds about this many components.
 SHARD_COMPONENTS = 1 << 21
-BLOCK_QUERIES = 4096
 _FOUND = pa.schema(
     dict.fromkeys(("query", "query_id", "row", "vec_id"), pa.int64()) | {"score": pa.float64()}
 )
@@ -126,7 +125,7 @@ def _search(indexed: _Vectors, asking: _Vectors, k: int, family: HashFamily | No
     """Send each block of queries to each shard; without a family every row is a candidate."""
     sizes = {
         "shard": indexed.count // indexed.shard_rows + 1,
-        "block": asking.count // BLOCK_QUERIES + 1,
+        "block": asking.count // asking.shard_rows + 1,
     }
 
     def tiled(rows: DataFrame, own: str, other: str, is_query: bool) -> DataFrame:

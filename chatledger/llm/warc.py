@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chatledger.llm.staging import content_key, keep_lookup, text_of, workspace
 from chatledger.llm.warc_records import build_record, salvage
 from chatledger.llm.words import sliced
+from chatledger.runtime import children, rename
 
 # An archive is closed at about this many bytes before compression.
 ARCHIVE_BYTES = 64 << 20
@@ -95,7 +96,8 @@ def write_archives(
         per_file = int(ARCHIVE_BYTES / ((seen["mean"] or 0) + _RECORD_OVERHEAD)) + 1
         writer = members.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", per_file).text(folder, "none", lineSep="\0")
-    _name_archives(spark, folder)
+    for written in children(spark, folder, "part-*.txt"):
+        rename(spark, written, written.removesuffix(".txt") + ".warc.gz")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,18 +182,6 @@ def _page_record(date: str, page: dict, text: str, sha1: str, original: dict | N
     return build_record(headers, http_head if original else http_head + payload)
 
 
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files just committed the extension by which other tools know them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in file_system.listStatus(path(folder)):
-        name = status.getPath().getName()
-        if name.endswith(".txt"):
-            renamed = path(folder, name.removesuffix(".txt") + ".warc.gz")
-            if not file_system.rename(status.getPath(), renamed):
-                raise OSError(f"could not rename {name} in {folder}")
-
-
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:

@@ -45,8 +45,7 @@ def test_a_fitted_family_finds_held_out_neighbours_among_few_candidates():
 
 
 def test_recall_over_many_shards_with_a_third_of_the_rows_equal(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_COMPONENTS", 64 * 400)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    monkeypatch.setattr(neighbours, "SHARD_COMPONENTS", 64 * 140)
     vectors = clustered(1500) * np.arange(1, 1501)[:, None]
     vectors[::3] = vectors[0]
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), LAYOUT)
