@@ -62,7 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return Scratch(spark).keep(last(spark, docs, sf_dir))
+        # Packing stores the pieces that its result is read from, so the stages' tables can go.
+        return last(spark, docs, sf_dir)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
