@@ -26,9 +26,11 @@ from chatledger.sinks.tables import LOAD
 from chatledger.streaming.admission import (
     JOURNAL_COLUMNS,
     Journal,
-    admitted,
+    is_admitted,
     mark_out_of_order,
+    on_topic_clock,
     route,
+    with_watermark_on,
 )
 from chatledger.streaming.launch import Launch, batch_load, load_prefix
 
@@ -68,8 +70,9 @@ class ConversationStream:
 
     def start(self, messages: DataFrame, launch: Launch) -> StreamingQuery:
         """Start the job. Entries and due windows share a query, and so one checkpoint."""
-        entries = self.routed(messages).select(JOURNAL_COLUMNS)
-        both = entries.unionByName(self.due_windows(messages), allowMissingColumns=True)
+        parsed = _packed(self.routed(messages).select(JOURNAL_COLUMNS))
+        windows = self.due_windows(_unpacked(self.on_clock(parsed)).where(is_admitted()))
+        both = _unpacked(parsed).unionByName(windows, allowMissingColumns=True)
         return launch.start(both.writeStream.foreachBatch(partial(self._take, launch)))
 
     @property
@@ -81,16 +84,20 @@ class ConversationStream:
         """The messages with their status."""
         return route(messages, self.rules, self.timing)
 
+    def on_clock(self, messages: DataFrame) -> DataFrame:
+        """The messages with this job's watermark."""
+        return on_topic_clock(messages, self.timing, self.timing.lateness_seconds)
+
     def deadline(self) -> Column:
         """The watermark from which `due_windows` no longer takes a routed message in."""
         return F.timestamp_micros(F.unix_micros("event_time") + self._gap_micros)
 
-    def due_windows(self, messages: DataFrame) -> DataFrame:
+    def due_windows(self, admitted: DataFrame) -> DataFrame:
         """`session`, `window_start` and `last_event_time` of each conversation as it closes."""
         window = F.session_window("event_time", f"{self._gap_micros} microseconds")
         last = F.timestamp_micros(F.unix_micros("session_window.end") - self._gap_micros)
         return (
-            admitted(messages, self.rules, self.timing)
+            with_watermark_on(admitted, "event_time")
             .groupBy("session", window)
             .count()
             .select(
@@ -147,6 +154,24 @@ class ConversationStream:
         self.after_batch(BatchReport(load, *(seen[name] for name in BatchReport._fields[1:])))
 
 
+def _packed(routed: DataFrame) -> DataFrame:
+    """The rows behind a shuffle that both branches of the query share, so they are parsed once.
+
+    Spark shares a shuffle only if the plans below it stay alike, hence a struct that it cannot
+    prune and a time that is not the source's own column. Rows stay with their neighbours, which
+    keeps the journal's files few.
+    """
+    partitions = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entry = F.struct(*(name for name in routed.columns if name != "publish_time")).alias("entry")
+    time = F.timestamp_micros(F.unix_micros("publish_time")).alias("publish_time")
+    packed = routed.select(time, entry, F.spark_partition_id().alias("split"))
+    return packed.repartitionById(partitions, "split")
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    return packed.select("publish_time", F.inline(F.array("entry")))
+
+
 def _candidates(journal: Journal, windows: DataFrame, extent: dict) -> DataFrame:
     """This query's journal rows that may lie in the windows.
 

@@ -26,7 +26,7 @@ from chatledger.runtime import together
 from chatledger.schemas import COUNT, FLAG, SUMMARY, TEXT, TIME, layout
 from chatledger.sinks.outputs import Records, record_keys, start_day
 from chatledger.sinks.tables import LOAD, Keys, Table
-from chatledger.streaming.admission import is_admitted, on_topic_clock, route, with_watermark_on
+from chatledger.streaming.admission import on_topic_clock, route, with_watermark_on
 from chatledger.streaming.conversations import ConversationStream
 from chatledger.streaming.launch import JOB
 from chatledger.streaming.session_state import Step, track_sessions
@@ -58,22 +58,21 @@ class RefiringStream(ConversationStream):
         expiry = self.timing.gap_seconds + self.timing.lateness_seconds
         return route(messages, self.rules, replace(self.timing, lateness_seconds=expiry))
 
+    def on_clock(self, messages: DataFrame) -> DataFrame:
+        return on_topic_clock(messages, self.timing)
+
     def deadline(self) -> Column:
         expiry = self.timing.gap_seconds + self.timing.lateness_seconds
         return F.timestamp_seconds(F.unix_seconds("event_time") + expiry)
 
-    def due_windows(self, messages: DataFrame) -> DataFrame:
-        marks = (
-            self.routed(on_topic_clock(messages, self.timing))
-            .where(is_admitted())
-            .select(
-                "session",
-                "publish_time",
-                self.deadline().alias("deadline"),
-                F.unix_seconds("publish_time").alias("arrival"),
-                F.unix_seconds("event_time").alias("second"),
-                self._ranked_timestamp().alias("text"),
-            )
+    def due_windows(self, admitted: DataFrame) -> DataFrame:
+        marks = admitted.select(
+            "session",
+            "publish_time",
+            self.deadline().alias("deadline"),
+            F.unix_seconds("publish_time").alias("arrival"),
+            F.unix_seconds("event_time").alias("second"),
+            self._ranked_timestamp().alias("text"),
         )
         tracker = PaneTracker(self.timing.gap_seconds, self.timing.lateness_seconds)
         return track_sessions(with_watermark_on(marks, "deadline"), tracker).select(

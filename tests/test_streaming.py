@@ -318,6 +318,18 @@ def test_a_monitor_shows_a_message_read_out_of_order_or_sets_it_aside(scratch, m
     assert_same_rows(missed, [("out_of_order", naive(500))] * 4)
 
 
+@pytest.mark.parametrize("kind", [ConversationStream, RefiringStream])
+def test_each_message_is_parsed_once(scratch, outputs, capsys, kind):
+    feed = Feed(scratch, kind(outputs).start)
+    # Published at the epoch, so that the watermark stands still and no second batch follows.
+    feed.publish((-START.timestamp(), asks()))
+    live = feed.job(feed.replay.messages(), feed.replay.launch)
+    live.awaitTermination()
+    live.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+
+
 def test_one_message_updates_one_state_row(scratch):
     view = View(scratch, monitors.FALLBACK_ALERTS)
     view(*(on_time(0, str(session)) for session in range(2_000)))
