@@ -14,5 +14,5 @@ FROM (
         coalesce(arg_max(ext_shopper_id, turn_index) FILTER (ext_shopper_id <> 'undefined'),
                  'undefined') AS ext_shopper_id
     FROM ({{kept_turns}})
-    GROUP BY record_key, began, session
+    GROUP BY record_key, began, session, visit_no
 )

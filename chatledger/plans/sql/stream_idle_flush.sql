@@ -4,13 +4,12 @@ WITH timed AS (
         least(event_time, make_timestamp(epoch_us(publish_time) // 1000000 * 1000000)) AS event_time)
     FROM ({{admitted_messages}})
 ),
-turns AS ({{visit_turns}}),
-silences AS (
-    SELECT record_key,
-        (SELECT epoch_us(max(publish_time)) FROM log_messages) - epoch_us(max(event_time)) AS idle_us
-    FROM ({{kept_turns}})
-    GROUP BY record_key
+silent AS (
+    SELECT *, (SELECT epoch_us(max(publish_time)) FROM log_messages)
+        - epoch_us(max(event_time) OVER (PARTITION BY session, visit_no))
+        >= (900 + 300 + 1) * 1000000 AS by_message
+    FROM ({{visit_turns}})
 )
-SELECT * EXCLUDE (idle_us),
-    CASE WHEN idle_us >= (900 + 300 + 1) * 1000000 THEN 'message' ELSE 'clock' END AS closed_by
-FROM ({{summaries}}) JOIN silences USING (record_key)
+(WITH turns AS (FROM silent WHERE by_message) SELECT *, 'message' AS closed_by FROM ({{summaries}}))
+UNION ALL
+(WITH turns AS (FROM silent WHERE NOT by_message) SELECT *, 'clock' FROM ({{summaries}}))
