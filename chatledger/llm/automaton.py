@@ -4,6 +4,7 @@ The construction is that of Blumer et al., "The Smallest Automaton Recognizing t
 Text", 1985.
 """
 
+import io
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -24,8 +25,8 @@ class Automaton(NamedTuple):
     def matching_statistics(self, passages: Iterable[bytes]) -> np.ndarray:
         """For each word of each passage, the length of the longest accepted run ending there."""
         symbols = {word: symbol for symbol, word in enumerate(self.words.split())}
-        link, length = np.frombuffer(self.states, "<i4").reshape(2, -1).tolist()
-        sources, labels, targets = np.frombuffer(self.edges, "<i4").reshape(3, -1).astype(np.int64)
+        link, length = _unpacked(self.states).tolist()
+        sources, labels, targets = _unpacked(self.edges)
         unknown, width = len(symbols), len(symbols) + 1
         move = dict(zip((sources * width + labels).tolist(), targets.tolist())).get
         statistics = []
@@ -67,7 +68,17 @@ def automaton_of_repeats(passages: Iterable[tuple[bytes, int]]) -> Automaton:
     targets = np.array([target for each in outgoing for target in each.values()], np.int64)
     edges = np.stack((sources, labels, renumbered[targets]))[:, kept[targets]]
     states = np.stack((renumbered[link], length))[:, kept]
-    return Automaton(b" ".join(symbols), states.astype("<i4").tobytes(), edges.astype("<i4").tobytes())
+    return Automaton(b" ".join(symbols), _packed(states), _packed(edges))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, numbers.astype(np.min_scalar_type(numbers.max(initial=0)), order="C"))
+    return buffer.getvalue()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(packed)).astype(np.int64)
 
 
 def _construct(sequence: list[int]) -> tuple[list[dict], list[int], list[int], list[int]]:

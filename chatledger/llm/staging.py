@@ -50,12 +50,25 @@ def unused_name() -> str:
 
 
 def attach(rows: DataFrame, key: Column, lookup: DataFrame) -> tuple[DataFrame, str]:
-    """`rows` with a struct of the lookup row whose `key` matches, or null; and that column's name."""
+    """`rows` with a struct of the lookup row of the same `key`, or null; and its name."""
     found, found_key = unused_name(), unused_name()
     side = lookup.select(F.col("key").alias(found_key), F.struct("*").alias(found))
     return rows.join(side, key == F.col(found_key), "left").drop(found_key), found
 
 
+def texts_of_keys(scratch: Scratch, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `wanted`, stored with the `text` of their `key` and its number of `copies`.
+
+    The texts are picked by a short hash, which can be broadcast for longer and whose join Spark can
+    split. Copies then merge before the shuffle, so a flood of them never meets in one task.
+    """
+    wanted = scratch.keep(wanted)
+    hashes = keep_lookup(scratch, wanted.select(F.xxhash64("key").alias("hash")), 32)
+    picked = texts.join(hashes, F.xxhash64("key") == F.col("hash"), "left_semi")
+    merged = picked.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    return scratch.keep(merged.join(wanted, "key"))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any of the same names."""
     name = unused_name()

@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.automaton import Automaton, automaton_of_repeats
-from chatledger.llm.staging import attach, content_key, keep_lookup, text_of, with_fields, workspace
+from chatledger.llm.staging import (
+    attach,
+    content_key,
+    keep_lookup,
+    text_of,
+    texts_of_keys,
+    with_fields,
+    workspace,
+)
 from chatledger.llm.words import Words, expand, gram_hashes, over_windows, sliced
 from chatledger.runtime import Scratch
 
@@ -72,16 +80,16 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35, text: str = "tex
 
 def _routed_passages(scratch: Scratch, texts: DataFrame, width: int) -> DataFrame:
     """Stretches of text that may repeat, with their home and their weight in the reference."""
-    runs = _shared(scratch, texts.mapInArrow(partial(_anchor_runs, width), _RUNS))
-    routes = _by_text(scratch, runs, "runs", crowded=F.col("occurrences") > CROWD)
-    copies = [F.first(name).alias(name) for name in ("text", "runs")] + [F.count("*").alias("copies")]
-    suspects = scratch.keep(texts.join(routes, "key").groupBy("key").agg(*copies))
+    with Scratch(scratch.spark) as briefly:
+        runs = _shared(briefly, texts.mapInArrow(partial(_anchor_runs, width), _RUNS))
+        routes = _by_text(runs, "runs", crowded=F.col("occurrences") > CROWD)
+        suspects = texts_of_keys(scratch, texts, routes)
 
     crowded = suspects.withColumn("runs", F.filter("runs", lambda run: run.crowded))
     crowded = crowded.where(F.size("runs") > 0)
     windows = _shared(scratch, crowded.mapInArrow(partial(_single_windows, width), _RUNS))
     witness = F.col("place").isin(F.col("first_place"), F.col("last_place"))
-    rerouted = _by_text(scratch, windows, "rerouted", reference=witness)
+    rerouted = _by_text(windows, "rerouted", reference=witness)
 
     ordinary = F.transform(
         F.filter("runs", lambda run: ~run.crowded),
@@ -104,14 +112,14 @@ def _shared(scratch: Scratch, runs: DataFrame) -> DataFrame:
         F.max("place").alias("last_place"),
     )
     anchors = keep_lookup(scratch, anchors.where(F.col("occurrences") > 1), 64)
-    return runs.join(anchors, "anchor").withColumn("home", F.shiftright("first_place", _STRETCH_BITS))
+    home = F.shiftright("first_place", _STRETCH_BITS)
+    return runs.join(anchors, "anchor").withColumn("home", home)
 
 
-def _by_text(scratch: Scratch, runs: DataFrame, name: str, **flag: Column) -> DataFrame:
-    """Each text's runs as one array, which is no longer than the text however many copies it has."""
+def _by_text(runs: DataFrame, name: str, **flag: Column) -> DataFrame:
+    """Each text's runs as one array, no longer than the text however many copies it has."""
     run = F.struct("first", "windows", "home", *flag)
-    gathered = runs.withColumns(flag).groupBy("key").agg(F.collect_set(run).alias(name))
-    return keep_lookup(scratch, gathered, 64 + 48 * F.size(name))
+    return runs.withColumns(flag).groupBy("key").agg(F.collect_set(run).alias(name))
 
 
 def _matched_spans(scratch: Scratch, passages: DataFrame, width: int) -> DataFrame:
@@ -126,10 +134,14 @@ def _matched_spans(scratch: Scratch, passages: DataFrame, width: int) -> DataFra
     automata = keep_lookup(scratch, automata, sum(map(F.octet_length, Automaton._fields)))
 
     loads = passages.groupBy("shard").agg(F.ceil(F.sum(size) / BLOCK_BYTES).alias("blocks"))
+    hot = keep_lookup(scratch, loads.where(F.col("blocks") > 1), 32)
+    block = F.pmod(F.xxhash64("key", "first_word"), F.coalesce("blocks", F.lit(1)))
     blocks = (
-        passages.join(keep_lookup(scratch, loads, 32), "shard")
-        .groupBy("shard", F.pmod(F.xxhash64("key", "first_word"), "blocks").alias("block"))
+        passages.join(hot, "shard", "left")
+        # As a single key, lest Spark settle for the join's partitioning by shard.
+        .groupBy(F.array("shard", block).alias("block"))
         .agg(F.collect_list(F.struct("key", "first_word", "first_byte", "text")).alias("passages"))
+        .select(F.col("block")[0].alias("shard"), "passages")
     )
     return blocks.join(automata, "shard").mapInArrow(partial(_stream_blocks, width), _SPANS)
 
@@ -167,7 +179,7 @@ def _without(text: Column, spans: Column) -> Column:
 
 def _anchor_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text's windows into runs that share one occurrence of their anchor."""
-    gram = (width + 1) // 2
+    gram = width // 3 + 1
     for batch in sliced(batches):
         words = Words(batch["text"])
         grams = gram_hashes(words.hashes(), gram)
