@@ -11,9 +11,10 @@ threshold, and a class is a connected set of links. No list of pairs is ever mad
    blocks too, unless too much of them is unique for any match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.darts import WeightedSets, dart_signatures, shingle_counts
-from chatledger.llm.staging import attach, content_key, keep_lookup, text_of, with_fields, workspace
+from chatledger.llm.staging import (
+    attach,
+    content_key,
+    keep_lookup,
+    text_of,
+    texts_of_keys,
+    with_fields,
+    workspace,
+)
 from chatledger.llm.words import GOLDEN, as_lists, by_slices, mix
 from chatledger.operators.components import linked_groups
 from chatledger.runtime import Scratch
@@ -93,7 +102,11 @@ def _with_classes(
         signed = scratch.keep(
             texts.select("key", "id", _per_text(_buckets, rule).alias("buckets"))
             .groupBy("key")
-            .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+            .agg(
+                F.min("id").alias("id"),
+                F.count("*").alias("copies"),
+                F.first("buckets").alias("buckets"),
+            )
         ).where(F.size("buckets") > 0)
         links = _links(scratch, _grouped(scratch, texts.drop("id"), signed), rule)
         components = linked_groups(scratch, links).withColumnRenamed("node", "key")
@@ -120,18 +133,18 @@ def _grouped(scratch: Scratch, texts: DataFrame, signed: DataFrame) -> DataFrame
         F.count("*").alias("texts"), F.min(F.xxhash64("key")).alias("pivot")
     )
     shared = keep_lookup(scratch, buckets.where(F.col("texts") > 1).drop("texts"), 32)
-    pivots = entries.join(shared, "bucket").groupBy("key").agg(F.collect_set("pivot").alias("pivots"))
-    pivots = keep_lookup(scratch, pivots, 64 + 8 * F.size("pivots"))
+    pivots = F.collect_set("pivot").alias("pivots")
+    found = texts_of_keys(scratch, texts, entries.join(shared, "bucket").groupBy("key").agg(pivots))
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
-    stored = scratch.keep(texts.join(pivots, "key").dropDuplicates(["key"]).withColumn("load", load))
-    return stored.select(F.explode("pivots").alias("pivot"), "key", "text", "load")
+    return found.select(F.explode("pivots").alias("pivot"), "key", "text", load.alias("load"))
 
 
 def _links(scratch: Scratch, grouped: DataFrame, rule: Resemblance) -> DataFrame:
     sizes = grouped.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"))
     large = keep_lookup(scratch, sizes.where(F.col("blocks") > 1), 32)
     blocks = F.coalesce("blocks", F.lit(1))
-    tiles = F.when(_is_pivot("key"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    every_block = F.sequence(F.lit(0), blocks - 1)
+    tiles = F.when(_is_pivot("key"), every_block).otherwise(F.array(_block(blocks)))
     links = scratch.keep(_compared(grouped.join(large, "pivot", "left"), tiles, rule))
 
     standing = links.join(large, "pivot").groupBy("pivot", "key")
@@ -158,7 +171,7 @@ def _hopeful(scratch: Scratch, crowds: DataFrame, rule: Resemblance) -> DataFram
     unique = (
         cells.select("row", F.size("cells").alias("total"), F.explode_outer("cells").alias("cell"))
         .groupBy("cell")
-        .agg(F.count("*").alias("holders"), F.min("row").alias("row"), F.min("total").alias("total"))
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("row", "total")))
         .where(F.col("holders") == 1)
         .groupBy("row", "total")
         .count()
@@ -169,7 +182,7 @@ def _hopeful(scratch: Scratch, crowds: DataFrame, rule: Resemblance) -> DataFram
 
 
 def _links_across_blocks(scratch: Scratch, crowds: DataFrame, rule: Resemblance) -> DataFrame:
-    """Compare each block of loose texts with every block of its group; the loose ones come first."""
+    """Compare each block of loose texts with every block of its group."""
     loose, loose_blocks, other_blocks = F.col("loose"), F.col("loose_blocks"), F.col("other_blocks")
     sizes = crowds.groupBy("pivot").agg(
         F.ceil(F.sum(F.when(loose, F.col("load")).otherwise(0))).alias("loose_blocks"),
@@ -187,8 +200,10 @@ def _compared(grouped: DataFrame, tiles: Column, rule: Resemblance) -> DataFrame
     member = F.struct((~_is_pivot("key")).alias("follows"), "key", "text")
     return (
         grouped.withColumn("tile", F.explode(tiles))
-        .groupBy("pivot", "tile")
+        # As a single key, lest Spark settle for a join's partitioning by pivot.
+        .groupBy(F.struct("pivot", "tile").alias("place"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .select("place.pivot", "members")
         .mapInArrow(partial(_link_tiles, rule), "pivot long, key binary, leader binary")
     )
 
@@ -201,10 +216,12 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("key", "pivot"), blocks)
 
 
-def _per_text(compute, rule: Resemblance) -> Column:
+def _per_text(compute: Callable[[WeightedSets, Resemblance], pa.Array], rule: Resemblance) -> Column:
+    width = rule.shingle_words
+
     @F.arrow_udf("array<long>")
     def hashes(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda part: compute(shingle_counts(part, rule.shingle_words), rule), texts)
+        return by_slices(lambda part: compute(shingle_counts(part, width), rule), texts)
 
     return hashes("text")
 
@@ -227,9 +244,9 @@ def _link_tiles(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterato
         _, keys, texts = batch["members"].flatten().flatten()
         sizes = batch["members"].value_lengths().to_numpy()
         leaders = np.empty(len(keys), np.int64)
-        for size, end in zip(sizes.tolist(), np.cumsum(sizes).tolist()):
-            sets = shingle_counts(pa.concat_arrays([texts[end - size : end]]), rule.shingle_words)
-            leaders[end - size : end] = end - size + _first_connected(_similar(sets, rule.threshold))
+        for start, end in pairwise([0, *np.cumsum(sizes).tolist()]):
+            sets = shingle_counts(pa.concat_arrays([texts[start:end]]), rule.shingle_words)
+            leaders[start:end] = start + _first_connected(_similar(sets, rule.threshold))
         pivots = np.repeat(batch["pivot"].to_numpy(), sizes)
         yield pa.record_batch({"pivot": pivots, "key": keys, "leader": keys.take(leaders)})
 
