@@ -216,7 +216,7 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("key", "pivot"), blocks)
 
 
-def _per_text(compute: Callable[[WeightedSets, Resemblance], pa.Array], rule: Resemblance) -> Column:
+def _per_text(compute: Callable[..., pa.Array], rule: Resemblance) -> Column:
     width = rule.shingle_words
 
     @F.arrow_udf("array<long>")
