@@ -111,7 +111,7 @@ def _shared(scratch: Scratch, runs: DataFrame) -> DataFrame:
         F.min("place").alias("first_place"),
         F.max("place").alias("last_place"),
     )
-    anchors = keep_lookup(scratch, anchors.where(F.col("occurrences") > 1), 64)
+    anchors = scratch.keep(anchors.where(F.col("occurrences") > 1))
     home = F.shiftright("first_place", _STRETCH_BITS)
     return runs.join(anchors, "anchor").withColumn("home", home)
 
