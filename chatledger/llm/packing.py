@@ -31,8 +31,10 @@ from chatledger.runtime import Scratch
 log = logging.getLogger(__name__)
 
 CAPACITY = 4096
-# The pieces of one length are numbered in lanes of about this many tokens, one task to a lane.
+# The pieces of one length are numbered in lanes, each by one task. A lane holds at most about so
+# many tokens, and so large a share of all pieces.
 LANE_TOKENS = 1 << 22
+LANE_SHARE = 1 / 1024
 _ID_BYTES = 4
 _ENCODED_AT_ONCE = 4096
 _SLOT_COLUMNS = ("slot_length", "first_number", "places", "first_sequence", "each", "first_offset")
@@ -108,8 +110,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _numbered(scratch: Scratch, rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add each row's `number` among those of its length; a common length has many lanes."""
+    most = LANE_SHARE * sum(histogram.values()) + 1
     lanes = [
-        histogram.get(length, 0) * (length + 1) // LANE_TOKENS + 1
+        int(histogram.get(length, 0) / min(LANE_TOKENS / (length + 1), most)) + 1
         for length in range(max(histogram, default=0) + 1)
     ]
     own_lanes = F.from_json(F.lit(str(lanes)), "array<long>")[F.col("length")]
