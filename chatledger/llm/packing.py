@@ -36,7 +36,8 @@ CAPACITY = 4096
 LANE_TOKENS = 1 << 22
 LANE_SHARE = 1 / 1024
 _ID_BYTES = 4
-_ENCODED_AT_ONCE = 4096
+# The tokenizer's results are bulky, and are made fastest a few at a time.
+_ENCODED_AT_ONCE = 4
 _SLOT_COLUMNS = ("slot_length", "first_number", "places", "first_sequence", "each", "first_offset")
 
 
