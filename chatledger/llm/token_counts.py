@@ -6,7 +6,6 @@ to the frequencies. The most frequent pre-tokens, which would be hot keys and ma
 broadcast and joined where the text is read. Only the long tail is shuffled.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,15 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.llm.pre_tokens import PreTokenizer
 from chatledger.llm.staging import text_of, workspace
-from chatledger.llm.tokenizing import (
-    TOKENIZING_SLICE_BYTES,
-    Memo,
-    PerWorker,
-    load_tokenizer,
-    read_tokenizer,
-    split_chunks,
-)
+from chatledger.llm.tokenizing import TOKENIZING_SLICE_BYTES, PerWorker, read_tokenizer
 from chatledger.llm.words import as_lists, sliced
 from chatledger.runtime import Scratch
 
@@ -77,41 +70,6 @@ def count_tokens(
         return Scratch(spark).keep(counts.select("doc_id", "n_bytes", n_tokens.alias("n_tokens")))
 
 
-class PreTokenizer:
-    """A tokenizer's steps up to its model: added tokens, normalisation and splitting."""
-
-    def __init__(self, definition: str) -> None:
-        tokenizer = load_tokenizer(definition)
-        added = tokenizer.get_added_tokens_decoder().values()
-        if any(each.single_word or each.lstrip or each.rstrip for each in added):
-            raise ValueError("added tokens that depend on their surroundings are not supported")
-        if tokenizer.normalizer is not None and any(each.normalized for each in added):
-            raise ValueError("added tokens that match normalised text are not supported")
-        self._added = {each.content for each in added}
-        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._normalize = getattr(tokenizer.normalizer, "normalize_str", str)
-        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._tokenize = tokenizer.model.tokenize
-        self._chunks = Memo(lambda some: pa.array(map(self._split, some), pa.list_(pa.string())))
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return self._chunks.joined(split_chunks(texts))
-
-    def pieces(self, pre_token: str) -> int:
-        """The number of tokens that the model makes of a pre-token."""
-        return 1 if pre_token in self._added else len(self._tokenize(pre_token))
-
-    def _split(self, chunk: str) -> list[str]:
-        pre_tokens = []
-        for part in self._around_added(chunk):
-            if part in self._added:
-                pre_tokens.append(part)
-            elif part:
-                pre_tokens += [each for each, _ in self._pre_tokenize(self._normalize(part))]
-        return pre_tokens
-
-
 def _head(vocabulary: DataFrame) -> pa.Table:
     """The most frequent short pre-tokens, taken by whole bands of frequency while they fit."""
     short = vocabulary.where(F.octet_length("pre_token") <= HEAD_ENTRY_BYTES)

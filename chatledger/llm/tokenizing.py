@@ -66,10 +66,13 @@ class Memo:
     """
 
     def __init__(
-        self, compute: Callable[[list[str]], pa.ListArray], budget: int = MEMO_BYTES
+        self,
+        compute: Callable[[list], pa.ListArray],
+        budget: int = MEMO_BYTES,
+        key_type: pa.DataType = pa.string(),
     ) -> None:
         self._compute, self._budget = compute, budget
-        self._keys, self._values = pa.array([], pa.string()), compute([])
+        self._keys, self._values = pa.array([], key_type), compute([])
         self._uses = np.zeros(0, np.int32)
 
     def joined(self, groups: pa.ListArray) -> pa.ListArray:
