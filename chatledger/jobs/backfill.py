@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import instant
-from chatledger.jobs.batch import Run, Scope, build_in_scope
+from chatledger.jobs.batch import Run, Scope, consider
 from chatledger.jobs.building import DROPPED_ROWS, Builder, as_parsed
 from chatledger.jobs.intake import take_in
 from chatledger.operators.conversations import BAD_SESSION
-from chatledger.operators.sessions import BAD_TIMESTAMP, BY_WINDOW, with_window_start
+from chatledger.operators.sessions import BAD_TIMESTAMP, BY_WINDOW, window_starts, with_window_start
 from chatledger.rules import Rules
 from chatledger.runtime import Scratch, together
 from chatledger.schemas import LOG
-from chatledger.sinks.outputs import Outputs
+from chatledger.sinks.outputs import Outputs, Records
 from chatledger.sinks.tables import new_load
 
 JOB = "backfill"
@@ -30,18 +30,29 @@ def run_backfill(
     """Insert the conversations that the outputs lack or, with `replace`, upsert all of them.
 
     Sessions are split at idle gaps, so that record keys agree with those of the stream. A second
-    run adds no record, and a run after a stop completes whichever outputs were left behind.
+    run adds no record, and a run after a stop completes whichever outputs were left behind. Lines
+    are built only for the conversations that get them, which behind a stream are few.
     """
     builder = Builder(scratch, outputs, new_load(JOB), rules)
     intake = take_in(scratch, lines, outputs, builder.load, rules, strict)
-    windowed, _ = together(
+    logs, gap = as_parsed(intake.logs, rules), scope.gap_seconds
+    starts, _ = together(
         scratch.spark,
-        lambda: scratch.keep(with_window_start(intake.logs, scope.gap_seconds)),
+        lambda: scratch.keep(window_starts(logs, gap)),
         lambda: outputs.quarantine(DROPPED_ROWS, _without_window(intake.logs), new_load(JOB)),
     )
-    records, considered = build_in_scope(builder, as_parsed(windowed, rules), BY_WINDOW, scope)
-    merge = outputs.replace if replace else outputs.insert_missing
-    merge(scratch, records, JOB)
+    considered = consider(builder, with_window_start(logs, gap, starts), BY_WINDOW)
+    chosen = considered.where(scope.includes())
+
+    def lines_of(summaries: DataFrame) -> DataFrame:
+        theirs = scratch.keep(starts.join(summaries, list(BY_WINDOW), "left_semi"))
+        return builder.lines(scratch.keep(with_window_start(logs, gap, theirs)), BY_WINDOW)
+
+    if replace:
+        records = Records(chosen, lines_of(chosen))
+        outputs.replace(scratch, records, JOB)
+    else:
+        records = outputs.complete(scratch, chosen, lines_of, JOB)
     return Run(records, considered, intake.counts)
 
 

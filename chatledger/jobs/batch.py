@@ -87,15 +87,24 @@ def build_in_scope(
     builder: Builder, logs: DataFrame, keys: tuple[str, ...], scope: Scope
 ) -> tuple[Records, DataFrame]:
     """The records to publish, and the summaries of all conversations, in scope or not."""
-    extent = {"log_rows": F.count("*"), "last_event_time": F.max(event_time(F.col("timestamp")))}
     if scope.is_everything:
-        records = builder.build(logs, keys, **extent)
+        records = builder.build(logs, keys, **_extent())
         return records, records.summaries
-    considered, _ = together(
-        logs.sparkSession,
-        lambda: builder.summaries(logs, keys, **extent),
-        lambda: builder.quarantine_failed(logs, keys),
-    )
+    considered = consider(builder, logs, keys)
     chosen = considered.where(scope.includes())
     their_rows = builder.scratch.keep(logs.join(chosen.select(*keys), list(keys), "left_semi"))
     return Records(chosen, builder.lines(their_rows, keys)), considered
+
+
+def consider(builder: Builder, logs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The summaries for a `Scope` to choose from; rows that give none are quarantined."""
+    summaries, _ = together(
+        logs.sparkSession,
+        lambda: builder.summaries(logs, keys, **_extent()),
+        lambda: builder.quarantine_failed(logs, keys),
+    )
+    return summaries
+
+
+def _extent() -> dict[str, Column]:
+    return {"log_rows": F.count("*"), "last_event_time": F.max(event_time(F.col("timestamp")))}

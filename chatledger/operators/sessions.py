@@ -32,15 +32,25 @@ def sessionize(logs: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def with_window_start(logs: DataFrame, gap_seconds: int) -> DataFrame:
-    """Label the rows that `sessionize` uses with the start of their conversation."""
-    width = min(gap_seconds, MINUTE)
+def window_starts(logs: DataFrame, gap_seconds: int) -> DataFrame:
+    """The `window_start` of each cell in which a `session` has rows."""
     start = F.max(F.when(_opens_conversation(gap_seconds), F.col("first_second"))).over(_so_far())
-    starts = _cells(logs, width).select(
+    return _cells(logs, min(gap_seconds, MINUTE)).select(
         "session", "_cell", F.timestamp_seconds(start).alias("window_start")
     )
+
+
+def with_window_start(
+    logs: DataFrame, gap_seconds: int, starts: DataFrame | None = None
+) -> DataFrame:
+    """Label the rows that `sessionize` uses with the start of their conversation.
+
+    Given the `window_starts` of some conversations, return the rows of just those.
+    """
+    if starts is None:
+        starts = window_starts(logs, gap_seconds)
     return (
-        _in_cells(logs, width)
+        _in_cells(logs, min(gap_seconds, MINUTE))
         .join(starts, ["session", "_cell"])
         .select(*logs.columns, "window_start")
     )

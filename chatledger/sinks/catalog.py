@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatledger.runtime import Scratch
-from chatledger.schemas import conform
+from chatledger.schemas import TIME, conform, layout
 
 
 @dataclass(frozen=True)
@@ -27,17 +27,22 @@ class CatalogTable:
         else:
             rows.write.saveAsTable(self.name)
 
-    def insert_missing(self, scratch: Scratch, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks.
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The keys of `rows` that the table lacks.
 
         A key holds its conversation's start, so only the time range of `rows` is searched for it.
         """
-        rows, time = conform(rows, self.schema), F.col("timestamp")
+        keys, time = rows.select(self.key).distinct(), F.col("timestamp")
+        if not self.spark.catalog.tableExists(self.name):
+            return keys
+        times = conform(rows, layout(timestamp=TIME))
+        bounds = times.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).head()
+        first, last = (F.timestamp_micros(F.lit(each).cast("bigint")) for each in bounds)
+        nearby = self.spark.table(self.name).where(time.between(first, last) | time.isNull())
+        return keys.join(nearby.select(self.key).distinct(), self.key, "left_anti")
+
+    def insert_missing(self, scratch: Scratch, rows: DataFrame) -> None:
+        """Add the rows whose key the table lacks."""
         if self.spark.catalog.tableExists(self.name):
-            bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).head()
-            first, last = (F.timestamp_micros(F.lit(each).cast("bigint")) for each in bounds)
-            nearby = self.spark.table(self.name).where(time.between(first, last) | time.isNull())
-            stored, keys = (each.select(self.key).distinct() for each in (nearby, rows))
-            missing = scratch.keep(keys.join(stored, self.key, "left_anti"))
-            rows = rows.join(missing, self.key, "left_semi")
+            rows = rows.join(scratch.keep(self.missing(rows)), self.key, "left_semi")
         self.append(rows)

@@ -1,7 +1,8 @@
 """Everything that a job publishes to: warehouse tables, CSV exports and quarantine."""
 
 import dataclasses
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from chatledger import vocabulary as words
 from chatledger.functions.text import or_else
 from chatledger.runtime import Scratch, together
 from chatledger.sinks.catalog import CatalogTable
-from chatledger.sinks.tables import CsvTable, Keys, Table, TranscriptCsvTable
+from chatledger.sinks.tables import CsvTable, Keys, Table, TranscriptCsvTable, new_load
 
 UNDATED = "undated"
 
@@ -125,6 +126,36 @@ class Outputs:
             *(partial(table.insert_missing, scratch, rows) for table, rows in catalog),
         )
 
+    def complete(
+        self,
+        scratch: Scratch,
+        summaries: DataFrame,
+        lines_of: Callable[[DataFrame], DataFrame],
+        job: str,
+    ) -> Records:
+        """Like `insert_missing`, but `lines_of` gets only the summaries whose lines are lacking."""
+        keys = record_keys(scratch, summaries)
+        first_lines = summaries.withColumnRenamed("record_key", "record_lookup_key")
+
+        def gap(table: Table | CatalogTable, rows: DataFrame) -> DataFrame:
+            return scratch.keep(table.missing(keys if isinstance(table, Table) else rows))
+
+        def fill(table: Table | CatalogTable, rows: DataFrame, missing: DataFrame) -> None:
+            rows = rows.join(missing, table.key, "left_semi")
+            if isinstance(table, Table):
+                table.append(rows, new_load(job))
+            else:
+                table.append(rows)
+
+        offers = self._to_all(Records(summaries, first_lines))
+        gaps = together(self.spark, *(partial(gap, *offer) for offer in offers))
+        of_lines = [each for each in gaps if "record_lookup_key" in each.columns]
+        lacking = reduce(DataFrame.union, of_lines, keys.values.limit(0))
+        records = Records(summaries, lines_of(summaries.join(lacking, "record_key", "left_semi")))
+        deliveries = zip(self._to_all(records), gaps, strict=True)
+        together(self.spark, *(partial(fill, *delivery, each) for delivery, each in deliveries))
+        return records
+
     def replace(
         self, scratch: Scratch, records: Records, job: str, keys: Keys | None = None
     ) -> None:
@@ -166,6 +197,9 @@ class Outputs:
         )
         return list(zip(tables, records, strict=True))
 
+    def _to_all(self, records: Records) -> list[tuple[Table | CatalogTable, DataFrame]]:
+        return self._to_folders(records) + self._to_catalog(records)
+
 
 def _below(root: str | None, name: str) -> str:
     if not root:

@@ -102,11 +102,14 @@ class Table:
         """Add `rows` as the given load, leaving every other load's files alone."""
         self._write(self._placed(rows).withColumn(LOAD, F.lit(load)))
 
+    def missing(self, keys: Keys) -> DataFrame:
+        """Those of the `keys` that the table lacks."""
+        stored = self._scan(keys.periods).select(self.key).distinct()
+        return keys.values.toDF(self.key).join(stored, self.key, "left_anti")
+
     def insert_missing(self, scratch: Scratch, rows: DataFrame, job: str) -> None:
         """Add the rows whose key the table lacks."""
-        keys = Keys.of(scratch, rows, self.key, self.period)
-        stored = self._scan(keys.periods).select(self.key).distinct()
-        missing = scratch.keep(keys.values.join(stored, self.key, "left_anti"))
+        missing = scratch.keep(self.missing(Keys.of(scratch, rows, self.key, self.period)))
         self.append(rows.join(missing, self.key, "left_semi"), new_load(job))
 
     def replace(

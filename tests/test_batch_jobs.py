@@ -137,6 +137,15 @@ def test_a_backfill_that_stopped_between_the_tables_is_completed_once(
     assert_published(outputs, {("a", 0): lines_of_first, ("a", 901): 2, ("other", 0): 1})
 
 
+def test_a_backfill_builds_only_the_lines_that_some_output_lacks(spark, scratch, outputs):
+    everywhere, unexported, new = (exchange(session, 0) for session in ("a", "b", "c"))
+    run_batch(scratch, log_lines(spark, everywhere), outputs)
+    run_batch(scratch, log_lines(spark, unexported), replace(outputs, exports=None))
+    run = run_backfill(scratch, log_lines(spark, [*everywhere, *unexported, *new]), outputs)
+    assert_same_rows(run.published.lines.groupBy("session").count(), [("b", 2), ("c", 2)])
+    assert_published(outputs, {("a", 0): 2, ("b", 0): 2, ("c", 0): 2})
+
+
 def test_a_backfill_quarantines_every_row_that_it_leaves_out(spark, scratch, outputs):
     typeless = [asks(time=900), entry(None, "", time=901)]
     texts = [asks(), asks(time="soon"), asks(session=None), *typeless]
