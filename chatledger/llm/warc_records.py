@@ -4,13 +4,17 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 
-# A larger record or gzip member would not fit a Spark row, and is reported as a gap.
+# A larger record would not fit a Spark row, and is reported as a gap.
 MAX_RECORD_BYTES = 1 << 30
+# A long gzip member can be entered again after about every so many bytes of its content.
+RESTART_BYTES = 4 << 20
 
 _VERSION = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -19,6 +23,7 @@ _LONGEST_START = len(b"WARC/0.17\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _PART_HEADERS = {"warc-truncated", "warc-segment-number"}
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 16 << 20
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
@@ -55,16 +60,28 @@ def salvage(file: pa.NativeFile, members: bool = True) -> Iterator[Entry]:
     """Every sound record of a plain or gzipped file, and the gaps that make up the rest of it.
 
     After a failed check, each later gzip member or version line is tried until one passes them all.
-    Several entries from one member all carry that member's place.
+    Several entries from one member, which may be of any size, all carry that member's place. A
+    damaged member is a gap, but its records before the damage are recovered, with a length of zero,
+    if their block digest vouches for them.
     """
     data = _Buffered(file)
-    position, gap = 0, None
+    position, gap, recovered = 0, None, set()
     while position < data.size:
         try:
             if members and data.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                entries, end = _member(data, position)
+                member = _Member(data, position)
+                if member.damage:
+                    for entry in member.proven_records():
+                        recovered.add(entry.headers["warc-record-id"])
+                        yield entry
+                    raise _Damage(member.damage)
+                entries, end = member.entries(), member.end
             else:
                 entries, end = _record(data, position)
+                # The search also meets the records of a damaged member that was not compressed.
+                if gap and entries[0].headers["warc-record-id"] in recovered:
+                    position = end
+                    continue
         except _Damage as damage:
             gap = gap or Entry(position, 0, str(damage))
             position = data.next_start(position + 1)
@@ -99,20 +116,63 @@ class _Buffered:
         return self.size
 
 
-def _member(data: _Buffered, start: int) -> tuple[list[Entry], int]:
-    inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
-    while not inflater.eof:
-        if not (chunk := data.read(end, _STEP_BYTES)):
-            raise _Damage("truncated")
+class _Member:
+    """The content of a gzip member up to any `damage`, as a file of which only the head is held."""
+
+    def __init__(self, data: _Buffered, start: int) -> None:
+        self._data, self._start, self._size = data, start, 0
+        self._head, self._restarts = bytearray(), []
+        self.end, self.damage = start, None
+        inflater, due = zlib.decompressobj(_GZIP_WINDOW), RESTART_BYTES
         try:
-            content += inflater.decompress(chunk)
-        except zlib.error:
-            raise _Damage("bad_member") from None
-        if len(content) > MAX_RECORD_BYTES:
-            raise _Damage("oversized")
-        end += len(chunk) - len(inflater.unused_data)
-    inner = salvage(pa.BufferReader(content), members=False)
-    return [entry._replace(offset=start, length=end - start) for entry in inner], end
+            for part, end in self._inflated(inflater, start):
+                self._size, self.end = self._size + len(part), end
+                if not self._restarts:
+                    self._head += part
+                if self._size >= due:
+                    self._restarts.append((self._size, end, inflater.copy()))
+                    due = self._size + RESTART_BYTES
+        except _Damage as damage:
+            self.damage = str(damage)
+
+    def entries(self) -> Iterator[Entry]:
+        for entry in salvage(self, members=False):
+            yield entry._replace(offset=self._start, length=self.end - self._start)
+
+    def proven_records(self) -> Iterator[Entry]:
+        """The leading records that a digest confirms. The last entry is the one that was hit."""
+        for entry, _ in pairwise(self.entries()):
+            if entry.damage:
+                return
+            if _stated(entry.headers.get("warc-block-digest"))[0] in _DIGESTS:
+                yield entry._replace(length=0)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        stop = min(offset + count, self._size)
+        found = self._head[offset:stop]
+        if (offset := offset + len(found)) < stop:
+            nearest = bisect_right(self._restarts, offset, key=lambda restart: restart[0]) - 1
+            at, position, inflater = self._restarts[nearest]
+            for part, _ in self._inflated(inflater.copy(), position):
+                found += part[max(offset - at, 0) : stop - at]
+                if (at := at + len(part)) >= stop:
+                    break
+        return bytes(found)
+
+    def _inflated(self, inflater, position: int) -> Iterator[tuple[bytes, int]]:
+        """Each further part of the content, and how far the file has then been read."""
+        while not inflater.eof:
+            if not (chunk := self._data.read(position, _STEP_BYTES)):
+                raise _Damage("truncated")
+            try:
+                part = inflater.decompress(chunk)
+            except zlib.error:
+                raise _Damage("bad_member") from None
+            position += len(chunk) - len(inflater.unused_data)
+            yield part, position
 
 
 def _record(data: _Buffered, start: int) -> tuple[list[Entry], int]:
@@ -164,9 +224,14 @@ def _headers(data: _Buffered, start: int) -> tuple[dict[str, str], int]:
 
 def _verify(content: bytes, stated: str | None, damage: str) -> None:
     """Check a digest in base32 or hex; one that is absent or of an unknown kind passes."""
-    algorithm, _, value = (stated or "").lower().replace("-", "").partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    algorithm, value = _stated(stated)
+    if algorithm in _DIGESTS:
         actual = hashlib.new(algorithm, content).digest()
         spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
         if value.rstrip("=") not in spellings:
             raise _Damage(damage)
+
+
+def _stated(labelled: str | None) -> tuple[str, str]:
+    algorithm, _, value = (labelled or "").lower().replace("-", "").partition(":")
+    return algorithm, value
