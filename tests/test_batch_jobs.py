@@ -206,12 +206,13 @@ def test_a_session_in_every_run_does_not_make_all_history_be_read(tmp_path, outp
         return read(table, periods)
 
     monkeypatch.setattr(Table, "read", counting)
-    for run in range(4):
+    for run in range(10):
         visitors = [asks(session=f"{run}-{number}") for number in range(100)]
         write_files(root, {f"y/m/d/{run}.json": [asks(session="kiosk", time=run), *visitors]})
         job.run()
-    assert rows_read[-1] < 0.1 * 303
-    assert outputs.summary_table.read().where("session_id = 'kiosk'").head().conversation_depth == 4
+    assert rows_read[-1] < 0.1 * 909
+    kiosk = outputs.summary_table.read().where("session_id = 'kiosk'").head()
+    assert kiosk.conversation_depth == 10
 
 
 def test_cleaning_in_place_undoes_a_cut_short_run(spark, scratch, outputs):
