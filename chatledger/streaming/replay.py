@@ -21,8 +21,9 @@ class Replay:
     """A private topic folder and checkpoint, through which one job is fed the `captured` messages.
 
     State partitions are never coalesced, so the stream gets a session of its own, with no more of
-    them than the capture has splits or the cluster has cores. A step holds much of the capture in
-    its state, so a large capture's state is kept on disk.
+    them than the capture has splits or the cluster has cores. That bound is a multiple of the
+    cores, so that no batch waits for a last few tasks to take their turn. A step holds much of the
+    capture in its state, so a large capture's state is kept on disk.
     """
 
     def __init__(self, scratch: Scratch, captured: DataFrame) -> None:
@@ -30,9 +31,10 @@ class Replay:
         self.launch = Launch(scratch.path("checkpoint"))
         self._topic = make_folder(self.spark, scratch.path("topic"))
         cores = self.spark.sparkContext.defaultParallelism
-        self._splits = max(captured.rdd.getNumPartitions(), cores)
+        splits = captured.rdd.getNumPartitions()
+        self._splits = max(splits // cores, 1) * cores
         settings = {_PARTITIONS: min(int(self.spark.conf.get(_PARTITIONS)), self._splits)}
-        if self._splits > 2 * cores:
+        if splits > 2 * cores:
             settings |= STREAM_SETTINGS
         self._session = self.spark.newSession()
         for key, value in settings.items():

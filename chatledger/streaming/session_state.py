@@ -1,17 +1,28 @@
-"""Small custom state per session id, in Spark's state store, with timeouts on the watermark."""
+"""Small custom state per session id, in Spark's state store, with timeouts on the watermark.
 
+PySpark converts every column to and from pandas anew for each session, which costs far more than a
+tracker's own work. Marks and output rows therefore cross that boundary in one column each.
+"""
+
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
+
+from chatledger.schemas import layout
 
 # A task holds back up to this many marks, in order to thin them together.
 THINNED_MARKS = 200_000
 
+_EMITTED_COLUMNS = pd.Index(["emitted"])
+
 
 class Step(NamedTuple):
     """A session's new state, the second at which it is due again, and the rows that it emits."""
@@ -37,16 +48,28 @@ class Tracker(Protocol):
 
 def track_sessions(marks: DataFrame, tracker: Tracker) -> DataFrame:
     """Run `tracker` over rows of `session`, a watermarked time and a mark's fields."""
+    thinned = marks.mapInPandas(partial(_thinned, tracker), marks.schema)
     return (
-        marks.mapInPandas(partial(_thinned, tracker), marks.schema)
+        _packed(thinned, tracker.mark_fields)
         .groupBy("session")
         .applyInPandasWithState(
             partial(_serve_session, tracker),
-            tracker.output_schema,
+            layout(emitted=ArrayType(tracker.output_schema)),
             f"items array<{tracker.item_type}>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
+        .select(F.inline("emitted"))
+    )
+
+
+def _packed(marks: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Each mark as JSON, and its watermarked time as microseconds, which need no time zone."""
+    (time,) = (field for field in marks.schema if field.name not in ("session", *fields))
+    return marks.select(
+        "session",
+        F.unix_micros(time.name).alias(time.name, metadata=time.metadata),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("mark"),
     )
 
 
@@ -65,8 +88,10 @@ def _serve_session(
     tracker: Tracker, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     marks = set()
-    for batch in batches:
-        marks.update(zip(*(batch[name].tolist() for name in tracker.mark_fields), strict=True))
+    if not state.hasTimedOut:
+        for batch in batches:
+            listed = ",".join(batch["mark"].tolist())
+            marks.update(tuple(mark.values()) for mark in json.loads(f"[{listed}]"))
     items = state.get[0] if state.exists else []
     step = tracker.step(key[0], items, marks, state.getCurrentWatermarkMs() // 1000)
     if step.items:
@@ -75,4 +100,6 @@ def _serve_session(
     else:
         state.remove()
     if step.output:
-        yield pd.DataFrame(step.output, columns=tracker.output_schema.names)
+        cell = np.empty((1, 1), object)
+        cell[0, 0] = step.output
+        yield pd.DataFrame(cell, columns=_EMITTED_COLUMNS, dtype=object)
